@@ -18,11 +18,12 @@ def statements() -> dict[str, str]:
 
 def standalone_sql(name: str) -> str:
     """A statement together with all that it builds on, so that it needs only the input tables."""
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{statements()[step]})" for step in _steps(name))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    steps = [f"{step} AS MATERIALIZED (\n{statements()[step]})" for step in steps_of(name)]
+    return f"WITH {', '.join(steps)}\nSELECT * FROM {name}"
 
 
-def _steps(name: str) -> list[str]:
+def steps_of(name: str) -> list[str]:
+    """The statements that ``name`` builds on, in an order in which they can run, and then itself."""
     sources = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", statements()[name])
-    earlier = [step for source in sources if source in statements() for step in _steps(source)]
+    earlier = [step for source in sources if source in statements() for step in steps_of(source)]
     return list(dict.fromkeys([*earlier, name]))
