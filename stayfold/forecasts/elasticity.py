@@ -39,7 +39,7 @@ _SEGMENT = ("season", "lead_band")
 
 
 def demand_cells(market: DataFrame, bookings: DataFrame) -> DataFrame:
-    """The number of ``offers`` per season, lead band, relative price and outcome."""
+    """The number of ``offers`` and the share ``booked``, by season, lead band and relative price."""
     offer, peers = ["listing_id", "market_month"], ["market_month", "city", "accommodates"]
     typical = medians(value_ranks(market, peers, "price_per_night"), peers, "price_per_night")
     leads = with_lead_time(bookings.withColumnRenamed("created_at", "booking_created_at"))
@@ -55,8 +55,8 @@ def demand_cells(market: DataFrame, bookings: DataFrame) -> DataFrame:
     )
     return (
         outcomes.unpivot(["season", "log_price"], None, "lead_band", "booked")
-        .groupBy(*_SEGMENT, "log_price", "booked")
-        .agg(*named(offers="count(*)"))
+        .groupBy(*_SEGMENT, "log_price")
+        .agg(*named(offers="count(*)", booked="avg(booked)"))
     )
 
 
@@ -66,10 +66,10 @@ def demand_curves(cells: DataFrame) -> DataFrame:
     ``elasticity`` is the percentage by which the chance changes per percent of price, and
     ``revenue_index`` the expected revenue as a share of the segment's best.
     """
-    if cells.select("booked").distinct().count() < 2:
+    if not cells.selectExpr("max(booked) > 0 AND min(booked) < 1").first()[0]:
         raise ModelError("Price elasticity needs both booked and unbooked offers")
     logistic = GeneralizedLinearRegression(
-        family="binomial", weightCol="offers", regParam=1e-6, predictionCol="booking_probability"
+        family="binomial", weightCol="offers", regParam=1e-4, predictionCol="booking_probability"
     )
     model = Pipeline(stages=[RFormula(formula=_FORMULA, handleInvalid="keep"), logistic]).fit(cells)
     grid = (

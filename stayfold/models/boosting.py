@@ -24,8 +24,9 @@ from stayfold.sources.scratch import scratch_folder
 # indicators at 1000. Rows with a rarer value train like any other, with all indicators at 0.
 MIN_CATEGORY_SHARE = 0.001
 
-# Each level of each tree is one pass, so a pass should not be cut into needlessly small tasks.
-ROWS_PER_TASK = 25_000
+# Each level of each tree is one pass. It gets one task per core, within these bounds on their rows.
+MIN_ROWS_PER_TASK = 5_000
+MAX_ROWS_PER_TASK = 1_000_000
 CHECKPOINT_TREES = 5
 
 
@@ -60,7 +61,7 @@ def fit_model(train: DataFrame, config: ModelConfig) -> Model:
     weight = "1"
     if config.balance_classes:
         weight = f"{size} / 2 / if({config.target} = 1, {label_sum}, {size - label_sum})"
-    examples = vectorise(train, inputs).selectExpr(
+    examples = vectorise(_in_fixed_order(train, size), inputs).selectExpr(
         "features", f"double({config.target}) AS label", f"double({weight}) AS weight"
     )
     booster = (GBTClassifier if config.is_classifier else GBTRegressor)(
@@ -73,8 +74,7 @@ def fit_model(train: DataFrame, config: ModelConfig) -> Model:
         checkpointInterval=CHECKPOINT_TREES,
     )
     folder = scratch_folder(spark, "trees")
-    fitted = booster.fit(examples.coalesce(math.ceil(size / ROWS_PER_TASK)))
-    return Model(config.name, as_ensemble(spark, fitted, inputs, folder))
+    return Model(config.name, as_ensemble(spark, booster.fit(examples), inputs, folder))
 
 
 def vectorise(rows: DataFrame, inputs: tuple[Input, ...]) -> DataFrame:
@@ -112,6 +112,13 @@ def as_ensemble(
     return Ensemble(0.0, inputs, tuple(map(tuple, trees)))
 
 
+def _in_fixed_order(train: DataFrame, size: int) -> DataFrame:
+    """Rows laid out by their id, so that the seed gives the same model however they were stored."""
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, math.ceil(size / MIN_ROWS_PER_TASK)), math.ceil(size / MAX_ROWS_PER_TASK))
+    return train.repartition(tasks, "booking_id").sortWithinPartitions("booking_id")
+
+
 def _as_node(row: Row, inputs: tuple[Input, ...], weight: float) -> Node:
     if row.left < 0:
         return Node(None, None, None, None, weight * row.prediction, row.cover)
