@@ -7,13 +7,15 @@ then scores the present.
 """
 
 from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayfold.errors import ModelError
 from stayfold.features.engineering import DEFAULT_RESPONSE_RATE
+from stayfold.forecasts.regression import RIDGE
 from stayfold.functions.arithmetic import money_total
 from stayfold.functions.columns import derive, named
 from stayfold.models.evaluation import classifier_report
@@ -98,11 +100,10 @@ def churn_scores(snapshots: DataFrame) -> DataFrame:
         raise ModelError(f"Host churn needs more than {2 * PERIOD_DAYS} days of bookings")
     stages = [
         VectorAssembler(inputCols=list(_SIGNALS), outputCol="features"),
-        GeneralizedLinearRegression(
-            family="binomial", labelCol="churned", regParam=1e-4, predictionCol="churn_probability"
-        ),
+        LogisticRegression(family="binomial", labelCol="churned", regParam=RIDGE, tol=1e-4),
     ]
-    scored = Pipeline(stages=stages).fit(train).transform(signals)
+    predicted = Pipeline(stages=stages).fit(train).transform(signals)
+    scored = derive(predicted, churn_probability=vector_to_array(predicted.probability)[1])
 
     tested = scored.where(f"snapshot = {TEST_SNAPSHOT}")
     report = classifier_report(tested, ["snapshot"], score="churn_probability", truth="churned")

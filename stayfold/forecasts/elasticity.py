@@ -6,14 +6,13 @@ Its price is taken relative to the median of listings of the same city and size.
 association, not the result of a price experiment.
 """
 
-from pyspark.ml import Pipeline
 from pyspark.ml.feature import RFormula
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from stayfold.errors import ModelError
 from stayfold.features.engineering import with_lead_time
 from stayfold.features.market import monthly_market, with_market_month
+from stayfold.forecasts.regression import fit_linear_model
 from stayfold.functions.columns import derive, named
 from stayfold.operators.keyed import lookup
 from stayfold.operators.ranks import medians, value_ranks
@@ -68,10 +67,10 @@ def demand_curves(cells: DataFrame) -> DataFrame:
     """
     if not cells.selectExpr("max(booked) > 0 AND min(booked) < 1").first()[0]:
         raise ModelError("Price elasticity needs both booked and unbooked offers")
-    logistic = GeneralizedLinearRegression(
-        family="binomial", weightCol="offers", regParam=1e-4, predictionCol="booking_probability"
+    formula = RFormula(formula=_FORMULA, handleInvalid="keep")
+    model = fit_linear_model(
+        cells, formula, family="binomial", weightCol="offers", predictionCol="booking_probability"
     )
-    model = Pipeline(stages=[RFormula(formula=_FORMULA, handleInvalid="keep"), logistic]).fit(cells)
     grid = (
         cells.groupBy(*_SEGMENT)
         .agg(*named(offers="sum(offers)"))

@@ -4,13 +4,12 @@ The staged bookings name no guest, so this takes wide-table rows to which the ca
 ``guest_id`` from the system that knows it.
 """
 
-from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
 from stayfold.errors import ModelError, require_columns
 from stayfold.features.engineering import with_engineered_features
+from stayfold.forecasts.regression import fit_linear_model
 from stayfold.functions.arithmetic import money_total
 from stayfold.functions.columns import derive, named
 from stayfold.operators.keyed import lookup
@@ -67,36 +66,27 @@ def first_trips(trips: DataFrame) -> DataFrame:
 def forecast_guest_value(trips: DataFrame) -> DataFrame:
     """One row per guest with ``forecast_spend``, and whether they were fitted on or held out.
 
-    Most guests spend nothing more and a few a lot, which a Tweedie regression describes well.
+    Many guests spend nothing more and a few a lot. A Poisson regression estimates the mean of such
+    amounts without bias, and never below zero.
     """
     role = f"""CASE WHEN observed_spend IS NULL THEN 'open'
                     WHEN pmod(xxhash64(guest_id), {HOLDOUT_EVERY}) = 0 THEN 'holdout'
                     ELSE 'train' END"""
-    guests = derive(
-        with_engineered_features(materialize(first_trips(trips), "guests")),
-        **_SIGNALS,
-        role=role,
-        label="double(observed_spend)",
-    )
-    train = guests.where("role = 'train'")
-    if train.where("label > 0").isEmpty():
+    firsts = materialize(first_trips(trips), "guests")
+    guests = derive(with_engineered_features(firsts), **_SIGNALS, role=role)
+    known = guests.where("role = 'train'")
+    mean_spend = known.selectExpr("double(avg(observed_spend))").first()[0]
+    if not mean_spend:
         raise ModelError("Guest value needs returning guests whose first year is over")
-    stages = [
-        VectorAssembler(inputCols=[*_SIGNALS, *_FEATURES], outputCol="features"),
-        GeneralizedLinearRegression(
-            family="tweedie", variancePower=1.5, linkPower=0.0, regParam=1e-4, tol=1e-4
-        ),
-    ]
-    return (
-        Pipeline(stages=stages)
-        .fit(train)
-        .transform(guests)
-        .selectExpr(
-            "guest_id",
-            "booking_id AS first_booking_id",
-            "booking_created_at AS first_booked_at",
-            "role",
-            "observed_spend",
-            "prediction AS forecast_spend",
-        )
+    # The solver's first guess suits labels near 1, so spend is fitted in multiples of its mean.
+    train = derive(known, label=f"observed_spend / {mean_spend}D")
+    assembler = VectorAssembler(inputCols=[*_SIGNALS, *_FEATURES], outputCol="features")
+    model = fit_linear_model(train, assembler, family="poisson")
+    return model.transform(guests).selectExpr(
+        "guest_id",
+        "booking_id AS first_booking_id",
+        "booking_created_at AS first_booked_at",
+        "role",
+        "observed_spend",
+        f"prediction * {mean_spend}D AS forecast_spend",
     )

@@ -1,4 +1,4 @@
-"""Read flags and numbers from text as people type it. Unreadable text never raises an error."""
+"""Flags and numbers in text as people type it. Unreadable text never raises an error."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +24,11 @@ def read_flag(text: str) -> Column:
     return normal_name(text).isin(*TRUE_WORDS)
 
 
+def spell_flag(flag: str) -> Column:
+    """A boolean as 'TRUE' or 'FALSE'; null for null."""
+    return F.expr(f"CASE WHEN {flag} THEN 'TRUE' WHEN NOT {flag} THEN 'FALSE' END")
+
+
 def read_percent(text: str) -> Column:
     """The number in text such as ``95``, ``9.5e1`` or `` 95 % ``; null for anything else."""
     return F.regexp_extract(text, rf"(?U)\A\s*+({_NUMERAL})\s*+%*+\s*+\z", 1).try_cast("double")

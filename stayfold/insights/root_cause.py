@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stayfold.functions.arithmetic import exact_mean, money_total, rounded_ratio
 from stayfold.functions.columns import derive, named
 from stayfold.functions.statistics import two_proportion_z
+from stayfold.functions.text import spell_flag
 from stayfold.metrics.registry import SLICERS
 from stayfold.metrics.views import arrival_month
 from stayfold.operators.ranks import with_row_no
@@ -22,7 +23,7 @@ ANOMALY_Z = 3.2905
 
 def cohort_totals(wide: DataFrame) -> DataFrame:
     """Counts, rates and revenue for each non-null value of each slicer, from one pass."""
-    cells = derive(wide, is_superhost="upper(string(is_superhost))").unpivot(
+    cells = derive(wide, is_superhost=spell_flag("is_superhost")).unpivot(
         ["booking_status", "total_amount"], list(SLICERS), "dimension_name", "cohort"
     )
     totals = (

@@ -6,7 +6,7 @@ so nothing that a caller writes reaches Spark as query text.
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import batched
 from operator import and_
@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 from stayfold.errors import MetricError
 from stayfold.functions.columns import derive, literal_value, named
 from stayfold.functions.dates import TIME_GRAINS, period_start
-from stayfold.functions.text import normal_name
-from stayfold.metrics.registry import DIMENSIONS, GOVERNED, TIME_DIMENSIONS
+from stayfold.functions.text import normal_name, spell_flag
+from stayfold.metrics.registry import DIMENSIONS, GOVERNED, TIME_DIMENSIONS, Measure
 from stayfold.operators.ranks import with_row_no
 from stayfold.operators.sets import keeping_groups, union_all
 from stayfold.sources.inputs import literal_rows, read_input
@@ -88,7 +88,7 @@ class MetricRequest:
 def text_form(column: str, kind: T.DataType) -> Column:
     """A value as requests and answers spell it."""
     if isinstance(kind, T.BooleanType):
-        return F.expr(f"upper(string({column}))")
+        return spell_flag(column)
     if isinstance(kind, T.TimestampNTZType):
         fraction = f"rpad(substr(string({column}), 21), 6, '0')"
         return F.expr(f"concat(left(string({column}), 19), '.', {fraction})")
@@ -200,7 +200,8 @@ def _answer(wide: DataFrame, requests: Sequence[MetricRequest]) -> DataFrame:
     # A request without groups has one line even if no booking passes its filters.
     ungrouped = [request.request_id for request in requests if not request.group_names]
     rows = keeping_groups(_rows_per_request(wide, requests, keys, types), "request_id", ungrouped)
-    measured = GOVERNED.measure(rows, ["request_id", *keys.values()], metrics)
+    measures = [_where_needed(measure, requests) for measure in GOVERNED.measures_of(metrics)]
+    measured = rows.groupBy("request_id", *keys.values()).agg(*measures)
 
     cells = F.array(*(_sortable(key, types[name]) for name, key in keys.items()))
     described = derive(measured, _cells=cells, _asked=_settings_of_request(requests, groups))
@@ -240,6 +241,13 @@ def _rows_per_request(
     return derive(rows, **{keys[name]: F.coalesce(*values) for name, values in choices.items()})
 
 
+def _where_needed(measure: Measure, requests: Sequence[MetricRequest]) -> Column:
+    """A measure for only the requests that use it, which spares the others its distinct values."""
+    users = [str(r.request_id) for r in requests if measure in GOVERNED.measures_of(r.metrics)]
+    value = f"if(request_id IN ({', '.join(users)}), {measure.expression}, NULL)"
+    return replace(measure, expression=value).column()
+
+
 def _settings_of_request(requests: Sequence[MetricRequest], groups: Sequence[str]) -> Column:
     """The limit, metrics and positions among ``groups`` that a line's request asks for."""
     settings = {

@@ -6,23 +6,15 @@ a cut gets what it needs from its other slices out of a table with one summary r
 Where the cuts fall changes only how the work is spread, never the result.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from stayfold.operators.keyed import lookup
+from stayfold.operators.skew import find_cuts
 
-ROWS_PER_TASK_SETTING = "spark.stayfold.window.rowsPerTask"
-ROWS_PER_TASK = 1_000_000
-MAX_SLICES = 65_536
-
-# Slices are hashed to tasks, so a task's share is cut into several to even out the load.
-_SLICES_PER_TASK = 16
-_DRAWS_PER_SLICE = 8
 _SLICE = "_slice"
 
 
@@ -80,17 +72,16 @@ def with_running(
     all. So pass stored rows, or name in ``spread_like`` a cheaper frame whose ``by`` and ``order``
     columns are spread in about the same way. Rows that tie in ``order`` share a slice.
     """
-    positions = (rows if spread_like is None else spread_like).select(*by, *order)
-    cuts, cut_count = _cut_points(positions)
-    if not cut_count:
+    cuts = find_cuts(rows if spread_like is None else spread_like, by, order)
+    if cuts is None:
         window = Window.partitionBy(*by).orderBy(*order)
         return rows.withColumns({name: part.within_slice(window) for name, part in columns.items()})
 
-    sliced = rows.withColumn(_SLICE, _cuts_reached(cuts, cut_count, F.struct(*by, *order)))
+    sliced = cuts.with_slice(rows, _SLICE)
     window = Window.partitionBy(*by, _SLICE).orderBy(*order)
     local = sliced.withColumns({name: part.within_slice(window) for name, part in columns.items()})
-    # Two slices meet at each cut, so this table has at most 2 * MAX_SLICES rows.
-    carried = F.broadcast(_carried_values(sliced, cuts, by, order, columns))
+    # Two slices meet at each cut, so this table has at most twice as many rows as there are cuts.
+    carried = F.broadcast(_carried_values(sliced.where(cuts.in_cut_group), by, order, columns))
     combined = {
         name: part.combine(F.col(name), F.col(_carried(name))) for name, part in columns.items()
     }
@@ -101,46 +92,10 @@ def with_running(
     )
 
 
-def _cut_points(positions: DataFrame) -> tuple[Column | None, int]:
-    """A constant, sorted array of evenly spaced positions, and its length."""
-    size = positions.count()
-    limit = int(positions.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
-    if size <= limit:
-        return None, 0
-    slices = min(math.ceil(size / limit) * _SLICES_PER_TASK, MAX_SLICES)
-    drawn = positions.sample(min(slices * _DRAWS_PER_SLICE / size, 1.0), seed=0)
-    text, count = (
-        drawn.selectExpr("sort_array(collect_list(struct(*))) AS drawn")
-        .selectExpr(f"filter(drawn, (point, i) -> i % ceil(size(drawn) / {slices}) = 0) AS cuts")
-        .selectExpr("to_json(cuts)", "size(cuts)")
-        .first()
-    )
-    return F.sort_array(F.from_json(F.lit(text), ArrayType(positions.schema))), count
-
-
-def _cuts_reached(cuts: Column, cut_count: int, position: Column) -> Column:
-    """How many of the sorted ``cuts`` lie at or before ``position``, by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(cut_count.bit_length()))])
-
-    def advance(reached: Column, stride: Column) -> Column:
-        further = reached + stride
-        return F.when(F.get(cuts, further - 1) <= position, further).otherwise(reached)
-
-    return F.aggregate(strides, F.lit(0), advance)
-
-
 def _carried_values(
-    sliced: DataFrame,
-    cuts: Column,
-    by: Sequence[str],
-    order: Sequence[str],
-    columns: dict[str, Running],
+    sliced: DataFrame, by: Sequence[str], order: Sequence[str], columns: dict[str, Running]
 ) -> DataFrame:
-    """For each slice of a group that a cut runs through, what its other slices contribute."""
-    if by:
-        bounds = [F.get(cuts, F.col(_SLICE) - 1), F.get(cuts, F.col(_SLICE))]
-        cut_groups = [F.struct(*(bound[name].alias(name) for name in by)) for bound in bounds]
-        sliced = sliced.where(F.array_contains(F.array(*cut_groups), F.struct(*by)))
+    """For each slice of a group, what the group's other slices contribute."""
     position = F.struct(*order)
     summaries = sliced.groupBy(*by, _SLICE).agg(
         *(part.summary(position).alias(name) for name, part in columns.items())

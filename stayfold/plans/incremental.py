@@ -5,11 +5,12 @@ already holds. A run that is repeated, or stopped and started again, therefore g
 it left off. Deliveries are taken in ascending order.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayfold.errors import missing_columns
 from stayfold.functions.columns import derive, named
 from stayfold.operators.history import as_open_versions, snapshot_changes
 from stayfold.operators.keyed import lookup
@@ -17,15 +18,23 @@ from stayfold.operators.sets import keeping_groups, union_all
 from stayfold.quality.checks import verify_facts
 from stayfold.session import in_parallel
 from stayfold.sources.files import join
-from stayfold.sources.inputs import read_input
+from stayfold.sources.inputs import literal_rows
 from stayfold.sources.scratch import output_folder
 from stayfold.sources.tables import Table
 from stayfold.warehouse import gold
 from stayfold.warehouse.bronze import append_delivery
-from stayfold.warehouse.catalog import BRONZE_TABLES, DIMENSION_TABLES, SILVER_TABLES, Warehouse
+from stayfold.warehouse.catalog import (
+    BRONZE_TABLES,
+    DIMENSION_TABLES,
+    SILVER_TABLES,
+    Layers,
+    Warehouse,
+)
 from stayfold.warehouse.silver import BOOKINGS, ENTITIES, HOSTS, LISTINGS, Entity
 
+_ALL = tuple(ENTITIES.values())
 _LOGGED_TABLES = (*BRONZE_TABLES, *SILVER_TABLES, "gold_obt", *DIMENSION_TABLES, "gold_facts")
+_LOG_SCHEMA = "load_no int, table_name string, row_count bigint, watermark timestamp_ntz"
 
 
 class DeliveryLoader:
@@ -33,26 +42,38 @@ class DeliveryLoader:
 
     def __init__(self, spark: SparkSession, data_dir: str, root: str):
         self._spark = spark
-        self._staged = {name: read_input(spark, data_dir, f"raw_{name}") for name in ENTITIES}
+        self._layers = Layers(spark, data_dir, from_staging=True)
+        self._staged = {name: self._layers[f"raw_{name}"] for name in ENTITIES}
         self.warehouse = Warehouse(spark, root)
         self.run_log = Table(spark, join(root, "audit", "run_log"))
 
-    def deliveries(self, entities: Iterable[Entity] = ENTITIES.values()) -> list[int]:
+    def deliveries(self, entities: Collection[Entity] = _ALL) -> list[int]:
         """The load numbers that occur among the staged records, ascending."""
         loads = union_all(self._staged[entity.name].select("load_no") for entity in entities)
         return sorted(row.load_no for row in loads.distinct().collect())
 
+    def rows(self, name: str) -> DataFrame:
+        """What a table holds now, which is nothing before the first delivery."""
+        table = self.warehouse[name]
+        return table.read() if table.exists() else self._layers[name].where("false")
+
     def run_delivery(self, load_no: int) -> None:
-        """Bring every table up to date with one delivery, and log their sizes."""
-        if self.run_log.holds(load_no):
-            return
-        tables = self.warehouse
-        self.load_entities(load_no)
-        tables["gold_obt"].replace(self.wide_table(), load_no)
-        wide = tables["gold_obt"].read()
-        self.snapshot(ENTITIES.values(), wide, load_no)
-        self.refresh_facts(wide, load_no)
-        self.run_log.append(self._table_sizes(load_no), load_no)
+        """Bring every table up to date with one delivery."""
+        self.load_silver(load_no)
+        self.refresh_gold(load_no)
+
+    def catch_up(
+        self, after_silver: Callable[[int], None], entities: Collection[Entity] = _ALL
+    ) -> None:
+        """Load every delivery into silver, and call ``after_silver`` with each load number in turn.
+
+        Gold is built from silver as it stood after that load, so it overlaps with the next one.
+        """
+        behind = []
+        for load_no in self.deliveries(entities):
+            in_parallel(self._spark, [partial(self.load_silver, load_no, entities), *behind])
+            behind = [partial(after_silver, load_no)]
+        in_parallel(self._spark, behind)
 
     def append_bronze(self, entity: Entity, load_no: int) -> DataFrame:
         """Append one delivery to bronze, and return the records that were new."""
@@ -60,34 +81,41 @@ class DeliveryLoader:
         append_delivery(bronze, self._staged[entity.name].where(f"load_no = {load_no}"), load_no)
         return bronze.read_step(load_no)
 
-    def load_entity(self, entity: Entity, load_no: int) -> None:
-        """Append one delivery to bronze and merge what was new into silver.
+    def load_silver(self, load_no: int, entities: Collection[Entity] = _ALL) -> None:
+        """Append one delivery to bronze and merge what was new into silver."""
+        in_parallel(self._spark, [partial(self._merge, entity, load_no) for entity in entities])
 
-        New bronze records are later than all stored ones, so they always replace the stored row.
-        """
-        silver = self.warehouse[f"silver_{entity.name}"]
-        if silver.holds(load_no):
+    def refresh_gold(self, load_no: int) -> None:
+        """Refresh the wide table and the facts, snapshot the dimensions, and log all table sizes."""
+        if self.run_log.holds(load_no):
             return
-        changes = entity.silver(self.append_bronze(entity, load_no))
-        if entity is BOOKINGS:
-            changes = _with_lineage(changes, silver, load_no)
-        silver.upsert(changes, load_no)
-
-    def load_entities(self, load_no: int) -> None:
-        in_parallel(self._spark, [partial(self.load_entity, e, load_no) for e in ENTITIES.values()])
+        self.warehouse["gold_obt"].replace(self.wide_table(load_no), load_no)
+        wide = self.warehouse["gold_obt"].read(load_no)
+        self.snapshot(_ALL, wide, load_no)
+        self.refresh_facts(wide, load_no)
+        self.run_log.append(self._table_sizes(load_no), load_no)
 
-    def wide_table(self) -> DataFrame:
-        """The one big table as it follows from the stored silver tables."""
-        return gold.one_big_table(*(self.warehouse[name].read() for name in SILVER_TABLES))
+    def wide_table(self, load_no: int) -> DataFrame:
+        """The one big table as it follows from the silver tables after a delivery."""
+        return gold.one_big_table(*(self.warehouse[name].read(load_no) for name in SILVER_TABLES))
 
-    def snapshot(self, entities: Iterable[Entity], wide: DataFrame, load_no: int) -> None:
+    def snapshot(self, entities: Collection[Entity], wide: DataFrame, load_no: int) -> None:
         """Record in the dimensions of ``entities`` what has changed in ``wide``."""
         in_parallel(self._spark, [partial(self._snapshot, e, wide, load_no) for e in entities])
 
     def refresh_facts(self, wide: DataFrame, load_no: int) -> None:
-        tables = self.warehouse
-        facts = gold.booking_facts(wide, tables["dim_listings"].read(), tables["dim_hosts"].read())
-        tables["gold_facts"].replace(facts, load_no)
+        dimensions = [self.warehouse[name].read(load_no) for name in ("dim_listings", "dim_hosts")]
+        self.warehouse["gold_facts"].replace(gold.booking_facts(wide, *dimensions), load_no)
+
+    def _merge(self, entity: Entity, load_no: int) -> None:
+        """New bronze records are later than all stored ones, so they replace the stored row."""
+        silver = self.warehouse[f"silver_{entity.name}"]
+        if silver.holds(load_no):
+            return
+        changes = entity.silver(self.append_bronze(entity, load_no))
+        if entity is BOOKINGS:
+            changes = _with_lineage(changes, silver.read(if_absent_like=changes), load_no)
+        silver.upsert(changes, load_no)
 
     def _snapshot(self, entity: Entity, wide: DataFrame, load_no: int) -> None:
         dimension = self.warehouse[f"dim_{entity.name}"]
@@ -100,7 +128,7 @@ class DeliveryLoader:
     def _table_sizes(self, load_no: int) -> DataFrame:
         cells = []
         for name in _LOGGED_TABLES:
-            rows = self.warehouse[name].read()
+            rows = self.warehouse[name].read(load_no)
             timed = {"created_at"} & set(rows.columns)
             cells.append(rows.selectExpr(f"'{name}' AS table_name", "1 AS present", *timed))
         return (
@@ -116,9 +144,8 @@ def warehouse_incremental_run(
 ) -> DataFrame:
     """Run the warehouse for each delivery not yet loaded; report table sizes after every run."""
     loader = DeliveryLoader(spark, data_dir, output_folder(spark, output_dir))
-    for load_no in loader.deliveries():
-        loader.run_delivery(load_no)
-    return loader.run_log.read()
+    loader.catch_up(loader.refresh_gold)
+    return loader.run_log.read(if_absent_like=literal_rows(spark, [], _LOG_SCHEMA))
 
 
 def bronze_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -128,7 +155,7 @@ def bronze_append(spark: SparkSession, data_dir: str, output_dir: str | None = N
     def append_all(entity: Entity) -> DataFrame:
         for load_no in deliveries:
             loader.append_bronze(entity, load_no)
-        records = loader.warehouse[f"bronze_{entity.name}"].read()
+        records = loader.rows(f"bronze_{entity.name}")
         identity = named(entity=f"'{entity.name}'", record_identifier=f"string({entity.key})")
         return records.select(*identity, "created_at", "load_no", "record_no")
 
@@ -142,8 +169,8 @@ def silver_bookings_upsert(
     """Merge each delivery into silver bookings, noting the first and last load of every row."""
     loader = DeliveryLoader(spark, data_dir, output_folder(spark, output_dir))
     for load_no in loader.deliveries([BOOKINGS]):
-        loader.load_entity(BOOKINGS, load_no)
-    return loader.warehouse["silver_bookings"].read()
+        loader.load_silver(load_no, [BOOKINGS])
+    return _with_lineage_columns(loader.rows("silver_bookings"))
 
 
 def dim_bookings_snapshot(
@@ -151,11 +178,14 @@ def dim_bookings_snapshot(
 ) -> DataFrame:
     """Keep the type 2 history of each booking's arrival date and status, delivery by delivery."""
     loader = DeliveryLoader(spark, data_dir, output_folder(spark, output_dir))
-    for load_no in loader.deliveries([BOOKINGS]):
-        loader.load_entity(BOOKINGS, load_no)
-        written = loader.warehouse["silver_bookings"].read().where(f"last_load_no = {load_no}")
+
+    def snapshot(load_no: int) -> None:
+        bookings = loader.warehouse["silver_bookings"].read(load_no)
+        written = bookings.where(f"last_load_no = {load_no}")
         loader.snapshot([BOOKINGS], derive(written, booking_created_at="created_at"), load_no)
-    return loader.warehouse["dim_bookings"].read()
+
+    loader.catch_up(snapshot, [BOOKINGS])
+    return loader.rows("dim_bookings")
 
 
 def dim_listings_snapshot(
@@ -163,7 +193,7 @@ def dim_listings_snapshot(
 ) -> DataFrame:
     """Keep the type 2 history of booked listings, delivery by delivery."""
     loader = _with_snapshots(spark, data_dir, output_dir, [LISTINGS])
-    return loader.warehouse["dim_listings"].read()
+    return loader.rows("dim_listings")
 
 
 def dim_hosts_snapshot(
@@ -171,15 +201,16 @@ def dim_hosts_snapshot(
 ) -> DataFrame:
     """Keep the type 2 history of the hosts of booked listings, delivery by delivery."""
     loader = _with_snapshots(spark, data_dir, output_dir, [HOSTS])
-    return loader.warehouse["dim_hosts"].read()
+    return loader.rows("dim_hosts")
 
 
 def gold_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and verify the fact table against the dimensions that all deliveries leave."""
     loader = _with_snapshots(spark, data_dir, output_dir, [LISTINGS, HOSTS])
-    tables = loader.warehouse
-    loader.refresh_facts(loader.wide_table(), tables["dim_listings"].last_step())
-    stored = {name: tables[name].read() for name in ("gold_facts", "dim_listings", "dim_hosts")}
+    last_load = loader.warehouse["dim_listings"].last_step()
+    if last_load is not None:
+        loader.refresh_facts(loader.wide_table(last_load), last_load)
+    stored = {name: loader.rows(name) for name in ("gold_facts", "dim_listings", "dim_hosts")}
     verify_facts(stored)
     return stored["gold_facts"]
 
@@ -189,17 +220,21 @@ def _with_snapshots(
 ) -> DeliveryLoader:
     """Load all deliveries as far as the dimensions of ``entities``, storing no wide table."""
     loader = DeliveryLoader(spark, data_dir, output_folder(spark, output_dir))
-    for load_no in loader.deliveries():
-        loader.load_entities(load_no)
-        loader.snapshot(entities, loader.wide_table(), load_no)
+    loader.catch_up(lambda load_no: loader.snapshot(entities, loader.wide_table(load_no), load_no))
     return loader
 
 
-def _with_lineage(changes: DataFrame, silver: Table, load_no: int) -> DataFrame:
-    """Add the load that first inserted each id, as far as ``silver`` recorded it, and this one."""
-    stamped = derive(changes, first_load_no=f"int({load_no})", last_load_no=f"int({load_no})")
-    stored = silver.read(if_absent_like=changes)
-    if "first_load_no" not in stored.columns:
-        return stamped
-    known = lookup(stamped, stored.selectExpr(*silver.keys, "first_load_no _first"), silver.keys)
-    return derive(known, first_load_no="coalesce(_first, first_load_no)").drop("_first")
+def _with_lineage(changes: DataFrame, stored: DataFrame, load_no: int) -> DataFrame:
+    """Add the earliest load known to have written each booking, and this one."""
+    firsts = _with_lineage_columns(stored).select("booking_id", "first_load_no")
+    return derive(
+        lookup(changes, firsts, ["booking_id"]),
+        first_load_no=f"coalesce(first_load_no, {load_no})",
+        last_load_no=f"int({load_no})",
+    )
+
+
+def _with_lineage_columns(bookings: DataFrame) -> DataFrame:
+    """Silver bookings with their load numbers, which a full refresh does not record."""
+    absent = missing_columns(bookings, ["first_load_no", "last_load_no"])
+    return derive(bookings, **dict.fromkeys(absent, "int(NULL)"))

@@ -7,6 +7,7 @@ Nothing is ever deleted, and a table has one writer at a time.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,9 +54,12 @@ class Table:
         last = self.last_step()
         return last is not None and step <= last
 
-    def read(self, if_absent_like: DataFrame | None = None) -> DataFrame:
-        """The current rows; for a table not yet written, no rows of ``if_absent_like``."""
-        live = self._live_writes()
+    def read(self, as_of: int | None = None, if_absent_like: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those before any step later than ``as_of``.
+
+        A table not yet written is an error, or has no rows and the columns of ``if_absent_like``.
+        """
+        live = self._live_writes(as_of)
         if not live:
             if if_absent_like is None:
                 raise MissingTableError(f"Nothing has been written to {self.path}")
@@ -133,8 +137,10 @@ class Table:
             writes.append(_Write(path, kind, int(step[0]) if step else None))
         return writes
 
-    def _live_writes(self) -> list[_Write]:
+    def _live_writes(self, as_of: int | None = None) -> list[_Write]:
         writes = self._writes()
+        if as_of is not None:
+            writes = list(takewhile(lambda write: write.step is None or write.step <= as_of, writes))
         start = max((i for i, write in enumerate(writes) if write.kind == _FULL), default=0)
         return writes[start:]
 

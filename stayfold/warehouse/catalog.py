@@ -84,7 +84,8 @@ class Layers(dict[str, DataFrame]):
             case ["silver", entity]:
                 return ENTITIES[entity].silver(self[f"bronze_{entity}"])
             case ["gold", "obt"]:
-                return gold.one_big_table(*(self[silver] for silver in SILVER_TABLES))
+                silver = [self[table] for table in SILVER_TABLES]
+                return gold.one_big_table(*silver, spread_like=self["bronze_bookings"])
             case ["dim", entity]:
                 return as_open_versions(gold.dimension_source(ENTITIES[entity], self["gold_obt"]))
             case ["gold", "facts"]:

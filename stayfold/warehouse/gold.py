@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stayfold.functions.columns import derive
 from stayfold.operators.history import open_versions
 from stayfold.operators.keyed import lookup
+from stayfold.operators.skew import fit_broadcast, hot_keys, salted_lookup
 from stayfold.warehouse.silver import BOOKINGS, HOSTS, LISTINGS, Entity
 
 SPINE_START = date(2020, 1, 1)
@@ -43,22 +44,28 @@ FACT_COLUMNS = (
 )
 
 
-def one_big_table(bookings: DataFrame, listings: DataFrame, hosts: DataFrame) -> DataFrame:
+def one_big_table(
+    bookings: DataFrame, listings: DataFrame, hosts: DataFrame, spread_like: DataFrame | None = None
+) -> DataFrame:
     """Every silver booking with its listing and that listing's host.
 
     ``listing_id`` and ``host_id`` are those of the rows that matched, so an unknown id becomes
-    null. Hosts are joined to listings first; the bookings then go through one join only.
+    null. Hosts are joined to listings first, so the bookings go through one join only. Unless that
+    side is small enough to broadcast, the busiest listings are salted; they are sought in
+    ``spread_like`` if the bookings themselves are costly to read twice.
     """
     supply = lookup(
         _wide_part(LISTINGS, listings).withColumnRenamed("host_id", "_host"),
         derive(_wide_part(HOSTS, hosts), _host="host_id"),
         ["_host"],
-    )
-    return lookup(
-        _wide_part(BOOKINGS, bookings).withColumnRenamed("listing_id", "_listing"),
-        derive(supply, _listing="listing_id"),
-        ["_listing"],
-    ).drop("_listing", "_host")
+    ).transform(derive, _listing="listing_id")
+    demand = _wide_part(BOOKINGS, bookings).withColumnRenamed("listing_id", "_listing")
+    if fit_broadcast(listings, hosts):
+        wide = lookup(demand, F.broadcast(supply), ["_listing"])
+    else:
+        busiest = hot_keys(bookings if spread_like is None else spread_like, "listing_id")
+        wide = salted_lookup(demand, supply, "_listing", row_id="booking_id", hot=busiest)
+    return wide.drop("_listing", "_host")
 
 
 def dimension_source(entity: Entity, wide: DataFrame) -> DataFrame:

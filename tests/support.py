@@ -1,14 +1,19 @@
 """Run cross-check SQL in DuckDB, and compare tables whatever their row order."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from stayfold.crosscheck import statements, steps_of
 from stayfold.sources.schemas import INPUT_FIELDS
+from stayfold.sources.tables import Table
 
 
 class Expected:
@@ -53,6 +58,31 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
     assert not found, found
 
 
+def values(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The ``columns`` of ``rows`` as tuples, sorted with nulls first."""
+    return [tuple(row) for row in rows.select(*columns).orderBy(*columns).collect()]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text; after ``rows.collect()``, as adaptive execution left it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def stopping_at(table_name: str, step: int | None = None) -> Iterator[None]:
+    """Make the enclosed job die just before it writes ``step`` to the named table."""
+    write = Table._write
+
+    def write_or_stop(table: Table, rows: DataFrame, kind: str, own_step: int | None):
+        if table.path.endswith(f"/{table_name}") and own_step == step:
+            raise RuntimeError("stopped by the test")
+        return write(table, rows, kind, own_step)
+
+    with patch.object(Table, "_write", write_or_stop):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def _sorted_rows(table: pa.Table, names: list[str]) -> list[tuple]:
     def order(row: tuple) -> list[str]:
         return [f"{cell + 0.0:.6e}" if isinstance(cell, float) else repr(cell) for cell in row]
