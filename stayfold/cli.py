@@ -14,13 +14,14 @@ from stayfold.jobs import JOBS
 from stayfold.metrics.registry import DIMENSIONS, GOVERNED, TIME_DIMENSIONS
 from stayfold.metrics.requests import MAX_ROWS, query_metrics
 from stayfold.models.gate import champion_failures, model_quality_gate
+from stayfold.models.registry import Registry, registry_table
 from stayfold.plans.incremental import DeliveryLoader
 from stayfold.quality.scorecard import failed_checks, quality_scorecard
 from stayfold.session import build_session
 from stayfold.sources.exports import export_csv
 from stayfold.sources.files import join
 from stayfold.sources.tables import publish
-from stayfold.warehouse.catalog import wide_table
+from stayfold.warehouse.catalog import Layers, wide_table
 
 PASSED, FAILED, ERROR = 0, 1, 2
 
@@ -77,6 +78,28 @@ def _gate(options: argparse.Namespace) -> int:
     return _verdict(champion_failures(model_quality_gate(build_session(), options.data)))
 
 
+def _models(options: argparse.Namespace) -> int:
+    """List the registered model versions."""
+    _show_versions(Registry.load(build_session(), options.data).rows)
+    return PASSED
+
+
+def _promote(options: argparse.Namespace) -> int:
+    """Make a registered version the champion of its model."""
+    spark = build_session()
+    registry = Registry.load(spark, options.data).with_champion(options.model, options.version)
+    _show_versions(registry_table(spark, options.data).publish(registry.rows))
+    return PASSED
+
+
+def _sql(options: argparse.Namespace) -> int:
+    """Run Spark SQL over the staged records and the warehouse's tables."""
+    spark = build_session()
+    Layers(spark, options.data).create_views()
+    _show(spark.sql(options.query))
+    return PASSED
+
+
 def _metrics(options: argparse.Namespace) -> int:
     """Answer one request to the metric layer."""
     filters: dict[str, list[str]] = {}
@@ -101,6 +124,12 @@ def _show(result: DataFrame, rows: int = MAX_ROWS) -> None:
     result.show(rows, truncate=40)
 
 
+def _show_versions(registry: DataFrame) -> None:
+    sizes = ("size(inputs) AS inputs", "size(trees) AS trees")
+    versions = registry.selectExpr("model_name", "model_version", "model_alias", *sizes)
+    _show(versions.orderBy("model_name", "model_version"))
+
+
 def _verdict(failures: list[str]) -> int:
     print("\n".join(f"FAILED {failure}" for failure in failures) or "PASSED")
     return FAILED if failures else PASSED
@@ -128,6 +157,11 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("load_no", type=int)
     add(_check, output="folder for the scorecard")
     add(_gate)
+    add(_models)
+    promote = add(_promote)
+    promote.add_argument("model")
+    promote.add_argument("version", type=int)
+    add(_sql).add_argument("query")
     metrics = add(_metrics, output="folder for a CSV export")
     metrics.add_argument("metrics", nargs="+", metavar="METRIC")
     metrics.add_argument("--by", nargs="+", default=[], choices=DIMENSIONS, metavar="DIMENSION")

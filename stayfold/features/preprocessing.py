@@ -40,13 +40,14 @@ def standardise(rows: DataFrame, train: DataFrame, columns: Sequence[str]) -> Da
 def encode_categories(rows: DataFrame, train: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``active_categories``: ``COLUMN=VALUE`` for each value that training has seen.
 
-    The vocabularies stay DataFrames, so they may be of any size.
+    The vocabulary may be of any size. It is stored, so that Spark can tell whether to broadcast it.
     """
-    for name in columns:
-        label = f"coalesce({name}, '{MISSING_CATEGORY}')"
-        known = train.selectExpr(f"{label} AS _label").distinct()
-        vocabulary = derive(known, **{f"_{name}": f"concat('{name}=', _label)"})
-        rows = lookup(derive(rows, _label=label), vocabulary, ["_label"])
+    labels = {name: f"concat('{name}=', ifnull({name}, '{MISSING_CATEGORY}'))" for name in columns}
+    seen = train.selectExpr(f"explode(array({', '.join(labels.values())})) AS _label")
+    vocabulary = materialize(seen.distinct(), "vocabulary")
+    for name, label in labels.items():
+        known = vocabulary.selectExpr("_label", f"_label AS _{name}")
+        rows = lookup(derive(rows, _label=label), known, ["_label"])
     found = [f"_{name}" for name in columns]
     encoded = derive(rows, active_categories=f"array_compact(array({', '.join(found)}))")
     return encoded.drop("_label", *found)

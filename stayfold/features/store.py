@@ -4,7 +4,6 @@ from collections.abc import Collection
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stayfold.errors import missing_columns, require_columns
 from stayfold.features import split, trailing
@@ -83,20 +82,21 @@ class FeatureStore:
         return cls(Layers(spark, data_dir).stored("gold_obt", columns), strict=strict)
 
     def rows(
-        self, needed: Collection[str] = FEATURE_TABLE_COLUMNS, only_split: str | None = None
+        self, needed: Collection[str] = FEATURE_TABLE_COLUMNS, *, only_test: bool = False
     ) -> DataFrame:
-        """The usable bookings with their label and features, of one split or of both.
+        """The usable bookings with their label and features, all or only those held out.
 
         The split and the trailing features take passes of their own and are added only if
         ``needed``. Trailing features always see the whole history, whatever the split.
         """
         rows = self.usable
-        if only_split or "split_name" in needed:
+        if only_test or "split_name" in needed:
             rows = rows.withColumn("split_name", self._split_name)
-        if only_split:
-            rows = rows.where(F.col("split_name") == only_split)
+        wanted = "split_name = 'test'" if only_test else "true"
         if any(name in needed for name in TRAILING_FEATURES):
-            rows = trailing.with_listing_history(rows, self.usable)
+            rows = trailing.with_listing_history(rows, wanted=wanted)
+        else:
+            rows = rows.where(wanted)
         labelled = derive(rows, is_cancelled="if(booking_status = 'cancelled', 1, 0)")
         return with_engineered_features(labelled)
 
@@ -129,7 +129,7 @@ def trailing_listing_features(
 ) -> DataFrame:
     """Count the listing's bookings and cancellations in the 30 days before each booking."""
     store = FeatureStore.load(spark, data_dir, _TIMELINE_COLUMNS)
-    history = trailing.with_listing_history(store.usable, store.usable)
+    history = trailing.with_listing_history(store.usable)
     features = history.select("booking_id", "listing_id", *TRAILING_FEATURES)
     return store.publish(features, output_folder(spark, output_dir), "trailing_listing_features")
 
@@ -137,7 +137,7 @@ def trailing_listing_features(
 def trailing_60d_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each booking its listing's 60-day cancellation rate beside the 30-day rate."""
     bookings = FeatureStore.load(spark, data_dir, _TIMELINE_COLUMNS).usable
-    return trailing.with_listing_history(bookings, bookings, periods=(30, 60)).select(
+    return trailing.with_listing_history(bookings, periods=(30, 60)).select(
         "booking_id", *trailing.listing_feature_names(60), "trailing_30d_cancellation_rate"
     )
 

@@ -5,6 +5,7 @@ outcome is used before it was known, and a rate can exceed 1.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +14,8 @@ from stayfold.operators.temporal import Trailing, with_trailing_totals
 
 PERIOD_DAYS = 30
 
+_trailing = partial(with_trailing_totals, time="booking_created_at", row_id="booking_id")
+
 
 def listing_feature_names(days: int) -> tuple[str, str, str]:
     """The names of the trailing bookings, cancellations and their ratio."""
@@ -30,15 +33,15 @@ def with_cancellation_rate(rows: DataFrame, days: int = PERIOD_DAYS) -> DataFram
 
 
 def with_listing_history(
-    rows: DataFrame, bookings: DataFrame, periods: Sequence[int] = (PERIOD_DAYS,)
+    bookings: DataFrame, periods: Sequence[int] = (PERIOD_DAYS,), wanted: str = "true"
 ) -> DataFrame:
-    """Give ``rows`` their listing's trailing features over ``bookings``, for each period in days."""
+    """The ``wanted`` bookings with their listing's trailing features, for each period in days."""
     totals = []
     for days in periods:
         made, cancelled, _ = listing_feature_names(days)
         totals.append(Trailing(made, "booking_created_at", days))
         totals.append(Trailing(cancelled, "cancelled_at", days))
-    rows = _trailing(rows, bookings, "listing_id", totals)
+    rows = _trailing(bookings, "listing_id", totals, wanted=wanted)
     for days in periods:
         rows = with_cancellation_rate(rows, days)
     return rows
@@ -54,16 +57,11 @@ def host_and_city_history(bookings: DataFrame, days: int = PERIOD_DAYS) -> DataF
         Trailing("leads", "booking_created_at", days, "int(booking_date IS NOT NULL)"),
     ]
     of_city = [Trailing("city_bookings", "booking_created_at", days)]
-    hosts = _trailing(bookings, bookings, "host_id", of_host).selectExpr(
+    hosts = _trailing(bookings, "host_id", of_host).selectExpr(
         "booking_id",
         "host_bookings",
         "host_cancellations",
         "try_divide(lead_days, leads) AS host_mean_lead_days",
     )
-    cities = _trailing(bookings, bookings, "city", of_city).select("booking_id", "city_bookings")
+    cities = _trailing(bookings, "city", of_city).select("booking_id", "city_bookings")
     return hosts.join(cities, "booking_id")
-
-
-def _trailing(rows: DataFrame, bookings: DataFrame, key: str, totals: list[Trailing]) -> DataFrame:
-    events = bookings.where("booking_created_at IS NOT NULL")
-    return with_trailing_totals(rows, events, key, "booking_created_at", "booking_id", totals)

@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stayfold.errors import ModelError
+from stayfold.features.engineering import ENGINEERED_FEATURES
 from stayfold.features.preprocessing import MISSING_CATEGORY
+from stayfold.features.trailing import TRAILING_FEATURES
 from stayfold.kernels.trees import Ensemble, Input, Node
 from stayfold.models.configs import ModelConfig
 from stayfold.models.registry import Model
@@ -31,8 +33,9 @@ CHECKPOINT_TREES = 5
 
 
 def fit_inputs(train: DataFrame, config: ModelConfig, size: int) -> tuple[Input, ...]:
-    """The preprocessing: each number's training median, and an indicator per category."""
-    medians = column_medians(train, config.numeric)
+    """The preprocessing: the training median for a missing number, and category indicators."""
+    never_null = (*ENGINEERED_FEATURES, *TRAILING_FEATURES)
+    medians = column_medians(train, [name for name in config.numeric if name not in never_null])
     labels = [f"coalesce({name}, '{MISSING_CATEGORY}') AS {name}" for name in config.categorical]
     categories = (
         train.selectExpr(*labels)
@@ -74,7 +77,9 @@ def fit_model(train: DataFrame, config: ModelConfig) -> Model:
         checkpointInterval=CHECKPOINT_TREES,
     )
     folder = scratch_folder(spark, "trees")
-    return Model(config.name, as_ensemble(spark, booster.fit(examples), inputs, folder))
+    # Every pass ships its lineage with each task, and a lost executor would have to replay it.
+    fitted = booster.fit(examples.withMetadata("features", {}).checkpoint())
+    return Model(config.name, as_ensemble(spark, fitted, inputs, folder))
 
 
 def vectorise(rows: DataFrame, inputs: tuple[Input, ...]) -> DataFrame:

@@ -29,7 +29,7 @@ PRICED = "price_per_night > 0"
 
 def holdout_rows(store: FeatureStore, models: Sequence[Model]) -> DataFrame:
     """The test bookings that versions of one model are judged on; for prices, the priced ones."""
-    rows = store.rows(features_of(models), only_split="test")
+    rows = store.rows(features_of(models), only_test=True)
     return rows.where(PRICED) if models[0].name == REGRESSOR else rows
 
 

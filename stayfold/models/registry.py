@@ -1,7 +1,7 @@
 """The model registry: a table with one row per version of a model, preprocessing included."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -84,6 +84,14 @@ class Registry:
         kept = self.rows.withColumn("model_alias", F.when(~deposed, F.col("model_alias")))
         return Registry(kept.unionByName(as_rows(self.rows.sparkSession, models)))
 
+    def with_champion(self, name: str, version: int) -> "Registry":
+        """This registry with the champion alias moved to a version that it already holds."""
+        chosen = [model for model in self.versions(name) if model.version == version]
+        if not chosen:
+            raise ModelError(f"The registry holds no version {version} of {name}")
+        others = self.rows.where((self.rows.model_name != name) | (self.rows.model_version != version))
+        return Registry(others).with_models([replace(chosen[0], alias=CHAMPION)])
+
     def _named(self, name: str) -> DataFrame:
         return self.rows.where(F.col("model_name") == name)
 

@@ -31,6 +31,8 @@ def medians(ranks: DataFrame, by: Sequence[str], value: str) -> DataFrame:
 
 def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """The exact median of each numeric column that has a value, all in one pass over ``rows``."""
+    if not columns:
+        return {}
     numbers = rows.selectExpr(*(f"nanvl(double({name}), NULL) AS {name}" for name in columns))
     cells = numbers.unpivot([], list(columns), "name", "value")
     found = medians(value_ranks(cells, ["name"], "value"), ["name"], "value")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stayfold.operators.keyed import lookup
-from stayfold.operators.skew import find_cuts
+from stayfold.operators.skew import Cuts, find_cuts
 
 _SLICE = "_slice"
 
@@ -68,15 +68,25 @@ def with_running(
 ) -> DataFrame:
     """Add ``columns``, computed over each ``by`` group in ascending ``order``.
 
-    The rows are counted first, and drawn from to place the cuts if one task could not take them
-    all. So pass stored rows, or name in ``spread_like`` a cheaper frame whose ``by`` and ``order``
+    Unless they are few, the rows are first counted and drawn from, to place the cuts between
+    slices. So pass stored rows, or name in ``spread_like`` a cheaper frame whose ``by`` and ``order``
     columns are spread in about the same way. Rows that tie in ``order`` share a slice.
     """
     cuts = find_cuts(rows if spread_like is None else spread_like, by, order)
     if cuts is None:
         window = Window.partitionBy(*by).orderBy(*order)
         return rows.withColumns({name: part.within_slice(window) for name, part in columns.items()})
+    return with_running_at(cuts, rows, by, order, columns)
 
+
+def with_running_at(
+    cuts: Cuts,
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    columns: dict[str, Running],
+) -> DataFrame:
+    """``with_running`` in the slices between given ``cuts``."""
     sliced = cuts.with_slice(rows, _SLICE)
     window = Window.partitionBy(*by, _SLICE).orderBy(*order)
     local = sliced.withColumns({name: part.within_slice(window) for name, part in columns.items()})

@@ -7,6 +7,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
@@ -15,7 +16,7 @@ from stayfold.functions.columns import derive
 from stayfold.operators.keyed import lookup
 
 ROWS_PER_TASK_SETTING = "spark.stayfold.skew.rowsPerTask"
-ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 2_000_000
 MAX_HOT_KEYS = 100
 MAX_PIECES = 2**15
 
@@ -29,7 +30,7 @@ _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 def fit_broadcast(*tables: DataFrame) -> bool:
     """Whether ``tables`` together are within the session's size limit for a broadcast."""
     limit = tables[0].sparkSession._jconf.autoBroadcastJoinThreshold()
-    return sum(map(_estimated_bytes, tables)) <= limit
+    return sum(_bytes(table._jdf.queryExecution().optimizedPlan()) for table in tables) <= limit
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
@@ -38,10 +39,9 @@ def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
     Files too small to need it are not read. Any hot key beyond ``MAX_HOT_KEYS`` is left to
     adaptive execution, which splits a partition once it is several times the usual size.
     """
-    limit = _rows_per_task(rows)
-    if _estimated_bytes(rows) <= limit * _STORED_BYTES_PER_ROW:
+    if _reads_little(rows):
         return {}
-    piece = math.ceil(limit / _PIECES_PER_TASK)
+    piece = math.ceil(_rows_per_task(rows) / _PIECES_PER_TASK)
     fraction = min(100 / piece, 1.0)
     pieces = (
         rows.selectExpr(f"xxhash64({key}) AS hashed")
@@ -93,6 +93,8 @@ class Cuts:
 
 def find_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Cuts | None:
     """Fewer than ``MAX_PIECES`` evenly spaced cuts, or none if one task can take all ``rows``."""
+    if _reads_little(rows):
+        return None
     positions = rows.select(*by, *order)
     size, limit = positions.count(), _rows_per_task(rows)
     if size <= limit:
@@ -113,9 +115,16 @@ def find_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Cuts
     return Cuts(points, position, F.expr(f"{group} IN ({cut_groups})"))
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def _reads_little(rows: DataFrame) -> bool:
+    """Whether the files behind ``rows`` are too small to hold more rows than one task can take."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    stored = sum(_bytes(sources.apply(position)) for position in range(sources.size()))
+    return stored <= _rows_per_task(rows) * _STORED_BYTES_PER_ROW
+
+
+def _bytes(plan: JavaObject) -> int:
     """The size by which Spark itself plans joins, which follows from the sizes of the files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return int(str(plan.stats().sizeInBytes()))
 
 
 def _rows_per_task(rows: DataFrame) -> int:

@@ -1,7 +1,8 @@
 """Point-in-time operators: trailing totals and as-of lookups.
 
-Both put questions and facts on one timeline and walk it once. Nothing is paired with anything, so
-the cost is that of a sort even for a key with millions of rows inside one period.
+Both put questions and facts on one timeline and walk it once. Nothing is paired with anything, and
+no sliding frame is used, because Spark sums such a frame afresh for each row. The cost is that of a
+sort even for a key with millions of rows inside one period.
 """
 
 from collections.abc import Sequence
@@ -11,43 +12,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayfold.functions.columns import derive, named
-from stayfold.operators.running import last_known, running_sum, with_running
+from stayfold.operators.running import last_known, running_sum, with_running, with_running_at
 from stayfold.operators.sets import union_all
+from stayfold.operators.skew import find_cuts
 
 # The order on a timeline. At one instant ``_turn`` says whether questions or facts come first,
 # and ``_tie`` lets even a burst of rows at the same instant be cut into slices.
 _ORDER = ("_at", "_turn", "_tie")
+_MICROS_PER_DAY = 24 * 60 * 60 * 1_000_000
+
+# For each instant at which an event changes totals, the change to each of them.
+_Moves = dict[str, dict[str, str]]
 
 
 @dataclass(frozen=True)
 class Trailing:
-    """The sum of the whole number ``value`` over the events timed by ``at`` in the last ``days``."""
+    """The sum of the whole number ``value`` over the rows whose ``at`` is in the last ``days``."""
 
     name: str
     at: str
     days: int
     value: str = "1"
 
+    @property
+    def micros(self) -> int:
+        return self.days * _MICROS_PER_DAY
+
 
 def with_trailing_totals(
-    rows: DataFrame, events: DataFrame, key: str, time: str, row_id: str, totals: Sequence[Trailing]
+    rows: DataFrame,
+    key: str,
+    totals: Sequence[Trailing],
+    *,
+    time: str,
+    row_id: str,
+    wanted: str = "true",
 ) -> DataFrame:
-    """Give each row ``totals`` over the ``events`` with its key in ``[time - days, time)``.
+    """The ``wanted`` rows, each with ``totals`` over all rows of its key in [time - days, time).
 
-    An event adds its value to a running sum when it happens and takes it back when it leaves the
-    period. A row with a null key or time gets zeros, and such an event counts for no row. Both
-    frames have the columns ``key`` and ``row_id`` and are read more than once.
+    A row with a null key or time gets zeros and counts for no other. ``rows`` is read repeatedly.
     """
-    tie = f"hash({row_id})"
-    questions = derive(rows, _at=time, _turn="0", _tie=tie)
-    moves = (
-        events.where(f"{key} IS NOT NULL")
-        .selectExpr(key, "1 AS _turn", f"{tie} AS _tie", f"inline(array({_moves(totals)}))")
-        .where("_at IS NOT NULL")
-    )
+    timeline = _Timeline(key, totals, time, row_id, f"coalesce({wanted}, false)")
+    cuts = find_cuts(timeline.with_expiries(rows), [key], _ORDER)
+    if cuts is None:
+        return timeline.totals_in_whole_groups(rows)
+    busy = timeline.with_expiries(rows.where(cuts.in_cut_group))
     sums = {total.name: running_sum(total.name) for total in totals}
-    timeline = with_running(union_all([questions, moves]), [key], _ORDER, sums)
-    return timeline.where("_turn = 0").drop(*_ORDER)
+    answers = with_running_at(cuts, busy, [key], _ORDER, sums).where("_turn = 0").drop(*_ORDER)
+    return answers.unionByName(timeline.totals_in_whole_groups(rows.where(~cuts.in_cut_group)))
 
 
 def as_of(
@@ -63,7 +75,7 @@ def as_of(
     """Give each row the columns of the latest version with its key at or before its ``time``.
 
     Among versions of one instant, the greatest whole number ``version_order`` wins. Null keys and
-    times match nothing. Both frames are read more than once.
+    times match nothing. Both frames are read repeatedly.
     """
     values = [name for name in versions.columns if name not in (key, version_order)]
     facts = versions.dropna(subset=[key, version_time]).select(
@@ -76,15 +88,66 @@ def as_of(
     return timeline.where("_turn = 1").select(*rows.columns, "_version.*")
 
 
-def _moves(totals: Sequence[Trailing]) -> str:
-    """One struct per instant at which an event changes any of the totals."""
-    changes: dict[str, dict[str, str]] = {}
-    for total in totals:
-        changes.setdefault(total.at, {})[total.name] = total.value
-        expiry = f"{total.at} + INTERVAL {total.days} DAYS"
-        changes.setdefault(expiry, {})[total.name] = f"-({total.value})"
-    structs = []
-    for instant, values in changes.items():
-        fields = ", ".join(f"bigint({values.get(t.name, 0)}) AS {t.name}" for t in totals)
-        structs.append(f"struct({instant} AS _at, {fields})")
-    return ", ".join(structs)
+@dataclass(frozen=True)
+class _Timeline:
+    """The two ways to trailing totals: for keys that one task can take, and for the others."""
+
+    key: str
+    totals: Sequence[Trailing]
+    time: str
+    row_id: str
+    wanted: str
+
+    def totals_in_whole_groups(self, rows: DataFrame) -> DataFrame:
+        """Everything before a row's time, less everything before its period began.
+
+        A wanted row asks and, at its own time, adds to the totals in the same timeline row.
+        """
+        own = {t.name: f"if({self._counts}, {t.value}, 0L)" for t in self.totals if t.at == self.time}
+        questions = derive(rows.where(self.wanted), _at=_micros(self.time), _turn="0", **own)
+        others: _Moves = {}
+        for total in self.totals:
+            at = f"if({self.wanted}, NULL, {total.at})" if total.name in own else total.at
+            others.setdefault(_micros(at), {})[total.name] = total.value
+
+        def before(total: Trailing, micros: int) -> str:
+            frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {micros + 1} PRECEDING"
+            window = f"PARTITION BY {self.key} ORDER BY _at {frame}"
+            return f"coalesce(sum({total.name}) OVER ({window}), 0)"
+
+        sums = {t.name: f"{before(t, 0)} - {before(t, t.micros)}" for t in self.totals}
+        timeline = derive(union_all([questions, self._events(rows, others)]), **sums)
+        return timeline.where("_turn = 0").drop(*_ORDER)
+
+    def with_expiries(self, rows: DataFrame) -> DataFrame:
+        """A timeline on which a value is added when it happens and taken back when it expires.
+
+        Its running sums are the totals, and these can be computed slice by slice.
+        """
+        moves: _Moves = {}
+        for total in self.totals:
+            at = _micros(total.at)
+            moves.setdefault(at, {})[total.name] = total.value
+            moves.setdefault(f"{at} + {total.micros}", {})[total.name] = f"-({total.value})"
+        place = {"_at": _micros(self.time), "_turn": "0", "_tie": f"hash({self.row_id})"}
+        return union_all([derive(rows.where(self.wanted), **place), self._events(rows, moves)])
+
+    @property
+    def _counts(self) -> str:
+        return f"{self.key} IS NOT NULL AND {self.time} IS NOT NULL"
+
+    def _events(self, rows: DataFrame, moves: _Moves) -> DataFrame:
+        structs = []
+        for instant, values in moves.items():
+            fields = ", ".join(f"bigint({values.get(t.name, 0)}) AS {t.name}" for t in self.totals)
+            structs.append(f"struct({instant} AS _at, {fields})")
+        place = ("1 AS _turn", f"hash({self.row_id}) AS _tie")
+        return (
+            rows.where(self._counts)
+            .selectExpr(self.key, *place, f"inline(array({', '.join(structs)}))")
+            .where("_at IS NOT NULL")
+        )
+
+
+def _micros(time: str) -> str:
+    return f"({time} - TIMESTAMP_NTZ '1970-01-01 00:00:00') DIV INTERVAL 1 MICROSECOND"

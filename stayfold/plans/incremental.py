@@ -23,17 +23,11 @@ from stayfold.sources.scratch import output_folder
 from stayfold.sources.tables import Table
 from stayfold.warehouse import gold
 from stayfold.warehouse.bronze import append_delivery
-from stayfold.warehouse.catalog import (
-    BRONZE_TABLES,
-    DIMENSION_TABLES,
-    SILVER_TABLES,
-    Layers,
-    Warehouse,
-)
+from stayfold.warehouse.catalog import SILVER_TABLES, TABLES, Layers, Warehouse
 from stayfold.warehouse.silver import BOOKINGS, ENTITIES, HOSTS, LISTINGS, Entity
 
 _ALL = tuple(ENTITIES.values())
-_LOGGED_TABLES = (*BRONZE_TABLES, *SILVER_TABLES, "gold_obt", *DIMENSION_TABLES, "gold_facts")
+_LOGGED_TABLES = tuple(name for name in TABLES if name != "time_spine")
 _LOG_SCHEMA = "load_no int, table_name string, row_count bigint, watermark timestamp_ntz"
 
 
@@ -103,9 +97,11 @@ class DeliveryLoader:
         """Record in the dimensions of ``entities`` what has changed in ``wide``."""
         in_parallel(self._spark, [partial(self._snapshot, e, wide, load_no) for e in entities])
 
-    def refresh_facts(self, wide: DataFrame, load_no: int) -> None:
-        dimensions = [self.warehouse[name].read(load_no) for name in ("dim_listings", "dim_hosts")]
-        self.warehouse["gold_facts"].replace(gold.booking_facts(wide, *dimensions), load_no)
+    def refresh_facts(self, wide: DataFrame, load_no: int, *, verify: bool = False) -> None:
+        """Replace the facts; with ``verify``, only if their keys and links hold."""
+        dims = {name: self.warehouse[name].read(load_no) for name in ("dim_listings", "dim_hosts")}
+        audit = partial(verify_facts, dimensions=dims) if verify else None
+        self.warehouse["gold_facts"].replace(gold.booking_facts(wide, **dims), load_no, audit)
 
     def _merge(self, entity: Entity, load_no: int) -> None:
         """New bronze records are later than all stored ones, so they replace the stored row."""
@@ -209,10 +205,8 @@ def gold_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None
     loader = _with_snapshots(spark, data_dir, output_dir, [LISTINGS, HOSTS])
     last_load = loader.warehouse["dim_listings"].last_step()
     if last_load is not None:
-        loader.refresh_facts(loader.wide_table(last_load), last_load)
-    stored = {name: loader.rows(name) for name in ("gold_facts", "dim_listings", "dim_hosts")}
-    verify_facts(stored)
-    return stored["gold_facts"]
+        loader.refresh_facts(loader.wide_table(last_load), last_load, verify=True)
+    return loader.rows("gold_facts")
 
 
 def _with_snapshots(

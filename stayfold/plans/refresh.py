@@ -4,9 +4,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayfold.errors import DataQualityError
 from stayfold.functions.columns import named
 from stayfold.operators.sets import keeping_groups, union_all
+from stayfold.quality.checks import verify_wide_table
 from stayfold.quality.gatekeeper import run_gatekeeper
 from stayfold.quality.scorecard import publish_scorecard
 from stayfold.session import in_parallel
@@ -101,16 +101,11 @@ def silver_hosts(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def gold_obt(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Refresh the one big table, and fail if its joins lost or multiplied a booking."""
+    """Refresh the one big table, unless its joins lost or multiplied a booking."""
     layers = Layers(spark, data_dir, from_staging=True)
     table = Warehouse(spark, output_folder(spark, output_dir))["gold_obt"]
-    wide, bookings = in_parallel(
-        spark, [partial(table.publish, layers["gold_obt"]), layers["silver_bookings"].count]
-    )
-    written = wide.count()
-    if written != bookings:
-        raise DataQualityError(f"The wide table has {written} rows for {bookings} bookings")
-    return wide
+    bookings = layers["bronze_bookings"].select("booking_id").dropna().distinct()
+    return table.publish(layers["gold_obt"], audit=partial(verify_wide_table, bookings=bookings))
 
 
 def _refresh(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> DataFrame:

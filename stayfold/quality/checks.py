@@ -106,8 +106,16 @@ def reconcile(
     return derive(both, counts_match="source_rows = target_rows")
 
 
-def verify_facts(tables: Tables) -> None:
-    """Fail unless ``gold_facts`` has unique bookings and all its ids are in their dimensions."""
+def verify_wide_table(wide: DataFrame, bookings: DataFrame) -> None:
+    """Fail unless the wide table has exactly as many rows as there are current bookings."""
+    written, wanted = wide.count(), bookings.count()
+    if written != wanted:
+        raise DataQualityError(f"The wide table has {written} rows for {wanted} bookings")
+
+
+def verify_facts(facts: DataFrame, dimensions: Tables) -> None:
+    """Fail unless the facts have unique bookings and all their ids are in the ``dimensions``."""
+    tables = {"gold_facts": facts, **dimensions}
     links = [link for link in rules.LINKS if link.table == "gold_facts"]
     faults = union_all(
         [duplicate_keys(tables, {"gold_facts": "booking_id"}), broken_links(tables, links)]
@@ -118,12 +126,12 @@ def verify_facts(tables: Tables) -> None:
 
 def null_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing values in every required column of bronze, silver and gold."""
-    return null_counts(Layers(spark, data_dir).compute_once("gold_obt"))
+    return null_counts(Layers(spark, data_dir))
 
 
 def duplicate_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the primary key values that occur more than once in any layer."""
-    return duplicate_keys(Layers(spark, data_dir).compute_once("gold_obt"))
+    return duplicate_keys(Layers(spark, data_dir))
 
 
 def accepted_value_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +141,7 @@ def accepted_value_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relationship_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the listing and host ids that are missing from the table they point to."""
-    return broken_links(Layers(spark, data_dir).compute_once("gold_obt"))
+    return broken_links(Layers(spark, data_dir))
 
 
 def range_checks(spark: SparkSession, data_dir: str) -> DataFrame:

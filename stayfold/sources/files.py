@@ -32,6 +32,10 @@ class Folder:
         found = self._files.globStatus(self._as_path(join(escape_glob(self._text), pattern)))
         return sorted(status.getPath().toString() for status in found or [])
 
+    def touch(self, name: str) -> None:
+        """Create the empty file ``name`` in the folder."""
+        self._files.create(self._as_path(self._path, name), False).close()
+
     def size_in_bytes(self) -> int:
         return self._files.getContentSummary(self._path).getLength()
 

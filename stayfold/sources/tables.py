@@ -1,12 +1,12 @@
 """Parquet tables that can be replaced, appended to and upserted safely.
 
-Every write goes to a new numbered folder that counts only once Spark has marked it complete, so a
+Every write goes to a new numbered folder that counts only once it has been marked complete, so a
 stop in mid-write leaves the previous table readable. A write may name its step, such as a load
 number or a batch id; a step that the table already holds is skipped, which makes reruns harmless.
 Nothing is ever deleted, and a table has one writer at a time.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -23,6 +23,9 @@ REWRITE_BYTES = 256 * 1024 * 1024
 MAX_PENDING_UPSERTS = 16
 
 _FULL, _ADDED, _CHANGED = "full", "added", "changed"
+_MARKER = "_PUBLISHED"
+
+Audit = Callable[[DataFrame], None]
 
 
 class _Write(NamedTuple):
@@ -87,13 +90,17 @@ class Table:
         """The rows of an appended table, write by write, starting with the latest."""
         return (self._scan(write) for write in reversed(self._live_writes()))
 
-    def publish(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's whole content and return them as stored."""
-        return self._scan(self._write(rows, _FULL, None))
+    def publish(self, rows: DataFrame, audit: Audit | None = None) -> DataFrame:
+        """Make ``rows`` the table's whole content and return them as stored.
+
+        ``audit`` sees the stored rows first. If it raises, readers keep the previous content.
+        """
+        return self._scan(self._write(rows, _FULL, None, audit))
 
-    def replace(self, rows: DataFrame, step: int) -> None:
+    def replace(self, rows: DataFrame, step: int, audit: Audit | None = None) -> None:
+        """Like ``publish``, as a step that is done only once."""
         if not self.holds(step):
-            self._write(rows, _FULL, step)
+            self._write(rows, _FULL, step, audit)
 
     def append(self, rows: DataFrame, step: int | None = None) -> None:
         if not self.holds(step):
@@ -131,8 +138,8 @@ class Table:
 
     def _writes(self) -> list[_Write]:
         writes = []
-        for marker in self._folder.glob("[0-9]*/_SUCCESS"):
-            path = marker.removesuffix("/_SUCCESS")
+        for marker in self._folder.glob(f"[0-9]*/{_MARKER}"):
+            path = marker.removesuffix(f"/{_MARKER}")
             _, kind, *step = _name_parts(path)
             writes.append(_Write(path, kind, int(step[0]) if step else None))
         return writes
@@ -144,11 +151,16 @@ class Table:
         start = max((i for i, write in enumerate(writes) if write.kind == _FULL), default=0)
         return writes[start:]
 
-    def _write(self, rows: DataFrame, kind: str, step: int | None) -> _Write:
+    def _write(
+        self, rows: DataFrame, kind: str, step: int | None, audit: Audit | None = None
+    ) -> _Write:
         taken = [int(_name_parts(path)[0]) for path in self._folder.glob("[0-9]*")]
         name = f"{max(taken, default=0) + 1:010d}_{kind}" + ("" if step is None else f"_{step}")
         path = join(self.path, name)
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        rows.write.parquet(path)
+        if audit:
+            audit(self.spark.read.schema(rows.schema).parquet(path))
+        Folder(self.spark, path).touch(_MARKER)
         self._schema = rows.schema
         return _Write(path, kind, step)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from stayfold.functions.columns import named
 from stayfold.operators.keyed import lookup
+from stayfold.sources.scratch import materialize
 from stayfold.sources.tables import Table
 
 # The watermark of a table in which no record has a time.
@@ -21,7 +22,7 @@ def append_delivery(bronze: Table, delivery: DataFrame, load_no: int) -> None:
 
 
 def admitted_records(staged: DataFrame) -> DataFrame:
-    """The records that appending all deliveries in turn would take, found without storing them."""
+    """The records that appending all deliveries in turn would take, found without appending."""
     earlier = "OVER (ORDER BY load_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     deliveries = (
         staged.groupBy("load_no")
@@ -33,8 +34,8 @@ def admitted_records(staged: DataFrame) -> DataFrame:
                 AS _watermark""",
         )
     )
-    admitted = lookup(staged, deliveries, ["load_no"]).where("_is_first OR created_at > _watermark")
-    return admitted.select(*staged.columns)
+    marked = lookup(staged, materialize(deliveries, "watermarks"), ["load_no"])
+    return marked.where("_is_first OR created_at > _watermark").select(*staged.columns)
 
 
 def _admission_rule(bronze: Table) -> str:

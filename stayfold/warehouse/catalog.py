@@ -21,6 +21,7 @@ from stayfold.warehouse.silver import ENTITIES
 BRONZE_TABLES = tuple(f"bronze_{name}" for name in ENTITIES)
 SILVER_TABLES = tuple(f"silver_{name}" for name in ENTITIES)
 DIMENSION_TABLES = tuple(f"dim_{name}" for name in ENTITIES)
+TABLES = (*BRONZE_TABLES, *SILVER_TABLES, "gold_obt", *DIMENSION_TABLES, "gold_facts", "time_spine")
 
 
 class Warehouse(dict[str, Table]):
@@ -55,6 +56,11 @@ class Layers(dict[str, DataFrame]):
         is_built = not from_staging and warehouse["gold_facts"].exists()
         self._warehouse = warehouse if is_built else None
 
+    def create_views(self) -> None:
+        """Make the staged records and every table available to ``spark.sql`` under their names."""
+        for name in (*(f"raw_{entity}" for entity in ENTITIES), *TABLES):
+            self[name].createOrReplaceTempView(name)
+
     def compute_once(self, *names: str) -> "Layers":
         """Have the named tables ``stored``, before a job goes over them several times."""
         self.update(zip(names, in_parallel(self.spark, [partial(self.stored, n) for n in names])))
@@ -70,7 +76,7 @@ class Layers(dict[str, DataFrame]):
     def __missing__(self, name: str) -> DataFrame:
         if name.startswith("raw_"):
             rows = read_input(self.spark, self._data_dir, name)
-        elif self._warehouse is not None:
+        elif self._warehouse is not None and name != "time_spine":
             rows = self._warehouse[name].read()
         else:
             rows = self._derive(name)
@@ -89,7 +95,7 @@ class Layers(dict[str, DataFrame]):
             case ["dim", entity]:
                 return as_open_versions(gold.dimension_source(ENTITIES[entity], self["gold_obt"]))
             case ["gold", "facts"]:
-                return gold.booking_facts(self["gold_obt"], self["dim_listings"], self["dim_hosts"])
+                return gold.first_facts(self["gold_obt"])
             case ["time", "spine"]:
                 return gold.time_spine(self.spark)
         raise KeyError(name)

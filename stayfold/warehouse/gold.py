@@ -83,6 +83,12 @@ def booking_facts(wide: DataFrame, dim_listings: DataFrame, dim_hosts: DataFrame
     return lookup(lookup(wide.select(*FACT_COLUMNS), listings, ["listing_id"]), hosts, ["host_id"])
 
 
+def first_facts(wide: DataFrame) -> DataFrame:
+    """``booking_facts`` for dimensions made from this same wide table, which needs no join."""
+    versions = ("listing_created_at AS listing_valid_from", "host_created_at AS host_valid_from")
+    return wide.selectExpr(*FACT_COLUMNS, *versions)
+
+
 def spine_days() -> Column:
     """A generator of ``date_day``: one row for each day of the time spine."""
     first = f"DATE '{SPINE_START}'"

@@ -73,10 +73,10 @@ def stopping_at(table_name: str, step: int | None = None) -> Iterator[None]:
     """Make the enclosed job die just before it writes ``step`` to the named table."""
     write = Table._write
 
-    def write_or_stop(table: Table, rows: DataFrame, kind: str, own_step: int | None):
+    def write_or_stop(table: Table, rows: DataFrame, kind: str, own_step: int | None, *rest):
         if table.path.endswith(f"/{table_name}") and own_step == step:
             raise RuntimeError("stopped by the test")
-        return write(table, rows, kind, own_step)
+        return write(table, rows, kind, own_step, *rest)
 
     with patch.object(Table, "_write", write_or_stop):
         with pytest.raises(Exception, match="stopped by the test"):

@@ -53,3 +53,18 @@ def test_a_poor_champion_blocks_deployment(spark, small_data, tmp_path, capsys):
     registry_table(spark, folder).publish(registry.with_models([poor]).rows)
     assert cli.main(["gate", "--data", folder]) == cli.FAILED
     assert f"FAILED {REGRESSOR} version 9: r2_score" in capsys.readouterr().out
+
+
+def test_an_earlier_version_can_be_made_champion_again(spark, small_data, tmp_path):
+    folder = copy_inputs(small_data, tmp_path, ["model_versions"])
+    assert cli.main(["promote", REGRESSOR, "7", "--data", folder]) == cli.ERROR
+    assert cli.main(["promote", REGRESSOR, "1", "--data", folder]) == cli.PASSED
+    versions = Registry.load(spark, folder).versions(REGRESSOR)
+    assert [model.alias for model in versions] == ["champion", None, "candidate"]
+
+
+def test_sql_sees_every_layer(small_data, capsys, expected):
+    query = "SELECT count(*) FROM gold_facts UNION ALL SELECT count(*) FROM time_spine"
+    assert cli.main(["sql", query, "--data", small_data]) == cli.PASSED
+    shown = capsys.readouterr().out
+    assert str(expected["gold_obt"].num_rows) in shown and "3650" in shown

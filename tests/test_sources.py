@@ -1,9 +1,11 @@
+from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from stayfold.errors import MissingTableError, StayfoldError
+from stayfold.errors import DataQualityError, MissingTableError, StayfoldError
+from stayfold.quality.checks import verify_wide_table
 from stayfold.sources import tables
 from stayfold.sources.exports import export_csv
 from stayfold.sources.scratch import materialize, shared_folder
@@ -23,11 +25,20 @@ def test_a_write_that_fails_leaves_the_previous_table_readable(spark, tmp_path):
     assert table.read().count() == 5
 
 
-def test_a_folder_without_its_success_marker_does_not_count(spark, tmp_path):
+def test_rows_that_fail_their_audit_are_never_seen(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    audit = partial(verify_wide_table, bookings=spark.range(3))
+    table.publish(spark.range(3), audit)
+    with pytest.raises(DataQualityError, match="4 rows for 3 bookings"):
+        table.publish(spark.range(4), audit)
+    assert table.read().count() == 3
+
+
+def test_a_folder_without_its_marker_does_not_count(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.append(spark.range(3), step=1)
     table.append(spark.range(4), step=2)
-    next(tmp_path.glob("*_2/_SUCCESS")).unlink()
+    next(tmp_path.glob("*_2/_PUBLISHED")).unlink()
     assert (table.last_step(), table.read().count()) == (1, 3)
     table.append(spark.range(4), step=2)
     assert table.read().count() == 7

@@ -110,13 +110,12 @@ def test_the_switch_keeps_longer_stays_and_never_unknown_ones(spark):
 
 @pytest.mark.parametrize("facts", ["('A', 1, 1), ('A', 1, 1)", "('A', 2, 1)", "('A', 1, 2)"])
 def test_facts_with_repeated_or_unmatched_ids_are_refused(spark, facts):
-    tables = {
-        "gold_facts": spark.sql(f"VALUES {facts} AS t(booking_id, listing_id, host_id)"),
+    dimensions = {
         "dim_listings": spark.sql("SELECT 1 AS listing_id"),
         "dim_hosts": spark.sql("SELECT 1 AS host_id"),
     }
     with pytest.raises(DataQualityError):
-        verify_facts(tables)
+        verify_facts(spark.sql(f"VALUES {facts} AS t(booking_id, listing_id, host_id)"), dimensions)
 
 
 def test_the_outcome_audit_can_be_strict_and_needs_cancellation_times(spark, tmp_path):
