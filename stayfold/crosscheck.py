@@ -1,7 +1,7 @@
 """Second statements of the jobs in plain DuckDB SQL, against which the tests compare them.
 
 Each lies in the ``sql`` folder of its job's package and is named for what it computes. A statement
-may select from another by that name. They favour the obvious over the scalable, and no job runs them.
+may select from another by that name. They favour the obvious over the scalable; no job runs them.
 """
 
 import re
@@ -23,7 +23,7 @@ def standalone_sql(name: str) -> str:
 
 
 def steps_of(name: str) -> list[str]:
-    """The statements that ``name`` builds on, in an order in which they can run, and then itself."""
+    """The statements that ``name`` builds on, in an order in which they can run, then itself."""
     sources = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", statements()[name])
     earlier = [step for source in sources if source in statements() for step in steps_of(source)]
     return list(dict.fromkeys([*earlier, name]))

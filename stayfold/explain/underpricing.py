@@ -137,7 +137,9 @@ def diagnose(rows: DataFrame, model: Model, root: str) -> DataFrame:
         figures,
         model_version=F.lit(model.version),
         base_price=F.lit(expected_score(model.ensemble)),
-        top_inputs=listed(strongest_inputs(effects), "row_no", "input_name", "mean_abs_attribution"),
+        top_inputs=listed(
+            strongest_inputs(effects), "row_no", "input_name", "mean_abs_attribution"
+        ),
         top_cohort_inputs=listed(drivers, "measure", "row_no", "input_name", "driver_value"),
         case_studies=listed(case_studies(rows, model), "*"),
     )

@@ -221,6 +221,6 @@ def _with_day(rows: DataFrame, column: str, day: str) -> DataFrame:
 
 
 def _on_circle(coordinate: Callable[[float], float], step: str, steps: int) -> str:
-    """The sine or cosine of a step of a cycle, from a table; an unknown step counts as the first."""
+    """The sine or cosine of a step of a cycle, from a table. An unknown step is the first."""
     values = (round(coordinate(math.tau * n / steps), 12) + 0.0 for n in range(steps))
     return f"array({', '.join(f'{value}D' for value in values)})[coalesce({step}, 0)]"

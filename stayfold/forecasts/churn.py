@@ -6,16 +6,13 @@ The model learns from earlier period ends, is tested on the latest one whose out
 then scores the present.
 """
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayfold.errors import ModelError
 from stayfold.features.engineering import DEFAULT_RESPONSE_RATE
-from stayfold.forecasts.regression import RIDGE
+from stayfold.forecasts.regression import estimate_chance
 from stayfold.functions.arithmetic import money_total
 from stayfold.functions.columns import derive, named
 from stayfold.models.evaluation import classifier_report
@@ -98,12 +95,9 @@ def churn_scores(snapshots: DataFrame) -> DataFrame:
     train = signals.where(f"snapshot > {TEST_SNAPSHOT}")
     if train.isEmpty():
         raise ModelError(f"Host churn needs more than {2 * PERIOD_DAYS} days of bookings")
-    stages = [
-        VectorAssembler(inputCols=list(_SIGNALS), outputCol="features"),
-        LogisticRegression(family="binomial", labelCol="churned", regParam=RIDGE, tol=1e-4),
-    ]
-    predicted = Pipeline(stages=stages).fit(train).transform(signals)
-    scored = derive(predicted, churn_probability=vector_to_array(predicted.probability)[1])
+    assembler = VectorAssembler(inputCols=list(_SIGNALS), outputCol="features")
+    estimated = estimate_chance(signals, train, assembler, "churned")
+    scored = estimated.withColumnRenamed("estimate", "churn_probability")
 
     tested = scored.where(f"snapshot = {TEST_SNAPSHOT}")
     report = classifier_report(tested, ["snapshot"], score="churn_probability", truth="churned")

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stayfold.errors import ModelError
 from stayfold.features.engineering import with_lead_time
 from stayfold.features.market import monthly_market, with_market_month
-from stayfold.forecasts.regression import fit_linear_model
+from stayfold.forecasts.regression import estimate_chance
 from stayfold.functions.columns import derive, named
+from stayfold.models.policy import MAX_GUARDRAIL, MIN_GUARDRAIL
 from stayfold.operators.keyed import lookup
 from stayfold.operators.ranks import medians, value_ranks
 from stayfold.sources.scratch import materialize
@@ -35,10 +36,11 @@ GUARDRAIL_REVENUE_SHARE = 0.95
 
 _FORMULA = "booked ~ season + lead_band + log_price + log_price:season + log_price:lead_band"
 _SEGMENT = ("season", "lead_band")
+_OVER_SEGMENT = "OVER (PARTITION BY season, lead_band)"
 
 
 def demand_cells(market: DataFrame, bookings: DataFrame) -> DataFrame:
-    """The number of ``offers`` and the share ``booked``, by season, lead band and relative price."""
+    """The number of ``offers`` per season, lead band, relative price and outcome."""
     offer, peers = ["listing_id", "market_month"], ["market_month", "city", "accommodates"]
     typical = medians(value_ranks(market, peers, "price_per_night"), peers, "price_per_night")
     leads = with_lead_time(bookings.withColumnRenamed("created_at", "booking_created_at"))
@@ -54,8 +56,8 @@ def demand_cells(market: DataFrame, bookings: DataFrame) -> DataFrame:
     )
     return (
         outcomes.unpivot(["season", "log_price"], None, "lead_band", "booked")
-        .groupBy(*_SEGMENT, "log_price")
-        .agg(*named(offers="count(*)", booked="avg(booked)"))
+        .groupBy(*_SEGMENT, "log_price", "booked")
+        .agg(*named(offers="count(*)"))
     )
 
 
@@ -68,33 +70,24 @@ def demand_curves(cells: DataFrame) -> DataFrame:
     if not cells.selectExpr("max(booked) > 0 AND min(booked) < 1").first()[0]:
         raise ModelError("Price elasticity needs both booked and unbooked offers")
     formula = RFormula(formula=_FORMULA, handleInvalid="keep")
-    model = fit_linear_model(
-        cells, formula, family="binomial", weightCol="offers", predictionCol="booking_probability"
-    )
     grid = (
         cells.groupBy(*_SEGMENT)
         .agg(*named(offers="sum(offers)"))
         .selectExpr("*", f"explode(array{PRICE_LEVELS_PCT}) AS price_pct")
         .transform(derive, log_price="ln(price_pct / 100)")
     )
-    segment = "OVER (PARTITION BY season, lead_band)"
     neighbours = """OVER (PARTITION BY season, lead_band ORDER BY price_pct
                           ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING)"""
     revenue = "price_pct * booking_probability"
-    good_price = f"if(revenue_index >= {GUARDRAIL_REVENUE_SHARE}, price_pct, NULL)"
     return (
-        model.transform(grid)
-        .select(*_SEGMENT, "price_pct", "offers", "booking_probability")
+        estimate_chance(grid, cells, formula, "booked", weight="offers")
+        .selectExpr(*_SEGMENT, "price_pct", "offers", "estimate AS booking_probability")
         .transform(
             derive,
             elasticity=f"regr_slope(ln(booking_probability), ln(price_pct)) {neighbours}",
-            revenue_index=f"{revenue} / max({revenue}) {segment}",
-        )
-        .transform(
-            derive,
-            min_guardrail_pct=f"min({good_price}) {segment}",
-            max_guardrail_pct=f"max({good_price}) {segment}",
+            revenue_index=f"{revenue} / max({revenue}) {_OVER_SEGMENT}",
         )
+        .transform(_with_guardrails)
     )
 
 
@@ -105,3 +98,19 @@ def price_elasticity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     market = monthly_market(staged_history(spark, data_dir, LISTINGS), bookings)
     cells = demand_cells(materialize(market, "market"), bookings)
     return demand_curves(materialize(cells, "demand"))
+
+
+def _with_guardrails(curves: DataFrame) -> DataFrame:
+    """Guardrails around the best price, if revenue peaks inside the range of prices.
+
+    If it only rises or only falls, the data does not tell where the best price is, and the
+    standard guardrails stay in force.
+    """
+    good = f"if(revenue_index >= {GUARDRAIL_REVENUE_SHARE}, price_pct, NULL)"
+    best = f"max_by(price_pct, revenue_index) {_OVER_SEGMENT}"
+    peaked = derive(curves, has_peak=f"{best} NOT IN {PRICE_LEVELS_PCT[0], PRICE_LEVELS_PCT[-1]}")
+    return derive(
+        peaked,
+        min_guardrail_pct=f"if(has_peak, min({good}) {_OVER_SEGMENT}, {100 * MIN_GUARDRAIL:.0f})",
+        max_guardrail_pct=f"if(has_peak, max({good}) {_OVER_SEGMENT}, {100 * MAX_GUARDRAIL:.0f})",
+    )

@@ -7,9 +7,9 @@ The staged bookings name no guest, so this takes wide-table rows to which the ca
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
-from stayfold.errors import ModelError, require_columns
+from stayfold.errors import require_columns
 from stayfold.features.engineering import with_engineered_features
-from stayfold.forecasts.regression import fit_linear_model
+from stayfold.forecasts.regression import estimate_amount
 from stayfold.functions.arithmetic import money_total
 from stayfold.functions.columns import derive, named
 from stayfold.operators.keyed import lookup
@@ -51,7 +51,8 @@ def first_trips(trips: DataFrame) -> DataFrame:
     )
     starts = firsts.selectExpr("guest_id", "booking_id AS first_id", "year_end")
     spend = (
-        lookup(dated.where("booking_status = 'confirmed' AND total_amount > 0"), starts, ["guest_id"])
+        dated.where("booking_status = 'confirmed' AND total_amount > 0")
+        .transform(lookup, starts, ["guest_id"])
         .where("booking_id != first_id AND booking_created_at < year_end")
         .groupBy("guest_id")
         .agg(*named(spend=money_total("total_amount")))
@@ -64,29 +65,19 @@ def first_trips(trips: DataFrame) -> DataFrame:
 
 
 def forecast_guest_value(trips: DataFrame) -> DataFrame:
-    """One row per guest with ``forecast_spend``, and whether they were fitted on or held out.
-
-    Many guests spend nothing more and a few a lot. A Poisson regression estimates the mean of such
-    amounts without bias, and never below zero.
-    """
+    """One row per guest with ``forecast_spend``, and whether they were fitted on or held out."""
     role = f"""CASE WHEN observed_spend IS NULL THEN 'open'
                     WHEN pmod(xxhash64(guest_id), {HOLDOUT_EVERY}) = 0 THEN 'holdout'
                     ELSE 'train' END"""
     firsts = materialize(first_trips(trips), "guests")
     guests = derive(with_engineered_features(firsts), **_SIGNALS, role=role)
-    known = guests.where("role = 'train'")
-    mean_spend = known.selectExpr("double(avg(observed_spend))").first()[0]
-    if not mean_spend:
-        raise ModelError("Guest value needs returning guests whose first year is over")
-    # The solver's first guess suits labels near 1, so spend is fitted in multiples of its mean.
-    train = derive(known, label=f"observed_spend / {mean_spend}D")
     assembler = VectorAssembler(inputCols=[*_SIGNALS, *_FEATURES], outputCol="features")
-    model = fit_linear_model(train, assembler, family="poisson")
-    return model.transform(guests).selectExpr(
+    train = guests.where("role = 'train'")
+    return estimate_amount(guests, train, assembler, "observed_spend").selectExpr(
         "guest_id",
         "booking_id AS first_booking_id",
         "booking_created_at AS first_booked_at",
         "role",
         "observed_spend",
-        f"prediction * {mean_spend}D AS forecast_spend",
+        "estimate AS forecast_spend",
     )

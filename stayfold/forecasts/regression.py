@@ -1,27 +1,45 @@
-"""The generalised linear model behind the planning forecasts."""
+"""The linear models behind the planning forecasts."""
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, Pipeline, Transformer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stayfold.errors import ModelError
 
-# Just enough of a penalty to settle inputs that move together.
+# Just enough of a penalty to settle inputs that move together or that split the outcomes cleanly.
 RIDGE = 1e-4
-MAX_ITERATIONS = 50
+TOLERANCE = 1e-5
+MAX_ITERATIONS = 60
 
+Encoder = Estimator | Transformer
 
-def fit_linear_model(
-    train: DataFrame, encoder: Estimator | Transformer, **settings: object
-) -> PipelineModel:
-    """Fit a ``GeneralizedLinearRegression`` with ``settings`` on the features of ``encoder``.
+_SOLVER = {"regParam": RIDGE, "tol": TOLERANCE, "maxIter": MAX_ITERATIONS}
 
-    Spark returns whatever it has when it runs out of iterations; here that is an error.
-    """
-    regression = GeneralizedLinearRegression(
-        regParam=RIDGE, maxIter=MAX_ITERATIONS, tol=1e-4, **settings
-    )
-    model = Pipeline(stages=[encoder, regression]).fit(train)
+
+def estimate_chance(
+    rows: DataFrame, train: DataFrame, encoder: Encoder, outcome: str, weight: str | None = None
+) -> DataFrame:
+    """Add the ``estimate`` that ``outcome`` is 1, by logistic regression on encoded features."""
+    regression = LogisticRegression(family="binomial", labelCol=outcome, **_SOLVER)
+    if weight:
+        regression.setWeightCol(weight)
+    predicted = Pipeline(stages=[encoder, regression]).fit(train).transform(rows)
+    return predicted.select(*rows.columns, vector_to_array("probability")[1].alias("estimate"))
+
+
+def estimate_amount(rows: DataFrame, train: DataFrame, encoder: Encoder, amount: str) -> DataFrame:
+    """Add the ``estimate`` of an amount that is often zero, never less, by Poisson regression."""
+    mean = train.selectExpr(f"double(avg({amount}))").first()[0]
+    if not mean:
+        raise ModelError(f"No training row has any {amount}")
+    # The solver's first guess suits labels near 1, so amounts are fitted in multiples of the mean.
+    labelled = train.withColumn("label", F.col(amount) / mean)
+    regression = GeneralizedLinearRegression(family="poisson", **_SOLVER)
+    model = Pipeline(stages=[encoder, regression]).fit(labelled)
     if model.stages[-1].summary.numIterations >= MAX_ITERATIONS:
-        raise ModelError(f"The regression did not settle within {MAX_ITERATIONS} iterations")
-    return model
+        raise ModelError(f"The fit of {amount} did not settle within {MAX_ITERATIONS} iterations")
+    estimate = (F.col("prediction") * mean).alias("estimate")
+    return model.transform(rows).select(*rows.columns, estimate)

@@ -1,6 +1,7 @@
 WITH rates AS (
     SELECT *, control_conversions / nullif(control_attempts, 0) AS p1,
-           control_conversions * (100 + target_uplift_pct) / nullif(100 * control_attempts, 0) AS p2,
+           control_conversions * (100 + target_uplift_pct)
+               / nullif(100 * control_attempts, 0) AS p2,
            (p1 + p2) / 2 AS m
     FROM (SELECT *, unnest([1, 2, 5, 10]) AS target_uplift_pct FROM ab_test_significance)
 )

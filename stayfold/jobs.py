@@ -20,6 +20,7 @@ JOBS = {
     for job in (
         landing.landing_load,
         landing.landing_rejections,
+        landing.landing_warehouse_run,
         landing.landing_hosts_merge,
         landing.landing_listings_merge,
         landing.landing_bookings_merge,

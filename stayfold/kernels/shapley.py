@@ -39,7 +39,10 @@ def leaves(ensemble: Ensemble) -> Iterator[Leaf]:
 
 def expected_score(ensemble: Ensemble) -> float:
     """The worth with no input known, which is the mean score of the training rows."""
-    parts = (leaf.value * np.prod([b.share for b in leaf.path.values()]) for leaf in leaves(ensemble))
+    parts = (
+        leaf.value * np.prod([bounds.share for bounds in leaf.path.values()])
+        for leaf in leaves(ensemble)
+    )
     return float(ensemble.base_value + sum(parts))
 
 

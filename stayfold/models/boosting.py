@@ -120,7 +120,8 @@ def as_ensemble(
 def _in_fixed_order(train: DataFrame, size: int) -> DataFrame:
     """Rows laid out by their id, so that the seed gives the same model however they were stored."""
     cores = train.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(size / MIN_ROWS_PER_TASK)), math.ceil(size / MAX_ROWS_PER_TASK))
+    fewest, most = math.ceil(size / MAX_ROWS_PER_TASK), math.ceil(size / MIN_ROWS_PER_TASK)
+    tasks = max(fewest, min(cores, most))
     return train.repartition(tasks, "booking_id").sortWithinPartitions("booking_id")
 
 

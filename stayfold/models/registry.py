@@ -89,7 +89,8 @@ class Registry:
         chosen = [model for model in self.versions(name) if model.version == version]
         if not chosen:
             raise ModelError(f"The registry holds no version {version} of {name}")
-        others = self.rows.where((self.rows.model_name != name) | (self.rows.model_version != version))
+        is_chosen = (F.col("model_name") == name) & (F.col("model_version") == version)
+        others = self.rows.where(~is_chosen)
         return Registry(others).with_models([replace(chosen[0], alias=CHAMPION)])
 
     def _named(self, name: str) -> DataFrame:

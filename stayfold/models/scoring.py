@@ -1,4 +1,4 @@
-"""Score all bookings with the champions, and the reports and actions that follow from the scores."""
+"""Score all bookings with the champions, and derive reports and actions from the scores."""
 
 import logging
 
@@ -76,7 +76,7 @@ def triggered_actions(scored: DataFrame) -> DataFrame:
 
 
 def city_opportunities(scored: DataFrame) -> DataFrame:
-    """Supply, fair prices, underpricing and value at risk per city. In gaps, listings weigh alike."""
+    """Supply, fair prices, underpricing and value at risk per city. Gaps weigh listings alike."""
     too_low = f"price_per_night > 0 AND {policy.underpriced('price_per_night', 'pred_fair_price')}"
     listings = (
         scored.where("city IS NOT NULL")

@@ -15,7 +15,8 @@ WITH ways AS (
 )
 SELECT model_version, threshold_pct, strategy, count(cancelled) AS bookings,
        count(*) FILTER (flag) AS flagged,
-       round(10000 * count(*) FILTER (flag = cancelled) / greatest(bookings, 1)) / 10000 AS accuracy,
+       round(10000 * count(*) FILTER (flag = cancelled) / greatest(bookings, 1)) / 10000
+           AS accuracy,
        round(10000 * count(*) FILTER (flag AND cancelled) / greatest(flagged, 1)) / 10000
            AS precision_score,
        round(10000 * count(*) FILTER (flag AND cancelled)

@@ -11,7 +11,8 @@ SELECT request_id, round(greatest(25, score), 2)::DECIMAL(12,2) AS fair_price,
             WHEN actual_price < 0.9 * fair_price THEN 'UNDERPRICED'
             WHEN actual_price > 1.1 * fair_price THEN 'OVERPRICED'
             ELSE 'WITHIN_GUARDRAILS' END AS pricing_status,
-       if(pricing_status = 'UNDERPRICED', 15 * price_gap, NULL)::DECIMAL(24,2) AS monthly_opportunity
+       if(pricing_status = 'UNDERPRICED', 15 * price_gap, NULL)::DECIMAL(24,2)
+           AS monthly_opportunity
 FROM complete
 JOIN model_scores ON kind = 'price request' AND id = request_id::VARCHAR
 WHERE is_champion AND model_name = 'price_regressor'

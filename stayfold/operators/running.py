@@ -69,7 +69,7 @@ def with_running(
     """Add ``columns``, computed over each ``by`` group in ascending ``order``.
 
     Unless they are few, the rows are first counted and drawn from, to place the cuts between
-    slices. So pass stored rows, or name in ``spread_like`` a cheaper frame whose ``by`` and ``order``
+    slices. So pass stored rows, or name in ``spread_like`` a cheaper frame whose group and order
     columns are spread in about the same way. Rows that tie in ``order`` share a slice.
     """
     cuts = find_cuts(rows if spread_like is None else spread_like, by, order)

@@ -55,7 +55,7 @@ def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
 def salted_lookup(
     rows: DataFrame, table: DataFrame, key: str, *, row_id: str, hot: Mapping[int, int]
 ) -> DataFrame:
-    """A ``lookup`` in which each piece of one of the ``hot_keys`` meets its own copy of the match."""
+    """A ``lookup`` in which each piece of the ``hot_keys`` meets its own copy of their match."""
     if not hot:
         return lookup(rows, table, [key])
     cases = " ".join(f"WHEN {hashed}L THEN {pieces}" for hashed, pieces in hot.items())

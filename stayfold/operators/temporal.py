@@ -103,7 +103,11 @@ class _Timeline:
 
         A wanted row asks and, at its own time, adds to the totals in the same timeline row.
         """
-        own = {t.name: f"if({self._counts}, {t.value}, 0L)" for t in self.totals if t.at == self.time}
+        own = {
+            total.name: f"if({self._counts}, {total.value}, 0L)"
+            for total in self.totals
+            if total.at == self.time
+        }
         questions = derive(rows.where(self.wanted), _at=_micros(self.time), _turn="0", **own)
         others: _Moves = {}
         for total in self.totals:

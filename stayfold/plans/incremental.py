@@ -5,14 +5,13 @@ already holds. A run that is repeated, or stopped and started again, therefore g
 it left off. Deliveries are taken in ascending order.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stayfold.errors import missing_columns
 from stayfold.functions.columns import derive, named
-from stayfold.operators.history import as_open_versions, snapshot_changes
 from stayfold.operators.keyed import lookup
 from stayfold.operators.sets import keeping_groups, union_all
 from stayfold.quality.checks import verify_facts
@@ -32,12 +31,21 @@ _LOG_SCHEMA = "load_no int, table_name string, row_count bigint, watermark times
 
 
 class DeliveryLoader:
-    """Takes the deliveries staged in ``data_dir`` into the warehouse under ``root``."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, root: str):
+    """Takes deliveries into the warehouse under ``root``.
+
+    They are the staged records of ``data_dir``, unless ``staged`` gives others for each entity.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        root: str,
+        staged: Mapping[str, DataFrame] | None = None,
+    ):
         self._spark = spark
         self._layers = Layers(spark, data_dir, from_staging=True)
-        self._staged = {name: self._layers[f"raw_{name}"] for name in ENTITIES}
+        self._staged = staged or {name: self._layers[f"raw_{name}"] for name in ENTITIES}
         self.warehouse = Warehouse(spark, root)
         self.run_log = Table(spark, join(root, "audit", "run_log"))
 
@@ -56,6 +64,11 @@ class DeliveryLoader:
         self.load_silver(load_no)
         self.refresh_gold(load_no)
 
+    def run_all(self) -> DataFrame:
+        """Run every delivery that has not been run, and return the log of table sizes."""
+        self.catch_up(self.refresh_gold)
+        return self.run_log.read(if_absent_like=literal_rows(self._spark, [], _LOG_SCHEMA))
+
     def catch_up(
         self, after_silver: Callable[[int], None], entities: Collection[Entity] = _ALL
     ) -> None:
@@ -80,12 +93,12 @@ class DeliveryLoader:
         in_parallel(self._spark, [partial(self._merge, entity, load_no) for entity in entities])
 
     def refresh_gold(self, load_no: int) -> None:
-        """Refresh the wide table and the facts, snapshot the dimensions, and log all table sizes."""
+        """Refresh the wide table and the facts, snapshot the dimensions, and log table sizes."""
         if self.run_log.holds(load_no):
             return
         self.warehouse["gold_obt"].replace(self.wide_table(load_no), load_no)
         wide = self.warehouse["gold_obt"].read(load_no)
-        self.snapshot(_ALL, wide, load_no)
+        self.warehouse.snapshot(_ALL, wide, load_no)
         self.refresh_facts(wide, load_no)
         self.run_log.append(self._table_sizes(load_no), load_no)
 
@@ -93,10 +106,6 @@ class DeliveryLoader:
         """The one big table as it follows from the silver tables after a delivery."""
         return gold.one_big_table(*(self.warehouse[name].read(load_no) for name in SILVER_TABLES))
 
-    def snapshot(self, entities: Collection[Entity], wide: DataFrame, load_no: int) -> None:
-        """Record in the dimensions of ``entities`` what has changed in ``wide``."""
-        in_parallel(self._spark, [partial(self._snapshot, e, wide, load_no) for e in entities])
-
     def refresh_facts(self, wide: DataFrame, load_no: int, *, verify: bool = False) -> None:
         """Replace the facts; with ``verify``, only if their keys and links hold."""
         dims = {name: self.warehouse[name].read(load_no) for name in ("dim_listings", "dim_hosts")}
@@ -113,14 +122,6 @@ class DeliveryLoader:
             changes = _with_lineage(changes, silver.read(if_absent_like=changes), load_no)
         silver.upsert(changes, load_no)
 
-    def _snapshot(self, entity: Entity, wide: DataFrame, load_no: int) -> None:
-        dimension = self.warehouse[f"dim_{entity.name}"]
-        source = gold.dimension_source(entity, wide)
-        if dimension.exists():
-            dimension.upsert(snapshot_changes(dimension.read(), source, entity.key), load_no)
-        else:
-            dimension.upsert(as_open_versions(source), load_no)
-
     def _table_sizes(self, load_no: int) -> DataFrame:
         cells = []
         for name in _LOGGED_TABLES:
@@ -139,9 +140,7 @@ def warehouse_incremental_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run the warehouse for each delivery not yet loaded; report table sizes after every run."""
-    loader = DeliveryLoader(spark, data_dir, output_folder(spark, output_dir))
-    loader.catch_up(loader.refresh_gold)
-    return loader.run_log.read(if_absent_like=literal_rows(spark, [], _LOG_SCHEMA))
+    return DeliveryLoader(spark, data_dir, output_folder(spark, output_dir)).run_all()
 
 
 def bronze_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -178,7 +177,8 @@ def dim_bookings_snapshot(
     def snapshot(load_no: int) -> None:
         bookings = loader.warehouse["silver_bookings"].read(load_no)
         written = bookings.where(f"last_load_no = {load_no}")
-        loader.snapshot([BOOKINGS], derive(written, booking_created_at="created_at"), load_no)
+        as_in_wide_table = written.withColumnRenamed("created_at", "booking_created_at")
+        loader.warehouse.snapshot([BOOKINGS], as_in_wide_table, load_no)
 
     loader.catch_up(snapshot, [BOOKINGS])
     return loader.rows("dim_bookings")
@@ -214,7 +214,7 @@ def _with_snapshots(
 ) -> DeliveryLoader:
     """Load all deliveries as far as the dimensions of ``entities``, storing no wide table."""
     loader = DeliveryLoader(spark, data_dir, output_folder(spark, output_dir))
-    loader.catch_up(lambda load_no: loader.snapshot(entities, loader.wide_table(load_no), load_no))
+    loader.catch_up(lambda load: loader.warehouse.snapshot(entities, loader.wide_table(load), load))
     return loader
 
 

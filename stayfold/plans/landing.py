@@ -1,4 +1,4 @@
-"""Load delivered CSV files into staging, each file exactly once, and merge them into silver."""
+"""Load delivered CSV files into staging, each file exactly once, and on into the warehouse."""
 
 from collections.abc import Iterable
 from functools import partial
@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 
 from stayfold.functions.columns import derive, named
 from stayfold.operators.keyed import join_by_key, lookup, newest_per_key
+from stayfold.operators.running import running_sum, with_running
+from stayfold.operators.sets import union_all
+from stayfold.plans.incremental import DeliveryLoader
+from stayfold.plans.refresh import build_warehouse
 from stayfold.session import in_parallel
 from stayfold.sources.files import join
 from stayfold.sources.inputs import read_input
 from stayfold.sources.landing import loaded_records, parse_lines, read_lines, rejected_lines
+from stayfold.sources.schemas import RECORD_FIELDS
 from stayfold.sources.scratch import materialize, output_folder
 from stayfold.sources.tables import Table
 from stayfold.warehouse.bronze import NO_WATERMARK
@@ -46,11 +51,24 @@ class Staging:
         self._received.append(parse_lines(lines), step + 1)
         self._distribute(step + 1)
 
+    def as_deliveries(self, entity: str, last_load_no: int, last_record_no: int) -> DataFrame:
+        """An entity's records numbered on from the given ones, with one load per landing."""
+        records = self.records[entity].read()
+        order, count = ["landing_no", "line_id"], {"record_no": running_sum("1")}
+        return with_running(records, [], order, count).selectExpr(
+            *RECORD_FIELDS[entity],
+            f"{last_load_no} + landing_no AS load_no",
+            f"{last_record_no} + record_no AS record_no",
+        )
+
     def _distribute(self, step: int) -> None:
         if self.manifest.holds(step):
             return
         parsed = self._received.read_step(step)
-        parts = [(table, loaded_records(parsed, name)) for name, table in self.records.items()]
+        parts = [
+            (table, derive(loaded_records(parsed, name), landing_no=str(step)))
+            for name, table in self.records.items()
+        ]
         parts.append((self.quarantine, rejected_lines(parsed)))
         in_parallel(self._spark, [partial(table.append, rows, step) for table, rows in parts])
         self.manifest.append(_file_summary(parsed, self.records), step)
@@ -86,6 +104,27 @@ def landing_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected_lines(parse_lines(read_lines(spark, data_dir)))
 
 
+def landing_warehouse_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Take newly delivered files from CSV text through bronze and silver to gold, as one delivery.
+
+    The raw tables count as the closed history before the first file; a new warehouse is built
+    from them first. The result is the size of every table after each delivery of files.
+    """
+    root = output_folder(spark, output_dir)
+    staging = Staging(spark, root)
+    actions = [partial(staging.load, read_lines(spark, data_dir))]
+    if not Warehouse(spark, root).is_built():
+        actions.append(partial(build_warehouse, spark, data_dir, root))
+    in_parallel(spark, actions)
+
+    history = union_all(read_input(spark, data_dir, f"raw_{name}") for name in ENTITIES)
+    last = history.selectExpr("ifnull(max(load_no), 0)", "ifnull(max(record_no), 0)").first()
+    staged = {name: staging.as_deliveries(name, *last) for name in ENTITIES}
+    return DeliveryLoader(spark, data_dir, root, staged).run_all()
+
+
 def landing_hosts_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

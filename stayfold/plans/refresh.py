@@ -18,17 +18,9 @@ from stayfold.warehouse.catalog import (
     Layers,
     Warehouse,
 )
+from stayfold.warehouse.gold import booking_facts
 from stayfold.warehouse.silver import ENTITIES
 
-# Each group is built from the stored tables of the groups before it.
-BUILD_ORDER = (
-    (*BRONZE_TABLES, "time_spine"),
-    SILVER_TABLES,
-    ("gold_obt",),
-    DIMENSION_TABLES,
-    ("gold_facts",),
-)
-
 _TABLE_KEYS = {
     **{
         f"{layer}_{name}": entity.key
@@ -44,14 +36,27 @@ _TABLE_KEYS = {
 def build_warehouse(spark: SparkSession, data_dir: str, root: str) -> Layers:
     """Write all tables under ``root``, with the gatekeeper's violations and the scorecard.
 
-    Failed checks are logged but do not stop the build. It can be run again after a stop.
+    Failed checks are logged but do not stop the build. It can be run again after a stop, or over a
+    warehouse in use, whose dimensions then keep their history.
     """
     layers = Layers(spark, data_dir, from_staging=True)
     warehouse = Warehouse(spark, root)
-    run_gatekeeper(layers, root)
-    for names in BUILD_ORDER:
+
+    def store(*names: str) -> None:
         writes = [partial(warehouse[name].publish, layers[name]) for name in names]
         layers.update(zip(names, in_parallel(spark, writes)))
+
+    run_gatekeeper(layers, root)
+    store(*BRONZE_TABLES, "time_spine")
+    store(*SILVER_TABLES)
+    store("gold_obt")
+    has_history = any(warehouse[name].exists() for name in DIMENSION_TABLES)
+    warehouse.snapshot(ENTITIES.values(), layers["gold_obt"])
+    layers.update({name: warehouse[name].read() for name in DIMENSION_TABLES})
+    if has_history:
+        sources = (layers[name] for name in ("gold_obt", "dim_listings", "dim_hosts"))
+        layers["gold_facts"] = booking_facts(*sources)
+    store("gold_facts")
     publish_scorecard(layers, root)
     return layers
 

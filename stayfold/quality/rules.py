@@ -1,4 +1,4 @@
-"""What must hold in the warehouse's tables. A rule added here joins its report and the scorecard."""
+"""What must hold in the warehouse. A rule added here joins its report and the scorecard."""
 
 from typing import NamedTuple
 

@@ -147,7 +147,7 @@ class Table:
     def _live_writes(self, as_of: int | None = None) -> list[_Write]:
         writes = self._writes()
         if as_of is not None:
-            writes = list(takewhile(lambda write: write.step is None or write.step <= as_of, writes))
+            writes = list(takewhile(lambda w: w.step is None or w.step <= as_of, writes))
         start = max((i for i, write in enumerate(writes) if write.kind == _FULL), default=0)
         return writes[start:]
 

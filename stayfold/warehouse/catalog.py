@@ -4,7 +4,7 @@ Jobs take a data folder. If a warehouse has been built into it they read its sto
 otherwise the same tables are derived from the staged records as part of the job's plan.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from stayfold.sources.inputs import read_input
 from stayfold.sources.scratch import materialize
 from stayfold.sources.tables import Table
 from stayfold.warehouse import gold
-from stayfold.warehouse.silver import ENTITIES
+from stayfold.warehouse.silver import ENTITIES, Entity
 
 BRONZE_TABLES = tuple(f"bronze_{name}" for name in ENTITIES)
 SILVER_TABLES = tuple(f"silver_{name}" for name in ENTITIES)
@@ -32,6 +32,20 @@ class Warehouse(dict[str, Table]):
         self.spark = spark
         self.root = root
 
+    def is_built(self) -> bool:
+        """Whether a run has reached the facts, which are written last."""
+        return self["gold_facts"].exists()
+
+    def snapshot(
+        self, entities: Iterable[Entity], wide: DataFrame, step: int | None = None
+    ) -> None:
+        """Record in the dimensions of ``entities`` what has changed in the wide table."""
+        snapshots = [
+            partial(gold.snapshot_dimension, self[f"dim_{entity.name}"], entity, wide, step)
+            for entity in entities
+        ]
+        in_parallel(self.spark, snapshots)
+
     def __missing__(self, name: str) -> Table:
         match name.split("_", 1):
             case ["bronze", _]:
@@ -53,8 +67,7 @@ class Layers(dict[str, DataFrame]):
         self.spark = spark
         self._data_dir = data_dir
         warehouse = Warehouse(spark, data_dir)
-        is_built = not from_staging and warehouse["gold_facts"].exists()
-        self._warehouse = warehouse if is_built else None
+        self._warehouse = warehouse if not from_staging and warehouse.is_built() else None
 
     def create_views(self) -> None:
         """Make the staged records and every table available to ``spark.sql`` under their names."""

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayfold.functions.columns import derive
-from stayfold.operators.history import open_versions
+from stayfold.operators.history import as_open_versions, open_versions, snapshot_changes
 from stayfold.operators.keyed import lookup
 from stayfold.operators.skew import fit_broadcast, hot_keys, salted_lookup
+from stayfold.sources.tables import Table
 from stayfold.warehouse.silver import BOOKINGS, HOSTS, LISTINGS, Entity
 
 SPINE_START = date(2020, 1, 1)
@@ -76,6 +77,17 @@ def dimension_source(entity: Entity, wide: DataFrame) -> DataFrame:
     return rows if entity is BOOKINGS else rows.distinct()
 
 
+def snapshot_dimension(
+    dimension: Table, entity: Entity, wide: DataFrame, step: int | None = None
+) -> None:
+    """Record in a stored dimension what is new or has changed in the wide table."""
+    source = dimension_source(entity, wide)
+    if dimension.exists():
+        dimension.upsert(snapshot_changes(dimension.read(), source, entity.key), step)
+    else:
+        dimension.upsert(as_open_versions(source), step)
+
+
 def booking_facts(wide: DataFrame, dim_listings: DataFrame, dim_hosts: DataFrame) -> DataFrame:
     """The ids and amounts of each booking, tied to the open version of its listing and host."""
     listings = open_versions(dim_listings).selectExpr("listing_id", "valid_from listing_valid_from")

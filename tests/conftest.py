@@ -18,6 +18,7 @@ def spark(tmp_path_factory) -> SparkSession:
             # The plans are many and the rows few, so quick compilation beats thorough compilation.
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+                " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages -Xms2g"
             ),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

@@ -26,7 +26,9 @@ def write_inputs(folder: Path, **tables: list[dict]) -> str:
         schema = to_arrow_schema(StructType.fromDDL(ddl(INPUT_FIELDS[name])))
         path = folder / f"{name}.parquet"
         path.mkdir(parents=True, exist_ok=True)
-        pq.write_table(pa.Table.from_pylist(rows, schema), path / f"{next(_numbers):08d}.parquet")
+        # A running stream must not see the file before it is whole.
+        pq.write_table(pa.Table.from_pylist(rows, schema), path / "_arriving")
+        (path / "_arriving").rename(path / f"{next(_numbers):08d}.parquet")
     return str(folder)
 
 
@@ -172,15 +174,18 @@ class AwkwardMarketplace:
             cancelled = row["booking_status"] == "cancelled"
             row["booking_id"] = self._draw([f"B{self._random.randrange(ids)}"], ["b1", "B1 ", ""])
             arrival = moment.date() + timedelta(choose([0, 3, 4, 7, 22, 31, 45, 46]))
-            row["booking_date"] = self._draw([arrival], [date(1970, 1, 1), date(2029, 12, 29)], 0.03)
+            far_off = [date(1970, 1, 1), date(2029, 12, 29)]
+            row["booking_date"] = self._draw([arrival], far_off, nulls=0.03)
             ends = [moment + timedelta(days) for days in (0, 15, 30, 45)]
-            row["cancelled_at"] = self._draw(ends, [moment - timedelta(1)], 0.1 if cancelled else 0.9)
+            too_early = [moment - timedelta(1)]
+            row["cancelled_at"] = self._draw(ends, too_early, nulls=0.1 if cancelled else 0.9)
         return row
 
     def _staged(self, entity: str, count: int) -> list[dict]:
         rows = [self._record(entity, count) for _ in range(count)]
         for row in rows:
-            due = 1 + ((row["created_at"] or datetime(2023, 1, 1)) - datetime(2023, 1, 1)).days // 250
+            start = datetime(2023, 1, 1)
+            due = 1 + ((row["created_at"] or start) - start).days // 250
             row |= {"load_no": due + (self._random.random() < 0.2), "record_no": next(_numbers)}
         return self._repeated(rows)
 
@@ -211,7 +216,8 @@ class AwkwardMarketplace:
         quoting = choose([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
         csv.writer(text, quoting=quoting, lineterminator="").writerow(fields)
         line = text.getvalue()
-        broken = ["", "  ", "\t", line[:-3], f"{line},", line.replace(",", ";"), f'"{line}', f"#{line}"]
+        broken = ["", "  ", "\t", line[:-3], f"{line},"]
+        broken += [line.replace(",", ";"), f'"{line}', f"#{line}"]
         return self._draw([line], broken, nulls=0)
 
     def _requests(self, table: str) -> list[dict]:
@@ -254,7 +260,9 @@ class AwkwardMarketplace:
         faulty = [[{"field": None, "operands": ["1"]}], [{"field": "city", "operands": None}]]
         return {
             "request_id": number,
-            "metrics": self._draw([some(list(GOVERNED.metrics), k=3)], [["\tTotal_Bookings "], [None]]),
+            "metrics": self._draw(
+                [some(list(GOVERNED.metrics), k=3)], [["\tTotal_Bookings "], [None]]
+            ),
             "dimensions": self._draw([some(list(DIMENSIONS), k=size) for size in range(4)], []),
             "time_dimension": self._draw(["booking_date", "booking_created_at", ""], [], nulls=0.3),
             "time_grain": self._draw(["day", "week", "quarter", " YEAR", ""], ["hour"]),

@@ -20,7 +20,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 
 def test_a_report_is_stored_in_the_output_folder(spark, small_data, tmp_path, expected):
-    assert cli.main(["run", "status_breakdown", "--data", small_data, "--output", str(tmp_path)]) == 0
+    folders = ["--data", small_data, "--output", str(tmp_path)]
+    assert cli.main(["run", "status_breakdown", *folders]) == cli.PASSED
     expected.check("status_breakdown", Table(spark, f"{tmp_path}/reports/status_breakdown").read())
 
 
@@ -42,14 +43,16 @@ def test_the_status_tells_whether_the_data_passes_its_checks(tmp_path, capsys):
     assert cli.main(["check", "--data", folder]) == cli.PASSED
     write_inputs(tmp_path, raw_listings=[listing(2, "2023-01-01", property_type="Yurt")])
     assert cli.main(["check", "--data", folder]) == cli.FAILED
-    assert capsys.readouterr().out == "PASSED\nFAILED accepted_values.silver_listings.property_type\n"
+    shown = capsys.readouterr().out.splitlines()
+    assert shown == ["PASSED", "FAILED accepted_values.silver_listings.property_type"]
 
 
 def test_a_poor_champion_blocks_deployment(spark, small_data, tmp_path, capsys):
     folder = copy_inputs(small_data, tmp_path)
     registry = Registry.load(spark, folder)
     good = registry.champion(REGRESSOR)
-    poor = replace(good, ensemble=good.ensemble._replace(base_value=900.0), version=9, alias=CHAMPION)
+    inflated = good.ensemble._replace(base_value=900.0)
+    poor = replace(good, ensemble=inflated, version=9, alias=CHAMPION)
     registry_table(spark, folder).publish(registry.with_models([poor]).rows)
     assert cli.main(["gate", "--data", folder]) == cli.FAILED
     assert f"FAILED {REGRESSOR} version 9: r2_score" in capsys.readouterr().out

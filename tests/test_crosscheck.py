@@ -44,7 +44,7 @@ def trial(request, spark, small_data, tmp_path_factory) -> Iterator[Trial]:
         return result.toArrow(), physical_plan(result)
 
     cases = [getattr(item, "callspec", None) for item in request.session.items]
-    names = [case.params["job"] for case in cases if case and case.params.get("trial") == request.param]
+    names = [c.params["job"] for c in cases if c and c.params.get("trial") == request.param]
     pool = ThreadPoolExecutor(max_workers=6)
     yield Trial({name: pool.submit(run, name) for name in names}, Expected(data_dir))
     pool.shutdown(cancel_futures=True)

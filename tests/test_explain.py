@@ -54,7 +54,8 @@ def random_tree(rng: random.Random, depth: int) -> tuple[Node, ...]:
         if levels and rng.random() < 0.85:
             left, right = grow(levels - 1), grow(levels - 1)
             cover = nodes[left].cover + nodes[right].cover
-            nodes[position] = Node(rng.choice("abcdefg"), rng.randint(0, 3), left, right, None, cover)
+            name, threshold = rng.choice("abcdefg"), rng.randint(0, 3)
+            nodes[position] = Node(name, threshold, left, right, None, cover)
         return position
 
     grow(depth)
@@ -87,7 +88,8 @@ def test_attributions_of_random_trees_are_their_shapley_values(depth):
     rows = [{entry.name: float(rng.randint(0, 4)) for entry in inputs} for _ in range(12)]
     batch = pa.array([{entry.field: row[entry.name] for entry in inputs} for row in rows])
 
-    assert expected_score(ensemble) == pytest.approx(5 + sum(worth(t, 0, {}) for t in ensemble.trees))
+    nothing_known = 5 + sum(worth(tree, 0, {}) for tree in ensemble.trees)
+    assert expected_score(ensemble) == pytest.approx(nothing_known)
     for row, result in zip(rows, batch_explainer(ensemble)(batch).to_pylist()):
         assert result["attributions"] == pytest.approx(by_definition(ensemble, row), abs=1e-10)
         assert result["score"] == pytest.approx(5 + sum(worth(t, 0, row) for t in ensemble.trees))
@@ -151,7 +153,8 @@ def test_case_studies_show_the_widest_gaps_from_both_ends(spark, small_data, att
 def test_without_underpriced_bookings_the_diagnosis_is_empty(holdout, tmp_path):
     rows, champion = holdout
     dear = rows.withColumn("price_per_night", rows.price_per_night + 100_000)
-    assert underpricing.cohort_drivers(underpricing.diagnose(dear, champion, str(tmp_path))).isEmpty()
+    effects = underpricing.diagnose(dear, champion, str(tmp_path))
+    assert underpricing.cohort_drivers(effects).isEmpty()
 
 
 def test_a_quote_is_explained_by_its_notable_inputs_largest_first(spark, small_data, holdout):
@@ -160,13 +163,15 @@ def test_a_quote_is_explained_by_its_notable_inputs_largest_first(spark, small_d
     quoted = requests.join(price_quotes(spark, small_data), "request_id", "semi")
     wanted = []
     for row in attribution.with_attributions(price_request_features(quoted), champion).collect():
-        notable = [pair for pair in zip(champion.input_names, row.attributions) if abs(pair[1]) >= 0.05]
+        effects = zip(champion.input_names, row.attributions)
+        notable = [(name, value) for name, value in effects if abs(value) >= 0.05]
         notable.sort(key=lambda pair: -abs(round(pair[1], 2)))
         net = round(row.predicted_price - row.base_price, 2)
         for row_no, (name, value) in enumerate(notable, 1):
             direction = "Increases Price" if value > 0 else "Reduces Price"
             wanted.append((row.request_id, name, round(value, 2), direction, row_no, net))
-    assert sorted(attribution.price_quote_explanations(spark, small_data).collect()) == sorted(wanted)
+    found = attribution.price_quote_explanations(spark, small_data)
+    assert sorted(found.collect()) == sorted(wanted)
 
 
 def test_a_retrained_models_base_price_is_its_mean_training_prediction(spark, small_data, tmp_path):

@@ -30,7 +30,8 @@ def test_lead_time_flags_missing_and_backward_dates(spark):
     }
     dates = spark.createDataFrame(list(cases), "BOOKING_DATE string, Booking_Created_At string")
     rows = with_lead_time(dates).collect()
-    assert {r[:2]: (r.lead_time_days, r.lead_time_invalid, r.lead_time_missing) for r in rows} == cases
+    found = {r[:2]: (r.lead_time_days, r.lead_time_invalid, r.lead_time_missing) for r in rows}
+    assert found == cases
 
 
 def test_weekends_are_friday_and_saturday_and_unknown_days_get_neutral_values(spark):
@@ -46,14 +47,17 @@ def test_weekends_are_friday_and_saturday_and_unknown_days_get_neutral_values(sp
 def test_a_booking_and_a_request_with_equal_values_get_equal_features(spark):
     amounts = "500.00 total_amount, 40.00 cleaning_fee, 3 accommodates, 0 bedrooms"
     typed = spark.sql(
-        f"""SELECT DATE '2024-07-05' booking_date, TIMESTAMP '2024-07-01 02:00:00Z' booking_created_at,
+        f"""SELECT DATE '2024-07-05' booking_date,
+                   TIMESTAMP '2024-07-01 02:00:00Z' booking_created_at,
                    true is_superhost, 120D response_rate, {amounts}"""
     )
     spelled = spark.sql(
         f"""SELECT '07/05/2024' booking_date, '2024-06-30T19:00:00-07:00' booking_created_at,
                    ' Yes' is_superhost, '120 %' response_rate, {amounts}"""
     )
-    booked, asked = (with_engineered_features(r).select(*ENGINEERED_FEATURES) for r in (typed, spelled))
+    booked, asked = (
+        with_engineered_features(rows).select(*ENGINEERED_FEATURES) for rows in (typed, spelled)
+    )
     assert_same_rows(booked, asked)
 
 
@@ -108,7 +112,9 @@ def test_the_store_reads_names_in_any_case_and_can_do_without_dates(spark, small
         FeatureStore(undated, strict=True)
 
 
-@pytest.mark.parametrize(("share", "train_rows"), [(0, 0), (0.29, 58), (0.75, 150), (0.99, 198), (1, 200)])
+@pytest.mark.parametrize(
+    ("share", "train_rows"), [(0, 0), (0.29, 58), (0.75, 150), (0.99, 198), (1, 200)]
+)
 def test_the_split_has_exact_sizes_wherever_the_cut_falls(spark, share, train_rows):
     bookings = spark.range(200).selectExpr(
         "string(id) AS booking_id",

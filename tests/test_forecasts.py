@@ -26,8 +26,9 @@ def test_demand_curves_recover_a_planted_price_response(spark):
     )
     bookings = (
         market.selectExpr("*", "explode(array(1, 5, 20, 60)) AS lead")
-        .where(f"{chance('listing_id', 'market_month', 'lead')} < 1 / (1 + pow(price_per_night / 120, 5))")
-        .selectExpr("*", "market_month AS created_at", "date_add(market_month, lead) AS booking_date")
+        .selectExpr("*", f"{chance('listing_id', 'market_month', 'lead')} AS luck")
+        .where("luck < 1 / (1 + pow(price_per_night / 120, 5))")
+        .selectExpr("*", "market_month created_at", "date_add(market_month, lead) booking_date")
     )
     curves = demand_curves(materialize(demand_cells(market, bookings), "cells")).collect()
     assert len(curves) == 2 * 4 * 13
@@ -38,22 +39,36 @@ def test_demand_curves_recover_a_planted_price_response(spark):
         assert 75 <= point.min_guardrail_pct < 91 < point.max_guardrail_pct <= 110
 
 
+def test_demand_that_ignores_the_price_leaves_the_standard_guardrails(spark):
+    cells = spark.sql(
+        """SELECT 'Q1' AS season, 'regular' AS lead_band, (id DIV 2 - 2) / 10 AS log_price,
+                  double(id % 2) AS booked, 100 AS offers FROM range(10)"""
+    )
+    guardrails = demand_curves(cells).select("has_peak", "min_guardrail_pct", "max_guardrail_pct")
+    assert guardrails.distinct().collect() == [(False, 85, 125)]
+
+
 def test_demand_curves_of_the_supplied_tables_are_proper_chances(spark, small_data):
-    chances = [row.booking_probability for row in price_elasticity_model(spark, small_data).collect()]
+    chances = price_elasticity_model(spark, small_data).toPandas().booking_probability
     assert len(chances) == 4 * 4 * 13 and 0.001 < min(chances) and max(chances) < 0.999
 
 
 def test_churn_is_foreseen_from_falling_responsiveness(spark):
     """Half of the hosts leave, one batch every 90 days, and answer less a month beforehand."""
-    hosts = spark.range(600).selectExpr("id AS host_id", "if(id % 2 = 0, int(id % 5) * 90, NULL) AS gone")
+    days_gone = "if(id % 2 = 0, int(id % 5) * 90, NULL)"
+    hosts = spark.range(600).selectExpr("id AS host_id", f"{days_gone} AS gone")
     day = "TIMESTAMP_NTZ '2024-12-31' - make_dt_interval({})".format
-    wide = hosts.selectExpr("*", "explode(sequence(0, 700, 20)) AS age").where("age >= ifnull(gone, 0)")
-    wide = wide.selectExpr(
-        "host_id", f"{day('age')} booking_created_at", "'confirmed' booking_status", "host_id total_amount"
+    regular = hosts.selectExpr("*", "explode(sequence(0, 700, 20)) AS age")
+    wide = regular.where("age >= ifnull(gone, 0)").selectExpr(
+        "host_id",
+        f"{day('age')} AS booking_created_at",
+        "'confirmed' AS booking_status",
+        "host_id AS total_amount",
     )
     versions = hosts.selectExpr(
         "host_id",
-        f"stack(2, 1, {day('900')}, 95D, 2, {day('gone + 30')}, 40D) (record_no, created_at, response_rate)",
+        f"stack(2, 1, {day('900')}, 95D, 2, {day('gone + 30')}, 40D)"
+        " AS (record_no, created_at, response_rate)",
     )
     scores = churn_scores(materialize(host_snapshots(wide, versions), "hosts")).toPandas()
     still_booked = scores[scores.recent_bookings > 0]
@@ -90,7 +105,8 @@ def test_observed_spend_counts_later_confirmed_bookings_of_a_finished_year(spark
                   (1, 365, 'confirmed', 4000), (2, 5, 'confirmed', 1), (3, 400, 'confirmed', 1),
                   (NULL, 1, 'confirmed', 1) AS t(guest_id, day, booking_status, amount)"""
     )
-    assert values(first_trips(trips(rows)), "guest_id", "observed_spend") == [(1, 20), (2, 0), (3, None)]
+    spends = values(first_trips(trips(rows)), "guest_id", "observed_spend")
+    assert spends == [(1, 20), (2, 0), (3, None)]
     with pytest.raises(MissingColumnError, match="guest_id"):
         first_trips(trips(rows).drop("guest_id"))
 

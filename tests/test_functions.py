@@ -62,7 +62,8 @@ def test_response_bands_exclude_their_lower_limit(spark):
 
 def test_a_stay_total_needs_all_its_parts(spark):
     cases = {(3, Decimal("33.33"), Decimal(10)): Decimal("109.99"), (3, Decimal(1), None): None}
-    check(spark, "n int, rate decimal(12,2), fee decimal(12,2)", stay_total("n", "rate", "fee"), cases)
+    schema = "nights int, rate decimal(12,2), fee decimal(12,2)"
+    check(spark, schema, stay_total("nights", "rate", "fee"), cases)
 
 
 def test_dates_are_read_as_days_in_utc(spark):

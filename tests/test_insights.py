@@ -25,7 +25,7 @@ def test_the_wide_grid_keeps_cities_apart_that_differ_only_in_case(spark):
 
 @pytest.mark.parametrize("donors", [1, 2, 9, 60, 3000])
 def test_no_other_blend_comes_closer(donors):
-    """The weights are optimal if no donor lies further along the way to the target than the blend."""
+    """A blend is optimal if no donor lies further along the way from it to the target."""
     random = np.random.default_rng(donors)
     for _ in range(40):
         series = random.integers(0, 6, (donors, 10)) / 5
@@ -37,11 +37,12 @@ def test_no_other_blend_comes_closer(donors):
 
 
 def test_a_synthetic_control_recovers_a_planted_blend_and_effect(spark):
-    """Of 100 bookings per period, the treated city confirms a blend of A and B, and later 5 more."""
+    """Of 100 bookings a period, the treated city confirms a blend of A and B, and later 5 more."""
     bookings = spark.sql(
         """SELECT city, TIMESTAMP_NTZ '2024-06-01' + make_dt_interval(28 * period)
                       AS booking_created_at,
-                  if(n < CASE city WHEN 'A' THEN a WHEN 'B' THEN b WHEN 'C' THEN 95 - period * period / 2
+                  if(n < CASE city WHEN 'A' THEN a WHEN 'B' THEN b
+                                   WHEN 'C' THEN 95 - period * period / 2
                                    ELSE a / 4 + 3 * b / 4 + if(period >= 0, 5, 0) END,
                      'confirmed', 'cancelled') AS booking_status
            FROM (SELECT int(id) AS period, 60 + 4 * id AS a, 40 + 8 * pmod(id, 3) AS b

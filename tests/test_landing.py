@@ -2,10 +2,17 @@
 
 from pathlib import Path
 
-from stayfold.plans.landing import Staging, landing_hosts_merge, landing_load, landing_rejections
+from stayfold.plans.landing import (
+    Staging,
+    landing_hosts_merge,
+    landing_load,
+    landing_rejections,
+    landing_warehouse_run,
+)
 from stayfold.sources.landing import read_lines
 from stayfold.streaming.ingest import stream_landing_bookings
-from tests.marketplace import host, write_inputs
+from stayfold.warehouse.catalog import Layers
+from tests.marketplace import booking, host, listing, write_inputs
 from tests.support import assert_same_rows, differences, stopping_at, values
 
 
@@ -29,7 +36,8 @@ def test_files_load_like_the_table_of_their_lines(spark, tmp_path, expected, con
     for file in supplied_files(expected):
         deliver(tmp_path, **file)
     numbered = read_lines(spark, str(tmp_path)).drop("line_id").toArrow()
-    assert not differences(numbered, expected.query("SELECT * EXCLUDE (line_id) FROM landing_lines"))
+    supplied = expected.query("SELECT * EXCLUDE (line_id) FROM landing_lines")
+    assert differences(numbered, supplied) == ""
     expected.check("landing_load", landing_load(spark, str(tmp_path)))
 
 
@@ -81,6 +89,28 @@ def test_merging_the_same_files_again_changes_nothing(spark, tmp_path):
     assert again.where("merge_action != 'unchanged'").isEmpty()
 
 
+def test_each_landing_reaches_gold_as_a_delivery_of_its_own(spark, tmp_path):
+    folder = write_inputs(
+        tmp_path,
+        raw_bookings=[booking("A", "2024-01-01", load_no=4)],
+        raw_listings=[listing(1, "2023-01-01")],
+        raw_hosts=[host(1, "2023-01-01")],
+    )
+    deliver(tmp_path, "hosts", "b.csv", ["HEADER", host_line(1, "Zoe"), host_line(1, "Ana")])
+    landing_warehouse_run(spark, folder, folder)
+    new_booking = "B,1,2025-02-01,2,10.50,1,2,confirmed,2025-01-05 10:00:00,"
+    deliver(tmp_path, "bookings", "a.csv", ["HEADER", new_booking])
+    deliver(tmp_path, "hosts", "a.csv", ["HEADER", host_line(2, day=2)])
+    sizes = landing_warehouse_run(spark, folder, folder).where("table_name = 'gold_facts'")
+
+    layers = Layers(spark, folder)
+    assert values(sizes, "load_no", "row_count") == [(5, 1), (6, 2)]
+    wide = values(layers["gold_obt"], "booking_id", "total_amount", "host_name")
+    assert wide == [("A", 250, "Ana"), ("B", 24, "Ana")]
+    assert values(layers["dim_hosts"], "host_name") == [("Ana",), ("Test_Host",)]
+    assert layers["bronze_hosts"].select("record_no").distinct().count() == 4
+
+
 def test_a_stream_of_files_resumes_without_loading_any_twice(spark, tmp_path, expected):
     folder = str(tmp_path)
     first, *others = supplied_files(expected)

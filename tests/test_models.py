@@ -1,17 +1,21 @@
 import json
 import math
 import random
+import subprocess
+import sys
 from dataclasses import replace
 from datetime import date
 
+import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from stayfold.errors import ModelError
-from stayfold.kernels.trees import Ensemble, Input, Node
+from stayfold.kernels.trees import Ensemble, Input, Node, batch_scorer
 from stayfold.models import boosting, evaluation, training
 from stayfold.models.configs import CANCELLATION_MODEL, PRICE_MODEL
 from stayfold.models.gate import champion_failures, model_quality_gate
@@ -52,6 +56,17 @@ def test_scoring_fills_unknown_numbers_and_matches_categories_exactly(spark):
     assert prices == [(1, 101.5), (2, 110.5), (3, 110.5), (4, 110.5)]
 
 
+def test_a_scorer_runs_where_the_library_is_not_installed(tmp_path):
+    program = (
+        "import pickle, sys; sys.modules['stayfold'] = None;"
+        "score, batch = pickle.load(sys.stdin.buffer); print(score(batch).to_pylist())"
+    )
+    batch = pa.array([{"bathrooms_number": 1.0, "city_text": "", "service_fee_number": 1.0}])
+    task = cloudpickle.dumps((batch_scorer([TOY]), batch))
+    output = subprocess.check_output([sys.executable, "-c", program], input=task, cwd=tmp_path)
+    assert output.strip() == b"[[100.0]]"
+
+
 def test_the_champion_is_the_highest_aliased_version_or_else_the_highest(spark):
     def registry(*aliases: str | None) -> Registry:
         models = [Model(REGRESSOR, TOY, number, alias) for number, alias in enumerate(aliases, 1)]
@@ -81,7 +96,8 @@ def test_ranking_metrics_equal_a_count_of_all_pairs(spark):
 
 def test_business_impact_of_flags(spark):
     bookings = spark.sql(
-        """SELECT *, DATE '2024-06-20' booking_date, TIMESTAMP_NTZ '2024-06-01 09:00' booking_created_at
+        """SELECT *, DATE '2024-06-20' AS booking_date,
+                  TIMESTAMP_NTZ '2024-06-01 09:00' AS booking_created_at
            FROM VALUES (100.00, 1, true), (200.00, 0, false), (300.00, 1, false), (400.00, 0, false)
            AS t(total_amount, is_cancelled, is_flagged)"""
     )
@@ -105,7 +121,7 @@ def test_no_model_sees_its_own_answer():
     assert not {"is_cancelled", "booking_status", "cancelled_at"} & set(CANCELLATION_MODEL.features)
 
 
-@pytest.mark.parametrize("config", [CANCELLATION_MODEL, PRICE_MODEL], ids=lambda config: config.name)
+@pytest.mark.parametrize("config", [CANCELLATION_MODEL, PRICE_MODEL], ids=[CLASSIFIER, REGRESSOR])
 def test_a_converted_model_predicts_what_spark_predicts(spark, features, tmp_path, config):
     rows = features.where(config.eligible)
     inputs = boosting.fit_inputs(rows, config, rows.count())
@@ -137,7 +153,8 @@ def test_a_backtest_has_no_metrics_without_rows_to_learn_from_or_to_test_on(feat
     )
     assert (first.train_rows, first.roc_auc, last.test_rows, last.accuracy) == (0, None, 0, None)
     assert middle.train_rows == rows.where("booking_date < '2024-04-01'").count()
-    assert middle.test_rows == rows.where("booking_date BETWEEN '2024-04-01' AND '2024-06-30'").count()
+    next_quarter = rows.where("booking_date BETWEEN '2024-04-01' AND '2024-06-30'")
+    assert middle.test_rows == next_quarter.count()
     assert None not in middle
 
 

@@ -28,7 +28,12 @@ def events(count: int, seed: int) -> list[tuple]:
     times = [datetime(2024, 3, 1) + timedelta(days=5 * step) for step in range(8)]
     times += [time + timedelta.resolution for time in times[::2]]
     return [
-        (n, choose(["hot"] * 6 + ["a", "b", f"k{n}", None]), choose([*times, None]), choose([2, -3, None]))
+        (
+            n,
+            choose(["hot"] * 6 + ["a", "b", f"k{n}", None]),
+            choose([*times, None]),
+            choose([2, -3, None]),
+        )
         for n in range(count)
     ]
 
@@ -43,8 +48,9 @@ def skewed(spark, rows: int = 60_000):
 
 def test_running_columns_equal_a_walk_through_each_group(spark, either_way):
     rows = events(300, seed=1)
-    columns = {"total": running_sum("amount"), "seen": last_known("amount"), "next": following("id")}
-    result = with_running(spark.createDataFrame(rows, EVENT_SCHEMA), ["key"], ["time", "id"], columns)
+    columns = {"sum": running_sum("amount"), "seen": last_known("amount"), "next": following("id")}
+    frame = spark.createDataFrame(rows, EVENT_SCHEMA)
+    result = with_running(frame, ["key"], ["time", "id"], columns)
 
     wanted = []
     for key in {row[1] for row in rows}:
@@ -60,7 +66,9 @@ def test_trailing_totals_include_the_start_of_the_period_but_not_its_end(spark,
     rows = events(300, seed=2)
     frame = spark.createDataFrame(rows, EVENT_SCHEMA)
     totals = [Trailing("events", "time", 10), Trailing("amounts", "time", 20, "amount")]
-    result = with_trailing_totals(frame, "key", totals, time="time", row_id="id", wanted="amount > 0")
+    result = with_trailing_totals(
+        frame, "key", totals, time="time", row_id="id", wanted="amount > 0"
+    )
 
     def within(row: tuple, days: int) -> list[tuple]:
         if None in row[1:3]:

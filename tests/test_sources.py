@@ -78,7 +78,8 @@ def test_a_csv_export_loses_nothing(spark, tmp_path):
     # Made-up labels with everything that CSV is known to mangle.
     labels = [None, "", " ", " a ", "a,b", '"', '""', 'say "hi"', "back\\slash\\", "\\N", "null"]
     labels += ["two\nlines", "a\r\nb", "\ttab", "#hash", "霧見浜 🏡", "label"]
-    rows = spark.createDataFrame([(text, text, 1) for text in labels], "label string, b string, n int")
+    schema = "label string, b string, n int"
+    rows = spark.createDataFrame([(text, text, 1) for text in labels], schema)
     export_csv(rows.limit(1), str(tmp_path), "labels")
     assert_same_rows(export_csv(rows, str(tmp_path), "labels"), rows)
     assert next(tmp_path.glob("labels/000002/*.csv")).read_text().startswith("label,b,n\n")

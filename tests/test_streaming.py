@@ -1,11 +1,15 @@
 """Streams fed in several batches, out of order, and killed between two writes of one batch."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stayfold.jobs import JOBS
 from stayfold.sources.inputs import FILES_PER_BATCH_SETTING
 from stayfold.sources.tables import REWRITE_BYTES_SETTING
 from stayfold.streaming.aggregates import stream_city_daily_metrics, stream_listing_features
+from stayfold.streaming.runner import INTERVAL_SETTING
 from tests.marketplace import AwkwardMarketplace, booking, copy_inputs, listing, write_inputs
 from tests.support import Expected, stopping_at, values
 
@@ -68,3 +72,20 @@ def test_an_amendment_withdraws_the_booking_from_where_it_was(spark, tmp_path):
         features = stream_listing_features(spark, folder, folder)
     assert values(metrics, "city", "total_bookings", "total_revenue") == [("Corvessa", 1, None)]
     assert values(features, "listing_id", "trailing_30d_listing_bookings") == [(2, 1)]
+
+
+def test_with_an_interval_a_stream_keeps_running_until_it_is_stopped(spark, tmp_path, configure):
+    configure(INTERVAL_SETTING, "200 milliseconds")
+    folder = write_inputs(tmp_path, raw_bookings=[booking("A", "2024-01-01")])
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(JOBS["stream_bronze_append"], spark, folder, folder)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            write_inputs(tmp_path, raw_bookings=[booking("B", "2023-01-01")])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert values(running.result(), "booking_id") == [("A",), ("B",)]

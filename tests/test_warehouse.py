@@ -53,7 +53,7 @@ def test_incremental_runs_survive_stops_and_repeats(spark, tmp_path):
         expected.check(f"{name}_snapshot", warehouse[name].read())
 
 
-def test_deliveries_go_on_from_a_full_build(spark, tmp_path):
+def test_deliveries_go_on_from_a_full_build_and_a_rebuild_keeps_their_history(spark, tmp_path):
     folder = write_inputs(
         tmp_path,
         raw_bookings=[booking("A", "2024-01-01"), booking("B", "2024-01-02")],
@@ -73,10 +73,10 @@ def test_deliveries_go_on_from_a_full_build(spark, tmp_path):
         ("A", "cancelled", "Corvessa"),
         ("B", "confirmed", "Corvessa"),
     ]
-    assert values(warehouse["dim_listings"].read(), "city", "valid_to") == [
-        ("Averlune", at("2024-02-01")),
-        ("Corvessa", at("9999-12-31")),
-    ]
+    history = [("Averlune", at("2024-02-01")), ("Corvessa", at("9999-12-31"))]
+    assert values(warehouse["dim_listings"].read(), "city", "valid_to") == history
+    warehouse_build(spark, folder, folder)
+    assert values(warehouse["dim_listings"].read(), "city", "valid_to") == history
 
 
 def test_the_first_load_is_the_entitys_own_and_may_leave_no_watermark(spark, tmp_path):
@@ -97,7 +97,9 @@ def test_the_first_load_is_the_entitys_own_and_may_leave_no_watermark(spark, tmp
     assert values(admitted_records(read_input(spark, folder, "raw_bookings")), "booking_id") == kept
 
 
-@pytest.mark.parametrize("job", ["warehouse_incremental_run", "silver_bookings_upsert", "gold_facts"])
+@pytest.mark.parametrize(
+    "job", ["warehouse_incremental_run", "silver_bookings_upsert", "gold_facts"]
+)
 def test_tables_are_empty_before_the_first_delivery(spark, tmp_path, job):
     folder = write_inputs(tmp_path, raw_bookings=[], raw_listings=[], raw_hosts=[])
     Expected(folder).check(job, JOBS[job](spark, folder))
@@ -105,7 +107,7 @@ def test_tables_are_empty_before_the_first_delivery(spark, tmp_path, job):
 
 def test_the_switch_keeps_longer_stays_and_never_unknown_ones(spark):
     stays = spark.sql("VALUES (1), (2), (0), (NULL) AS t(nights_booked)")
-    assert values(stays_by_length(stays, ["nights_booked"], LONGER_STAYS), "nights_booked") == [(2,)]
+    assert stays_by_length(stays, ["nights_booked"], LONGER_STAYS).collect() == [(2,)]
 
 
 @pytest.mark.parametrize("facts", ["('A', 1, 1), ('A', 1, 1)", "('A', 2, 1)", "('A', 1, 2)"])
