@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from stayfold.errors import StayfoldError
@@ -33,7 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("stayfold").setLevel(logging.INFO)
     try:
         return options.command(options)
-    except StayfoldError as error:
+    except (StayfoldError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return ERROR
 

@@ -17,6 +17,10 @@ class MissingTableError(StayfoldError):
     """A stored table was read before anything was written to it."""
 
 
+class OutOfOrderError(StayfoldError):
+    """Running a step now would make the stored tables skip others for good."""
+
+
 class DataQualityError(StayfoldError):
     """Data broke a rule that must hold before its result is used."""
 

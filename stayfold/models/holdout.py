@@ -1,4 +1,4 @@
-"""Judge registered models, and simple rules beside them, on the bookings held out for testing."""
+"""Assess registered models, and simple rules beside them, on the bookings held out for testing."""
 
 from collections.abc import Sequence
 

@@ -10,7 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayfold.errors import missing_columns
+from stayfold.errors import OutOfOrderError, missing_columns
 from stayfold.functions.columns import derive, named
 from stayfold.operators.keyed import lookup
 from stayfold.operators.sets import keeping_groups, union_all
@@ -31,7 +31,7 @@ _LOG_SCHEMA = "load_no int, table_name string, row_count bigint, watermark times
 
 
 class DeliveryLoader:
-    """Takes deliveries into the warehouse under ``root``.
+    """Takes deliveries of ``entities`` into the warehouse under ``root``.
 
     They are the staged records of ``data_dir``, unless ``staged`` gives others for each entity.
     """
@@ -41,17 +41,19 @@ class DeliveryLoader:
         spark: SparkSession,
         data_dir: str,
         root: str,
+        entities: Collection[Entity] = _ALL,
         staged: Mapping[str, DataFrame] | None = None,
     ):
         self._spark = spark
         self._layers = Layers(spark, data_dir, from_staging=True)
-        self._staged = staged or {name: self._layers[f"raw_{name}"] for name in ENTITIES}
+        self._entities = entities
+        self._staged = staged or {e.name: self._layers[f"raw_{e.name}"] for e in entities}
         self.warehouse = Warehouse(spark, root)
         self.run_log = Table(spark, join(root, "audit", "run_log"))
 
-    def deliveries(self, entities: Collection[Entity] = _ALL) -> list[int]:
+    def deliveries(self) -> list[int]:
         """The load numbers that occur among the staged records, ascending."""
-        loads = union_all(self._staged[entity.name].select("load_no") for entity in entities)
+        loads = union_all(records.select("load_no") for records in self._staged.values())
         return sorted(row.load_no for row in loads.distinct().collect())
 
     def rows(self, name: str) -> DataFrame:
@@ -60,37 +62,39 @@ class DeliveryLoader:
         return table.read() if table.exists() else self._layers[name].where("false")
 
     def run_delivery(self, load_no: int) -> None:
-        """Bring every table up to date with one delivery."""
-        self.load_silver(load_no)
-        self.refresh_gold(load_no)
+        """Bring every table up to date with one delivery, which must be the next or a past one."""
+        staged, last = self.deliveries(), self.run_log.last_step()
+        if load_no not in staged:
+            raise OutOfOrderError(f"No staged record belongs to delivery {load_no}")
+        if last is not None and (waiting := [n for n in staged if last < n < load_no]):
+            raise OutOfOrderError(f"Delivery {waiting[0]} must be loaded before {load_no}")
+        for stage in (self.load_bronze, self.load_silver, self.refresh_gold):
+            stage(load_no)
 
     def run_all(self) -> DataFrame:
         """Run every delivery that has not been run, and return the log of table sizes."""
-        self.catch_up(self.refresh_gold)
+        self.catch_up(self.load_bronze, self.load_silver, self.refresh_gold)
         return self.run_log.read(if_absent_like=literal_rows(self._spark, [], _LOG_SCHEMA))
 
-    def catch_up(
-        self, after_silver: Callable[[int], None], entities: Collection[Entity] = _ALL
-    ) -> None:
-        """Load every delivery into silver, and call ``after_silver`` with each load number in turn.
+    def catch_up(self, *stages: Callable[[int], None]) -> None:
+        """Pass every delivery through ``stages`` in turn.
 
-        Gold is built from silver as it stood after that load, so it overlaps with the next one.
+        A stage reads the tables before it as they stood after its own delivery, so the earlier
+        stages can already work on the next ones.
         """
-        behind = []
-        for load_no in self.deliveries(entities):
-            in_parallel(self._spark, [partial(self.load_silver, load_no, entities), *behind])
-            behind = [partial(after_silver, load_no)]
-        in_parallel(self._spark, behind)
-
-    def append_bronze(self, entity: Entity, load_no: int) -> DataFrame:
-        """Append one delivery to bronze, and return the records that were new."""
-        bronze = self.warehouse[f"bronze_{entity.name}"]
-        append_delivery(bronze, self._staged[entity.name].where(f"load_no = {load_no}"), load_no)
-        return bronze.read_step(load_no)
-
-    def load_silver(self, load_no: int, entities: Collection[Entity] = _ALL) -> None:
-        """Append one delivery to bronze and merge what was new into silver."""
-        in_parallel(self._spark, [partial(self._merge, entity, load_no) for entity in entities])
+        loads = self.deliveries()
+        for turn in range(len(loads) + len(stages) - 1):
+            due = [(stage, turn - lag) for lag, stage in enumerate(stages)]
+            actions = [partial(stage, loads[n]) for stage, n in due if 0 <= n < len(loads)]
+            in_parallel(self._spark, actions)
+
+    def load_bronze(self, load_no: int) -> None:
+        """Append the records of one delivery that lie above the watermarks."""
+        in_parallel(self._spark, [partial(self._append, e, load_no) for e in self._entities])
+
+    def load_silver(self, load_no: int) -> None:
+        """Merge what one delivery added to bronze into silver."""
+        in_parallel(self._spark, [partial(self._merge, e, load_no) for e in self._entities])
 
     def refresh_gold(self, load_no: int) -> None:
         """Refresh the wide table and the facts, snapshot the dimensions, and log table sizes."""
@@ -112,12 +116,16 @@ class DeliveryLoader:
         audit = partial(verify_facts, dimensions=dims) if verify else None
         self.warehouse["gold_facts"].replace(gold.booking_facts(wide, **dims), load_no, audit)
 
+    def _append(self, entity: Entity, load_no: int) -> None:
+        delivery = self._staged[entity.name].where(f"load_no = {load_no}")
+        append_delivery(self.warehouse[f"bronze_{entity.name}"], delivery, load_no)
+
     def _merge(self, entity: Entity, load_no: int) -> None:
         """New bronze records are later than all stored ones, so they replace the stored row."""
         silver = self.warehouse[f"silver_{entity.name}"]
         if silver.holds(load_no):
             return
-        changes = entity.silver(self.append_bronze(entity, load_no))
+        changes = entity.silver(self.warehouse[f"bronze_{entity.name}"].read_step(load_no))
         if entity is BOOKINGS:
             changes = _with_lineage(changes, silver.read(if_absent_like=changes), load_no)
         silver.upsert(changes, load_no)
@@ -146,25 +154,25 @@ def warehouse_incremental_run(
 def bronze_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append each delivery to bronze above the high watermark, and list the records it holds."""
     loader = DeliveryLoader(spark, data_dir, output_folder(spark, output_dir))
-
-    def append_all(entity: Entity) -> DataFrame:
-        for load_no in deliveries:
-            loader.append_bronze(entity, load_no)
-        records = loader.rows(f"bronze_{entity.name}")
-        identity = named(entity=f"'{entity.name}'", record_identifier=f"string({entity.key})")
-        return records.select(*identity, "created_at", "load_no", "record_no")
-
-    deliveries = loader.deliveries()
-    return union_all(in_parallel(spark, [partial(append_all, e) for e in ENTITIES.values()]))
+    loader.catch_up(loader.load_bronze)
+    return union_all(
+        loader.rows(f"bronze_{name}").selectExpr(
+            f"'{name}' AS entity",
+            f"string({entity.key}) AS record_identifier",
+            "created_at",
+            "load_no",
+            "record_no",
+        )
+        for name, entity in ENTITIES.items()
+    )
 
 
 def silver_bookings_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge each delivery into silver bookings, noting the first and last load of every row."""
-    loader = DeliveryLoader(spark, data_dir, output_folder(spark, output_dir))
-    for load_no in loader.deliveries([BOOKINGS]):
-        loader.load_silver(load_no, [BOOKINGS])
+    loader = DeliveryLoader(spark, data_dir, output_folder(spark, output_dir), [BOOKINGS])
+    loader.catch_up(loader.load_bronze, loader.load_silver)
     return _with_lineage_columns(loader.rows("silver_bookings"))
 
 
@@ -172,7 +180,7 @@ def dim_bookings_snapshot(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the type 2 history of each booking's arrival date and status, delivery by delivery."""
-    loader = DeliveryLoader(spark, data_dir, output_folder(spark, output_dir))
+    loader = DeliveryLoader(spark, data_dir, output_folder(spark, output_dir), [BOOKINGS])
 
     def snapshot(load_no: int) -> None:
         bookings = loader.warehouse["silver_bookings"].read(load_no)
@@ -180,7 +188,7 @@ def dim_bookings_snapshot(
         as_in_wide_table = written.withColumnRenamed("created_at", "booking_created_at")
         loader.warehouse.snapshot([BOOKINGS], as_in_wide_table, load_no)
 
-    loader.catch_up(snapshot, [BOOKINGS])
+    loader.catch_up(loader.load_bronze, loader.load_silver, snapshot)
     return loader.rows("dim_bookings")
 
 
@@ -214,7 +222,11 @@ def _with_snapshots(
 ) -> DeliveryLoader:
     """Load all deliveries as far as the dimensions of ``entities``, storing no wide table."""
     loader = DeliveryLoader(spark, data_dir, output_folder(spark, output_dir))
-    loader.catch_up(lambda load: loader.warehouse.snapshot(entities, loader.wide_table(load), load))
+
+    def snapshot(load_no: int) -> None:
+        loader.warehouse.snapshot(entities, loader.wide_table(load_no), load_no)
+
+    loader.catch_up(loader.load_bronze, loader.load_silver, snapshot)
     return loader
 
 

@@ -122,7 +122,7 @@ def landing_warehouse_run(
     history = union_all(read_input(spark, data_dir, f"raw_{name}") for name in ENTITIES)
     last = history.selectExpr("ifnull(max(load_no), 0)", "ifnull(max(record_no), 0)").first()
     staged = {name: staging.as_deliveries(name, *last) for name in ENTITIES}
-    return DeliveryLoader(spark, data_dir, root, staged).run_all()
+    return DeliveryLoader(spark, data_dir, root, staged=staged).run_all()
 
 
 def landing_hosts_merge(

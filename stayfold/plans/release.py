@@ -34,7 +34,7 @@ class Run(NamedTuple):
 
 
 def train_version(features: DataFrame, config: ModelConfig, version: int, root: str) -> Run:
-    """Train and judge one version; keep its model, test predictions and record under ``root``."""
+    """Train and test one version; keep its model, test predictions and record under ``root``."""
     folder = join(root, "models", "runs", config.name, str(version))
     saved = train_and_save(features, config, join(folder, "model"), version)
     test = split_rows(features, config, "test")

@@ -11,7 +11,6 @@ from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stayfold.errors import MissingTableError
 from stayfold.operators.keyed import newest_per_key, replace_by_key
@@ -67,17 +66,9 @@ class Table:
             if if_absent_like is None:
                 raise MissingTableError(f"Nothing has been written to {self.path}")
             return if_absent_like.where("false")
-        upserts = [
-            self._scan(write).withColumn("_recency", F.lit(-age))
-            for age, write in enumerate(reversed(live))
-            if write.kind == _CHANGED
-        ]
+        upserts = [self._scan(write) for write in live if write.kind == _CHANGED]
         rows = self._scan(*(write for write in live if write.kind != _CHANGED))
-        if not upserts:
-            return rows
-        self._require_keys()
-        changes = newest_per_key(union_all(upserts), self.keys, ["_recency"]).drop("_recency")
-        return replace_by_key(rows, changes, self.keys)
+        return replace_by_key(rows, self._overlay(upserts), self.keys) if upserts else rows
 
     def read_step(self, step: int) -> DataFrame:
         """The rows that ``step`` appended."""
@@ -118,16 +109,24 @@ class Table:
         live = self._live_writes()
         if not live:
             self._write(changes, _FULL, step)
-        elif len(live) > MAX_PENDING_UPSERTS or self._is_small(live[0]):
-            self._write(replace_by_key(self.read(), changes, self.keys), _FULL, step)
+        elif len(live) == 1 and self._is_small(live[0]):
+            self._write(self._overlay([self._scan(*live), changes]), _FULL, step)
         else:
             self._write(changes, _CHANGED, step)
+            if len(live) >= MAX_PENDING_UPSERTS:
+                self._write(self.read(), _FULL, step)
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader needs, for a retention policy to expire."""
         live = self._live_writes()
         return [path for path in self._folder.glob("[0-9]*") if live and path < live[0].path]
 
+    def _overlay(self, frames: Sequence[DataFrame]) -> DataFrame:
+        """Each key's row from the last of ``frames`` that has one."""
+        self._require_keys()
+        numbered = union_all(rows.selectExpr("*", f"{n} AS _turn") for n, rows in enumerate(frames))
+        return newest_per_key(numbered, self.keys, ["_turn"]).drop("_turn")
+
     def _require_keys(self) -> None:
         if not self.keys:
             raise ValueError(f"Upserts to {self.path} need the table's keys")

@@ -10,7 +10,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from stayfold.sources.files import join
+from stayfold.errors import OutOfOrderError
+from stayfold.sources.files import Folder, join
 from stayfold.sources.scratch import output_folder
 
 INTERVAL_SETTING = "spark.stayfold.stream.interval"
@@ -18,7 +19,10 @@ INTERVAL_SETTING = "spark.stayfold.stream.interval"
 
 def stream_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     """The folder of a job's tables and checkpoints. They belong together: move or drop it whole."""
-    return join(output_folder(spark, output_dir), "streams", job)
+    folder = join(output_folder(spark, output_dir), "streams", job)
+    if Folder(spark, folder).glob("*") and not Folder(spark, join(folder, "checkpoints")).exists():
+        raise OutOfOrderError(f"{folder} has tables but no checkpoints, and would skip new batches")
+    return folder
 
 
 def append_streams(streams: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

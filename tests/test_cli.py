@@ -71,3 +71,15 @@ def test_sql_sees_every_layer(small_data, capsys, expected):
     assert cli.main(["sql", query, "--data", small_data]) == cli.PASSED
     shown = capsys.readouterr().out
     assert str(expected["gold_obt"].num_rows) in shown and "3650" in shown
+
+
+def test_a_delivery_that_is_unknown_or_not_yet_due_is_refused(tmp_path, capsys):
+    records = [booking(f"B{n}", f"2024-0{n}-01", load_no=n) for n in (1, 2, 3)]
+    folder = write_inputs(tmp_path, raw_bookings=records, raw_listings=[], raw_hosts=[])
+    statuses = [cli.main(["load", number, "--data", folder]) for number in ("1", "99", "3")]
+    assert statuses == [cli.PASSED, cli.ERROR, cli.ERROR]
+    assert "Delivery 2 must be loaded before 3" in capsys.readouterr().err
+
+
+def test_a_missing_input_is_not_taken_for_a_failed_check(tmp_path):
+    assert cli.main(["check", "--data", str(tmp_path)]) == cli.ERROR

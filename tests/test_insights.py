@@ -2,9 +2,10 @@ import numpy as np
 import pytest
 
 from stayfold.insights.overview import city_columns, kpi_cards, revenue_grid
-from stayfold.insights.policies import synthetic_control
+from stayfold.insights.policies import policy_synthetic_control, synthetic_control
 from stayfold.kernels.blend import simplex_weights
 from stayfold.warehouse.catalog import wide_table
+from tests.support import Expected
 
 
 def test_kpi_cards_show_zeros_when_the_filters_keep_nothing(spark, small_data):
@@ -59,3 +60,19 @@ def test_a_synthetic_control_recovers_a_planted_blend_and_effect(spark):
     weights = {(row.policy_id, row.donor_city): row.weight for row in rows}
     assert weights == pytest.approx({(1, "A"): 0.25, (1, "B"): 0.75, (1, "C"): 0}, abs=1e-9)
     assert (rows[0].pre_rmse, rows[0].effect) == pytest.approx((0, 0.05), abs=1e-9)
+
+
+def test_synthetic_controls_of_the_supplied_tables_are_optimal_and_consistent(spark, medium_data):
+    cities = Expected(medium_data)["policy_period_rates"].to_pandas().sort_values("city")
+    found = policy_synthetic_control(spark, medium_data).toPandas().sort_values("donor_city")
+    treated = cities[cities.is_treated]
+    assert set(found.policy_id) == set(treated.policy_id) != set()
+    for policy_id, target in zip(treated.policy_id, treated.rates):
+        donors = cities[(cities.policy_id == policy_id) & ~cities.is_treated]
+        rows = found[found.policy_id == policy_id]
+        assert list(rows.donor_city) == list(donors.city)
+        gaps = np.vstack(donors.rates) - target
+        before, after = np.split(rows.weight.to_numpy() @ gaps, [10])
+        assert before @ before - (gaps[:, :10] @ before).min() < 1e-12
+        wanted = [np.sqrt(np.mean(before**2)), target[10:].mean(), -after.mean()]
+        assert np.allclose(rows[["pre_rmse", "treated_post_rate", "effect"]], wanted)

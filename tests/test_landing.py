@@ -39,6 +39,9 @@ def test_files_load_like_the_table_of_their_lines(spark, tmp_path, expected, con
     supplied = expected.query("SELECT * EXCLUDE (line_id) FROM landing_lines")
     assert differences(numbered, supplied) == ""
     expected.check("landing_load", landing_load(spark, str(tmp_path)))
+    rejected = landing_rejections(spark, str(tmp_path)).drop("reason").toArrow()
+    stated = expected.query("SELECT * FROM delivered_fields WHERE outcome = 'rejected'")
+    assert differences(rejected, stated.select(rejected.column_names)) == ""
 
 
 def test_rejected_lines_keep_their_file_and_text_and_get_a_reason(spark, tmp_path):

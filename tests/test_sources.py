@@ -65,7 +65,8 @@ def test_upserts_replace_rows_by_key(spark, tmp_path, configure, monkeypatch, re
         assert dict(table.read().collect()) == wanted and table.read().count() == len(wanted)
 
     kinds = [path.name.split("_")[1] for path in sorted(tmp_path.iterdir())]
-    assert kinds == (["full"] * 4 if rewrite_bytes else ["full", "changed", "changed", "full"])
+    folded_after_two = ["full", "changed", "changed", "full", "changed"]
+    assert kinds == (["full"] * 4 if rewrite_bytes else folded_after_two)
     assert len(table.superseded_folders()) == 3
 
 

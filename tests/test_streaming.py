@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from stayfold.errors import OutOfOrderError
 from stayfold.jobs import JOBS
 from stayfold.sources.inputs import FILES_PER_BATCH_SETTING
 from stayfold.sources.tables import REWRITE_BYTES_SETTING
@@ -89,3 +90,10 @@ def test_with_an_interval_a_stream_keeps_running_until_it_is_stopped(spark, tmp_
         finally:
             query.stop()
     assert values(running.result(), "booking_id") == [("A",), ("B",)]
+
+
+def test_a_stream_does_not_start_over_on_tables_whose_checkpoints_are_gone(spark, tmp_path):
+    folder = write_inputs(tmp_path, raw_listings=[listing(1, "2020-01-01")])
+    (tmp_path / "streams" / "listings" / "silver_listings").mkdir(parents=True)
+    with pytest.raises(OutOfOrderError, match="no checkpoints"):
+        JOBS["stream_listings_upsert"](spark, folder, folder)
