@@ -27,6 +27,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def uri(self) -> str:
+        """The full address, with the file system that Spark takes a bare path to mean."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def glob(self, pattern: str) -> list[str]:
         """Sorted full paths of what matches ``pattern`` inside the folder."""
         found = self._files.globStatus(self._as_path(join(escape_glob(self._text), pattern)))
