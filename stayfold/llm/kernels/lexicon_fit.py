@@ -2,9 +2,11 @@
 
 import numpy as np
 
-WEIGHTS = (0.0, 0.25, 0.5, 1.0, 2.0, 4.0)
+WEIGHTS = (0.0, 0.25, 0.35, 0.5, 0.7, 1.0, 1.5, 2.0, 4.0)
 LABEL_NOISE = 0.02
 
+_REWEIGHTING_GAIN = 0.5
+
 
 def fit_weights(
     weights: np.ndarray,
@@ -14,7 +16,7 @@ def fit_weights(
     density: np.ndarray,
     min_gain: float,
 ) -> np.ndarray:
-    """Improve ``weights`` one at a time, while that adds ``min_gain`` to the log-likelihood.
+    """Improve ``weights`` one at a time. A new entry must add ``min_gain`` to the log-likelihood.
 
     ``entry`` occurs in ``example`` with ``density``. An entry gains only from labels that the
     others leave unexplained. So the ordinary words of a toxic text stay out, however often it was
@@ -27,8 +29,9 @@ def fit_weights(
         now = _log_likelihood(evidence, is_toxic)
         trials = (_log_likelihood(evidence - own + it * density, is_toxic) for it in choices)
         gains = np.column_stack([np.bincount(entry, it - now, len(weights)) for it in trials])
+        gains -= np.where(weights > 0, _REWEIGHTING_GAIN, min_gain)[:, None]
         best, choice = np.unravel_index(gains.round(6).argmax(), gains.shape)
-        if gains[best, choice] <= min_gain:
+        if gains[best, choice] <= 0:
             break
         weights[best] = choices[choice]
     return weights

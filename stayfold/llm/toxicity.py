@@ -144,7 +144,9 @@ def _examples(docs: DataFrame, labels: DataFrame, max_per_label: int) -> DataFra
 
 
 def _candidates(examples: DataFrame, limit: int) -> list[str]:
-    """The words and stems that are found in most more toxic examples than clean ones."""
+    """The words and stems whose share of toxic examples most exceeds twice that of clean ones."""
+    toxic, clean = examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
+    lead = f"count_if(toxic) / {max(toxic, 1)} - 2 * count_if(NOT toxic) / {max(clean, 1)}"
 
     def fold_words(batches: Iterator[list[dict]]) -> Iterator[list[dict]]:
         for batch in batches:
@@ -158,8 +160,8 @@ def _candidates(examples: DataFrame, limit: int) -> list[str]:
         map_records(examples, fold_words, "toxic boolean, words array<binary>")
         .selectExpr("toxic", f"explode(array_distinct(flatten({entries}))) AS entry")
         .groupBy("entry")
-        .agg(*named(lead="sum(if(toxic, 1, -1))"))
-        .where("lead > 1")
+        .agg(*named(lead=lead, support="count_if(toxic)"))
+        .where("lead > 0 AND support > 1")
     )
     return [row.entry for row in leaning.orderBy(F.desc("lead"), "entry").take(limit)]
 
