@@ -26,7 +26,7 @@ WORDS = r"regexp_extract_all(text, r'[^\x20\x09-\x0D]+', 0)"
 TEXT_HASH = "xxhash64(coalesce(text, ''))"
 
 # Small enough for a task's arrays to stay in the processor's cache, whatever Spark's batch size.
-_ELEMENTS_AT_ONCE = 2**21
+_BYTES_AT_ONCE = 2**21
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -122,7 +122,8 @@ def _small_batches(batches: Iterator[pa.RecordBatch], heavy: str) -> Iterator[pa
     for batch in batches:
         length = pc.list_value_length if pa.types.is_list(batch[heavy].type) else pc.binary_length
         sizes = length(batch[heavy]).fill_null(0).to_numpy()
-        yield from (batch[part] for part in portions(sizes, _ELEMENTS_AT_ONCE))
+        bytes_each = max(batch[heavy].nbytes // max(sizes.sum(), 1), 1)
+        yield from (batch[part] for part in portions(sizes * bytes_each, _BYTES_AT_ONCE))
 
 
 def _by_verdict(docs: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
