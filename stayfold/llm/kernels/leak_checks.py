@@ -25,9 +25,12 @@ class Criteria(NamedTuple):
     Its longest common subsequence with the item must have ``min_words``, or all of a shorter item.
     It must cover ``min_overlap`` of the item's words and of their IDF weight, or just
     ``min_overlap_with_answer`` if the item's answer stands nearby.
+
+    Only passages from ``min_cosine`` on are checked. By default that lies just above what chance
+    gives, which is more for more queries and less for more dimensions.
     """
 
-    min_cosine: float = 0.7
+    min_cosine: float | None = None
     min_words: int = 9
     min_overlap: float = 0.5
     min_overlap_with_answer: float = 0.35
@@ -59,9 +62,11 @@ class Items:
 
 
 def near_pairs(
-    passages: np.ndarray, queries: np.ndarray, min_cosine: float
+    passages: np.ndarray, queries: np.ndarray, min_cosine: float | None
 ) -> Iterator[np.ndarray]:
     """Every passage and unit query with at least ``min_cosine``, a bounded number at a time."""
+    if min_cosine is None:
+        min_cosine = min((2.7 + np.log(len(queries)) / 2) / np.sqrt(queries.shape[1]), 0.7)
     lengths = np.sqrt(np.einsum("ij,ij->i", passages, passages))
     unit = passages / np.maximum(lengths, np.finfo(np.float32).tiny)[:, None]
     step, waiting = max(_COSINES_AT_ONCE // len(queries), 16), np.empty(0, np.int64)
@@ -88,7 +93,9 @@ def confirm(
     first, last = passages.starts[row], passages.starts[row] + passages.lengths[row]
     section, size = _padded(items.words, *items.sections[:, query]), items.sections[1, query]
     start, end = np.maximum(at - size, first), np.minimum(at + PASSAGE_WORDS + size, last)
-    weights = np.ceil(16 * idf[column_of(section, len(idf) - 1)]).astype(np.int32)
+    # Rare words weigh alike, or a leak would lighten its own words by making them more frequent.
+    rarity = np.minimum(idf[column_of(section, len(idf) - 1)], idf.max() / 2)
+    weights = np.ceil(16 * rarity).astype(np.int32)
     around = _padded(passages.words, start, end - start)
     words, weight = common_subsequence(section, weights, around)
     overlap = np.minimum(words / size, weight / weights.sum(axis=1))

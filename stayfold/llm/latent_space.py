@@ -22,6 +22,7 @@ _OVERSAMPLING = 8
 _LEAST_IDF = 0.1
 _RANKS = 64, 256
 _TOPICS_PER_DIMENSION = 6
+_LEAST_PASSAGES_PER_TOPIC = 64
 
 
 @dataclass(frozen=True)
@@ -44,10 +45,16 @@ class LatentSpace:
     idf: np.ndarray
     vectors: np.ndarray
     singular_values: np.ndarray
+    topic_value: float
 
     def word_vectors(self) -> np.ndarray:
-        """What a word of each column adds to a passage that is folded into the space."""
-        return (self.idf[:, None] * self.vectors / self.singular_values).astype(np.float32)
+        """What a word of each column adds to a passage that is folded into the space.
+
+        Directions stronger than a topic's, such as a language or boilerplate, are scaled down to
+        it.
+        """
+        scale = self.topic_value / np.maximum(self.singular_values, self.topic_value)
+        return (self.idf[:, None] * self.vectors * scale).astype(np.float32)
 
 
 def fit_latent_space(rows: DataFrame, topics: Ragged, settings: LatentSettings) -> LatentSpace:
@@ -66,7 +73,9 @@ def fit_latent_space(rows: DataFrame, topics: Ragged, settings: LatentSettings)
     words, offsets = topics
     topic_rows = [np.unique(words[slice(*own)], return_counts=True) for own in pairwise(offsets)]
     rank = settings.rank or int(np.clip(len(topic_rows) // _TOPICS_PER_DIMENSION, *_RANKS))
-    topic_energy = max(frequencies @ idf**2, 1) / max(len(topic_rows), _TOPICS_PER_DIMENSION * rank)
+    passages = max(frequencies[-1], 1)
+    share = passages / max(len(topic_rows), _TOPICS_PER_DIMENSION * rank)
+    topic_energy = max(share, _LEAST_PASSAGES_PER_TOPIC) * max(frequencies @ idf**2, 1) / passages
 
     def gram_times(matrix: np.ndarray) -> np.ndarray:
         weighted = (idf[:, None] * matrix).astype(np.float32)
@@ -91,7 +100,7 @@ def fit_latent_space(rows: DataFrame, topics: Ragged, settings: LatentSettings)
     real = energy > 1e-5 * energy.max()
     factor = sketch @ turn[:, real] / np.sqrt(energy[real])
     vectors, values, _ = np.linalg.svd(factor, full_matrices=False)
-    return LatentSpace(idf, vectors[:, :rank], values[:rank])
+    return LatentSpace(idf, vectors[:, :rank], values[:rank], np.sqrt(topic_energy))
 
 
 def _sum_over_passages(
