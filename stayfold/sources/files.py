@@ -1,6 +1,7 @@
 """The few file system calls the library needs, on any storage that Spark can reach."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -36,9 +37,31 @@ class Folder:
         found = self._files.globStatus(self._as_path(join(escape_glob(self._text), pattern)))
         return sorted(status.getPath().toString() for status in found or [])
 
-    def touch(self, name: str) -> None:
-        """Create the empty file ``name`` in the folder."""
-        self._files.create(self._as_path(self._path, name), False).close()
+    def files(self) -> list[str]:
+        """The sorted paths, from the folder on, of all files at any depth."""
+        found, waiting = [], [("", self._path)] if self.exists() else []
+        while waiting:
+            prefix, folder = waiting.pop()
+            for status in self._files.listStatus(folder):
+                name = prefix + status.getPath().getName()
+                if status.isDirectory():
+                    waiting.append((f"{name}/", status.getPath()))
+                else:
+                    found.append(name)
+        return sorted(found)
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create the small file ``name``, which must be new, in the folder."""
+        with closing(self._files.create(self._as_path(self._path, name), False)) as output:
+            output.write(text.encode())
+
+    def read_text(self, name: str) -> str | None:
+        """The content of the small file ``name``, if the folder has it."""
+        path = self._as_path(self._path, name)
+        if not self._files.exists(path):
+            return None
+        with closing(self._files.open(path)) as source:
+            return source.readAllBytes().decode()
 
     def size_in_bytes(self) -> int:
         return self._files.getContentSummary(self._path).getLength()

@@ -4,122 +4,246 @@ Every write goes to a new numbered folder that counts only once it has been mark
 stop in mid-write leaves the previous table readable. A write may name its step, such as a load
 number or a batch id; a step that the table already holds is skipped, which makes reruns harmless.
 Nothing is ever deleted, and a table has one writer at a time.
+
+As a keyed table grows it is split into partitions by a hash of its first key, each sorted by key.
+A batch then reads and writes only the partitions that its own keys fall in.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import json
+import math
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from stayfold.errors import MissingTableError
-from stayfold.operators.keyed import newest_per_key, replace_by_key
+from stayfold.errors import MissingTableError, OutOfOrderError
+from stayfold.operators.keyed import join_by_key, newest_per_key, replace_by_key
 from stayfold.operators.sets import union_all
 from stayfold.sources.files import Folder, join
 
 REWRITE_BYTES_SETTING = "spark.stayfold.upsert.rewriteBytes"
 REWRITE_BYTES = 256 * 1024 * 1024
+PARTITION_BYTES_SETTING = "spark.stayfold.table.partitionBytes"
+PARTITION_BYTES = 1024 * 1024 * 1024
 MAX_PENDING_UPSERTS = 16
 
-_FULL, _ADDED, _CHANGED = "full", "added", "changed"
+# A write holds the whole table, whole partitions, further rows, or rows that replace others.
+_FULL, _FOLDED, _ADDED, _CHANGED = "full", "folded", "added", "changed"
 _MARKER = "_PUBLISHED"
+_DESCRIPTION = "_description.json"
+_PARTITION = "key_partition"
 
 Audit = Callable[[DataFrame], None]
 
 
 class _Write(NamedTuple):
+    """The folder of a write, or of one partition of it."""
+
     path: str
     kind: str
     step: int | None
 
 
 class Table:
-    """A stored table. Give ``keys`` for one that is upserted rather than appended to."""
+    """A stored table. Give ``keys`` for one whose rows are looked up or replaced by them.
+
+    With ``fold_at_once``, upserts cost more so that readers never have changes to lay over it.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str] = (), fold_at_once: bool = False
+    ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
+        self._fold_at_once = fold_at_once
         self._folder = Folder(spark, path)
-        self._schema = None
+        self._descriptions: dict[str, dict] = {}
 
     def exists(self) -> bool:
         return bool(self._writes())
 
+    def version(self, as_of: int | None = None) -> str | None:
+        """A name for what ``read`` gives, which changes with every write."""
+        return max((write.path for write in self._live_writes(as_of)), default=None)
+
+    def made_from(self) -> str | None:
+        """What the last write named as the ``version`` of its source."""
+        writes = self._writes()
+        return self._description(writes[-1]).get("made_from") if writes else None
+
+    def steps(self) -> set[int]:
+        return {write.step for write in self._writes() if write.step is not None}
+
     def last_step(self) -> int | None:
-        return max((write.step for write in self._writes() if write.step is not None), default=None)
+        return max(self.steps(), default=None)
 
     def holds(self, step: int | None) -> bool:
-        """Whether ``step`` or a later one has been written."""
-        if step is None:
-            return False
-        last = self.last_step()
-        return last is not None and step <= last
-
-    def read(self, as_of: int | None = None, if_absent_like: DataFrame | None = None) -> DataFrame:
+        """Whether exactly this ``step`` has been written."""
+        return step is not None and step in self.steps()
+
+    def read(
+        self,
+        as_of: int | None = None,
+        if_absent_like: DataFrame | None = None,
+        keys_of: DataFrame | None = None,
+    ) -> DataFrame:
         """The current rows, or those before any step later than ``as_of``.
 
         A table not yet written is an error, or has no rows and the columns of ``if_absent_like``.
+        Given ``keys_of``, rows may be left out whose first key none of its rows has.
         """
         live = self._live_writes(as_of)
         if not live:
             if if_absent_like is None:
                 raise MissingTableError(f"Nothing has been written to {self.path}")
             return if_absent_like.where("false")
-        upserts = [self._scan(write) for write in live if write.kind == _CHANGED]
-        rows = self._scan(*(write for write in live if write.kind != _CHANGED))
-        return replace_by_key(rows, self._overlay(upserts), self.keys) if upserts else rows
+        if keys_of is None or self._partition_count(live) == 1:
+            return self._rows(live)
+        numbers, in_range = self._places_of(keys_of, live)
+        return self._rows(live, numbers).where(in_range)
 
     def read_step(self, step: int) -> DataFrame:
         """The rows that ``step`` appended."""
         writes = [write for write in self._writes() if write.step == step]
         if not writes:
             raise MissingTableError(f"Step {step} has not been written to {self.path}")
-        return self._scan(*writes)
+        return self._rows(writes)
+
+    def touched_by(self, step: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of what ``step`` wrote to, before and after it. No other row changed."""
+        live = self._live_writes(step)
+        own = [write for write in live if write.step == step]
+        if own and own[0].kind == _ADDED:
+            return self._rows(own).where("false"), self._rows(own)
+        numbers = self._partitions(own) if own and own[0].kind != _FULL else None
+        after, earlier = self._rows(live, numbers), self._live_writes(step - 1)
+        return self._rows(earlier, numbers) if earlier else after.where("false"), after
 
     def newest_first(self) -> Iterator[DataFrame]:
         """The rows of an appended table, write by write, starting with the latest."""
-        return (self._scan(write) for write in reversed(self._live_writes()))
+        return (self._rows([write]) for write in reversed(self._live_writes()))
 
-    def publish(self, rows: DataFrame, audit: Audit | None = None) -> DataFrame:
+    def publish(
+        self, rows: DataFrame, audit: Audit | None = None, made_from: str | None = None
+    ) -> DataFrame:
         """Make ``rows`` the table's whole content and return them as stored.
 
         ``audit`` sees the stored rows first. If it raises, readers keep the previous content.
         """
-        return self._scan(self._write(rows, _FULL, None, audit))
+        return self._rows([self._write(rows, _FULL, None, audit, {"made_from": made_from})])
 
-    def replace(self, rows: DataFrame, step: int, audit: Audit | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, step: int, audit: Audit | None = None, made_from: str | None = None
+    ) -> None:
         """Like ``publish``, as a step that is done only once."""
-        if not self.holds(step):
-            self._write(rows, _FULL, step, audit)
+        if self._is_due(step):
+            self._write(rows, _FULL, step, audit, {"made_from": made_from})
 
     def append(self, rows: DataFrame, step: int | None = None) -> None:
-        if not self.holds(step):
+        if self._is_due(step):
             self._write(rows, _ADDED, step)
 
+    def append_new(self, rows: DataFrame, step: int | None = None) -> None:
+        """Append one of ``rows`` for each key that the table does not hold yet."""
+        self._require_keys()
+        if self._is_due(step):
+            self._grow()
+            known = self.read(if_absent_like=rows, keys_of=rows).select(*self.keys)
+            new = join_by_key(rows.dropDuplicates(self.keys), known, self.keys, "left_anti")
+            self._write(new, _ADDED, step)
+
     def upsert(self, changes: DataFrame, step: int | None = None) -> None:
         """Insert or replace rows by key; ``changes`` has at most one row per key.
 
-        A large table stores only the changes, which readers lay over it, and is rewritten once
-        ``MAX_PENDING_UPSERTS`` of them have gathered. A small one is rewritten at once.
+        A large table stores only the changes, which readers lay over it. A partition is rewritten
+        once ``MAX_PENDING_UPSERTS`` of them have gathered in it. A small table is rewritten at
+        once.
         """
         self._require_keys()
-        if self.holds(step):
+        if not self._is_due(step):
             return
-        live = self._live_writes()
+        live = self._grow()
+        in_one_piece = len(live) == 1 and self._partition_count(live) == 1
         if not live:
             self._write(changes, _FULL, step)
-        elif len(live) == 1 and self._is_small(live[0]):
-            self._write(self._overlay([self._scan(*live), changes]), _FULL, step)
+        elif in_one_piece and (self._fold_at_once or self._is_small(live)):
+            self._write(self._overlay([self._rows(live), changes]), _FULL, step)
+        elif self._fold_at_once:
+            stored = self._rows(live, self._places_of(changes, live)[0])
+            self._write(replace_by_key(stored, changes, self.keys), _FOLDED, step)
         else:
-            self._write(changes, _CHANGED, step)
-            if len(live) >= MAX_PENDING_UPSERTS:
-                self._write(self.read(), _FULL, step)
+            self._fold([*live, self._write(changes, _CHANGED, step)], step)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that no new reader needs, for a retention policy to expire."""
+        """Folders whose Parquet files no new reader needs, for a retention policy to expire.
+
+        Their other files must stay: they tell which steps the table holds.
+        """
+        live = self._live_writes()
+        needed = {part.path for parts in self._partitions(live).values() for part in parts}
+        needed |= {path.rpartition("/")[0] for path in needed}
+        older = (path for path in self._folder.glob("[0-9]*") if live and path < live[-1].path)
+        return [path for path in older if path not in needed]
+
+    def _is_due(self, step: int | None) -> bool:
+        """Whether ``step`` has yet to be written. One that later steps have passed is an error."""
+        steps = set() if step is None else self.steps()
+        if step not in steps and any(step < other for other in steps):
+            raise OutOfOrderError(f"{self.path} lacks step {step}, and is already at {max(steps)}")
+        return step not in steps
+
+    def _fold(self, live: list[_Write], step: int | None) -> None:
+        """Rewrite the partitions in which too many changes have gathered."""
+        parts = self._partitions(live)
+        due = [number for number, own in parts.items() if len(own) > MAX_PENDING_UPSERTS]
+        if due:
+            self._write(self._rows(live, due), _FULL if len(due) == len(parts) else _FOLDED, step)
+
+    def _grow(self) -> list[_Write]:
+        """Make more partitions if they have reached twice their size; return the live writes."""
         live = self._live_writes()
-        return [path for path in self._folder.glob("[0-9]*") if live and path < live[0].path]
+        wanted = self._size(live) / self._setting(PARTITION_BYTES_SETTING, PARTITION_BYTES)
+        if wanted < 2 * self._partition_count(live):
+            return live
+        layout = {"partitions": 2 ** math.ceil(math.log2(wanted))}
+        return [self._write(self._rows(live), _FULL, None, None, layout)]
+
+    def _places_of(self, rows: DataFrame, live: list[_Write]) -> tuple[list[int], Column]:
+        """The partitions that the first keys of ``rows`` fall in, and a filter on their range."""
+        name = self.keys[0]
+        key = F.col(name).cast(self._schema(live[-1])[name].dataType)
+        number = _partition_of(key, self._partition_count(live))
+        numbers, low, high = rows.agg(F.collect_set(number), F.min(key), F.max(key)).first()
+        return numbers, F.isnull(name) | F.col(name).between(low, high)
+
+    def _partitions(self, writes: Sequence[_Write]) -> dict[int, list[_Write]]:
+        """The folders that make up each partition after ``writes``, oldest first."""
+        if self._partition_count(writes) == 1:
+            return {0: list(writes)}
+        parts = defaultdict(list)
+        for write in writes:
+            for path in Folder(self.spark, write.path).glob(f"{_PARTITION}=*"):
+                own = parts[int(path.rpartition("=")[2])]
+                if write.kind == _FOLDED:
+                    own.clear()
+                own.append(write._replace(path=path))
+        return parts
+
+    def _rows(self, writes: Sequence[_Write], numbers: Collection[int] | None = None) -> DataFrame:
+        """What ``writes`` amount to, in all partitions or in those with the given ``numbers``."""
+        parts, settled, changes = self._partitions(writes), [], defaultdict(list)
+        for own in (parts.get(number, []) for number in (parts if numbers is None else numbers)):
+            for turn, part in enumerate(own):
+                (changes[turn] if part.kind == _CHANGED else settled).append(part.path)
+        scan = self.spark.read.schema(self._schema(writes[-1])).parquet
+        upserts = [scan(*changes[turn]) for turn in sorted(changes)]
+        rows = scan(*settled)
+        return replace_by_key(rows, self._overlay(upserts), self.keys) if upserts else rows
 
     def _overlay(self, frames: Sequence[DataFrame]) -> DataFrame:
         """Each key's row from the last of ``frames`` that has one."""
@@ -131,9 +255,16 @@ class Table:
         if not self.keys:
             raise ValueError(f"Upserts to {self.path} need the table's keys")
 
-    def _is_small(self, write: _Write) -> bool:
-        limit = int(self.spark.conf.get(REWRITE_BYTES_SETTING, str(REWRITE_BYTES)))
-        return Folder(self.spark, write.path).size_in_bytes() <= limit
+    def _is_small(self, live: list[_Write]) -> bool:
+        return self._size(live) <= self._setting(REWRITE_BYTES_SETTING, REWRITE_BYTES)
+
+    def _size(self, live: list[_Write]) -> int:
+        parts = (part for own in self._partitions(live).values() for part in own)
+        settled = (part.path for part in parts if part.kind != _CHANGED)
+        return sum(Folder(self.spark, path).size_in_bytes() for path in settled)
+
+    def _setting(self, name: str, default: int) -> int:
+        return int(self.spark.conf.get(name, str(default)))
 
     def _writes(self) -> list[_Write]:
         writes = []
@@ -151,22 +282,47 @@ class Table:
         return writes[start:]
 
     def _write(
-        self, rows: DataFrame, kind: str, step: int | None, audit: Audit | None = None
+        self,
+        rows: DataFrame,
+        kind: str,
+        step: int | None,
+        audit: Audit | None = None,
+        notes: dict | None = None,
     ) -> _Write:
         taken = [int(_name_parts(path)[0]) for path in self._folder.glob("[0-9]*")]
         name = f"{max(taken, default=0) + 1:010d}_{kind}" + ("" if step is None else f"_{step}")
-        path = join(self.path, name)
-        rows.write.parquet(path)
+        write = _Write(join(self.path, name), kind, step)
+        count = self._partition_count(self._writes()) if self.keys else 1
+        description = {"schema": rows.schema.jsonValue(), "partitions": count, **(notes or {})}
+        if description["partitions"] == 1:
+            rows.write.parquet(write.path)
+        else:
+            number = _partition_of(F.col(self.keys[0]), description["partitions"])
+            placed = rows.withColumn(_PARTITION, number).hint("rebalance", _PARTITION)
+            ordered = placed.sortWithinPartitions(_PARTITION, *self.keys)
+            ordered.write.partitionBy(_PARTITION).parquet(write.path)
+        self._descriptions[name] = description
         if audit:
-            audit(self.spark.read.schema(rows.schema).parquet(path))
-        Folder(self.spark, path).touch(_MARKER)
-        self._schema = rows.schema
-        return _Write(path, kind, step)
+            audit(self._rows([write]))
+        folder = Folder(self.spark, write.path)
+        folder.write_text(_DESCRIPTION, json.dumps(description))
+        folder.write_text(_MARKER, "")
+        return write
+
+    def _description(self, write: _Write) -> dict:
+        """A write's schema and layout. Writes from before there were partitions have none."""
+        name = write.path.rpartition("/")[2]
+        if name not in self._descriptions:
+            text = Folder(self.spark, write.path).read_text(_DESCRIPTION)
+            self._descriptions[name] = json.loads(text or "{}")
+        return self._descriptions[name]
+
+    def _schema(self, write: _Write) -> StructType:
+        stated = self._description(write).get("schema")
+        return StructType.fromJson(stated) if stated else self.spark.read.parquet(write.path).schema
 
-    def _scan(self, *writes: _Write) -> DataFrame:
-        if self._schema is None:
-            self._schema = self.spark.read.parquet(self._writes()[-1].path).schema
-        return self.spark.read.schema(self._schema).parquet(*(write.path for write in writes))
+    def _partition_count(self, writes: Sequence[_Write]) -> int:
+        return self._description(writes[-1]).get("partitions", 1) if writes else 1
 
 
 def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -174,5 +330,9 @@ def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return Table(rows.sparkSession, join(folder, name)).publish(rows)
 
 
+def _partition_of(key: Column, count: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(count))
+
+
 def _name_parts(path: str) -> list[str]:
     return path.rsplit("/", 1)[-1].split("_")

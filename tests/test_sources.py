@@ -4,7 +4,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from stayfold.errors import DataQualityError, MissingTableError, StayfoldError
+from stayfold.errors import DataQualityError, MissingTableError, OutOfOrderError, StayfoldError
 from stayfold.quality.checks import verify_wide_table
 from stayfold.sources import tables
 from stayfold.sources.exports import export_csv
@@ -70,6 +70,49 @@ def test_upserts_replace_rows_by_key(spark, tmp_path, configure, monkeypatch, re
     assert len(table.superseded_folders()) == 3
 
 
+def test_a_step_that_was_passed_over_is_not_taken_for_done(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.append(spark.range(1), step=3)
+    assert table.holds(3) and not table.holds(1)
+    with pytest.raises(OutOfOrderError, match="lacks step 1"):
+        table.append(spark.range(1), step=1)
+
+
+@pytest.mark.parametrize("fold_at_once", [False, True])
+def test_a_one_key_batch_reads_and_rewrites_only_its_own_partition(
+    spark, tmp_path, configure, monkeypatch, fold_at_once
+):
+    configure(tables.PARTITION_BYTES_SETTING, 50_000)
+    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
+    table = Table(spark, str(tmp_path), ["key"], fold_at_once)
+    table.upsert(spark.range(20_000).selectExpr("id AS key", "xxhash64(id) AS value"), 0)
+    table.upsert(spark.sql("SELECT bigint(NULL) AS key, 0L AS value"), 1)
+    before = set(tmp_path.rglob("*.parquet"))
+    for step in (2, 3, 4):
+        table.upsert(spark.sql(f"SELECT 7L AS key, {step}L AS value").where(f"{step} < 4"), step)
+
+    def partitions(files) -> set[str]:
+        return {Path(file).parent.name for file in files}
+
+    own = partitions(table.read(keys_of=spark.sql("SELECT 7 AS key")).inputFiles())
+    assert len(own) == 1 and len(partitions(table.read().inputFiles())) >= 4
+    assert partitions(set(tmp_path.rglob("*.parquet")) - before) == own
+    assert list(tmp_path.glob("*_folded_3")) and table.read().count() == 20_001
+    assert values(table.read().where("nvl(key, 7) = 7"), "key", "value") == [(None, 0), (7, 3)]
+    assert values(table.read(as_of=2).where("key = 7"), "value") == [(2,)]
+    needed = "".join(table.read().inputFiles())
+    assert not any(Path(folder).name in needed for folder in table.superseded_folders())
+
+
+def test_only_new_keys_are_appended_however_the_table_is_partitioned(spark, tmp_path, configure):
+    configure(tables.PARTITION_BYTES_SETTING, 2_000)
+    table = Table(spark, str(tmp_path), ["id"])
+    for step, (start, end) in enumerate([(0, 2000), (1500, 2500), (0, 10), (5, 5)]):
+        table.append_new(spark.range(start, end).union(spark.range(start, end)), step)
+    assert values(table.read(), "id") == [(n,) for n in range(2500)]
+    assert list(tmp_path.glob("*/key_partition=1"))
+
+
 def test_reading_a_table_that_was_never_written_says_so(spark, tmp_path):
     with pytest.raises(MissingTableError):
         Table(spark, str(tmp_path / "nothing")).read()
