@@ -90,7 +90,7 @@ def with_running_at(
     sliced = cuts.with_slice(rows, _SLICE)
     window = Window.partitionBy(*by, _SLICE).orderBy(*order)
     local = sliced.withColumns({name: part.within_slice(window) for name, part in columns.items()})
-    # Two slices meet at each cut, so this table has at most twice as many rows as there are cuts.
+    # This table has a row per slice, and one more per large group, of which there are fewer.
     carried = F.broadcast(_carried_values(sliced.where(cuts.in_cut_group), by, order, columns))
     combined = {
         name: part.combine(F.col(name), F.col(_carried(name))) for name, part in columns.items()

@@ -4,7 +4,7 @@ The looks at the data taken here decide only where rows are processed. Every row
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -17,11 +17,12 @@ from stayfold.operators.keyed import lookup
 
 ROWS_PER_TASK_SETTING = "spark.stayfold.skew.rowsPerTask"
 ROWS_PER_TASK = 2_000_000
-MAX_HOT_KEYS = 100
-MAX_PIECES = 2**15
+MAX_HOT_KEYS = 50_000
 
 # Pieces are hashed to tasks, so a task's share is made of several to even out the load.
 _PIECES_PER_TASK = 16
+# Past this many slices a task gets fewer of them, down to one, so that the plan stays small.
+_EVEN_SLICES = 2**15
 _DRAWS_PER_PIECE = 8
 _STORED_BYTES_PER_ROW = 16
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
@@ -47,7 +48,7 @@ def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
         rows.selectExpr(f"xxhash64({key}) AS hashed")
         .sample(fraction, seed=0)
         .groupBy("hashed")
-        .agg(F.expr(f"least(ceil(count(*) / {fraction * piece}), {MAX_PIECES}) AS pieces"))
+        .agg(F.expr(f"bigint(pow(2, ceil(log2(count(*) / {fraction * piece})))) AS pieces"))
     )
     return dict(pieces.where("pieces > 1").orderBy(F.desc("pieces")).take(MAX_HOT_KEYS))
 
@@ -58,8 +59,11 @@ def salted_lookup(
     """A ``lookup`` in which each piece of the ``hot_keys`` meets its own copy of their match."""
     if not hot:
         return lookup(rows, table, [key])
-    cases = " ".join(f"WHEN {hashed}L THEN {pieces}" for hashed, pieces in hot.items())
-    pieces = f"CASE xxhash64({key}) {cases} ELSE 1 END"
+    cases = " ".join(
+        f"WHEN {_hash_in(key, (hashed for hashed in hot if hot[hashed] == count))} THEN {count}"
+        for count in set(hot.values())
+    )
+    pieces = f"CASE {cases} ELSE 1 END"
     salted = derive(rows, _salt=f"pmod(hash({row_id}), {pieces})")
     copies = table.selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS _salt")
     return lookup(salted, copies, [key, "_salt"]).drop("_salt")
@@ -77,7 +81,7 @@ class Cuts:
         """Add each row's slice number, which never falls along its group's order.
 
         This is a binary search with one projection per halving, which Spark compiles. Rows of
-        groups that no cut runs through skip it and stay in slice 0.
+        groups that one task can take skip it and stay in slice 0.
         """
         position = F.when(self.in_cut_group, F.struct(*self.position.names).cast(self.position))
         rows = derive(rows, _position=position, **{name: "0"})
@@ -92,27 +96,32 @@ class Cuts:
 
 
 def find_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Cuts | None:
-    """Fewer than ``MAX_PIECES`` evenly spaced cuts, or none if one task can take all ``rows``."""
+    """Evenly spaced cuts through the groups that are too large for one task, if there are any."""
     if _reads_little(rows):
         return None
-    positions = rows.select(*by, *order)
-    size, limit = positions.count(), _rows_per_task(rows)
-    if size <= limit:
+    group, limit = ", ".join(by) or "0", _rows_per_task(rows)
+    sizes = rows.groupBy(F.expr(f"xxhash64({group})")).count()
+    large = dict(sizes.where(f"count > {limit}").collect())
+    if not large:
         return None
-    slices = min(2 ** math.ceil(math.log2(size / limit * _PIECES_PER_TASK)), MAX_PIECES)
-    group = f"xxhash64({', '.join(by) or 0})"
+    is_large, size = F.expr(_hash_in(group, large)), sum(large.values())
+    positions, tasks = rows.select(*by, *order).where(is_large), size / limit
+    slices = 2 ** math.ceil(math.log2(max(min(tasks * _PIECES_PER_TASK, _EVEN_SLICES), tasks)))
     evenly = f"transform(sequence(1L, {slices - 1}), n -> drawn[int(n * size(drawn) / {slices})])"
     chosen = (
         positions.sample(min(slices * _DRAWS_PER_PIECE / size, 1.0), seed=0)
         .selectExpr("sort_array(collect_list(struct(*))) AS drawn")
         .selectExpr(f"inline({evenly})")
-        .select(F.to_json(F.struct("*"), _EXACT_JSON), F.expr(group))
+        .select(F.to_json(F.struct("*"), _EXACT_JSON))
         .collect()
     )
-    cut_groups = ", ".join(sorted({f"{hashed}L" for _, hashed in chosen}))
-    points = [point for point, _ in chosen]
     position = StructType([StructField(field.name, field.dataType) for field in positions.schema])
-    return Cuts(points, position, F.expr(f"{group} IN ({cut_groups})"))
+    return Cuts([point for (point,) in chosen], position, is_large)
+
+
+def _hash_in(columns: str, hashes: Iterable[int]) -> str:
+    """SQL that Spark compiles to one lookup in a set, however many ``hashes`` there are."""
+    return f"xxhash64({columns}) IN ({', '.join(f'{hashed}L' for hashed in sorted(hashes))})"
 
 
 def _reads_little(rows: DataFrame) -> bool:

@@ -108,7 +108,6 @@ class _Timeline:
             for total in self.totals
             if total.at == self.time
         }
-        questions = derive(rows.where(self.wanted), _at=_micros(self.time), _turn="0", **own)
         others: _Moves = {}
         for total in self.totals:
             at = f"if({self.wanted}, NULL, {total.at})" if total.name in own else total.at
@@ -120,8 +119,7 @@ class _Timeline:
             return f"coalesce(sum({total.name}) OVER ({window}), 0)"
 
         sums = {t.name: f"{before(t, 0)} - {before(t, t.micros)}" for t in self.totals}
-        timeline = derive(union_all([questions, self._events(rows, others)]), **sums)
-        return timeline.where("_turn = 0").drop(*_ORDER)
+        return derive(self._entries(rows, own, others), **sums).where("_turn = 0").drop(*_ORDER)
 
     def with_expiries(self, rows: DataFrame) -> DataFrame:
         """A timeline on which a value is added when it happens and taken back when it expires.
@@ -133,23 +131,27 @@ class _Timeline:
             at = _micros(total.at)
             moves.setdefault(at, {})[total.name] = total.value
             moves.setdefault(f"{at} + {total.micros}", {})[total.name] = f"-({total.value})"
-        place = {"_at": _micros(self.time), "_turn": "0", "_tie": f"hash({self.row_id})"}
-        return union_all([derive(rows.where(self.wanted), **place), self._events(rows, moves)])
+        return self._entries(rows, {}, moves)
 
     @property
     def _counts(self) -> str:
         return f"{self.key} IS NOT NULL AND {self.time} IS NOT NULL"
 
-    def _events(self, rows: DataFrame, moves: _Moves) -> DataFrame:
-        structs = []
-        for instant, values in moves.items():
+    def _entries(self, rows: DataFrame, own: dict[str, str], moves: _Moves) -> DataFrame:
+        """Questions, which add their ``own`` values, and events, from one pass over ``rows``."""
+
+        def entry(test: str, instant: str, turn: int, values: dict[str, str]) -> str:
             fields = ", ".join(f"bigint({values.get(t.name, 0)}) AS {t.name}" for t in self.totals)
-            structs.append(f"struct({instant} AS _at, {fields})")
-        place = ("1 AS _turn", f"hash({self.row_id}) AS _tie")
+            return f"struct({instant} AS _at, if({test}, {turn}, NULL) AS _turn, {fields})"
+
+        entries = [entry(self.wanted, _micros(self.time), 0, own)]
+        entries += [entry(self._counts, instant, 1, values) for instant, values in moves.items()]
+        payload = [name for name in rows.columns if name != self.key]
         return (
-            rows.where(self._counts)
-            .selectExpr(self.key, *place, f"inline(array({', '.join(structs)}))")
-            .where("_at IS NOT NULL")
+            derive(rows, _tie=f"hash({self.row_id})")
+            .selectExpr("*", f"inline(array({', '.join(entries)}))")
+            .where("_turn = 0 OR _turn = 1 AND _at IS NOT NULL")
+            .transform(derive, **{name: f"if(_turn = 0, `{name}`, NULL)" for name in payload})
         )
 
 

@@ -1,6 +1,8 @@
 """Run cross-check SQL in DuckDB, and compare tables whatever their row order."""
 
 import math
+import re
+import tomllib
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -10,11 +12,14 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from stayfold.crosscheck import statements, steps_of
 from stayfold.sources.schemas import INPUT_FIELDS
 from stayfold.sources.tables import Table
 
+RESULT_TYPES = tomllib.loads((Path(__file__).parent / "result_types.toml").read_text())
+
 
 class Expected:
     """What the cross-check statements give for a data folder. Each is computed once."""
@@ -58,6 +63,17 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
     assert not found, found
 
 
+def assert_result_types(job: str, found: list[tuple[str, str]]) -> None:
+    wanted = StructType.fromDDL(RESULT_TYPES[job])
+    assert dict(found) == {field.name: field.dataType.simpleString() for field in wanted}
+
+
+def scans_of(rows: DataFrame, column: str) -> int:
+    """How many of the plan's file scans read ``column``."""
+    scans = re.findall(r"FileScan \S+ \S+", physical_plan(rows))
+    return sum(f"{column}#" in scan for scan in scans)
+
+
 def values(rows: DataFrame, *columns: str) -> list[tuple]:
     """The ``columns`` of ``rows`` as tuples, sorted with nulls first."""
     return [tuple(row) for row in rows.select(*columns).orderBy(*columns).collect()]

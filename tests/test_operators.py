@@ -13,8 +13,9 @@ from stayfold.operators.keyed import lookup, newest_per_key
 from stayfold.operators.ranks import column_medians, medians, value_ranks
 from stayfold.operators.running import following, last_known, running_sum, with_running
 from stayfold.operators.temporal import Trailing, as_of, with_trailing_totals
+from stayfold.sources.scratch import materialize
 from tests.marketplace import at
-from tests.support import physical_plan, values
+from tests.support import physical_plan, scans_of, values
 
 
 @pytest.fixture(params=[skew.ROWS_PER_TASK, 20], ids=["whole", "sliced"])
@@ -135,6 +136,25 @@ def test_a_hot_key_is_cut_evenly_even_if_all_its_rows_share_one_instant(spark, c
     assert sliced.groupBy("key", "slice").count().agg(F.max("count")).first()[0] < 1_000
 
 
+def test_only_large_groups_are_sliced_and_into_as_many_slices_as_they_need(
+    spark, configure, monkeypatch
+):
+    configure(skew.ROWS_PER_TASK_SETTING, 100)
+    monkeypatch.setattr(skew, "_EVEN_SLICES", 4)
+    cuts = skew.find_cuts(skewed(spark), ["key"], ["id"])
+    assert len(cuts.points) + 1 == 256
+    assert values(skewed(spark).where(cuts.in_cut_group).select("key").distinct(), "key") == [(0,)]
+    assert skew.find_cuts(skewed(spark).where("key > 0"), ["key"], ["id"]) is None
+
+
+@pytest.mark.parametrize(("rows_per_task", "scans"), [(skew.ROWS_PER_TASK, 1), (20, 3)])
+def test_trailing_totals_take_few_passes(spark, configure, rows_per_task, scans):
+    configure(skew.ROWS_PER_TASK_SETTING, rows_per_task)
+    rows = materialize(spark.createDataFrame(events(300, seed=2), EVENT_SCHEMA), "events")
+    found = with_trailing_totals(rows, "key", [Trailing("n", "time", 10)], time="time", row_id="id")
+    assert scans_of(found, "key") == scans
+
+
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
 def test_salting_spreads_a_hot_key_and_matches_every_row_once(spark, configure, hot_key):
     configure(skew.ROWS_PER_TASK_SETTING, 5_000)
