@@ -1,28 +1,29 @@
 """Run the warehouse once per delivery.
 
-Every write carries the delivery's load number as its step, and a table skips a step that it
-already holds. A run that is repeated, or stopped and started again, therefore goes on exactly where
-it left off. Deliveries are taken in ascending order.
+Every write carries the delivery's load number as its step, and a table skips a step that it already
+holds. A run that is repeated, or stopped and started again, therefore goes on exactly where it left
+off. Deliveries are taken in ascending order, and the ledger refuses to pass over any record.
+
+Every table is updated from the delivery's changes; none is derived afresh.
 """
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stayfold.errors import OutOfOrderError, missing_columns
 from stayfold.functions.columns import derive, named
-from stayfold.operators.keyed import lookup
+from stayfold.operators.keyed import lookup, matching, replace_by_key
 from stayfold.operators.sets import keeping_groups, union_all
 from stayfold.quality.checks import verify_facts
 from stayfold.session import in_parallel
-from stayfold.sources.files import join
 from stayfold.sources.inputs import literal_rows
-from stayfold.sources.scratch import output_folder
-from stayfold.sources.tables import Table
+from stayfold.sources.scratch import materialize, output_folder
 from stayfold.warehouse import gold
 from stayfold.warehouse.bronze import append_delivery
 from stayfold.warehouse.catalog import SILVER_TABLES, TABLES, Layers, Warehouse
+from stayfold.warehouse.ledger import Ledger
 from stayfold.warehouse.silver import BOOKINGS, ENTITIES, HOSTS, LISTINGS, Entity
 
 _ALL = tuple(ENTITIES.values())
@@ -31,50 +32,48 @@ _LOG_SCHEMA = "load_no int, table_name string, row_count bigint, watermark times
 
 
 class DeliveryLoader:
-    """Takes deliveries of ``entities`` into the warehouse under ``root``.
-
-    They are the staged records of ``data_dir``, unless ``staged`` gives others for each entity.
-    """
+    """Takes the staged deliveries of ``entities`` into the warehouse under ``root``."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        root: str,
-        entities: Collection[Entity] = _ALL,
-        staged: Mapping[str, DataFrame] | None = None,
+        self, spark: SparkSession, data_dir: str, root: str, entities: Collection[Entity] = _ALL
     ):
         self._spark = spark
-        self._layers = Layers(spark, data_dir, from_staging=True)
+        self._layers = Layers(spark, data_dir, from_staging=True, root=root)
         self._entities = entities
-        self._staged = staged or {e.name: self._layers[f"raw_{e.name}"] for e in entities}
+        self._sizes = self._layers.delivery_sizes(entity.name for entity in entities)
+        self._ledger = Ledger(spark, root)
         self.warehouse = Warehouse(spark, root)
-        self.run_log = Table(spark, join(root, "audit", "run_log"))
+        self.run_log = self._ledger.run_log
 
     def deliveries(self) -> list[int]:
-        """The load numbers that occur among the staged records, ascending."""
-        loads = union_all(records.select("load_no") for records in self._staged.values())
-        return sorted(row.load_no for row in loads.distinct().collect())
+        """The staged load numbers that have not yet reached every table, ascending."""
+        return sorted({load_no for load_no, _ in self._sizes} - self._ledger.finished())
 
     def rows(self, name: str) -> DataFrame:
         """What a table holds now, which is nothing before the first delivery."""
         table = self.warehouse[name]
         return table.read() if table.exists() else self._layers[name].where("false")
 
+    def table_sizes(self) -> DataFrame:
+        """The size of every table after each delivery that was run."""
+        return self.run_log.read(if_absent_like=literal_rows(self._spark, [], _LOG_SCHEMA))
+
     def run_delivery(self, load_no: int) -> None:
         """Bring every table up to date with one delivery, which must be the next or a past one."""
-        staged, last = self.deliveries(), self.run_log.last_step()
-        if load_no not in staged:
+        if not any(staged == load_no for staged, _ in self._sizes):
             raise OutOfOrderError(f"No staged record belongs to delivery {load_no}")
-        if last is not None and (waiting := [n for n in staged if last < n < load_no]):
+        waiting = self.deliveries()
+        if waiting and waiting[0] < load_no:
             raise OutOfOrderError(f"Delivery {waiting[0]} must be loaded before {load_no}")
-        for stage in (self.load_bronze, self.load_silver, self.refresh_gold):
-            stage(load_no)
+        self._ledger.accept(self._sizes, [load_no])
+        if load_no in waiting:
+            for stage in (self.load_bronze, self.load_silver, self.refresh_gold):
+                stage(load_no)
 
     def run_all(self) -> DataFrame:
         """Run every delivery that has not been run, and return the log of table sizes."""
         self.catch_up(self.load_bronze, self.load_silver, self.refresh_gold)
-        return self.run_log.read(if_absent_like=literal_rows(self._spark, [], _LOG_SCHEMA))
+        return self.table_sizes()
 
     def catch_up(self, *stages: Callable[[int], None]) -> None:
         """Pass every delivery through ``stages`` in turn.
@@ -83,6 +82,7 @@ class DeliveryLoader:
         stages can already work on the next ones.
         """
         loads = self.deliveries()
+        self._ledger.accept(self._sizes, loads)
         for turn in range(len(loads) + len(stages) - 1):
             due = [(stage, turn - lag) for lag, stage in enumerate(stages)]
             actions = [partial(stage, loads[n]) for stage, n in due if 0 <= n < len(loads)]
@@ -97,27 +97,43 @@ class DeliveryLoader:
         in_parallel(self._spark, [partial(self._merge, e, load_no) for e in self._entities])
 
     def refresh_gold(self, load_no: int) -> None:
-        """Refresh the wide table and the facts, snapshot the dimensions, and log table sizes."""
-        if self.run_log.holds(load_no):
-            return
-        self.warehouse["gold_obt"].replace(self.wide_table(load_no), load_no)
-        wide = self.warehouse["gold_obt"].read(load_no)
-        self.warehouse.snapshot(_ALL, wide, load_no)
-        self.refresh_facts(wide, load_no)
-        self.run_log.append(self._table_sizes(load_no), load_no)
-
-    def wide_table(self, load_no: int) -> DataFrame:
-        """The one big table as it follows from the silver tables after a delivery."""
-        return gold.one_big_table(*(self.warehouse[name].read(load_no) for name in SILVER_TABLES))
-
-    def refresh_facts(self, wide: DataFrame, load_no: int, *, verify: bool = False) -> None:
-        """Replace the facts; with ``verify``, only if their keys and links hold."""
-        dims = {name: self.warehouse[name].read(load_no) for name in ("dim_listings", "dim_hosts")}
-        audit = partial(verify_facts, dimensions=dims) if verify else None
-        self.warehouse["gold_facts"].replace(gold.booking_facts(wide, **dims), load_no, audit)
+        """Carry the bookings that a delivery affects into all gold tables, and log table sizes."""
+        changes = materialize(self.wide_changes(load_no), "wide-changes")
+        upsert = partial(self.warehouse["gold_obt"].upsert, changes, load_no)
+        in_parallel(self._spark, [upsert, partial(self.warehouse.snapshot, _ALL, changes, load_no)])
+        facts = gold.booking_facts(changes, **self._dimensions(load_no, keys_of=changes))
+        self.warehouse["gold_facts"].upsert(facts, load_no)
+        self.run_log.append(self._sizes_after(load_no), load_no)
+
+    def wide_changes(self, load_no: int) -> DataFrame:
+        """The wide rows of a delivery's bookings, and of those whose listing or host it changed."""
+        bookings, listings, hosts = (self.warehouse[name].read(load_no) for name in SILVER_TABLES)
+        delivered = BOOKINGS.silver(self._arrived(BOOKINGS, load_no))
+        rehosted = matching(listings, self._arrived(HOSTS, load_no), ["host_id"])
+        changed = union_all([self._arrived(LISTINGS, load_no), rehosted]).select("listing_id")
+        if not changed.isEmpty():
+            affected = matching(bookings.select(*BOOKINGS.columns), changed, ["listing_id"])
+            delivered = replace_by_key(affected, delivered, ["booking_id"])
+        return gold.one_big_table(delivered, listings, hosts)
+
+    def rebuild_facts(self, load_no: int) -> None:
+        """Replace the facts by those of the silver tables, if their keys and links hold."""
+        silver = (self.warehouse[name].read(load_no) for name in SILVER_TABLES)
+        wide = materialize(gold.one_big_table(*silver).select(*gold.FACT_COLUMNS), "facts")
+        dimensions = self._dimensions(load_no)
+        audit = partial(verify_facts, dimensions=dimensions)
+        self.warehouse["gold_facts"].replace(gold.booking_facts(wide, **dimensions), load_no, audit)
+
+    def _dimensions(self, load_no: int, keys_of: DataFrame | None = None) -> dict[str, DataFrame]:
+        names = ("dim_listings", "dim_hosts")
+        return {name: self.warehouse[name].read(load_no, keys_of=keys_of) for name in names}
+
+    def _arrived(self, entity: Entity, load_no: int) -> DataFrame:
+        """The records with an id that a delivery added to bronze."""
+        return self.warehouse[f"bronze_{entity.name}"].read_step(load_no).dropna(subset=entity.key)
 
     def _append(self, entity: Entity, load_no: int) -> None:
-        delivery = self._staged[entity.name].where(f"load_no = {load_no}")
+        delivery = self._layers[f"raw_{entity.name}"].where(f"load_no = {load_no}")
         append_delivery(self.warehouse[f"bronze_{entity.name}"], delivery, load_no)
 
     def _merge(self, entity: Entity, load_no: int) -> None:
@@ -125,21 +141,29 @@ class DeliveryLoader:
         silver = self.warehouse[f"silver_{entity.name}"]
         if silver.holds(load_no):
             return
-        changes = entity.silver(self.warehouse[f"bronze_{entity.name}"].read_step(load_no))
+        arrived = self._arrived(entity, load_no)
+        changes = entity.silver(arrived)
         if entity is BOOKINGS:
-            changes = _with_lineage(changes, silver.read(if_absent_like=changes), load_no)
+            stored = silver.read(if_absent_like=changes, keys_of=arrived)
+            changes = _with_lineage(changes, stored, load_no)
         silver.upsert(changes, load_no)
 
-    def _table_sizes(self, load_no: int) -> DataFrame:
-        cells = []
+    def _sizes_after(self, load_no: int) -> DataFrame:
+        """The sizes logged for the delivery before, plus the growth of what this one wrote to."""
+        previous = max((n for n in self._ledger.load_numbers() if n < load_no), default=None)
+        carries_on = previous not in self._ledger.built() and self.run_log.holds(previous)
+        cells = [self.run_log.read_step(previous).drop("load_no")] if carries_on else []
         for name in _LOGGED_TABLES:
-            rows = self.warehouse[name].read(load_no)
-            timed = {"created_at"} & set(rows.columns)
-            cells.append(rows.selectExpr(f"'{name}' AS table_name", "1 AS present", *timed))
+            table, label = self.warehouse[name], f"'{name}' AS table_name"
+            before, after = table.touched_by(load_no) if carries_on else (None, table.read(load_no))
+            newest = ["created_at AS watermark"] if "created_at" in after.columns else []
+            cells.append(after.selectExpr(label, "1L AS row_count", *newest))
+            if carries_on:
+                cells.append(before.selectExpr(label, "-1L AS row_count"))
         return (
             keeping_groups(union_all(cells), "table_name", _LOGGED_TABLES)
             .groupBy("table_name")
-            .agg(*named(row_count="count(present)", watermark="max(created_at)"))
+            .agg(*named(row_count="coalesce(sum(row_count), 0)", watermark="max(watermark)"))
             .selectExpr(f"int({load_no}) AS load_no", "*")
         )
 
@@ -213,7 +237,7 @@ def gold_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None
     loader = _with_snapshots(spark, data_dir, output_dir, [LISTINGS, HOSTS])
     last_load = loader.warehouse["dim_listings"].last_step()
     if last_load is not None:
-        loader.refresh_facts(loader.wide_table(last_load), last_load, verify=True)
+        loader.rebuild_facts(last_load)
     return loader.rows("gold_facts")
 
 
@@ -224,7 +248,7 @@ def _with_snapshots(
     loader = DeliveryLoader(spark, data_dir, output_folder(spark, output_dir))
 
     def snapshot(load_no: int) -> None:
-        loader.warehouse.snapshot(entities, loader.wide_table(load_no), load_no)
+        loader.warehouse.snapshot(entities, loader.wide_changes(load_no), load_no)
 
     loader.catch_up(loader.load_bronze, loader.load_silver, snapshot)
     return loader

@@ -20,7 +20,8 @@ from stayfold.sources.schemas import RECORD_FIELDS
 from stayfold.sources.scratch import materialize, output_folder
 from stayfold.sources.tables import Table
 from stayfold.warehouse.bronze import NO_WATERMARK
-from stayfold.warehouse.catalog import Warehouse
+from stayfold.warehouse.catalog import Layers, Warehouse
+from stayfold.warehouse.ledger import Ledger
 from stayfold.warehouse.silver import BOOKINGS, ENTITIES, HOSTS, LISTINGS, Entity
 
 _FILE = ("entity", "file_name")
@@ -31,10 +32,12 @@ class Staging:
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
+        self._root = root
         self.records = {name: Table(spark, join(root, "staging", name)) for name in ENTITIES}
         self.quarantine = Table(spark, join(root, "staging", "quarantine"))
         self.manifest = Table(spark, join(root, "staging", "manifest"))
         self._received = Table(spark, join(root, "staging", "received"))
+        self._numbers = Table(spark, join(root, "staging", "numbers"))
 
     def load(self, lines: DataFrame) -> None:
         """Load the files among ``lines`` that have not been loaded before.
@@ -51,15 +54,36 @@ class Staging:
         self._received.append(parse_lines(lines), step + 1)
         self._distribute(step + 1)
 
-    def as_deliveries(self, entity: str, last_load_no: int, last_record_no: int) -> DataFrame:
-        """An entity's records numbered on from the given ones, with one load per landing."""
-        records = self.records[entity].read()
-        order, count = ["landing_no", "line_id"], {"record_no": running_sum("1")}
-        return with_running(records, [], order, count).selectExpr(
+    def number_deliveries(self, data_dir: str) -> None:
+        """Make each landing a delivery, numbered on from all staged records.
+
+        The numbers are stored before the records, so a landing keeps them whatever is staged later.
+        """
+        warehouse = Warehouse(self._spark, self._root)
+        for step in sorted(self.manifest.steps()):
+            if not self._numbers.holds(step):
+                self._numbers.append(self._last_numbers(data_dir), step)
+            due = {name: warehouse[f"landed_{name}"] for name in ENTITIES}
+            writes = [partial(self._number, name, table, step) for name, table in due.items()]
+            in_parallel(self._spark, writes)
+
+    def _last_numbers(self, data_dir: str) -> DataFrame:
+        layers = Layers(self._spark, data_dir, from_staging=True, root=self._root)
+        taken = max(Ledger(self._spark, self._root).load_numbers(), default=0)
+        return union_all(layers[f"raw_{name}"] for name in ENTITIES).agg(
+            *named(load_no=f"greatest(max(load_no), {taken})", record_no="nvl(max(record_no), 0)")
+        )
+
+    def _number(self, entity: str, landed: Table, step: int) -> None:
+        if landed.holds(step):
+            return
+        last, records = self._numbers.read_step(step).first(), self.records[entity].read_step(step)
+        numbered = with_running(records, [], ["line_id"], {"place": running_sum("1")}).selectExpr(
             *RECORD_FIELDS[entity],
-            f"{last_load_no} + landing_no AS load_no",
-            f"{last_record_no} + record_no AS record_no",
+            f"{last.load_no + 1} AS load_no",
+            f"{last.record_no} + place AS record_no",
         )
+        landed.append(numbered, step)
 
     def _distribute(self, step: int) -> None:
         if self.manifest.holds(step):
@@ -92,6 +116,16 @@ def merge_staged(entity: Entity, silver: Table, staged: DataFrame) -> DataFrame:
     return derive(merged, merge_action="coalesce(merge_action, 'unchanged')")
 
 
+def land_delivery(spark: SparkSession, data_dir: str, root: str) -> None:
+    """Stage new files as the next delivery of the warehouse under ``root``, built if it is new."""
+    staging = Staging(spark, root)
+    actions = [partial(staging.load, read_lines(spark, data_dir))]
+    if not Ledger(spark, root).finished():
+        actions.append(partial(build_warehouse, spark, data_dir, root))
+    in_parallel(spark, actions)
+    staging.number_deliveries(data_dir)
+
+
 def landing_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the delivered files into typed staging tables and report each file's line counts."""
     staging = Staging(spark, output_folder(spark, output_dir))
@@ -109,20 +143,12 @@ def landing_warehouse_run(
 ) -> DataFrame:
     """Take newly delivered files from CSV text through bronze and silver to gold, as one delivery.
 
-    The raw tables count as the closed history before the first file; a new warehouse is built
-    from them first. The result is the size of every table after each delivery of files.
+    A new warehouse is first built from the raw tables, and one in use first takes in their waiting
+    deliveries. The result is the size of every table after each delivery that was run.
     """
     root = output_folder(spark, output_dir)
-    staging = Staging(spark, root)
-    actions = [partial(staging.load, read_lines(spark, data_dir))]
-    if not Warehouse(spark, root).is_built():
-        actions.append(partial(build_warehouse, spark, data_dir, root))
-    in_parallel(spark, actions)
-
-    history = union_all(read_input(spark, data_dir, f"raw_{name}") for name in ENTITIES)
-    last = history.selectExpr("ifnull(max(load_no), 0)", "ifnull(max(record_no), 0)").first()
-    staged = {name: staging.as_deliveries(name, *last) for name in ENTITIES}
-    return DeliveryLoader(spark, data_dir, root, staged=staged).run_all()
+    land_delivery(spark, data_dir, root)
+    return DeliveryLoader(spark, data_dir, root).run_all()
 
 
 def landing_hosts_merge(

@@ -19,6 +19,7 @@ from stayfold.warehouse.catalog import (
     Warehouse,
 )
 from stayfold.warehouse.gold import booking_facts
+from stayfold.warehouse.ledger import Ledger
 from stayfold.warehouse.silver import ENTITIES
 
 _TABLE_KEYS = {
@@ -39,7 +40,7 @@ def build_warehouse(spark: SparkSession, data_dir: str, root: str) -> Layers:
     Failed checks are logged but do not stop the build. It can be run again after a stop, or over a
     warehouse in use, whose dimensions then keep their history.
     """
-    layers = Layers(spark, data_dir, from_staging=True)
+    layers = Layers(spark, data_dir, from_staging=True, root=root)
     warehouse = Warehouse(spark, root)
 
     def store(*names: str) -> None:
@@ -57,6 +58,7 @@ def build_warehouse(spark: SparkSession, data_dir: str, root: str) -> Layers:
         sources = (layers[name] for name in ("gold_obt", "dim_listings", "dim_hosts"))
         layers["gold_facts"] = booking_facts(*sources)
     store("gold_facts")
+    Ledger(spark, root).record_build(layers.delivery_sizes())
     publish_scorecard(layers, root)
     return layers
 
@@ -107,12 +109,14 @@ def silver_hosts(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def gold_obt(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the one big table, unless its joins lost or multiplied a booking."""
-    layers = Layers(spark, data_dir, from_staging=True)
+    layers = Layers(spark, data_dir, from_staging=True, root=output_dir)
     table = Warehouse(spark, output_folder(spark, output_dir))["gold_obt"]
+    # An Observation would spare this count. But in Spark 4.1 it leaves the session unserialisable,
+    # and any later model that holds a training summary then fails.
     bookings = layers["bronze_bookings"].select("booking_id").dropna().distinct()
     return table.publish(layers["gold_obt"], audit=partial(verify_wide_table, bookings=bookings))
 
 
 def _refresh(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> DataFrame:
-    rows = Layers(spark, data_dir, from_staging=True)[name]
+    rows = Layers(spark, data_dir, from_staging=True, root=output_dir)[name]
     return Warehouse(spark, output_folder(spark, output_dir))[name].publish(rows)

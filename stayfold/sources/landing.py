@@ -1,16 +1,23 @@
 """Delivered CSV files, read line by line so that a broken line can be set aside as it came.
 
-A data folder holds a delivery either as files, ``landing/ENTITY/*.csv``, or as the table
-``landing_lines`` of their lines.
+A data folder holds a delivery either as files, ``landing/ENTITY/NAME``, which may be compressed,
+or as the table ``landing_lines`` of their lines. Every file is either loaded or reported.
 """
 
+import logging
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stayfold.errors import StayfoldError
+from stayfold.operators.sets import union_all
 from stayfold.sources.files import Folder, escape_glob, join
-from stayfold.sources.inputs import files_per_batch, read_input, stream_input
+from stayfold.sources.inputs import files_per_batch, literal_rows, read_input, stream_input
 from stayfold.sources.schemas import INSTANT, MONEY, RECORD_FIELDS, ddl
 
+log = logging.getLogger(__name__)
+
 LINE_COLUMNS = ("entity", "file_name", "line_no", "line_text")
 
 # How a value of each type must be spelled. Spark's CSV reader alone would repair or round others.
@@ -26,21 +33,30 @@ _SPELLINGS = {
 }
 _TEXT_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unfit"}
+# Spark reads no file whose name marks it as hidden or as still being copied.
+_READABLE = re.compile(r"[^/_.][^/]*/[^/_.][^/]*(?<!\._COPYING_)")
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All delivered lines. ``line_id`` sorts them in the order of delivery."""
+    """All delivered lines. ``line_id`` sorts them in the order of delivery.
+
+    A file that is hidden, or is not directly in an entity's folder, is one line without a text.
+    """
     if not _has_files(spark, data_dir):
         return read_input(spark, data_dir, "landing_lines")
-    return number_lines(_with_origin(spark.read.text(_file_pattern(data_dir, "*"))))
+    readable, unread = _delivered_files(spark, data_dir)
+    paths = [escape_glob(join(data_dir, "landing", name)) for name in readable]
+    stubs = literal_rows(spark, [{"file_name": name} for name in unread], "file_name string")
+    return union_all([number_lines(_with_origin(spark.read.text(paths))), stubs])
 
 
 def stream_lines(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     """The lines of one entity as they arrive. Pass each batch through ``number_lines``."""
     if not _has_files(spark, data_dir):
         return stream_input(spark, data_dir, "landing_lines").where(F.col("entity") == entity)
+    _delivered_files(spark, data_dir)
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch(spark))
-    return _with_origin(reader.text(_file_pattern(data_dir, entity)))
+    return _with_origin(reader.text(join(escape_glob(str(data_dir)), "landing", entity, "*")))
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -82,6 +98,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     skipped = F.expr("line_no = 1 OR trim(line_text) = ''")
     reason = (
         F.when(skipped, None)
+        .when(F.isnull("line_text"), "hidden or misplaced file, not read")
         .when(~F.col("entity").isin(*records), "unknown entity")
         .when(~F.expr(well_formed), "wrong quoting, field count or spelling of a value")
         .when(F.expr(unfit), "impossible date or number out of range")
@@ -118,11 +135,22 @@ def _field_pattern(kind: str) -> str:
 
 
 def _has_files(spark: SparkSession, data_dir: str) -> bool:
-    return Folder(spark, join(data_dir, "landing")).exists()
-
-
-def _file_pattern(data_dir: str, entity: str) -> str:
-    return join(escape_glob(str(data_dir)), "landing", entity, "*.csv")
+    """Whether the delivery comes as files rather than as a table; it must not come as both."""
+    folder = Folder(spark, join(data_dir, "landing"))
+    if not Folder(spark, join(data_dir, "landing_lines.parquet")).exists():
+        return folder.exists()
+    if folder.files():
+        raise StayfoldError(f"{data_dir} has both landing files and landing_lines; keep only one")
+    return False
+
+
+def _delivered_files(spark: SparkSession, data_dir: str) -> tuple[list[str], list[str]]:
+    """The files that can be read, and the others, which are logged."""
+    names = Folder(spark, join(data_dir, "landing")).files()
+    unread = [it for it in names if not _READABLE.fullmatch(it) and not it.endswith("_SUCCESS")]
+    if unread:
+        log.warning("These delivered files are hidden or misplaced: %s", ", ".join(unread))
+    return list(filter(_READABLE.fullmatch, names)), unread
 
 
 def _with_origin(text: DataFrame) -> DataFrame:

@@ -1,13 +1,16 @@
 """Find the warehouse's tables by name.
 
-Jobs take a data folder. If a warehouse has been built into it they read its stored tables;
-otherwise the same tables are derived from the staged records as part of the job's plan.
+Jobs take a data folder. If a warehouse has been built into it they read its stored tables, with a
+warning if staged records are missing from those; otherwise the same tables are derived from the
+staged records as part of the job's plan.
 """
 
+import logging
 from collections.abc import Collection, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stayfold.operators.history import as_open_versions
 from stayfold.session import in_parallel
@@ -16,8 +19,11 @@ from stayfold.sources.inputs import read_input
 from stayfold.sources.scratch import materialize
 from stayfold.sources.tables import Table
 from stayfold.warehouse import gold
+from stayfold.warehouse.ledger import Ledger, Sizes, delivery_sizes
 from stayfold.warehouse.silver import ENTITIES, Entity
 
+log = logging.getLogger(__name__)
+
 BRONZE_TABLES = tuple(f"bronze_{name}" for name in ENTITIES)
 SILVER_TABLES = tuple(f"silver_{name}" for name in ENTITIES)
 DIMENSION_TABLES = tuple(f"dim_{name}" for name in ENTITIES)
@@ -48,35 +54,73 @@ class Warehouse(dict[str, Table]):
 
     def __missing__(self, name: str) -> Table:
         match name.split("_", 1):
+            case ["landed", _]:
+                layer, keys = "staging", []
             case ["bronze", _]:
                 layer, keys = "bronze", []
             case ["silver", entity]:
                 layer, keys = "silver", [ENTITIES[entity].key]
             case ["dim", entity]:
                 layer, keys = "gold", [ENTITIES[entity].key, "valid_from"]
+            case ["gold", _]:
+                layer, keys = "gold", ["booking_id"]
             case _:
                 layer, keys = "gold", []
-        return self.setdefault(name, Table(self.spark, join(self.root, layer, name), keys))
+        # Reports read the wide table and the facts far more often than deliveries change them.
+        table = Table(self.spark, join(self.root, layer, name), keys, name.startswith("gold_"))
+        return self.setdefault(name, table)
 
 
 class Layers(dict[str, DataFrame]):
-    """The rows of every table, from ``raw_bookings`` to ``gold_facts``, for a data folder."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, *, from_staging: bool = False):
+    """The rows of every table, from ``raw_bookings`` to ``gold_facts``, for a data folder.
+
+    The raw tables include the files that were landed as deliveries of the warehouse under ``root``,
+    which by default is the data folder.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        *,
+        from_staging: bool = False,
+        root: str | None = None,
+    ):
         super().__init__()
         self.spark = spark
         self._data_dir = data_dir
-        warehouse = Warehouse(spark, data_dir)
-        self._warehouse = warehouse if not from_staging and warehouse.is_built() else None
+        self._warehouse = Warehouse(spark, root or data_dir)
+        self._is_stored = not from_staging and self._warehouse.is_built()
+        if self._is_stored:
+            if waiting := Ledger(spark, self._warehouse.root).waiting(self.delivery_sizes()):
+                log.warning("The stored warehouse lacks staged records of deliveries %s", waiting)
+
+    def delivery_sizes(self, entities: Iterable[str] = ENTITIES) -> Sizes:
+        return delivery_sizes({name: self[f"raw_{name}"] for name in entities})
+
+    def version(self, name: str) -> str | None:
+        """The version of a stored table. One that is derived has none."""
+        return self._warehouse[name].version() if self._is_stored else None
 
     def create_views(self) -> None:
         """Make the staged records and every table available to ``spark.sql`` under their names."""
         for name in (*(f"raw_{entity}" for entity in ENTITIES), *TABLES):
             self[name].createOrReplaceTempView(name)
 
-    def compute_once(self, *names: str) -> "Layers":
-        """Have the named tables ``stored``, before a job goes over them several times."""
-        self.update(zip(names, in_parallel(self.spark, [partial(self.stored, n) for n in names])))
+    def compute_once(self, names: Collection[str], columns: Collection[str]) -> "Layers":
+        """Have the ids and ``columns`` of the named tables ``stored``, for a job that reuses them.
+
+        Later layers are still derived as usual. Another column fails only if it is really read.
+        """
+        wanted = {*columns, *(entity.key for entity in ENTITIES.values())}
+
+        def narrowed(name: str) -> DataFrame:
+            kept = self.stored(name, wanted)
+            absent = F.raise_error(F.lit(f"A column of {name} was not kept"))
+            others = {it.name: absent.cast(it.dataType) for it in self[name].schema}
+            return kept.withColumns({it: others[it] for it in others if it not in kept.columns})
+
+        self.update(zip(names, in_parallel(self.spark, [partial(narrowed, n) for n in names])))
         return self
 
     def stored(self, name: str, columns: Collection[str] | None = None) -> DataFrame:
@@ -84,12 +128,14 @@ class Layers(dict[str, DataFrame]):
         rows = self[name]
         if columns is not None:
             rows = rows.select(*(column for column in rows.columns if column.lower() in columns))
-        return materialize(rows, name) if self._warehouse is None else rows
+        return rows if self._is_stored else materialize(rows, name)
 
     def __missing__(self, name: str) -> DataFrame:
         if name.startswith("raw_"):
             rows = read_input(self.spark, self._data_dir, name)
-        elif self._warehouse is not None and name != "time_spine":
+            if (landed := self._warehouse[name.replace("raw", "landed", 1)]).exists():
+                rows = rows.unionByName(landed.read())
+        elif self._is_stored and name != "time_spine":
             rows = self._warehouse[name].read()
         else:
             rows = self._derive(name)
@@ -106,7 +152,8 @@ class Layers(dict[str, DataFrame]):
                 silver = [self[table] for table in SILVER_TABLES]
                 return gold.one_big_table(*silver, spread_like=self["bronze_bookings"])
             case ["dim", entity]:
-                return as_open_versions(gold.dimension_source(ENTITIES[entity], self["gold_obt"]))
+                rows = gold.dimension_rows(ENTITIES[entity], self["gold_obt"])
+                return as_open_versions(rows.dropDuplicates([ENTITIES[entity].key]))
             case ["gold", "facts"]:
                 return gold.first_facts(self["gold_obt"])
             case ["time", "spine"]:

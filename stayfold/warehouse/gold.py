@@ -69,30 +69,37 @@ def one_big_table(
     return wide.drop("_listing", "_host")
 
 
-def dimension_source(entity: Entity, wide: DataFrame) -> DataFrame:
-    """The bookings, listings or hosts of the wide table, each once, with their ``valid_from``."""
-    rows = wide.where(f"{entity.key} IS NOT NULL").selectExpr(
+def dimension_rows(entity: Entity, wide: DataFrame) -> DataFrame:
+    """The booking, listing or host of each wide row that has one, with its ``valid_from``."""
+    return wide.where(f"{entity.key} IS NOT NULL").selectExpr(
         entity.key, *DIMENSION_ATTRIBUTES[entity.name], f"{created_column(entity)} AS valid_from"
     )
-    return rows if entity is BOOKINGS else rows.distinct()
 
 
 def snapshot_dimension(
     dimension: Table, entity: Entity, wide: DataFrame, step: int | None = None
 ) -> None:
     """Record in a stored dimension what is new or has changed in the wide table."""
-    source = dimension_source(entity, wide)
+    rows = dimension_rows(entity, wide)
+    source = rows if entity is BOOKINGS else rows.distinct()
     if dimension.exists():
-        dimension.upsert(snapshot_changes(dimension.read(), source, entity.key), step)
+        dimension.upsert(snapshot_changes(dimension.read(keys_of=rows), source, entity.key), step)
     else:
         dimension.upsert(as_open_versions(source), step)
 
 
 def booking_facts(wide: DataFrame, dim_listings: DataFrame, dim_hosts: DataFrame) -> DataFrame:
-    """The ids and amounts of each booking, tied to the open version of its listing and host."""
+    """The ids and amounts of each booking, tied to the open version of its listing and host.
+
+    Both versions are found once per listing, so the bookings of the stored ``wide`` table go
+    through one join only, in which the busiest listings are salted.
+    """
     listings = open_versions(dim_listings).selectExpr("listing_id", "valid_from listing_valid_from")
     hosts = open_versions(dim_hosts).selectExpr("host_id", "valid_from host_valid_from")
-    return lookup(lookup(wide.select(*FACT_COLUMNS), listings, ["listing_id"]), hosts, ["host_id"])
+    booked = wide.select("listing_id", "host_id").distinct()
+    versions = lookup(lookup(booked, listings, ["listing_id"]), hosts, ["host_id"]).drop("host_id")
+    facts, busiest = wide.select(*FACT_COLUMNS), hot_keys(wide, "listing_id")
+    return salted_lookup(facts, versions, "listing_id", row_id="booking_id", hot=busiest)
 
 
 def first_facts(wide: DataFrame) -> DataFrame:

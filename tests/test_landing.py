@@ -1,7 +1,12 @@
 """Deliveries of real CSV files. All hosts and broken lines are made up for the tests."""
 
+import gzip
 from pathlib import Path
 
+import pytest
+
+from stayfold.errors import OutOfOrderError, StayfoldError
+from stayfold.plans.incremental import DeliveryLoader
 from stayfold.plans.landing import (
     Staging,
     landing_hosts_merge,
@@ -9,6 +14,7 @@ from stayfold.plans.landing import (
     landing_rejections,
     landing_warehouse_run,
 )
+from stayfold.plans.refresh import warehouse_build
 from stayfold.sources.landing import read_lines
 from stayfold.streaming.ingest import stream_landing_bookings
 from stayfold.warehouse.catalog import Layers
@@ -114,6 +120,38 @@ def test_each_landing_reaches_gold_as_a_delivery_of_its_own(spark, tmp_path):
     assert layers["bronze_hosts"].select("record_no").distinct().count() == 4
 
 
+def test_a_number_that_a_landing_took_is_refused_and_a_rebuild_takes_both(spark, tmp_path):
+    tables = {"raw_bookings": [booking("A", "2024-01-01")], "raw_listings": [], "raw_hosts": []}
+    folder = write_inputs(tmp_path, **tables)
+    landed = "B,1,2025-02-01,2,10.50,1,2,confirmed,2025-01-05 10:00:00,"
+    deliver(tmp_path, "bookings", "a.csv", ["HEADER", landed])
+    landing_warehouse_run(spark, folder, folder)
+    write_inputs(tmp_path, raw_bookings=[booking("C", "2025-02-01", load_no=2)])
+    with pytest.raises(OutOfOrderError, match="Delivery 2 has bookings"):
+        DeliveryLoader(spark, folder, folder).run_delivery(2)
+    warehouse_build(spark, folder, folder)
+    write_inputs(tmp_path, raw_bookings=[booking("D", "2025-03-01", load_no=3)])
+    landing_warehouse_run(spark, folder, folder)
+    assert values(Layers(spark, folder)["gold_obt"], "booking_id") == [(name,) for name in "ABCD"]
+
+
+def test_every_delivered_file_is_loaded_or_reported(spark, tmp_path):
+    for number, name in enumerate(["a.csv", "B.CSV", "_c.csv", "deeper/e.csv", "[f].txt"]):
+        deliver(tmp_path, "hosts", name, ["HEADER", host_line(number)])
+    packed = gzip.compress(f"HEADER\n{host_line(9)}\n".encode())
+    (tmp_path / "landing/hosts/d.csv.gz").write_bytes(packed)
+    assert values(landing_load(spark, str(tmp_path)), "file_name", "loaded", "rejected") == [
+        ("B.CSV", 1, 0),
+        ("[f].txt", 1, 0),
+        ("a.csv", 1, 0),
+        ("d.csv.gz", 1, 0),
+        ("hosts/_c.csv", 0, 1),
+        ("hosts/deeper/e.csv", 0, 1),
+    ]
+    with pytest.raises(StayfoldError, match="both"):
+        landing_load(spark, write_inputs(tmp_path, landing_lines=[]))
+
+
 def test_a_stream_of_files_resumes_without_loading_any_twice(spark, tmp_path, expected):
     folder = str(tmp_path)
     first, *others = supplied_files(expected)

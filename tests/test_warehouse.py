@@ -2,7 +2,7 @@ import logging
 
 import pytest
 
-from stayfold.errors import DataQualityError, MissingColumnError
+from stayfold.errors import DataQualityError, MissingColumnError, OutOfOrderError
 from stayfold.insights.overview import executive_kpis
 from stayfold.jobs import JOBS
 from stayfold.plans.incremental import DeliveryLoader, bronze_append, warehouse_incremental_run
@@ -10,12 +10,21 @@ from stayfold.plans.refresh import warehouse_build
 from stayfold.quality.audits import outcome_time_audit, split_by_outcome_time
 from stayfold.quality.checks import verify_facts
 from stayfold.sources.inputs import read_input
-from stayfold.sources.tables import Table
+from stayfold.sources.tables import PARTITION_BYTES_SETTING, Table
 from stayfold.warehouse.bronze import admitted_records
-from stayfold.warehouse.catalog import Warehouse
+from stayfold.warehouse.catalog import SILVER_TABLES, Warehouse, wide_table
 from stayfold.warehouse.extracts import LONGER_STAYS, stays_by_length
-from tests.marketplace import AwkwardMarketplace, at, booking, host, listing, write_inputs
-from tests.support import Expected, physical_plan, stopping_at, values
+from stayfold.warehouse.gold import one_big_table
+from tests.marketplace import (
+    AwkwardMarketplace,
+    at,
+    booking,
+    copy_inputs,
+    host,
+    listing,
+    write_inputs,
+)
+from tests.support import Expected, assert_same_rows, physical_plan, scans_of, stopping_at, values
 
 
 def test_a_stopped_build_is_completed_by_a_rerun_and_then_serves_reports(spark, tmp_path, caplog):
@@ -35,7 +44,8 @@ def test_a_stopped_build_is_completed_by_a_rerun_and_then_serves_reports(spark,
     assert "PushedFilters: [In(city" in physical_plan(report)
 
 
-def test_incremental_runs_survive_stops_and_repeats(spark, tmp_path):
+def test_incremental_runs_survive_stops_and_repeats(spark, tmp_path, configure):
+    configure(PARTITION_BYTES_SETTING, 5_000)
     folder = write_inputs(tmp_path, **AwkwardMarketplace(3).tables(bookings=200))
     for table, load_no in (("silver_bookings", 2), ("dim_listings", 2), ("run_log", 3)):
         with stopping_at(table, load_no):
@@ -49,6 +59,9 @@ def test_incremental_runs_survive_stops_and_repeats(spark, tmp_path):
     assert set(tmp_path.rglob("_SUCCESS")) == written
     expected.check("silver_bookings_upsert", warehouse["silver_bookings"].read())
     expected.check("gold_facts", warehouse["gold_facts"].read())
+    afresh = one_big_table(*(warehouse[name].read() for name in SILVER_TABLES))
+    assert_same_rows(warehouse["gold_obt"].read(), afresh)
+    assert list(tmp_path.glob("gold/gold_obt/*_folded_*"))
     for name in ("dim_bookings", "dim_listings", "dim_hosts"):
         expected.check(f"{name}_snapshot", warehouse[name].read())
 
@@ -79,6 +92,50 @@ def test_deliveries_go_on_from_a_full_build_and_a_rebuild_keeps_their_history(sp
     assert values(warehouse["dim_listings"].read(), "city", "valid_to") == history
 
 
+def test_no_delivery_is_passed_over_and_a_stale_warehouse_says_so(spark, tmp_path, caplog):
+    folder = write_inputs(
+        tmp_path,
+        raw_bookings=[booking(f"B{n}", f"2024-0{n}-01", load_no=n) for n in (1, 3)],
+        raw_listings=[listing(1, "2023-01-01")],
+        raw_hosts=[],
+    )
+    with pytest.raises(OutOfOrderError, match="Delivery 1 must be loaded before 3"):
+        DeliveryLoader(spark, folder, folder).run_delivery(3)
+    DeliveryLoader(spark, folder, folder).run_delivery(1)
+    assert wide_table(spark, folder).count() == 1 and "deliveries [3]" in caplog.text
+    warehouse_incremental_run(spark, folder, folder)
+    caplog.clear()
+    assert values(wide_table(spark, folder), "booking_id", "listing_id") == [("B1", 1), ("B3", 1)]
+    assert "lacks staged records" not in caplog.text
+
+    write_inputs(tmp_path, raw_bookings=[booking("B2", "2024-02-01", load_no=2)])
+    with pytest.raises(OutOfOrderError, match="Delivery 2 has bookings"):
+        warehouse_incremental_run(spark, folder, folder)
+
+
+@pytest.mark.parametrize(
+    "job", ["null_checks", "duplicate_key_checks", "relationship_checks", "layer_reconciliation"]
+)
+def test_a_check_derives_silver_once_and_then_reads_staged_bookings_at_most_once(
+    spark, small_data, job
+):
+    report = JOBS[job](spark, small_data)
+    assert scans_of(report, "record_no") == 0
+    assert physical_plan(report).count("raw_bookings.parquet") <= 1
+
+
+def test_stored_features_serve_until_the_wide_table_changes(spark, small_data, tmp_path, expected):
+    folder = copy_inputs(small_data, tmp_path)
+    warehouse_build(spark, folder, folder)
+    JOBS["booking_features"](spark, folder, folder)
+    for job in ("action_triggers", "underpriced_cohort_profile", "compare_cancellation_strategies"):
+        report = JOBS[job](spark, folder)
+        expected.check(job, report)
+        assert not any("/gold_obt/" in file for file in report.inputFiles())
+    JOBS["gold_obt"](spark, folder, folder)
+    assert all("/gold_obt/" in file for file in JOBS["action_triggers"](spark, folder).inputFiles())
+
+
 def test_the_first_load_is_the_entitys_own_and_may_leave_no_watermark(spark, tmp_path):
     folder = write_inputs(
         tmp_path,
