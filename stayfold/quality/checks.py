@@ -3,7 +3,7 @@
 The functions that take ``tables`` work on any mapping from table names to DataFrames.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from stayfold.functions.columns import derive, named
 from stayfold.operators.keyed import join_by_key
 from stayfold.operators.sets import union_all
 from stayfold.quality import rules
-from stayfold.warehouse.catalog import Layers
+from stayfold.warehouse.catalog import SILVER_TABLES, Layers
 
 Tables = Mapping[str, DataFrame]
 
@@ -124,24 +124,30 @@ def verify_facts(facts: DataFrame, dimensions: Tables) -> None:
         raise DataQualityError(f"The fact table has {faults} repeated or unmatched ids")
 
 
+def checked_layers(spark: SparkSession, data_dir: str, columns: Collection[str] = ()) -> Layers:
+    """A data folder's tables, with silver's ids and ``columns`` derived once for all checks."""
+    return Layers(spark, data_dir).compute_once(SILVER_TABLES, columns)
+
+
 def null_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing values in every required column of bronze, silver and gold."""
-    return null_counts(Layers(spark, data_dir))
+    return null_counts(checked_layers(spark, data_dir, rules.checked_columns("silver", "gold")))
 
 
 def duplicate_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the primary key values that occur more than once in any layer."""
-    return duplicate_keys(Layers(spark, data_dir))
+    return duplicate_keys(checked_layers(spark, data_dir))
 
 
 def accepted_value_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the statuses, types, tiers and bands that are outside their allowed values."""
-    return unaccepted_values(Layers(spark, data_dir))
+    columns = [rule.column for rule in rules.ACCEPTED_VALUES]
+    return unaccepted_values(checked_layers(spark, data_dir, columns))
 
 
 def relationship_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the listing and host ids that are missing from the table they point to."""
-    return broken_links(Layers(spark, data_dir))
+    return broken_links(checked_layers(spark, data_dir).compute_once(["gold_obt"], []))
 
 
 def range_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +157,7 @@ def range_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile row counts from bronze to silver to the wide table, and explain the differences."""
-    return reconcile(Layers(spark, data_dir))
+    return reconcile(checked_layers(spark, data_dir))
 
 
 def _occurrences(rows: DataFrame, column: str) -> DataFrame:

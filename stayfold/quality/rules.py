@@ -121,3 +121,14 @@ RECONCILIATIONS = (
     ),
     Reconciliation("obt_count", "obt", "booking_id", "silver_bookings", "gold_obt"),
 )
+
+
+def checked_columns(*layers: str) -> set[str]:
+    """The columns that any rule reads from the tables of the given layers."""
+    read = [
+        *REQUIRED_COLUMNS.items(),
+        *((table, [key]) for table, key in UNIQUE_KEYS.items()),
+        *((rule.table, [rule.column]) for rule in (*ACCEPTED_VALUES, *LINKS)),
+        *((rule.table, rule.shown) for rule in RANGES),
+    ]
+    return {name for table, columns in read if table.startswith(layers) for name in columns}

@@ -13,7 +13,7 @@ from stayfold.sources.files import join
 from stayfold.sources.inputs import literal_rows
 from stayfold.sources.scratch import output_folder
 from stayfold.sources.tables import publish
-from stayfold.warehouse.catalog import SILVER_TABLES, Layers
+from stayfold.warehouse.catalog import Layers
 from stayfold.warehouse.silver import ENTITIES
 
 log = logging.getLogger(__name__)
@@ -60,7 +60,8 @@ def quality_scorecard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run all data checks across the warehouse layers and store one verdict for each."""
-    layers = Layers(spark, data_dir).compute_once(*SILVER_TABLES).compute_once("gold_obt")
+    layers = checks.checked_layers(spark, data_dir, rules.checked_columns("silver", "gold"))
+    layers.compute_once(["gold_obt"], rules.checked_columns("gold"))
     return publish_scorecard(layers, output_folder(spark, output_dir))
 
 
