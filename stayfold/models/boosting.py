@@ -4,17 +4,18 @@ A trained model is then scored, gated and explained by the same code as any regi
 """
 
 import math
+from collections import defaultdict
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from stayfold.errors import ModelError
 from stayfold.features.engineering import ENGINEERED_FEATURES
 from stayfold.features.preprocessing import MISSING_CATEGORY
 from stayfold.features.trailing import TRAILING_FEATURES
+from stayfold.functions.columns import derive
 from stayfold.kernels.trees import Ensemble, Input, Node
 from stayfold.models.configs import ModelConfig
 from stayfold.models.registry import Model
@@ -22,33 +23,29 @@ from stayfold.operators.ranks import column_medians
 from stayfold.sources.files import join
 from stayfold.sources.scratch import scratch_folder
 
-# A category gets an indicator from this share of the training rows, which bounds a column's
-# indicators at 1000. Rows with a rarer value train like any other, with all indicators at 0.
-MIN_CATEGORY_SHARE = 0.001
-
-# Each level of each tree is one pass. It gets one task per core, within these bounds on their rows.
+# Each level of each tree is one pass of so many tasks, within the bounds on their rows.
+# Subsampling follows the tasks, so their number must not depend on the cluster.
+USUAL_TASKS = 8
 MIN_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 1_000_000
 CHECKPOINT_TREES = 5
 
 
-def fit_inputs(train: DataFrame, config: ModelConfig, size: int) -> tuple[Input, ...]:
-    """The preprocessing: the training median for a missing number, and category indicators."""
+def fit_inputs(train: DataFrame, config: ModelConfig) -> tuple[Input, ...]:
+    """The preprocessing: the training median for a missing number, an indicator per category."""
     never_null = (*ENGINEERED_FEATURES, *TRAILING_FEATURES)
     medians = column_medians(train, [name for name in config.numeric if name not in never_null])
     labels = [f"coalesce({name}, '{MISSING_CATEGORY}') AS {name}" for name in config.categorical]
     categories = (
         train.selectExpr(*labels)
         .unpivot([], None, "feature", "category")
-        .groupBy("feature", "category")
-        .count()
-        .where(F.col("count") >= size * MIN_CATEGORY_SHARE)
+        .distinct()
         .collect()
     )
     numbers = [Input(name, name, None, medians.get(name, 0.0)) for name in config.numeric]
     indicators = [
         Input(f"{feature}={value}", feature, value, 1.0 if value == MISSING_CATEGORY else None)
-        for feature, value, _ in sorted(categories)
+        for feature, value in sorted(categories)
     ]
     return (*numbers, *indicators)
 
@@ -59,7 +56,7 @@ def fit_model(train: DataFrame, config: ModelConfig) -> Model:
     size, label_sum = train.selectExpr("count(*)", f"sum({config.target})").first()
     if not size or (config.is_classifier and label_sum in (0, size)):
         raise ModelError(f"{config.name} needs training rows, and a classifier both classes")
-    inputs = fit_inputs(train, config, size)
+    inputs = fit_inputs(train, config)
 
     weight = "1"
     if config.balance_classes:
@@ -78,15 +75,32 @@ def fit_model(train: DataFrame, config: ModelConfig) -> Model:
     )
     folder = scratch_folder(spark, "trees")
     # Every pass ships its lineage with each task, and a lost executor would have to replay it.
-    fitted = booster.fit(examples.withMetadata("features", {}).checkpoint())
+    fitted = booster.fit(examples.checkpoint())
     return Model(config.name, as_ensemble(spark, fitted, inputs, folder))
 
 
 def vectorise(rows: DataFrame, inputs: tuple[Input, ...]) -> DataFrame:
-    """Add ``features``, the vector of all ``inputs``."""
-    columns = {f"_input_{place}": _input_column(entry) for place, entry in enumerate(inputs)}
-    assembler = VectorAssembler(inputCols=list(columns), outputCol="features")
-    return assembler.transform(rows.withColumns(columns)).drop(*columns)
+    """Add ``features``, the vector of ``fit_inputs``. Indicators are sparse, however many."""
+    numbers, labels, categories = {}, {}, defaultdict(list)
+    for entry in inputs:
+        name = f"_input_{entry.field}"
+        if entry.category is None:
+            numbers[name] = f"coalesce(nanvl(double({entry.feature}), NULL), {entry.fill}D)"
+        else:
+            # The encoder names its outputs after the labels, and so takes no empty one.
+            labels[name] = f"'=' || coalesce({entry.feature}, '{MISSING_CATEGORY}')"
+            categories[name].append(f"={entry.category}")
+    encoded = derive(rows, **numbers, **labels)
+    indicators = [f"{name}_indicators" for name in labels]
+    for name, output in zip(labels, indicators):
+        indexer = StringIndexerModel.from_labels(categories[name], name, f"{name}_place", "keep")
+        placed = indexer.transform(encoded)
+        encoder = OneHotEncoder(inputCol=f"{name}_place", outputCol=output)
+        encoded = encoder.fit(placed).transform(placed)
+    assembler = VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features")
+    # Without metadata, trees split on every input by a threshold, as the registry's trees do.
+    vectors = assembler.transform(encoded).withMetadata("features", {})
+    return vectors.select(*rows.columns, "features")
 
 
 def as_ensemble(
@@ -118,10 +132,9 @@ def as_ensemble(
 
 
 def _in_fixed_order(train: DataFrame, size: int) -> DataFrame:
-    """Rows laid out by their id, so that the seed gives the same model however they were stored."""
-    cores = train.sparkSession.sparkContext.defaultParallelism
+    """Rows laid out by their id and number alone, so that a seed gives one model everywhere."""
     fewest, most = math.ceil(size / MAX_ROWS_PER_TASK), math.ceil(size / MIN_ROWS_PER_TASK)
-    tasks = max(fewest, min(cores, most))
+    tasks = max(fewest, min(USUAL_TASKS, most))
     return train.repartition(tasks, "booking_id").sortWithinPartitions("booking_id")
 
 
@@ -129,10 +142,3 @@ def _as_node(row: Row, inputs: tuple[Input, ...], weight: float) -> Node:
     if row.left < 0:
         return Node(None, None, None, None, weight * row.prediction, row.cover)
     return Node(inputs[row.input].name, row.threshold, row.left, row.right, None, row.cover)
-
-
-def _input_column(entry: Input) -> Column:
-    if entry.category is None:
-        return F.expr(f"coalesce(nanvl(double({entry.feature}), NULL), {entry.fill}D)")
-    label = F.expr(f"coalesce({entry.feature}, '{MISSING_CATEGORY}')")
-    return (label == entry.category).cast("double")

@@ -5,6 +5,7 @@ import subprocess
 import sys
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -19,13 +20,14 @@ from stayfold.kernels.trees import Ensemble, Input, Node, batch_scorer
 from stayfold.models import boosting, evaluation, training
 from stayfold.models.configs import CANCELLATION_MODEL, PRICE_MODEL
 from stayfold.models.gate import champion_failures, model_quality_gate
+from stayfold.models.holdout import regression_metrics
 from stayfold.models.predict import predict
 from stayfold.models.registry import CLASSIFIER, REGRESSOR, Model, Registry, as_rows
 from stayfold.models.scoring import SCORE_COLUMNS, batch_scoring
 from stayfold.plans.release import train_and_register
 from stayfold.sources.tables import Table
 from tests.marketplace import copy_inputs
-from tests.support import assert_same_rows, values
+from tests.support import assert_result_types, assert_same_rows, values
 
 
 def stump(input_name: str, threshold: float, low: float, high: float) -> tuple[Node, ...]:
@@ -124,7 +126,7 @@ def test_no_model_sees_its_own_answer():
 @pytest.mark.parametrize("config", [CANCELLATION_MODEL, PRICE_MODEL], ids=[CLASSIFIER, REGRESSOR])
 def test_a_converted_model_predicts_what_spark_predicts(spark, features, tmp_path, config):
     rows = features.where(config.eligible)
-    inputs = boosting.fit_inputs(rows, config, rows.count())
+    inputs = boosting.fit_inputs(rows, config)
     vectors = boosting.vectorise(rows, inputs).withColumn("label", F.col(config.target))
     fitted = (GBTClassifier if config.is_classifier else GBTRegressor)(maxIter=3).fit(vectors)
     model = Model(config.name, boosting.as_ensemble(spark, fitted, inputs, str(tmp_path)))
@@ -145,6 +147,42 @@ def test_a_reloaded_model_is_the_one_that_any_row_order_gives(features, tmp_path
     assert reloaded.decision_threshold == 0.35
 
 
+def test_a_category_with_one_training_row_and_a_rare_null_are_learnt(spark):
+    rows = spark.range(3000).selectExpr(
+        "string(id) AS booking_id",
+        "CASE WHEN id = 0 THEN 'Rare' WHEN id > 1 THEN concat('City ', id % 200) END AS city",
+        "CASE id WHEN 0 THEN 900 WHEN 1 THEN 500 ELSE 100 END AS price_per_night",
+    )
+    config = replace(PRICE_MODEL, numeric=(), categorical=("city",), trees=1)
+    model = boosting.fit_model(rows, config)
+    registered = Registry(as_rows(spark, [model])).champion(REGRESSOR)
+    asked = spark.sql("VALUES (NULL), ('City 7'), ('Rare'), ('Unseen') AS t(city)")
+    prices = values(predict(asked, registered), "city", "predicted_price")
+    assert len(model.input_names) == 202 and [price for _, price in prices] == [500, 100, 900, 100]
+
+
+@pytest.mark.slow
+def test_another_number_of_cores_gives_the_same_model(spark, tmp_path):
+    rows = """SELECT string(id) AS booking_id, id % 17 AS bedrooms, string(id % 5) AS city,
+                     int(pmod(hash(id), 40) < id % 17) AS is_cancelled FROM range(21000)"""
+    config = replace(CANCELLATION_MODEL, numeric=("bedrooms",), categorical=("city",), trees=3)
+    program = f"""
+from stayfold.models.boosting import ModelConfig, fit_model
+from stayfold.models.training import SavedModel
+from stayfold.session import build_session
+spark = build_session({{"spark.master": "local[1]", "spark.sql.shuffle.partitions": "3"}})
+SavedModel(fit_model(spark.sql({rows!r}), {config!r}), None).save(spark, {str(tmp_path)!r})"""
+    subprocess.run([sys.executable, "-c", program], check=True, cwd=Path(__file__).parents[1])
+    here = boosting.fit_model(spark.sql(rows), config)
+    there = training.SavedModel.load(spark, str(tmp_path)).model
+    assert_same_rows(predict(spark.sql(rows), here), predict(spark.sql(rows), there))
+
+
+def test_versions_are_judged_alike_in_several_passes(spark, small_data, expected, monkeypatch):
+    monkeypatch.setattr("stayfold.models.registry.VERSIONS_PER_PASS", 2)
+    expected.check("regression_metrics", regression_metrics(spark, small_data))
+
+
 def test_a_backtest_has_no_metrics_without_rows_to_learn_from_or_to_test_on(features):
     cutoffs = [date(2023, 1, 1), date(2024, 4, 1), date(2200, 1, 1)]
     rows = features.where("booking_date >= DATE '2023-01-01'")
@@ -165,6 +203,7 @@ def test_only_a_model_that_passes_the_gate_takes_over_as_champion(spark, small_d
         spark, folder, folder, configs=[never_flags, replace(PRICE_MODEL, trees=4)]
     )
     assert verdicts.count() == 6
+    assert_result_types("train_and_register", verdicts.dtypes)
     registry = Registry.load(spark, folder)
     assert values(registry.rows.where("model_version % 2 = 0"), "model_key", "model_alias") == [
         (f"{CLASSIFIER}/2", "champion"),
