@@ -10,7 +10,7 @@ from stayfold.models.configs import PRICE_MODEL, ModelConfig
 from stayfold.models.holdout import holdout_rows
 from stayfold.models.predict import feature_batch
 from stayfold.models.quotes import OPTIONAL_FIELDS, price_request_features, screen_requests
-from stayfold.models.registry import REGRESSOR, Model, Registry
+from stayfold.models.registry import REGRESSOR, Model, Registry, Versions
 from stayfold.models.training import split_rows, train_and_save, training_table
 from stayfold.sources.files import join
 from stayfold.sources.inputs import read_input
@@ -72,23 +72,29 @@ def input_name(model: Model, position: str) -> Column:
     return literal_value(model.input_names, "array<string>")[F.col(position)]
 
 
-def champion_holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Model]:
-    """The priced test bookings with their features, and the champion price model."""
-    champion = Registry.load(spark, data_dir).champion(REGRESSOR)
-    return holdout_rows(FeatureStore.load(spark, data_dir), [champion]), champion
+def champion_holdout(
+    spark: SparkSession, data_dir: str, versions: Versions = None
+) -> tuple[DataFrame, Model]:
+    """The priced test bookings with their features, and the champion or chosen price model."""
+    model = Registry.load(spark, data_dir).chosen(REGRESSOR, versions)
+    return holdout_rows(FeatureStore.load(spark, data_dir), [model]), model
 
 
-def price_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_attribution(
+    spark: SparkSession, data_dir: str, *, versions: Versions = None
+) -> DataFrame:
     """Split each holdout booking's fair price among the champion's inputs."""
-    rows, champion = champion_holdout(spark, data_dir)
+    rows, champion = champion_holdout(spark, data_dir, versions)
     return per_input(with_attributions(rows, champion), champion).select(
         "booking_id", "input_name", "attribution", "base_price", "predicted_price"
     )
 
 
-def price_quote_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_quote_explanations(
+    spark: SparkSession, data_dir: str, *, versions: Versions = None
+) -> DataFrame:
     """Explain every price quote by the inputs that raise or lower it, largest first."""
-    champion = Registry.load(spark, data_dir).champion(REGRESSOR)
+    champion = Registry.load(spark, data_dir).chosen(REGRESSOR, versions)
     requests = read_input(spark, data_dir, "price_requests")
     accepted, _ = screen_requests(requests, OPTIONAL_FIELDS["price_requests"])
     explained = derive(

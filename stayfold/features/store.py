@@ -14,8 +14,8 @@ from stayfold.quality.audits import split_by_outcome_time
 from stayfold.session import in_parallel
 from stayfold.sources.files import join
 from stayfold.sources.scratch import output_folder
-from stayfold.sources.tables import publish
-from stayfold.warehouse.catalog import Layers
+from stayfold.sources.tables import Table
+from stayfold.warehouse.catalog import Layers, Warehouse
 
 COPIED_COLUMNS = (
     *DATE_INPUTS,
@@ -60,9 +60,11 @@ class FeatureStore:
 
     Bookings whose cancellation time is missing or impossible are ``quarantined``; they get no
     features and count for no other booking. With ``strict``, an absent date column is an error.
+    A feature table that was ``stored`` for this same wide table is served as it is.
     """
 
-    def __init__(self, wide: DataFrame, *, strict: bool = False):
+    def __init__(self, wide: DataFrame, *, strict: bool = False, stored: DataFrame | None = None):
+        self._stored = stored
         if strict:
             require_columns(wide, DATE_INPUTS, "the lead time of a booking")
         absent = {name: _UNKNOWN_DATES[name] for name in missing_columns(wide, DATE_INPUTS)}
@@ -79,7 +81,16 @@ class FeatureStore:
         strict: bool = False,
     ) -> "FeatureStore":
         """The store over those of ``columns`` that a data folder's wide table has, or over all."""
-        return cls(Layers(spark, data_dir).stored("gold_obt", columns), strict=strict)
+        layers, table = Layers(spark, data_dir), feature_table(spark, data_dir)
+        source = layers.version("gold_obt")
+        is_current = columns == _SOURCE_COLUMNS and source and table.made_from() == source
+        stored = table.read() if is_current else None
+        return cls(layers.stored("gold_obt", columns), strict=strict, stored=stored)
+
+    @property
+    def set_aside(self) -> DataFrame:
+        """The quarantined bookings as they are stored."""
+        return self.quarantined.select(*_TIMELINE_COLUMNS, "problem")
 
     def rows(
         self, needed: Collection[str] = FEATURE_TABLE_COLUMNS, *, only_test: bool = False
@@ -89,10 +100,11 @@ class FeatureStore:
         The split and the trailing features take passes of their own and are added only if
         ``needed``. Trailing features always see the whole history, whatever the split.
         """
-        rows = self.usable
+        rows, wanted = self.usable, "split_name = 'test'" if only_test else "true"
+        if self._stored is not None:
+            return self._stored.where(wanted)
         if only_test or "split_name" in needed:
             rows = rows.withColumn("split_name", self._split_name)
-        wanted = "split_name = 'test'" if only_test else "true"
         if any(name in needed for name in TRAILING_FEATURES):
             rows = trailing.with_listing_history(rows, wanted=wanted)
         else:
@@ -100,28 +112,34 @@ class FeatureStore:
         labelled = derive(rows, is_cancelled="if(booking_status = 'cancelled', 1, 0)")
         return with_engineered_features(labelled)
 
-    def publish(self, features: DataFrame, root: str, name: str) -> DataFrame:
+    def publish(
+        self, features: DataFrame, root: str, name: str, made_from: str | None = None
+    ) -> DataFrame:
         """Store ``features`` and the quarantined bookings under ``root``; return the features."""
-        folder = join(root, "features")
-        set_aside = self.quarantined.select(*_TIMELINE_COLUMNS, "problem")
+        spark = features.sparkSession
         writes = [
-            partial(publish, features, folder, name),
-            partial(publish, set_aside, folder, f"{name}_quarantine"),
+            partial(feature_table(spark, root, name).publish, features, made_from=made_from),
+            partial(feature_table(spark, root, f"{name}_quarantine").publish, self.set_aside),
         ]
-        return in_parallel(features.sparkSession, writes)[0]
+        return in_parallel(spark, writes)[0]
 
     @cached_property
     def _split_name(self) -> Column:
         return split.split_name(self._wide)
 
 
+def feature_table(spark: SparkSession, root: str, name: str = "booking_features") -> Table:
+    return Table(spark, join(root, "features", name))
+
+
 def booking_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
     """Store the feature table: point-in-time history and engineered features for each booking."""
+    source = Warehouse(spark, data_dir)["gold_obt"].version()
     store = FeatureStore.load(spark, data_dir, strict=strict)
     features = store.rows().select(*FEATURE_TABLE_COLUMNS)
-    return store.publish(features, output_folder(spark, output_dir), "booking_features")
+    return store.publish(features, output_folder(spark, output_dir), "booking_features", source)
 
 
 def trailing_listing_features(

@@ -68,7 +68,7 @@ def model_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     store = FeatureStore.load(spark, data_dir)
 
     def verdicts(name: str) -> DataFrame:
-        return apply_rules(version_report(store, registry.versions(name)), name).selectExpr(
+        return apply_rules(version_report(store, registry, name), name).selectExpr(
             "model_name",
             "model_version",
             "metric",

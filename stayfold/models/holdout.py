@@ -13,7 +13,7 @@ from stayfold.models.policy import DECISION_THRESHOLD
 from stayfold.models.predict import features_of, predict, predict_by_version
 from stayfold.models.registry import CLASSIFIER, REGRESSOR, Model, Registry
 from stayfold.operators.ranks import column_medians
-from stayfold.operators.sets import keeping_groups
+from stayfold.operators.sets import keeping_groups, union_all
 
 SWEEP_PERCENTS = tuple(range(5, 100, 5))
 
@@ -33,12 +33,19 @@ def holdout_rows(store: FeatureStore, models: Sequence[Model]) -> DataFrame:
     return rows.where(PRICED) if models[0].name == REGRESSOR else rows
 
 
-def version_report(store: FeatureStore, versions: Sequence[Model]) -> DataFrame:
-    """The classifier or price report of each version, from one pass over the holdout."""
-    scored = predict_by_version(holdout_rows(store, versions), versions)
-    is_price = versions[0].name == REGRESSOR
-    report = evaluation.price_report if is_price else evaluation.classifier_report
-    return report(_keeping_versions(scored, versions), ["model_version"])
+def scored_by_version(store: FeatureStore, registry: Registry, name: str) -> DataFrame:
+    """The holdout once per version of a model, and a null row that keeps each version's group."""
+    passes = []
+    for versions in registry.version_batches(name):
+        scored = predict_by_version(holdout_rows(store, versions), versions)
+        passes.append(keeping_groups(scored, "model_version", [it.version for it in versions]))
+    return union_all(passes)
+
+
+def version_report(store: FeatureStore, registry: Registry, name: str) -> DataFrame:
+    """The classifier or price report of each version of a model."""
+    report = evaluation.price_report if name == REGRESSOR else evaluation.classifier_report
+    return report(scored_by_version(store, registry, name), ["model_version"])
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,11 +66,11 @@ def pricing_business_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cancellation_business_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each classifier's flags into revenue at risk, protected and salvaged."""
-    versions = Registry.load(spark, data_dir).versions(CLASSIFIER)
-    rows = holdout_rows(FeatureStore.load(spark, data_dir), versions)
-    flags = derive(predict_by_version(rows, versions), is_flagged=FLAGGING_STRATEGIES["champion"])
+    store, registry = FeatureStore.load(spark, data_dir), Registry.load(spark, data_dir)
+    scored = scored_by_version(store, registry, CLASSIFIER)
+    flags = derive(scored, is_flagged=FLAGGING_STRATEGIES["champion"])
     tallies = evaluation.tally_outcomes(flags, ["model_version", "is_flagged"])
-    report = evaluation.flag_report(_keeping_versions(tallies, versions), ["model_version"])
+    report = evaluation.flag_report(tallies, ["model_version"])
     return report.select("model_version", *evaluation.FLAG_IMPACT)
 
 
@@ -145,14 +152,9 @@ def _baseline_prices(priced: DataFrame) -> dict[str, Column]:
 
 
 def _report_on(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    versions = Registry.load(spark, data_dir).versions(name)
-    return version_report(FeatureStore.load(spark, data_dir), versions)
+    return version_report(FeatureStore.load(spark, data_dir), Registry.load(spark, data_dir), name)
 
 
 def _champion_risks(spark: SparkSession, data_dir: str) -> DataFrame:
     champion = Registry.load(spark, data_dir).champion(CLASSIFIER)
     return predict(holdout_rows(FeatureStore.load(spark, data_dir), [champion]), champion)
-
-
-def _keeping_versions(rows: DataFrame, versions: Sequence[Model]) -> DataFrame:
-    return keeping_groups(rows, "model_version", [model.version for model in versions])

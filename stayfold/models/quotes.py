@@ -9,7 +9,7 @@ from stayfold.features.trailing import TRAILING_FEATURES
 from stayfold.functions.columns import derive, named
 from stayfold.models import policy
 from stayfold.models.predict import predict
-from stayfold.models.registry import CLASSIFIER, REGRESSOR, Model, Registry
+from stayfold.models.registry import CLASSIFIER, REGRESSOR, Model, Registry, Versions
 from stayfold.sources.inputs import read_input
 from stayfold.sources.scratch import output_folder
 from stayfold.sources.tables import publish
@@ -22,12 +22,16 @@ OPTIONAL_FIELDS = {
 # A price request that names no date is quoted for this Saturday in early summer.
 DEFAULT_ARRIVAL = "2024-06-15"
 
+FAIR_PRICE = f"CAST(greatest(predicted_price, {policy.MIN_FAIR_PRICE}) AS decimal(12,2))"
+PRICING_STATUS = f"""CASE
+    WHEN {policy.underpriced("actual_price", "fair_price")} THEN 'UNDERPRICED'
+    WHEN {policy.overpriced("actual_price", "fair_price")} THEN 'OVERPRICED'
+    WHEN actual_price IS NOT NULL THEN 'WITHIN_GUARDRAILS'
+END"""
 
-def screen_requests(requests: DataFrame, optional: Collection[str]) -> tuple[DataFrame, DataFrame]:
-    """The distinct complete requests, and the others with their ``missing_fields``.
 
-    Works on a stream too, which then remembers the ids it has seen.
-    """
+def screen_requests(requests: DataFrame, optional: Collection[str]) -> tuple[DataFrame, DataFrame]:
+    """The distinct complete requests, and the others with their ``missing_fields``."""
     required = [name for name in requests.columns if name not in optional]
     missing = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in required)
     is_complete = " AND ".join(f"{name} IS NOT NULL" for name in required)
@@ -43,11 +47,9 @@ def price_request_features(requests: DataFrame) -> DataFrame:
 
 def quote_prices(requests: DataFrame, model: Model) -> DataFrame:
     """A fair price with guardrails for each complete request, and a verdict on the host's own."""
-    fair_price = f"CAST(greatest(predicted_price, {policy.MIN_FAIR_PRICE}) AS decimal(12,2))"
     too_low = policy.underpriced("actual_price", "fair_price")
-    too_high = policy.overpriced("actual_price", "fair_price")
     gap = "(fair_price - actual_price)"
-    quoted = derive(predict(price_request_features(requests), model), fair_price=fair_price)
+    quoted = derive(predict(price_request_features(requests), model), fair_price=FAIR_PRICE)
     return quoted.selectExpr(
         "request_id",
         "fair_price",
@@ -55,18 +57,20 @@ def quote_prices(requests: DataFrame, model: Model) -> DataFrame:
         f"CAST(fair_price * {policy.MAX_GUARDRAIL} AS decimal(12,2)) AS max_guardrail",
         "actual_price",
         f"CAST({gap} AS decimal(24,2)) AS price_gap",
-        f"""CASE WHEN {too_low} THEN 'UNDERPRICED'
-                 WHEN {too_high} THEN 'OVERPRICED'
-                 WHEN actual_price IS NOT NULL THEN 'WITHIN_GUARDRAILS' END AS pricing_status""",
+        f"{PRICING_STATUS} AS pricing_status",
         f"""CAST(if({too_low}, {gap} * {policy.BOOKED_NIGHTS_PER_MONTH}, NULL) AS decimal(24,2))
             AS monthly_opportunity""",
     )
 
 
+def risk_request_features(requests: DataFrame) -> DataFrame:
+    """Complete cancellation requests with their features, as of a listing without history."""
+    return derive(with_engineered_features(requests), **dict.fromkeys(TRAILING_FEATURES, "0"))
+
+
 def assess_risks(requests: DataFrame, model: Model) -> DataFrame:
-    """The cancellation risk of each complete request, as that of a listing without history."""
-    features = derive(with_engineered_features(requests), **dict.fromkeys(TRAILING_FEATURES, "0"))
-    return predict(features, model).select(
+    """The cancellation risk of each complete request."""
+    return predict(risk_request_features(requests), model).select(
         "request_id",
         *named(
             cancellation_probability="round(cancel_prob, 4)",
@@ -76,21 +80,27 @@ def assess_risks(requests: DataFrame, model: Model) -> DataFrame:
     )
 
 
-def price_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def price_quotes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, versions: Versions = None
+) -> DataFrame:
     """Answer price requests in bulk, and set aside those that lack required fields."""
-    champion = Registry.load(spark, data_dir).champion(REGRESSOR)
-    return quote_prices(_accepted(spark, data_dir, output_dir, "price_requests"), champion)
+    model = Registry.load(spark, data_dir).chosen(REGRESSOR, versions)
+    return quote_prices(accepted_requests(spark, data_dir, output_dir, "price_requests"), model)
 
 
 def cancellation_risk_answers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, versions: Versions = None
 ) -> DataFrame:
     """Answer cancellation requests in bulk, and set aside those that lack required fields."""
-    champion = Registry.load(spark, data_dir).champion(CLASSIFIER)
-    return assess_risks(_accepted(spark, data_dir, output_dir, "cancellation_requests"), champion)
+    model = Registry.load(spark, data_dir).chosen(CLASSIFIER, versions)
+    requests = accepted_requests(spark, data_dir, output_dir, "cancellation_requests")
+    return assess_risks(requests, model)
 
 
-def _accepted(spark: SparkSession, data_dir: str, output_dir: str | None, table: str) -> DataFrame:
+def accepted_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None, table: str
+) -> DataFrame:
+    """The complete requests of an input ``table``. The others are stored as rejected."""
     accepted, rejected = screen_requests(read_input(spark, data_dir, table), OPTIONAL_FIELDS[table])
     publish(rejected, output_folder(spark, output_dir), f"rejected_{table}")
     return accepted

@@ -1,7 +1,8 @@
 """The model registry: a table with one row per version of a model, preprocessing included."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
+from itertools import batched
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,12 @@ REGRESSOR = "price_regressor"
 CHAMPION = "champion"
 CANDIDATE = "candidate"
 
+# So many versions travel with the tasks of one pass over the rows.
+VERSIONS_PER_PASS = 16
+
+# A version number or an alias for each model that should not be its champion.
+Versions = Mapping[str, int | str] | None
+
 
 @dataclass(frozen=True)
 class Model:
@@ -71,8 +78,28 @@ class Registry:
         best = self._named(name).orderBy(is_champion.desc(), F.desc("model_version"))
         return self._models(name, best.take(1))[0]
 
-    def versions(self, name: str) -> list[Model]:
-        return sorted(self._models(name, self._named(name).collect()), key=lambda m: m.version)
+    def find(self, name: str, choice: int | str) -> Model | None:
+        """The version with that number, or the highest with that alias, if there is one."""
+        column = "model_alias" if isinstance(choice, str) else "model_version"
+        found = self._named(name).where(F.col(column) == choice).orderBy(F.desc("model_version"))
+        return next(map(Model.from_row, found.take(1)), None)
+
+    def chosen(self, name: str, versions: Versions) -> Model:
+        """The version that ``versions`` asks for, which must exist, or else the champion."""
+        if unknown := set(versions or ()) - {CLASSIFIER, REGRESSOR}:
+            raise ModelError(f"There is no model named {', '.join(sorted(unknown))}")
+        if name not in (versions or ()):
+            return self.champion(name)
+        if not (model := self.find(name, versions[name])):
+            raise ModelError(f"The registry holds no version {versions[name]} of {name}")
+        return model
+
+    def version_batches(self, name: str) -> Iterator[list[Model]]:
+        """All versions in ascending order, read only ``VERSIONS_PER_PASS`` at a time."""
+        listed = self._named(name).select("model_version").collect()
+        for numbers in batched(sorted(row[0] for row in listed) or [0], VERSIONS_PER_PASS):
+            rows = self._named(name).where(F.col("model_version").isin(*numbers)).collect()
+            yield sorted(self._models(name, rows), key=lambda model: model.version)
 
     def next_version(self, name: str) -> int:
         return (self._named(name).agg(F.max("model_version")).first()[0] or 0) + 1
@@ -86,12 +113,10 @@ class Registry:
 
     def with_champion(self, name: str, version: int) -> "Registry":
         """This registry with the champion alias moved to a version that it already holds."""
-        chosen = [model for model in self.versions(name) if model.version == version]
-        if not chosen:
-            raise ModelError(f"The registry holds no version {version} of {name}")
+        chosen = self.chosen(name, {name: version})
         is_chosen = (F.col("model_name") == name) & (F.col("model_version") == version)
         others = self.rows.where(~is_chosen)
-        return Registry(others).with_models([replace(chosen[0], alias=CHAMPION)])
+        return Registry(others).with_models([replace(chosen, alias=CHAMPION)])
 
     def _named(self, name: str) -> DataFrame:
         return self.rows.where(F.col("model_name") == name)

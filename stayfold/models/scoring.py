@@ -1,6 +1,7 @@
 """Score all bookings with the champions, and derive reports and actions from the scores."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +10,7 @@ from stayfold.functions.arithmetic import exact_mean, money_total
 from stayfold.functions.columns import derive, named
 from stayfold.models import policy
 from stayfold.models.predict import features_of, predict
-from stayfold.models.registry import CLASSIFIER, REGRESSOR, Registry
+from stayfold.models.registry import CLASSIFIER, REGRESSOR, Model, Registry, Versions
 from stayfold.sources.scratch import output_folder
 from stayfold.sources.tables import publish
 
@@ -29,11 +30,16 @@ ACTIONS = {
 }
 
 
-def score_bookings(store: FeatureStore, registry: Registry) -> DataFrame:
-    """The store's bookings with their features and ``SCORE_COLUMNS``."""
-    champions = [registry.champion(CLASSIFIER), registry.champion(REGRESSOR)]
+def score_bookings(store: FeatureStore, registry: Registry, versions: Versions = None) -> DataFrame:
+    """The store's bookings with their features, scored by the champions or by other versions."""
+    models = [registry.chosen(name, versions) for name in (CLASSIFIER, REGRESSOR)]
+    return score_features(store.rows(features_of(models)), models)
+
+
+def score_features(features: DataFrame, models: Sequence[Model]) -> DataFrame:
+    """Add the ``SCORE_COLUMNS`` of a classifier and a price model."""
     scored = derive(
-        predict(store.rows(features_of(champions)), *champions),
+        predict(features, *models),
         pred_cancel_prob="round(cancel_prob, 4)",
         pred_is_cancelled=f"int(cancel_prob >= {policy.DECISION_THRESHOLD})",
         pred_fair_price="CAST(predicted_price AS decimal(12,2))",
@@ -101,10 +107,12 @@ def city_opportunities(scored: DataFrame) -> DataFrame:
     return cities.selectExpr("city", "listings", share, *figures)
 
 
-def batch_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def batch_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, versions: Versions = None
+) -> DataFrame:
     """Store the wide table with both champions' scores, in place of the earlier scored table."""
     store = FeatureStore.load(spark, data_dir, columns=None)
-    scored = score_bookings(store, Registry.load(spark, data_dir))
+    scored = score_bookings(store, Registry.load(spark, data_dir), versions)
     table = scored.select(*store.usable.columns, *SCORE_COLUMNS)
     stored = publish(table, output_folder(spark, output_dir), "scored_bookings")
     summary = stored.selectExpr(
