@@ -7,18 +7,14 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# One listing can hold a third of all bookings, so skewed join partitions are always split.
+SPLIT_SKEW_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # One listing can hold a third of all bookings, so skewed join partitions are always split.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams remember every record id they have seen, which is too much for the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    SPLIT_SKEW_SETTING: "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of each expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -31,6 +27,13 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("stayfold").config(map=merged).getOrCreate()
 
 
+def expect_skew(spark: SparkSession) -> SparkSession:
+    """Have a session that was built elsewhere split skewed joins, unless it says otherwise."""
+    if spark.conf.get(SPLIT_SKEW_SETTING, None) is None:
+        spark.conf.set(SPLIT_SKEW_SETTING, "true")
+    return spark
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayfold.functions.columns import literal_value
+from stayfold.session import expect_skew
 from stayfold.sources.files import escape_glob, join
 from stayfold.sources.schemas import INPUT_FIELDS, ddl
 
@@ -15,7 +16,8 @@ FILES_PER_BATCH = 1000
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name.parquet``, a file or a folder of files, with its declared schema."""
-    return spark.read.schema(ddl(INPUT_FIELDS[name])).parquet(join(data_dir, f"{name}.parquet"))
+    reader = expect_skew(spark).read.schema(ddl(INPUT_FIELDS[name]))
+    return reader.parquet(join(data_dir, f"{name}.parquet"))
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,7 +25,8 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     # A stream takes a plain path only if it is a folder; as a pattern it may be a single file too.
     pattern = join(escape_glob(str(data_dir)), f"{{{name}.parquet}}")
     return (
-        spark.readStream.schema(ddl(INPUT_FIELDS[name]))
+        expect_skew(spark)
+        .readStream.schema(ddl(INPUT_FIELDS[name]))
         .option("maxFilesPerTrigger", files_per_batch(spark))
         .parquet(pattern)
     )

@@ -37,7 +37,7 @@ def add_to_totals(totals: Table, amounts: DataFrame, batch_id: int) -> None:
         for name, kind in amounts.dtypes
         if name not in totals.keys
     }
-    stored = matching(totals.read(if_absent_like=amounts), amounts, totals.keys)
+    stored = matching(totals.read(if_absent_like=amounts, keys_of=amounts), amounts, totals.keys)
     totals.upsert(amounts.unionByName(stored).groupBy(*totals.keys).agg(*named(**sums)), batch_id)
 
 
@@ -99,7 +99,7 @@ def stream_listing_features(
                AS (day, made, cancelled)""",
         )
         add_to_totals(days, events.where("day IS NOT NULL"), batch_id)
-        touched = matching(days.read(), counted, ["listing_id"])
+        touched = matching(days.read(keys_of=counted), counted, ["listing_id"])
         features.upsert(latest_listing_features(touched), batch_id)
 
     _follow(spark, data_dir, folder, CurrentRows(spark, folder, BOOKINGS), update)

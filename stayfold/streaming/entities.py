@@ -32,7 +32,7 @@ class CurrentRows:
         entity, key = self._entity, self._entity.key
         winners = entity.standardise(entity.winners(records))
         arrived = self._enrich(winners.select(*entity.columns, "record_no"))
-        stored = matching(self.table.read(if_absent_like=arrived), records, [key])
+        stored = matching(self.table.read(if_absent_like=arrived, keys_of=records), records, [key])
         pairs = lookup(
             arrived.selectExpr(key, "struct(*) AS new"),
             stored.selectExpr(key, "struct(*) AS old"),
@@ -71,7 +71,8 @@ def stream_host_history(
 
     def rechain(records: DataFrame, batch_id: int) -> None:
         arrived = dated_versions(HOSTS, records).select(*columns)
-        stored = matching(history.read(if_absent_like=arrived), arrived, ["host_id"])
+        nearby = history.read(if_absent_like=arrived, keys_of=records)
+        stored = matching(nearby, arrived, ["host_id"])
         with cached(arrived.unionByName(stored.select(*columns))) as versions:
             history.upsert(version_history(HOSTS, versions).select(*columns, "valid_to"), batch_id)
 

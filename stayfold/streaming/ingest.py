@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayfold.functions.columns import derive
 from stayfold.models.quotes import OPTIONAL_FIELDS, assess_risks, screen_requests
-from stayfold.models.registry import CLASSIFIER, Registry
+from stayfold.models.registry import CLASSIFIER, Registry, Versions
 from stayfold.operators.sets import union_all
 from stayfold.quality.gatekeeper import broken_columns
 from stayfold.sources import landing
@@ -38,11 +38,13 @@ def stream_bronze_append(
 ) -> DataFrame:
     """Append each staged booking record to bronze exactly once, however late it comes again.
 
-    No lateness is too much, so there is no watermark: the state holds every record number.
+    The stream keeps no state. Copies of a record have the same load number, so a batch is checked
+    against the stored records of its own loads.
     """
-    records = stream_input(spark, data_dir, "raw_bookings").dropDuplicates(["record_no"])
     folder = stream_folder(spark, output_dir, "bronze_bookings")
-    return append_streams({"bronze": records}, folder)["bronze"]
+    bronze = Table(spark, join(folder, "bronze"), ["load_no", "record_no"])
+    for_each_batch(stream_input(spark, data_dir, "raw_bookings"), folder, bronze.append_new)
+    return bronze.read()
 
 
 def stream_gatekeeper(
@@ -60,12 +62,18 @@ def stream_gatekeeper(
 
 
 def stream_cancellation_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, versions: Versions = None
 ) -> DataFrame:
     """Answer each cancellation request once as it arrives, with the champion classifier."""
-    champion = Registry.load(spark, data_dir).champion(CLASSIFIER)
-    requests = stream_input(spark, data_dir, "cancellation_requests")
-    accepted, rejected = screen_requests(requests, OPTIONAL_FIELDS["cancellation_requests"])
-    streams = {"answers": assess_risks(accepted, champion), "rejected": rejected}
+    model = Registry.load(spark, data_dir).chosen(CLASSIFIER, versions)
     folder = stream_folder(spark, output_dir, "cancellation_scoring")
-    return append_streams(streams, folder)["answers"]
+    answers = Table(spark, join(folder, "answers"), ["request_id"])
+    set_aside = Table(spark, join(folder, "rejected"), ["request_id"])
+
+    def answer(requests: DataFrame, batch_id: int) -> None:
+        accepted, rejected = screen_requests(requests, OPTIONAL_FIELDS["cancellation_requests"])
+        answers.append_new(assess_risks(accepted, model), batch_id)
+        set_aside.append_new(rejected, batch_id)
+
+    for_each_batch(stream_input(spark, data_dir, "cancellation_requests"), folder, answer)
+    return answers.read()

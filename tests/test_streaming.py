@@ -8,7 +8,7 @@ import pytest
 from stayfold.errors import OutOfOrderError
 from stayfold.jobs import JOBS
 from stayfold.sources.inputs import FILES_PER_BATCH_SETTING
-from stayfold.sources.tables import REWRITE_BYTES_SETTING
+from stayfold.sources.tables import PARTITION_BYTES_SETTING, REWRITE_BYTES_SETTING
 from stayfold.streaming.aggregates import stream_city_daily_metrics, stream_listing_features
 from stayfold.streaming.runner import INTERVAL_SETTING
 from tests.marketplace import AwkwardMarketplace, booking, copy_inputs, listing, write_inputs
@@ -27,6 +27,7 @@ from tests.support import Expected, stopping_at, values
 def test_a_keyed_table_resumes_from_a_stop(spark, tmp_path, configure, job, source, last_table):
     configure(FILES_PER_BATCH_SETTING, 1)
     configure(REWRITE_BYTES_SETTING, 0)
+    configure(PARTITION_BYTES_SETTING, 3_000)
     tables = AwkwardMarketplace(4).tables(bookings=300)
     records = tables.pop(source)
     folder = write_inputs(tmp_path, **tables)
