@@ -1,5 +1,6 @@
-"""The one place where measures, metrics and the dimensions they may be sliced by are defined."""
+"""Measures and metrics, the governed ones among them, and the dimensions to slice them by."""
 
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -9,6 +10,38 @@ from pyspark.sql import functions as F
 from stayfold.errors import MetricError
 from stayfold.functions.arithmetic import rounded_ratio
 
+TIME_DIMENSIONS = ("booking_date", "booking_created_at")
+
+# The names that requests may group and filter by, and the wide-table column behind each.
+DIMENSIONS = {
+    **{
+        name: name
+        for name in (
+            "booking_id",
+            "listing_id",
+            "host_id",
+            *TIME_DIMENSIONS,
+            "booking_status",
+            "property_type",
+            "room_type",
+            "city",
+            "country",
+            "price_per_night_tag",
+            "is_superhost",
+            "response_rate_band",
+            "accommodates",
+            "bedrooms",
+            "bathrooms",
+            "price_per_night",
+            "cleaning_fee",
+        )
+    },
+    "price_tier": "price_per_night_tag",
+}
+
+# The attributes of a listing and its host by which dashboards slice.
+SLICERS = ("city", "property_type", "room_type", "price_per_night_tag", "is_superhost")
+
 _AGGREGATIONS = {
     "sum": "sum({})",
     "count": "count({})",
@@ -66,6 +99,9 @@ class MetricRegistry:
     def __init__(self, measures: Iterable[Measure], metrics: Iterable[Metric]):
         self.measures = {measure.name: measure for measure in measures}
         self.metrics = {metric.name: metric for metric in metrics}
+        for name in (*self.measures, *self.metrics):
+            if not re.fullmatch(r"[a-z][a-z0-9_]*", name) or name in DIMENSIONS:
+                raise MetricError(f"{name!r} is no lower-case word, or is the name of a dimension")
         self.measures_of(self.metrics)
 
     def measures_of(self, metrics: Iterable[str]) -> list[Measure]:
@@ -167,35 +203,3 @@ GOVERNED = MetricRegistry(
         ),
     ],
 )
-
-TIME_DIMENSIONS = ("booking_date", "booking_created_at")
-
-# The names that requests may group and filter by, and the wide-table column behind each.
-DIMENSIONS = {
-    **{
-        name: name
-        for name in (
-            "booking_id",
-            "listing_id",
-            "host_id",
-            *TIME_DIMENSIONS,
-            "booking_status",
-            "property_type",
-            "room_type",
-            "city",
-            "country",
-            "price_per_night_tag",
-            "is_superhost",
-            "response_rate_band",
-            "accommodates",
-            "bedrooms",
-            "bathrooms",
-            "price_per_night",
-            "cleaning_fee",
-        )
-    },
-    "price_tier": "price_per_night_tag",
-}
-
-# The attributes of a listing and its host by which dashboards slice.
-SLICERS = ("city", "property_type", "room_type", "price_per_night_tag", "is_superhost")

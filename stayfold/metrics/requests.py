@@ -5,11 +5,11 @@ so nothing that a caller writes reaches Spark as query text.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import batched
-from operator import and_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +18,14 @@ from pyspark.sql import types as T
 from stayfold.errors import MetricError
 from stayfold.functions.columns import derive, literal_value, named
 from stayfold.functions.dates import TIME_GRAINS, period_start
-from stayfold.functions.text import normal_name, spell_flag
-from stayfold.metrics.registry import DIMENSIONS, GOVERNED, TIME_DIMENSIONS, Measure
+from stayfold.functions.text import normal_name
+from stayfold.metrics.filters import Filters, Operand, as_operands, passes, text_form
+from stayfold.metrics.registry import DIMENSIONS, GOVERNED, TIME_DIMENSIONS, Measure, MetricRegistry
 from stayfold.operators.ranks import with_row_no
 from stayfold.operators.sets import keeping_groups, union_all
 from stayfold.sources.inputs import literal_rows, read_input
 from stayfold.sources.schemas import INPUT_FIELDS, ddl
+from stayfold.sources.scratch import materialize
 from stayfold.warehouse.catalog import wide_table
 
 log = logging.getLogger(__name__)
@@ -49,7 +51,7 @@ class MetricRequest:
     dimensions: tuple[str, ...]
     time_dimension: str | None
     time_grain: str
-    filters: tuple[tuple[str, tuple[str, ...]], ...]
+    filters: tuple[tuple[str, tuple[Operand, ...]], ...]
     row_limit: int
 
     @classmethod
@@ -68,6 +70,37 @@ class MetricRequest:
             row_limit=row.row_limit,
         )
 
+    @classmethod
+    def checked(
+        cls,
+        spark: SparkSession,
+        registry: MetricRegistry,
+        metrics: Sequence[str],
+        dimensions: Sequence[str] = (),
+        time_dimension: str | None = None,
+        time_grain: str | None = None,
+        filters: Filters | None = None,
+        row_limit: int | None = None,
+    ) -> "MetricRequest":
+        """A caller's request, if it keeps the rules for saved ones. Operands keep their types."""
+        operands = {name: as_operands(given) for name, given in (filters or {}).items()}
+        asked = {
+            "request_id": 0,
+            "metrics": list(metrics),
+            "dimensions": list(dimensions),
+            "time_dimension": time_dimension,
+            "time_grain": time_grain,
+            "filters": [{"field": it, "operands": list(map(str, operands[it]))} for it in operands],
+            "row_limit": row_limit,
+        }
+        rows = literal_rows(spark, [asked], ddl(INPUT_FIELDS["metric_requests"]))
+        row = validate_requests(rows, registry).first()
+        if row.reason:
+            raise MetricError(f"The request is rejected for its {row.reason}: {asked}")
+        request = cls.from_row(row)
+        columns = (column for column, _ in request.filters)
+        return replace(request, filters=tuple(zip(columns, operands.values())))
+
     @property
     def group_names(self) -> tuple[str, ...]:
         return (*self.dimensions, PERIOD) if self.time_dimension else self.dimensions
@@ -79,25 +112,13 @@ class MetricRequest:
             groups[PERIOD] = period_start(self.time_dimension, self.time_grain)
         return groups
 
-    def condition(self, types: Mapping[str, T.DataType]) -> Column:
-        """Whether a wide-table row passes all filters."""
-        tests = [text_form(name, types[name]).isin(*values) for name, values in self.filters]
-        return reduce(and_, tests, F.lit(True))
-
+    def evaluate(self, wide: DataFrame, registry: MetricRegistry) -> DataFrame:
+        """The metrics of every group, unsorted and whatever the limit."""
+        kept = wide.where(passes(self.filters, _column_types(wide)))
+        return registry.evaluate(kept, named(**self.groups()), self.metrics)
 
-def text_form(column: str, kind: T.DataType) -> Column:
-    """A value as requests and answers spell it."""
-    if isinstance(kind, T.BooleanType):
-        return spell_flag(column)
-    if isinstance(kind, T.TimestampNTZType):
-        fraction = f"rpad(substr(string({column}), 21), 6, '0')"
-        return F.expr(f"concat(left(string({column}), 19), '.', {fraction})")
-    if isinstance(kind, T.DoubleType):
-        return F.expr(f"if({column} IS NULL, NULL, format_string('%.1f', {column}))")
-    return F.expr(f"string({column})")
 
-
-def validate_requests(requests: DataFrame) -> DataFrame:
+def validate_requests(requests: DataFrame, registry: MetricRegistry = GOVERNED) -> DataFrame:
     """Normalise names, fill in defaults, and add the first ``reason`` to reject each request."""
     normal = derive(
         requests,
@@ -108,7 +129,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         filters=F.transform("filters", lambda f: f.withField("field", normal_name(f["field"]))),
         row_limit=f"coalesce(row_limit, {DEFAULT_ROWS})",
     )
-    dimensions, metrics = tuple(DIMENSIONS), tuple(GOVERNED.metrics)
+    dimensions, metrics = tuple(DIMENSIONS), f"({', '.join(map(repr, registry.metrics))})"
     reason = f"""CASE
         WHEN row_limit NOT BETWEEN 1 AND {MAX_ROWS} THEN 'limit'
         WHEN exists(dimensions, d -> d IS NULL OR d NOT IN {dimensions}) THEN 'dimension'
@@ -130,53 +151,41 @@ def query_metrics(
     *,
     time_dimension: str | None = None,
     time_grain: str | None = None,
-    filters: Mapping[str, str | Sequence[str]] | None = None,
+    filters: Filters | None = None,
     row_limit: int | None = None,
+    registry: MetricRegistry = GOVERNED,
 ) -> DataFrame:
     """Answer one request with a typed column per dimension and metric, sorted by its groups.
 
-    A filter gives the text form of one value or of several.
+    A filter gives one value or a list of them: booleans, numbers, dates, times or text.
     """
-    asked = {
-        "request_id": 0,
-        "metrics": list(metrics),
-        "dimensions": list(dimensions),
-        "time_dimension": time_dimension,
-        "time_grain": time_grain,
-        "filters": [
-            {"field": name, "operands": [values] if isinstance(values, str) else list(values)}
-            for name, values in (filters or {}).items()
-        ],
-        "row_limit": row_limit,
-    }
-    schema = ddl(INPUT_FIELDS["metric_requests"])
-    checked = validate_requests(literal_rows(wide.sparkSession, [asked], schema)).first()
-    if checked.reason:
-        raise MetricError(f"The request is rejected for its {checked.reason}: {asked}")
-    request = MetricRequest.from_row(checked)
-    kept = wide.where(request.condition(_column_types(wide)))
-    groups = request.groups()
-    result = GOVERNED.evaluate(kept, named(**groups), request.metrics)
-    if groups:
-        result = result.orderBy(*map(F.asc_nulls_last, groups))
+    shape = dimensions, time_dimension, time_grain, filters, row_limit
+    request = MetricRequest.checked(wide.sparkSession, registry, metrics, *shape)
+    result = request.evaluate(wide, registry)
+    if request.group_names:
+        result = result.orderBy(*map(F.asc_nulls_last, request.groups()))
     return result.limit(request.row_limit)
 
 
 def answer_requests(wide: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer a table of requests in long form. Invalid ones are logged and left out.
 
-    Requests are settings that shape the plan, so they are read here. Up to ``REQUESTS_PER_SCAN``
-    of them share one scan and one aggregation of ``wide``.
+    Requests are settings that shape the plan, so they are read here, ``REQUESTS_PER_SCAN`` at a
+    time. Those share one scan and one aggregation of ``wide``, and are stored before the next.
     """
-    accepted = []
-    for row in validate_requests(requests).collect():
-        if row.reason:
-            log.warning("Metric request %d is rejected for its %s", row.request_id, row.reason)
-        else:
-            accepted.append(MetricRequest.from_row(row))
-    if not accepted:
-        return literal_rows(wide.sparkSession, [], _ANSWER_SCHEMA)
-    return union_all(_answer(wide, some) for some in batched(accepted, REQUESTS_PER_SCAN))
+
+    def accepted() -> Iterator[MetricRequest]:
+        for row in validate_requests(requests).toLocalIterator():
+            if row.reason:
+                log.warning("Metric request %d is rejected for its %s", row.request_id, row.reason)
+            else:
+                yield MetricRequest.from_row(row)
+
+    answers = [literal_rows(wide.sparkSession, [], _ANSWER_SCHEMA)]
+    for some in batched(accepted(), REQUESTS_PER_SCAN):
+        answer = _answer(wide, some)
+        answers.append(materialize(answer, "answers") if len(some) == REQUESTS_PER_SCAN else answer)
+    return union_all(answers[1:] or answers)
 
 
 def metric_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,8 +240,10 @@ def _rows_per_request(
     types: Mapping[str, T.DataType],
 ) -> DataFrame:
     """Each booking once per request that keeps it, with nulls in the keys the request ignores."""
-    keepers = [F.when(r.condition(types), F.expr(f"{r.request_id}L")) for r in requests]
-    rows = wide.withColumn("request_id", F.explode(F.array(*keepers))).dropna(subset="request_id")
+    tests = [passes(request.filters, types) for request in requests]
+    keepers = [F.when(test, F.expr(f"{r.request_id}L")) for r, test in zip(requests, tests)]
+    kept = wide.where(reduce(or_, tests))
+    rows = kept.withColumn("request_id", F.explode(F.array(*keepers))).dropna(subset="request_id")
     choices = {name: [F.lit(None).cast(types[name])] for name in keys}
     for request in requests:
         own = F.expr(f"request_id = {request.request_id}L")
@@ -270,7 +281,7 @@ def _sortable(column: str, kind: T.DataType) -> Column:
             missing=f"{column} IS NULL",
             exact=f"CAST({column if is_exact else 'NULL'} AS decimal(22,2))",
             inexact=f"double({column if isinstance(kind, T.DoubleType) else 'NULL'})",
-            text=text_form(column, kind),
+            text=text_form(F.col(column), kind),
         )
     )
 

@@ -1,13 +1,18 @@
+import re
 from bisect import bisect_left, bisect_right
+from datetime import date
+from decimal import Decimal
 
 import pytest
 
 from stayfold.errors import MetricError
+from stayfold.metrics.declared import declared_metric_report, load_definitions
 from stayfold.metrics.registry import Measure, Metric, MetricRegistry
 from stayfold.metrics.requests import answer_requests, query_metrics
 from stayfold.metrics.sketches import RATE_PERCENTILES, estimate_rates, estimate_supply
 from stayfold.sources.inputs import read_input
 from stayfold.warehouse.catalog import Layers
+from tests.marketplace import write_inputs
 from tests.support import differences, physical_plan
 
 
@@ -55,6 +60,78 @@ def test_a_single_request_gives_typed_columns_and_filters_at_the_scan(wide, expe
     assert "PushedFilters: [In(city" in physical_plan(answer)
 
 
+@pytest.mark.parametrize(
+    ("name", "operand", "sql"),
+    [
+        ("is_superhost", True, "is_superhost"),
+        ("is_superhost", ["FALSE", "true"], "NOT is_superhost"),
+        ("accommodates", [4, 2.0, 2.5, 10**30], "accommodates IN (2, 4)"),
+        ("accommodates", ["4", "02"], "accommodates = 4"),
+        ("bathrooms", [1, Decimal("1.5")], "bathrooms IN (1, 1.5)"),
+        ("cleaning_fee", [0, 0.001], "cleaning_fee = 0"),
+        ("booking_date", date(2024, 6, 1), "booking_date = '2024-06-01'"),
+        ("booking_date", ["2024-06-01", "2024-6-2"], "booking_date = '2024-06-01'"),
+    ],
+)
+def test_typed_and_text_operands_reach_the_scan(wide, expected, name, operand, sql):
+    expected["gold_obt"]
+    answer = query_metrics(wide, ["total_bookings"], filters={name: operand})
+    wanted = expected.query(f"SELECT count(*) AS total_bookings FROM gold_obt WHERE {sql}")
+    assert differences(answer.toArrow(), wanted) == ""
+    assert re.search(rf"PushedFilters: \[[^]]*(EqualTo|In)\({name},", physical_plan(answer))
+
+
+def test_a_time_matches_to_the_microsecond(wide):
+    times = [row[0] for row in wide.select("booking_created_at").dropna().collect()]
+    answer = query_metrics(wide, ["total_bookings"], filters={"booking_created_at": max(times)})
+    assert answer.first()[0] == times.count(max(times))
+
+
+@pytest.mark.parametrize("operand", [float("nan"), float("inf"), None, {"a": 1}, [[1]], True, b"1"])
+def test_an_operand_that_no_number_can_equal_is_refused(wide, operand):
+    with pytest.raises(MetricError, match="filter on bedrooms"):
+        query_metrics(wide, ["total_bookings"], filters={"bedrooms": operand})
+
+
+def test_declared_metrics_are_computed_as_their_file_says(spark, small_data, expected):
+    expected["gold_obt"]
+    wanted = expected.query(
+        """FROM (SELECT country, date_trunc('quarter', booking_date)::date AS booking_quarter,
+                   (sum(total_amount) FILTER (booking_status = 'cancelled'))::double
+                       AS cancelled_revenue,
+                   count(DISTINCT host_id)::double AS active_hosts,
+                   avg(price_per_night) AS mean_price,
+                   max(total_amount)::double AS largest_total,
+                   round(100 * sum(service_fee) / nullif(sum(total_amount), 0), 2) service_fee_rate,
+                   round(sum(total_amount) / active_hosts, 2) AS revenue_per_host
+                 FROM gold_obt WHERE is_superhost AND bathrooms IN (1, 1.5, 2) GROUP BY 1, 2)
+           UNPIVOT INCLUDE NULLS
+               (metric_value FOR metric IN (COLUMNS(* EXCLUDE (country, booking_quarter))))"""
+    )
+    found = declared_metric_report(spark, small_data).toArrow()
+    assert wanted.num_rows and differences(found, wanted) == ""
+
+
+@pytest.mark.parametrize(
+    "text", [None, "not TOML", "", 'measures = {}\nmetrics.a = { description = "", measure = "b" }']
+)
+def test_a_missing_or_unsound_definition_file_is_refused(tmp_path, text):
+    if text is not None:
+        (tmp_path / "metrics.toml").write_text(text)
+    with pytest.raises(MetricError):
+        load_definitions(tmp_path / "metrics.toml")
+
+
+def test_saved_requests_push_what_any_of_them_keeps_into_the_scan(spark, tmp_path, wide):
+    requests = [
+        dict(request_id=n, metrics=["total_bookings"], filters=[dict(field=it, operands=["2"])])
+        for n, it in enumerate(["bedrooms", "host_id"])
+    ]
+    saved = read_input(spark, write_inputs(tmp_path, metric_requests=requests), "metric_requests")
+    plan = physical_plan(answer_requests(wide, saved))
+    assert "Or(EqualTo(bedrooms,2),EqualTo(host_id,2))" in plan
+
+
 def test_an_operand_that_looks_like_sql_is_only_a_value(wide):
     # A made-up injection attempt.
     hostile = {"country": "Norvany' OR '1'='1"}
