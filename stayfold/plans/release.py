@@ -33,9 +33,10 @@ class Run(NamedTuple):
     verdicts: DataFrame
 
 
-def train_version(features: DataFrame, config: ModelConfig, version: int, root: str) -> Run:
-    """Train and test one version; keep its model, test predictions and record under ``root``."""
-    folder = join(root, "models", "runs", config.name, str(version))
+def train_and_record(
+    features: DataFrame, config: ModelConfig, folder: str, version: int = 0
+) -> tuple[Model, DataFrame]:
+    """Train and test a model; keep it, its test predictions and its record in ``folder``."""
     saved = train_and_save(features, config, join(folder, "model"), version)
     test = split_rows(features, config, "test")
     scored = saved.predict(test).selectExpr(
@@ -49,9 +50,16 @@ def train_version(features: DataFrame, config: ModelConfig, version: int, root:
         parameters=F.lit(json.dumps(asdict(config))),
         trained_at="current_timestamp()",
     )
-    verdicts = apply_rules(publish(record, folder, "record"), config.name)
+    return saved.model, publish(record, folder, "record")
+
+
+def train_version(features: DataFrame, config: ModelConfig, version: int, root: str) -> Run:
+    """Train one version under ``root``, and give it the alias that the gate allows."""
+    folder = join(root, "models", "runs", config.name, str(version))
+    model, record = train_and_record(features, config, folder, version)
+    verdicts = apply_rules(record, config.name)
     alias = CHAMPION if verdicts.first().model_passed else CANDIDATE
-    return Run(replace(saved.model, alias=alias), derive(verdicts, model_alias=F.lit(alias)))
+    return Run(replace(model, alias=alias), derive(verdicts, model_alias=F.lit(alias)))
 
 
 def train_and_register(
