@@ -1,11 +1,14 @@
 """Which hosts are about to go quiet, and how much revenue would go with them.
 
-Time is counted back from the last booking in periods of 90 days. A host is active at the end of a
-period if they were booked in the year before, and has churned if the next period brings no booking.
-The model learns from earlier period ends, is tested on the latest one whose outcome is known, and
-then scores the present.
+Time is counted back from a given day, over the whole history, in periods of 90 days. A host is
+active at the end of a period if they were booked in the year before, and has churned if the next
+period brings no booking. The model learns from earlier period ends, is tested on the latest one
+whose outcome is known, and then scores the present.
 """
 
+import statistics
+from datetime import date
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +27,10 @@ from stayfold.warehouse.catalog import Layers
 PERIOD_DAYS = 90
 PERIODS_PER_YEAR = 4
 # Snapshots are numbered by how many periods ago they were taken.
-PRESENT, TEST_SNAPSHOT, OLDEST_SNAPSHOT = 0, 1, 4
+PRESENT, TEST_SNAPSHOT = 0, 1
 HIGH_VALUE_QUANTILE = 0.8
+TRADING_DAY_SHARE = 0.25
+MIN_DAY_BOOKINGS = 3
 
 _SIGNALS = {
     "volume": "log1p(year_bookings)",
@@ -37,30 +42,53 @@ _SIGNALS = {
 }
 
 
-def host_snapshots(wide: DataFrame, host_versions: DataFrame) -> DataFrame:
-    """Each active host at each ``snapshot``, described by what was known then, with ``churned``."""
-    booked = wide.dropna(subset=["host_id", "booking_created_at"])
-    last_day = booked.selectExpr("max(date(booking_created_at))").first()[0]
-    if last_day is None:
-        raise ModelError("Host churn needs bookings with a host and a time")
-    snapshots = f"explode(sequence({PRESENT}, {OLDEST_SNAPSHOT})) AS snapshot"
+def last_trading_day(wide: DataFrame) -> date:
+    """The last day with a fair share of a usual day's bookings, which no stray row can move."""
+    days = wide.groupBy(F.to_date("booking_created_at")).count().dropna().collect()
+    if not days:
+        raise ModelError("Host churn needs bookings with a time")
+    enough = max(TRADING_DAY_SHARE * statistics.median_low(n for _, n in days), MIN_DAY_BOOKINGS)
+    return max([day for day, n in days if n >= enough] or [day for day, _ in days])
+
+
+def host_snapshots(
+    wide: DataFrame, host_versions: DataFrame, as_of: date | None = None
+) -> DataFrame:
+    """Each active host at each ``snapshot``, described by what was known then, with ``churned``.
+
+    Nothing that happened after ``as_of``, by default the ``last_trading_day``, is seen.
+    """
+    last_day = as_of or last_trading_day(wide)
 
     def age(time: str) -> str:
         return f"datediff(DATE '{last_day}', date({time}))"
 
-    periods = booked.groupBy(
-        "host_id", *named(period=f"{age('booking_created_at')} DIV {PERIOD_DAYS}")
-    ).agg(
-        *named(
-            bookings="count(*)",
-            cancellations="count_if(booking_status = 'cancelled')",
-            revenue="sum(total_amount) FILTER (WHERE booking_status = 'confirmed')",
-            youngest=f"min({age('booking_created_at')})",
+    cancelled_since = f"booking_status = 'cancelled' AND {age('cancelled_at')} < 0"
+    revenue = f"if(booking_status = 'confirmed' OR {cancelled_since}, total_amount, NULL)"
+    cancelled = "booking_status = 'cancelled' AND cancelled_at >= booking_created_at"
+    events = wide.dropna(subset="host_id").selectExpr(
+        "host_id",
+        f"""stack(2, {age("booking_created_at")}, 1, 0, {revenue},
+                     if({cancelled}, {age("cancelled_at")}, NULL), 0, 1, NULL)
+            AS (age, made, cancelled, amount)""",
+    )
+    periods = (
+        events.where("age >= 0")
+        .groupBy("host_id", *named(period=f"age DIV {PERIOD_DAYS}"))
+        .agg(
+            *named(
+                bookings="sum(made)",
+                cancellations="sum(cancelled)",
+                revenue="sum(amount)",
+                youngest="min(if(made = 1, age, NULL))",
+            )
         )
     )
-    year = f"period - snapshot BETWEEN 0 AND {PERIODS_PER_YEAR - 1}"
+    # A period is in the year before four snapshots, and is the outcome of a fifth.
+    reached = f"sequence(greatest(period - {PERIODS_PER_YEAR - 1}, {PRESENT}), period + 1)"
+    year = "period >= snapshot"
     activity = (
-        periods.selectExpr("*", snapshots)
+        periods.selectExpr("*", f"explode({reached}) AS snapshot")
         .groupBy("host_id", "snapshot")
         .agg(
             *named(
@@ -70,23 +98,24 @@ def host_snapshots(wide: DataFrame, host_versions: DataFrame) -> DataFrame:
                 recent_bookings="sum(if(period = snapshot, bookings, 0))",
                 earlier_bookings="sum(if(period = snapshot + 1, bookings, 0))",
                 days_since_booking=f"min(if({year}, youngest - snapshot * {PERIOD_DAYS}, NULL))",
-                churned="int(count_if(period = snapshot - 1) = 0)",
+                churned="int(sum(if(period = snapshot - 1, bookings, 0)) = 0)",
             )
         )
     )
-
-    def rate(periods_before: int) -> str:
-        known = f"{age('created_at')} >= (snapshot + {periods_before}) * {PERIOD_DAYS}"
-        return f"max_by(response_rate, struct(created_at, record_no)) FILTER (WHERE {known})"
-
     rates = (
-        host_versions.where("response_rate BETWEEN 0 AND 100")
-        .selectExpr("*", snapshots)
-        .groupBy("host_id", "snapshot")
-        .agg(*named(response_rate=rate(0), response_change=f"{rate(0)} - {rate(1)}"))
+        host_versions.where(f"response_rate BETWEEN 0 AND 100 AND {age('created_at')} >= 0")
+        .groupBy("host_id", *named(period=f"{age('created_at')} DIV {PERIOD_DAYS}"))
+        .agg(*named(rate="max_by(response_rate, struct(created_at, record_no))"))
+        .groupBy("host_id")
+        .agg(*named(rates="collect_list((period, rate))"))
+    )
+    rate = "array_min(filter(rates, known -> known.period >= snapshot + {})).rate".format
+    return (
+        lookup(activity.where("year_bookings > 0"), rates, ["host_id"])
+        .transform(derive, response_rate=rate(0), response_change=f"{rate(0)} - {rate(1)}")
+        .fillna({"response_rate": DEFAULT_RESPONSE_RATE, "response_change": 0})
+        .drop("rates")
     )
-    described = lookup(activity.where("year_bookings > 0"), rates, ["host_id", "snapshot"])
-    return described.fillna({"response_rate": DEFAULT_RESPONSE_RATE, "response_change": 0})
 
 
 def churn_scores(snapshots: DataFrame) -> DataFrame:
@@ -120,9 +149,11 @@ def churn_scores(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def host_churn_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+def host_churn_propensity(
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None
+) -> DataFrame:
     """Predict which active hosts will get no booking in the next 90 days, marking valuable ones."""
-    columns = ["host_id", "booking_created_at", "booking_status", "total_amount"]
+    columns = ["host_id", "booking_created_at", "booking_status", "cancelled_at", "total_amount"]
     wide = Layers(spark, data_dir).stored("gold_obt", columns)
-    snapshots = host_snapshots(wide, read_input(spark, data_dir, "raw_hosts"))
+    snapshots = host_snapshots(wide, read_input(spark, data_dir, "raw_hosts"), as_of)
     return churn_scores(materialize(snapshots, "hosts"))

@@ -2,12 +2,16 @@
 
 The tables record bookings but no visits, so demand is read from what was on offer: every listing
 on the market at the start of a month either was or was not booked in that month at each lead time.
-Its price is taken relative to the median of listings of the same city and size. The estimate is an
-association, not the result of a price experiment.
+A price is taken relative to the listing's own usual price, net of the whole market's drift. So a
+listing is compared only with itself, and it does not matter that dear listings may be better ones.
+
+Guardrails move only if the price improves the forecast for listings that were held out. Even then
+the estimate is not the result of an experiment: hosts may raise prices when they expect demand.
 """
 
 from pyspark.ml.feature import RFormula
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from stayfold.errors import ModelError
 from stayfold.features.engineering import with_lead_time
@@ -16,7 +20,7 @@ from stayfold.forecasts.regression import estimate_chance
 from stayfold.functions.columns import derive, named
 from stayfold.models.policy import MAX_GUARDRAIL, MIN_GUARDRAIL
 from stayfold.operators.keyed import lookup
-from stayfold.operators.ranks import medians, value_ranks
+from stayfold.operators.sets import union_all
 from stayfold.sources.scratch import materialize
 from stayfold.warehouse.catalog import Layers
 from stayfold.warehouse.history import staged_history
@@ -29,34 +33,41 @@ LEAD_BANDS = {
     "far_advance": "is_far_advance = 1",
 }
 
-# The prices on the curve, in percent of the comparable median.
+# The prices on the curve, in percent of the listing's usual one.
 PRICE_LEVELS_PCT = tuple(range(70, 135, 5))
 # The guardrails enclose the prices that earn at least this share of the best expected revenue.
 GUARDRAIL_REVENUE_SHARE = 0.95
+FOLDS = 5
+# The price helps if it raises the log-likelihood of the held-out offers by this much.
+MIN_EVIDENCE = 3
 
-_FORMULA = "booked ~ season + lead_band + log_price + log_price:season + log_price:lead_band"
+_LOG_PRICE = "ln(price_per_night)"
+_BLIND_FORMULA = "booked ~ season + lead_band"
+_FORMULA = f"{_BLIND_FORMULA} + log_price + log_price:season + log_price:lead_band"
 _SEGMENT = ("season", "lead_band")
 _OVER_SEGMENT = "OVER (PARTITION BY season, lead_band)"
 
 
 def demand_cells(market: DataFrame, bookings: DataFrame) -> DataFrame:
-    """The number of ``offers`` per season, lead band, relative price and outcome."""
-    offer, peers = ["listing_id", "market_month"], ["market_month", "city", "accommodates"]
-    typical = medians(value_ranks(market, peers, "price_per_night"), peers, "price_per_night")
+    """The number of ``offers`` per fold, season, lead band, relative price and outcome."""
+    offer = ["listing_id", "market_month"]
+    own = derive(market, change=f"{_LOG_PRICE} - avg({_LOG_PRICE}) OVER (PARTITION BY listing_id)")
+    drift = own.groupBy("market_month").agg(*named(drift="avg(change)"))
     leads = with_lead_time(bookings.withColumnRenamed("created_at", "booking_created_at"))
     demand = (
         leads.where("lead_time_missing + lead_time_invalid = 0")
         .groupBy(*offer)
         .agg(*named(**{band: f"bool_or({test})" for band, test in LEAD_BANDS.items()}))
     )
-    outcomes = lookup(lookup(market, typical, peers), demand, offer).selectExpr(
+    outcomes = lookup(lookup(own, drift, ["market_month"]), demand, offer).selectExpr(
+        f"pmod(xxhash64(listing_id), {FOLDS}) = 0 AS held_out",
         "concat('Q', quarter(market_month)) AS season",
-        "round(ln(double(price_per_night) / median), 2) AS log_price",
+        "round(change - drift, 2) AS log_price",
         *(f"if({band}, 1D, 0D) AS {band}" for band in LEAD_BANDS),
     )
     return (
-        outcomes.unpivot(["season", "log_price"], None, "lead_band", "booked")
-        .groupBy(*_SEGMENT, "log_price", "booked")
+        outcomes.unpivot(["held_out", "season", "log_price"], None, "lead_band", "booked")
+        .groupBy("held_out", *_SEGMENT, "log_price", "booked")
         .agg(*named(offers="count(*)"))
     )
 
@@ -65,11 +76,12 @@ def demand_curves(cells: DataFrame) -> DataFrame:
     """Fit a logistic model to stored ``demand_cells`` and trace it over ``PRICE_LEVELS_PCT``.
 
     ``elasticity`` is the percentage by which the chance changes per percent of price, and
-    ``revenue_index`` the expected revenue as a share of the segment's best.
+    ``revenue_index`` the expected revenue as a share of the segment's best. ``holdout_log_loss``
+    stands beside that of a model that is blind to the price.
     """
-    if not cells.selectExpr("max(booked) > 0 AND min(booked) < 1").first()[0]:
+    train, test = cells.where("NOT held_out"), cells.where("held_out")
+    if not train.selectExpr("max(booked) > 0 AND min(booked) < 1").first()[0]:
         raise ModelError("Price elasticity needs both booked and unbooked offers")
-    formula = RFormula(formula=_FORMULA, handleInvalid="keep")
     grid = (
         cells.groupBy(*_SEGMENT)
         .agg(*named(offers="sum(offers)"))
@@ -79,13 +91,21 @@ def demand_curves(cells: DataFrame) -> DataFrame:
     neighbours = """OVER (PARTITION BY season, lead_band ORDER BY price_pct
                           ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING)"""
     revenue = "price_pct * booking_probability"
+    priced, blind = (
+        estimate_chance(rows, train, RFormula(formula=it, handleInvalid="keep"), "booked", "offers")
+        for rows, it in ((union_all([grid, test]), _FORMULA), (test, _BLIND_FORMULA))
+    )
+    (loss, offers), (blind_loss, _) = _log_loss(priced.where("held_out")), _log_loss(blind)
     return (
-        estimate_chance(grid, cells, formula, "booked", weight="offers")
+        priced.where("price_pct IS NOT NULL")
         .selectExpr(*_SEGMENT, "price_pct", "offers", "estimate AS booking_probability")
         .transform(
             derive,
             elasticity=f"regr_slope(ln(booking_probability), ln(price_pct)) {neighbours}",
             revenue_index=f"{revenue} / max({revenue}) {_OVER_SEGMENT}",
+            holdout_log_loss=F.lit(loss).cast("double"),
+            blind_log_loss=F.lit(blind_loss).cast("double"),
+            price_helps=F.lit(bool(offers) and (blind_loss - loss) * offers >= MIN_EVIDENCE),
         )
         .transform(_with_guardrails)
     )
@@ -100,15 +120,22 @@ def price_elasticity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand_curves(materialize(cells, "demand"))
 
 
+def _log_loss(estimated: DataFrame) -> Row:
+    """The mean log loss of some cells, and the number of their offers."""
+    loss = "-ln(greatest(if(booked = 1, estimate, 1 - estimate), 1e-15))"
+    return estimated.selectExpr(f"sum(offers * {loss}) / sum(offers)", "sum(offers)").first()
+
+
 def _with_guardrails(curves: DataFrame) -> DataFrame:
     """Guardrails around the best price, if revenue peaks inside the range of prices.
 
-    If it only rises or only falls, the data does not tell where the best price is, and the
-    standard guardrails stay in force.
+    If it only rises or only falls, or the price does not help to forecast, the data does not tell
+    where the best price is, and the standard guardrails stay in force.
     """
     good = f"if(revenue_index >= {GUARDRAIL_REVENUE_SHARE}, price_pct, NULL)"
     best = f"max_by(price_pct, revenue_index) {_OVER_SEGMENT}"
-    peaked = derive(curves, has_peak=f"{best} NOT IN {PRICE_LEVELS_PCT[0], PRICE_LEVELS_PCT[-1]}")
+    ends = PRICE_LEVELS_PCT[0], PRICE_LEVELS_PCT[-1]
+    peaked = derive(curves, has_peak=f"price_helps AND {best} NOT IN {ends}")
     return derive(
         peaked,
         min_guardrail_pct=f"if(has_peak, min({good}) {_OVER_SEGMENT}, {100 * MIN_GUARDRAIL:.0f})",

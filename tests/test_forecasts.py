@@ -1,6 +1,7 @@
 """Each planning model finds a signal that the test has planted in made-up rows."""
 
 import math
+from datetime import date
 
 import pytest
 
@@ -8,8 +9,9 @@ from stayfold.errors import MissingColumnError
 from stayfold.forecasts.churn import churn_scores, host_churn_propensity, host_snapshots
 from stayfold.forecasts.elasticity import demand_cells, demand_curves, price_elasticity_model
 from stayfold.forecasts.guest_value import first_trips, forecast_guest_value
+from stayfold.functions.columns import derive
 from stayfold.sources.scratch import materialize
-from tests.support import values
+from tests.support import assert_same_rows, values
 
 
 def chance(*columns: str) -> str:
@@ -17,17 +19,18 @@ def chance(*columns: str) -> str:
     return f"(pmod(xxhash64({', '.join(columns)}), 10000) / 10000)"
 
 
-def test_demand_curves_recover_a_planted_price_response(spark):
+def test_demand_curves_recover_a_planted_response_although_dear_listings_sell_better(spark):
+    """Each listing goes through the same six multiples of its usual price, in its own order."""
     market = spark.sql(
         """SELECT id AS listing_id, add_months(DATE '2024-01-01', month) AS market_month,
-                  'Averlune' AS city, if(id % 2 = 0, 2, NULL) AS accommodates,
-                  CAST(60 + id % 81 AS decimal(12,2)) AS price_per_night
-           FROM range(3240) LATERAL VIEW explode(sequence(0, 5)) AS month"""
+                  exp(((id + month) % 6 - 2.5) / 8) AS multiple, id % 7 - 3 AS appeal,
+                  CAST((400 + 100 * appeal) * multiple AS decimal(12,2)) AS price_per_night
+           FROM range(8400) LATERAL VIEW explode(sequence(0, 5)) AS month"""
     )
     bookings = (
         market.selectExpr("*", "explode(array(1, 5, 20, 60)) AS lead")
         .selectExpr("*", f"{chance('listing_id', 'market_month', 'lead')} AS luck")
-        .where("luck < 1 / (1 + pow(price_per_night / 120, 5))")
+        .where("luck < 1 / (1 + pow(multiple / 1.2, 5)) + appeal / 50")
         .selectExpr("*", "market_month created_at", "date_add(market_month, lead) booking_date")
     )
     curves = demand_curves(materialize(demand_cells(market, bookings), "cells")).collect()
@@ -37,12 +40,15 @@ def test_demand_curves_recover_a_planted_price_response(spark):
         assert point.booking_probability == pytest.approx(planted, abs=0.02)
         assert point.elasticity == pytest.approx(-5 * (1 - planted), abs=0.3)
         assert 75 <= point.min_guardrail_pct < 91 < point.max_guardrail_pct <= 110
+        assert point.price_helps and point.holdout_log_loss < 0.9 * point.blind_log_loss
 
 
-def test_demand_that_ignores_the_price_leaves_the_standard_guardrails(spark):
+def test_a_response_that_held_out_listings_lack_leaves_the_standard_guardrails(spark):
     cells = spark.sql(
-        """SELECT 'Q1' AS season, 'regular' AS lead_band, (id DIV 2 - 2) / 10 AS log_price,
-                  double(id % 2) AS booked, 100 AS offers FROM range(10)"""
+        """SELECT id >= 10 AS held_out, 'Q1' AS season, 'regular' AS lead_band,
+                  (id % 10 DIV 2 - 2) / 10 AS log_price, double(id % 2) AS booked,
+                  if(held_out OR booked = 1, 100, int(40 * exp(5 * log_price))) AS offers
+           FROM range(20)"""
     )
     guardrails = demand_curves(cells).select("has_peak", "min_guardrail_pct", "max_guardrail_pct")
     assert guardrails.distinct().collect() == [(False, 85, 125)]
@@ -63,6 +69,7 @@ def test_churn_is_foreseen_from_falling_responsiveness(spark):
         "host_id",
         f"{day('age')} AS booking_created_at",
         "'confirmed' AS booking_status",
+        "CAST(NULL AS timestamp_ntz) AS cancelled_at",
         "host_id AS total_amount",
     )
     versions = hosts.selectExpr(
@@ -85,6 +92,29 @@ def test_churn_on_the_supplied_tables_beats_chance_on_a_later_period(spark, medi
     assert scores.holdout_roc_auc[0] > 0.7
 
 
+def test_snapshots_span_all_history_and_see_nothing_of_their_future(spark):
+    wide = spark.sql(
+        """SELECT id % 4 AS host_id, 'confirmed' AS booking_status, 10 AS total_amount,
+                  TIMESTAMP_NTZ '2024-12-31' - make_dt_interval(id DIV 4 * 50) booking_created_at,
+                  CAST(NULL AS timestamp_ntz) AS cancelled_at FROM range(120)"""
+    )
+    versions = spark.sql(
+        """SELECT 1 AS host_id, 1 AS record_no, 5D AS response_rate,
+                  TIMESTAMP_NTZ '2025-01-01' AS created_at"""
+    )
+    snapshots = host_snapshots(wide, versions)
+    assert snapshots.selectExpr("max(snapshot)", "min(response_rate)").first() == (16, 80)
+
+    stray = derive(wide.limit(1), booking_created_at="TIMESTAMP_NTZ '2026-06-01'")
+    assert_same_rows(host_snapshots(wide.union(stray), versions), snapshots)
+    late = derive(wide, booking_status="'cancelled'", cancelled_at="TIMESTAMP_NTZ '2024-12-31'")
+    cancelled = host_snapshots(late, versions).where("year_cancellations > 0")
+    assert values(cancelled, "snapshot") == [(0,)] * 4
+    earlier = host_snapshots(late, versions, as_of=date(2024, 10, 2)).where("snapshot = 0")
+    then = snapshots.where("snapshot = 1")
+    assert_same_rows(earlier.drop("snapshot", "churned"), then.drop("snapshot", "churned"))
+
+
 def trips(rows):
     return rows.selectExpr(
         "guest_id",
