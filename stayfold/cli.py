@@ -4,7 +4,9 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -12,8 +14,10 @@ from pyspark.sql import DataFrame
 from stayfold.errors import StayfoldError
 from stayfold.functions.dates import TIME_GRAINS
 from stayfold.jobs import JOBS
+from stayfold.metrics.declared import load_definitions
 from stayfold.metrics.registry import DIMENSIONS, GOVERNED, TIME_DIMENSIONS
 from stayfold.metrics.requests import MAX_ROWS, query_metrics
+from stayfold.models.configs import ModelConfig
 from stayfold.models.gate import champion_failures, model_quality_gate
 from stayfold.models.registry import Registry, registry_table
 from stayfold.plans.incremental import DeliveryLoader
@@ -50,8 +54,9 @@ def _list(options: argparse.Namespace) -> int:
 
 def _run(options: argparse.Namespace) -> int:
     """Run a job, and show the first rows of its result."""
-    job = JOBS[options.job]
-    if "output_dir" in inspect.signature(job).parameters:
+    parameters = inspect.signature(JOBS[options.job]).parameters
+    job = partial(JOBS[options.job], **_job_settings(options, parameters))
+    if "output_dir" in parameters:
         result = job(build_session(), options.data, options.output)
     else:
         result = job(build_session(), options.data)
@@ -61,6 +66,21 @@ def _run(options: argparse.Namespace) -> int:
     return PASSED
 
 
+def _job_settings(options: argparse.Namespace, parameters: Collection[str]) -> dict:
+    """The options of ``run`` as keyword arguments, all of which the job must take."""
+    versions = {name: int(choice) if choice.isdigit() else choice for name, choice in options.model}
+    given = {"versions": versions, "definitions": options.definitions, "as_of": options.as_of}
+    if "configs" in parameters:
+        given["configs"] = [ModelConfig.from_file(path) for path in options.settings]
+    elif "config" in parameters and len(options.settings) == 1:
+        given["config"] = ModelConfig.from_file(options.settings[0])
+    else:
+        given["settings"] = options.settings
+    if refused := [name for name, value in given.items() if value and name not in parameters]:
+        raise StayfoldError(f"{options.job} cannot take these {', '.join(refused)}")
+    return {name: value for name, value in given.items() if value}
+
+
 def _load(options: argparse.Namespace) -> int:
     """Take one delivery into the stored warehouse."""
     loader = DeliveryLoader(build_session(), options.data, options.output or options.data)
@@ -114,6 +134,7 @@ def _metrics(options: argparse.Namespace) -> int:
         time_grain=options.grain,
         filters=filters,
         row_limit=options.rows,
+        registry=load_definitions(options.definitions) if options.definitions else GOVERNED,
     )
     if options.output:
         answer = export_csv(answer, options.output, "metrics")
@@ -154,6 +175,16 @@ def _parser() -> argparse.ArgumentParser:
     run = add(_run, output="folder for the job's tables; without it nothing is kept")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--rows", type=int, default=20, help="rows to show")
+    run.add_argument(
+        "--model",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("MODEL", "VERSION"),
+        help="score with this version number or alias in place of the champion",
+    )
+    run.add_argument("--settings", nargs="+", default=[], metavar="FILE", help="models to train")
+    run.add_argument("--as-of", type=date.fromisoformat, metavar="DAY", help="day to forecast from")
     load = add(_load, output="folder of the warehouse; the data folder by default")
     load.add_argument("load_no", type=int)
     add(_check, output="folder for the scorecard")
@@ -177,4 +208,6 @@ def _parser() -> argparse.ArgumentParser:
         help="keep rows with this value; repeat a dimension to allow several",
     )
     metrics.add_argument("--rows", type=int, help="most rows to return")
+    for command in (run, metrics):
+        command.add_argument("--definitions", metavar="FILE", help="metrics of your own")
     return parser

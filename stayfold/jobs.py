@@ -1,127 +1,49 @@
 """Every job by name.
 
 A job takes a session and a data folder and returns a DataFrame. One that keeps tables also takes
-the folder to keep them in, and without that makes a trial run in scratch space.
+the folder to keep them in, and without that makes a trial run in scratch space. Any public function
+of that form in the modules below is a job.
 """
 
+import inspect
+from types import ModuleType
+
+from pyspark.sql import DataFrame
+
 from stayfold.explain import attribution, underpricing
-from stayfold.features import engineering, market, preprocessing, split, store
+from stayfold.features import drift, engineering, market, preprocessing, split, store
 from stayfold.forecasts import churn, elasticity
 from stayfold.insights import experiments, overview, policies, root_cause
-from stayfold.metrics import requests, sketches, views
-from stayfold.models import gate, holdout, quotes, scoring, training
-from stayfold.plans import incremental, landing, refresh, release
+from stayfold.metrics import declared, requests, sketches, views
+from stayfold.models import gate, holdout, quotes, scoring, shadow, training
+from stayfold.plans import incremental, landing, refresh, release, rescoring, trials
 from stayfold.quality import audits, checks, gatekeeper, scorecard
 from stayfold.streaming import aggregates, entities, ingest
 from stayfold.warehouse import extracts, history
 
+_MODULES = (
+    *(landing, refresh, incremental, history, extracts),
+    *(gatekeeper, scorecard, checks, audits),
+    *(requests, declared, views, sketches),
+    *(overview, root_cause, experiments, policies),
+    *(store, market, split, engineering, preprocessing, drift),
+    *(release, trials, training, scoring, rescoring, quotes, shadow, holdout, gate),
+    *(attribution, underpricing, elasticity, churn),
+    *(ingest, entities, aggregates),
+)
+
+
+def _is_job(name: str, value: object, module: ModuleType) -> bool:
+    if name.startswith("_") or not inspect.isfunction(value) or value.__module__ != module.__name__:
+        return False
+    signature = inspect.signature(value)
+    required = [it.name for it in signature.parameters.values() if it.default is it.empty]
+    return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+
+
 JOBS = {
-    job.__name__: job
-    for job in (
-        landing.landing_load,
-        landing.landing_rejections,
-        landing.landing_warehouse_run,
-        landing.landing_hosts_merge,
-        landing.landing_listings_merge,
-        landing.landing_bookings_merge,
-        refresh.warehouse_build,
-        refresh.silver_bookings,
-        refresh.silver_listings,
-        refresh.silver_hosts,
-        refresh.gold_obt,
-        incremental.warehouse_incremental_run,
-        incremental.bronze_append,
-        incremental.silver_bookings_upsert,
-        incremental.dim_bookings_snapshot,
-        incremental.dim_listings_snapshot,
-        incremental.dim_hosts_snapshot,
-        incremental.gold_facts,
-        history.listing_history,
-        history.host_history,
-        history.bookings_as_of_dimensions,
-        extracts.single_night_bookings,
-        extracts.trimmed_listing_labels,
-        gatekeeper.source_gatekeeper,
-        scorecard.quality_scorecard,
-        checks.null_checks,
-        checks.duplicate_key_checks,
-        checks.accepted_value_checks,
-        checks.relationship_checks,
-        checks.range_checks,
-        checks.layer_reconciliation,
-        audits.watermark_loss_audit,
-        audits.outcome_time_audit,
-        requests.metric_request_validation,
-        requests.metric_request_answers,
-        views.metrics_by_city_month,
-        views.metrics_all_grains,
-        views.measures_by_country,
-        views.daily_metric_series,
-        views.metric_explorer_export,
-        views.metric_cube,
-        sketches.approx_active_supply,
-        sketches.approx_market_rates,
-        overview.executive_kpis,
-        overview.kpi_year_over_year,
-        overview.monthly_city_revenue_grid,
-        overview.status_breakdown,
-        overview.regional_summary,
-        overview.active_listing_directory,
-        root_cause.cohort_confirmation_rates,
-        root_cause.cohort_revenue,
-        root_cause.best_and_worst_cohorts,
-        root_cause.metric_shift_attribution,
-        root_cause.cancellation_anomalies,
-        experiments.ab_test_significance,
-        experiments.ab_sample_size,
-        policies.policy_diff_in_diff,
-        policies.policy_synthetic_control,
-        store.booking_features,
-        store.trailing_listing_features,
-        store.trailing_60d_cancellation_rate,
-        store.trailing_host_market_features,
-        market.market_price_position,
-        split.chronological_split,
-        engineering.lead_time_features,
-        engineering.calendar_features,
-        engineering.fee_capacity_features,
-        engineering.host_text_features,
-        preprocessing.feature_preprocessing,
-        release.train_and_register,
-        training.train_cancellation_model,
-        training.train_weighted_cancellation_model,
-        training.train_price_model,
-        training.cancellation_backtest,
-        scoring.batch_scoring,
-        scoring.risk_tier_summary,
-        scoring.action_triggers,
-        scoring.market_opportunity_matrix,
-        quotes.price_quotes,
-        quotes.cancellation_risk_answers,
-        holdout.classification_metrics,
-        holdout.regression_metrics,
-        holdout.pricing_business_impact,
-        holdout.cancellation_business_impact,
-        holdout.decision_threshold_sweep,
-        holdout.compare_cancellation_strategies,
-        holdout.compare_pricing_strategies,
-        gate.model_quality_gate,
-        attribution.price_attribution,
-        attribution.price_quote_explanations,
-        attribution.retrained_price_attribution,
-        underpricing.global_price_drivers,
-        underpricing.underpriced_price_drivers,
-        underpricing.underpriced_case_studies,
-        underpricing.underpriced_cohort_profile,
-        elasticity.price_elasticity_model,
-        churn.host_churn_propensity,
-        ingest.stream_landing_bookings,
-        ingest.stream_bronze_append,
-        ingest.stream_gatekeeper,
-        ingest.stream_cancellation_scoring,
-        entities.stream_listings_upsert,
-        entities.stream_host_history,
-        aggregates.stream_city_daily_metrics,
-        aggregates.stream_listing_features,
-    )
+    name: value
+    for module in _MODULES
+    for name, value in vars(module).items()
+    if _is_job(name, value, module)
 }

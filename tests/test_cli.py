@@ -62,7 +62,7 @@ def test_an_earlier_version_can_be_made_champion_again(spark, small_data, tmp_pa
     folder = copy_inputs(small_data, tmp_path, ["model_versions"])
     assert cli.main(["promote", REGRESSOR, "7", "--data", folder]) == cli.ERROR
     assert cli.main(["promote", REGRESSOR, "1", "--data", folder]) == cli.PASSED
-    versions = Registry.load(spark, folder).versions(REGRESSOR)
+    (versions,) = Registry.load(spark, folder).version_batches(REGRESSOR)
     assert [model.alias for model in versions] == ["champion", None, "candidate"]
 
 
@@ -83,3 +83,22 @@ def test_a_delivery_that_is_unknown_or_not_yet_due_is_refused(tmp_path, capsys):
 
 def test_a_missing_input_is_not_taken_for_a_failed_check(tmp_path):
     assert cli.main(["check", "--data", str(tmp_path)]) == cli.ERROR
+
+
+def test_a_job_takes_a_model_version_only_if_it_scores(small_data, capsys):
+    options = ["--data", small_data, "--model", REGRESSOR]
+    assert cli.main(["run", "price_quotes", *options, "candidate"]) == cli.PASSED
+    assert cli.main(["run", "price_quotes", *options, "99"]) == cli.ERROR
+    assert cli.main(["run", "status_breakdown", *options, "1"]) == cli.ERROR
+    assert "no version 99" in capsys.readouterr().err
+
+
+def test_a_metric_of_ones_own_is_answered(small_data, tmp_path, capsys):
+    path = tmp_path / "guests.toml"
+    path.write_text(
+        """measures.beds = { aggregation = "sum", expression = "accommodates" }
+           metrics.beds_sold = { description = "Room for guests", measure = "beds" }"""
+    )
+    options = ["--data", small_data, "--definitions", str(path)]
+    assert cli.main(["metrics", "beds_sold", *options]) == cli.PASSED
+    assert "beds_sold" in capsys.readouterr().out
