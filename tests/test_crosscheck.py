@@ -1,5 +1,6 @@
 """Every job that SQL can state gives the rows of its statement."""
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import NamedTuple
@@ -11,9 +12,15 @@ from stayfold.jobs import JOBS
 from stayfold.operators.skew import ROWS_PER_TASK_SETTING
 from stayfold.sources.tables import REWRITE_BYTES_SETTING
 from tests.marketplace import AwkwardMarketplace, copy_inputs, write_inputs
-from tests.support import Expected, differences, physical_plan
+from tests.support import RESULT_TYPES, Expected, assert_result_types, differences, physical_plan
 
 STATED_JOBS = [name for name in JOBS if name in statements()]
+# The jobs that train models or load a warehouse have their types checked where they are tested.
+OTHER_TYPED_JOBS = [
+    name
+    for name in RESULT_TYPES
+    if name not in STATED_JOBS and not re.search("train|backtest|_run$", name)
+]
 
 # With these settings a few hundred rows take the paths that very large tables take.
 AS_IF_LARGE = {
@@ -41,7 +48,7 @@ def trial(request, spark, small_data, tmp_path_factory) -> Iterator[Trial]:
 
     def run(name: str) -> tuple:
         result = JOBS[name](session, data_dir)
-        return result.toArrow(), physical_plan(result)
+        return result.toArrow(), physical_plan(result), result.dtypes
 
     cases = [getattr(item, "callspec", None) for item in request.session.items]
     names = [c.params["job"] for c in cases if c and c.params.get("trial") == request.param]
@@ -52,12 +59,19 @@ def trial(request, spark, small_data, tmp_path_factory) -> Iterator[Trial]:
 
 @pytest.mark.parametrize("job", STATED_JOBS)
 def test_job_matches_its_statement_without_pairing_all_rows(trial, job):
-    rows, plan = trial.results[job].result()
+    rows, plan, types = trial.results[job].result()
+    if job in RESULT_TYPES:
+        assert_result_types(job, types)
     assert differences(rows, trial.expected[job]) == ""
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
 
 
+@pytest.mark.parametrize("job", OTHER_TYPED_JOBS)
+def test_a_job_without_a_statement_has_its_column_types(spark, small_data, job):
+    assert_result_types(job, JOBS[job](spark, small_data).dtypes)
+
+
 def test_a_statement_runs_alone_together_with_what_it_builds_on(small_data, expected):
     alone = Expected(small_data).query(standalone_sql("quality_scorecard"))
     assert alone.num_rows == 82
