@@ -19,7 +19,7 @@ from stayfold.operators.sets import keeping_groups, union_all
 from stayfold.quality.checks import verify_facts
 from stayfold.session import in_parallel
 from stayfold.sources.inputs import literal_rows
-from stayfold.sources.scratch import materialize, output_folder
+from stayfold.sources.scratch import materialize, output_folder, short_lived_results
 from stayfold.warehouse import gold
 from stayfold.warehouse.bronze import append_delivery
 from stayfold.warehouse.catalog import SILVER_TABLES, TABLES, Layers, Warehouse
@@ -98,11 +98,13 @@ class DeliveryLoader:
 
     def refresh_gold(self, load_no: int) -> None:
         """Carry the bookings that a delivery affects into all gold tables, and log table sizes."""
-        changes = materialize(self.wide_changes(load_no), "wide-changes")
-        upsert = partial(self.warehouse["gold_obt"].upsert, changes, load_no)
-        in_parallel(self._spark, [upsert, partial(self.warehouse.snapshot, _ALL, changes, load_no)])
-        facts = gold.booking_facts(changes, **self._dimensions(load_no, keys_of=changes))
-        self.warehouse["gold_facts"].upsert(facts, load_no)
+        with short_lived_results(self._spark):
+            changes = materialize(self.wide_changes(load_no), "wide-changes")
+            upsert = partial(self.warehouse["gold_obt"].upsert, changes, load_no)
+            snapshot = partial(self.warehouse.snapshot, _ALL, changes, load_no)
+            in_parallel(self._spark, [upsert, snapshot])
+            facts = gold.booking_facts(changes, **self._dimensions(load_no, keys_of=changes))
+            self.warehouse["gold_facts"].upsert(facts, load_no)
         self.run_log.append(self._sizes_after(load_no), load_no)
 
     def wide_changes(self, load_no: int) -> DataFrame:

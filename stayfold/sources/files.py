@@ -1,7 +1,8 @@
 """The few file system calls the library needs, on any storage that Spark can reach."""
 
 import re
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -72,3 +73,12 @@ class Folder:
             raise FileExistsError(self._text)
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+    @contextmanager
+    def created_for_now(self) -> Iterator[None]:
+        """Make the folder, which must be new, and remove it when the block ends."""
+        self.create_until_exit()
+        try:
+            yield
+        finally:
+            self._files.delete(self._path, True)

@@ -8,6 +8,9 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +18,7 @@ from stayfold.errors import StayfoldError
 from stayfold.sources.files import Folder, join
 
 _SETUP = threading.Lock()
+_SHORT_LIVED: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,11 +52,24 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once, for a job that goes over them several times."""
     spark = rows.sparkSession
-    path = join(scratch_folder(spark, purpose), "rows")
+    parent = _SHORT_LIVED.get() or shared_folder(spark)
+    path = join(_new_folder_in(spark, parent, purpose), "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_results(spark: SparkSession) -> Iterator[None]:
+    """Free what this thread passes to ``materialize`` inside the block, as soon as that ends."""
+    path = join(shared_folder(spark), f"stayfold-step-{uuid.uuid4().hex}")
+    with Folder(spark, path).created_for_now():
+        token = _SHORT_LIVED.set(path)
+        try:
+            yield
+        finally:
+            _SHORT_LIVED.reset(token)
+
+
 def _new_folder_in(spark: SparkSession, parent: str, purpose: str) -> str:
     path = join(parent, f"stayfold-{purpose}-{uuid.uuid4().hex}")
     Folder(spark, path).create_until_exit()

@@ -8,7 +8,7 @@ from stayfold.errors import DataQualityError, MissingTableError, OutOfOrderError
 from stayfold.quality.checks import verify_wide_table
 from stayfold.sources import tables
 from stayfold.sources.exports import export_csv
-from stayfold.sources.scratch import materialize, shared_folder
+from stayfold.sources.scratch import materialize, shared_folder, short_lived_results
 from stayfold.sources.tables import Table
 from tests.support import assert_same_rows, values
 
@@ -134,6 +134,13 @@ def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     assert Path(file.removeprefix("file://")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_short_lived_results_are_freed_and_earlier_ones_stay(spark):
+    lasting = materialize(spark.range(3), "numbers")
+    with short_lived_results(spark):
+        (file,) = materialize(lasting.coalesce(1), "numbers").inputFiles()
+    assert not Path(file.removeprefix("file://")).exists() and lasting.count() == 3
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = Mock()
     cluster.conf.get.return_value = None
