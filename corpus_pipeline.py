@@ -17,7 +17,7 @@ from stayfold.llm import decontamination, piece_encoding, quality_rules, simhash
 from stayfold.llm.corpus import read_table, tokenizer_file
 from stayfold.session import build_session
 from stayfold.sources.files import join
-from stayfold.sources.scratch import output_folder
+from stayfold.sources.scratch import output_folder, short_lived_results
 from stayfold.sources.tables import Table
 
 
@@ -66,7 +66,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         result = Table(spark, join(folder, name))
         if not result.exists():
-            result.publish(stage(spark, docs, sf_dir))
+            with short_lived_results(spark):
+                result.publish(stage(spark, docs, sf_dir))
         docs = result.read()
     return docs
 
