@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayfold.functions.columns import derive, named
 from stayfold.llm.corpus import attach, map_records, read_table
-from stayfold.llm.max_plus import FAN_IN, best_states, boundary_states, product
+from stayfold.llm.kernels.semiring import best_states, product
+from stayfold.llm.max_plus import FAN_IN, boundary_states
 from stayfold.operators.keyed import lookup
 from stayfold.operators.running import following, running_sum, with_running
 from stayfold.sources.scratch import materialize

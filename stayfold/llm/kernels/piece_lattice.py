@@ -5,7 +5,8 @@ the one before, and else minus infinity: BPE's output is the only cut in which e
 encoded on their own, stay as they are (Berglund and van der Merwe, 2023).
 """
 
-from itertools import pairwise
+from functools import reduce
+from itertools import chain, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,10 +16,13 @@ from stayfold.llm.kernels.ragged import (
     Ragged,
     SegmentEncoder,
     flat_bytes,
+    flatten,
     offsets_of,
     owners,
     portions,
+    unflatten,
 )
+from stayfold.llm.kernels.semiring import best_states, product
 
 NO_PIECE = -1
 
@@ -33,8 +37,20 @@ class State(NamedTuple):
     after: int = 0
 
 
+class Chunk(NamedTuple):
+    """A stretch of text, and the states in which a path can be at its start and at its end."""
+
+    text: bytes
+    entries: tuple[State, ...] = (State(),)
+    exits: tuple[State, ...] = (State(),)
+
+
 class Lattice:
-    """Searches many texts at once, a byte position at a time. Made from ``lattice_tables``."""
+    """Searches many texts at once, a byte position at a time. Made from ``lattice_tables``.
+
+    A long run in which pieces can lie anywhere would take as many steps as it has bytes. So it is
+    cut into short chunks, which are searched side by side and then combined.
+    """
 
     def __init__(self, tables: dict):
         self._tables = tables
@@ -42,48 +58,34 @@ class Lattice:
         self._steps = pd.Index(tables["steps"])
         self._joins = pd.Index(tables["joins"]) if "joins" in tables else None
         self._alone = SegmentEncoder(lambda texts: self._paths(texts, [NO_PIECE] * len(texts)))
-        self.longest = int(self._sizes.max())
+        self._longest = int(self._sizes.max())
+        # Half of this still has room for an entry piece and an exit piece.
+        self.shortest_chunk = 5 * self._longest + 8
         # Every path has a cut between two characters whose adjoining bytes meet in no piece.
         data, offsets = flat_bytes(list(tables["ids"]))
         inside = np.diff(owners(offsets)) == 0
         self._parted = np.ones((256, 256), bool)
         self._parted[data[:-1][inside], data[1:][inside]] = self._parted[:, 0x80:0xC0] = False
 
-    def states(self, text: bytes, cut: int) -> list[State]:
-        """The states in which a path through ``text`` can be at the start of a character."""
-        if cut in (0, len(text)) or self._parted[text[cut - 1], text[cut]]:
-            return [State()]
-        ids = self._tables["ids"]
-        found = [
-            State(ids[text[start:end]], cut - start, end - cut)
-            for start in range(max(cut - self.longest, 0), cut)
-            for end in range(cut, min(start + self.longest, len(text)) + 1)
-            if text[start:end] in ids
-        ]
-        return found or [State()]
+    def split(self, chunk: Chunk, size: int) -> list[Chunk]:
+        """Even chunks of up to about ``size`` bytes, each of which starts at a character."""
+        text, count = chunk.text, max(-(-len(chunk.text) // size), 1)
+        cuts = [_character_start(text, len(text) * number // count) for number in range(count + 1)]
+        states = [chunk.entries, *(self._states(text, cut) for cut in cuts[1:-1]), chunk.exits]
+        return [Chunk(text[a:b], *ends) for (a, b), ends in zip(pairwise(cuts), pairwise(states))]
 
-    def transfer(self, chunks: list[tuple[bytes, list[State], list[State]]]) -> list[np.ndarray]:
-        """For each text, the best score from each entry state to each exit state.
+    def transfer(self, chunks: list[Chunk]) -> list[np.ndarray]:
+        """For each chunk, the best score from each entry state to each exit state.
 
         What lies between a text's first and last certain cut adds the same to all, and is left out.
         """
-        rows = [
-            (ends[entry.after :], entry.piece, tuple(exits))
-            for text, entries, exits in chunks
-            for ends in [self._ends(text)]
-            for entry in entries
-        ]
-        distinct, scores = list(set(rows)), {}
-        for part in portions([len(text) for text, _, _ in distinct], _BYTES_AT_ONCE):
-            texts, previous, exits = zip(*distinct[part])
-            best, last, origins = self._search(texts, previous)
-            piece, before, _ = np.concatenate(exits).T
-            offsets = offsets_of([len(states) for states in exits])
-            node = (origins[1:] - 1)[owners(offsets)] - before
-            final = best[node] + np.where(before, self._weights(last[node], piece), 0)
-            scores.update(zip(distinct[part], np.split(final, offsets[1:-1])))
-        found = map(scores.get, rows)
-        return [np.array([next(found) for _ in entries]) for _, entries, _ in chunks]
+        parts = {
+            chunk: self.split(chunk._replace(text=self._ends(chunk.text)), 2 * self.shortest_chunk)
+            for chunk in set(chunks)
+        }
+        found = iter(self._matrices(list(chain(*parts.values()))))
+        whole = {chunk: reduce(product, islice(found, len(own))) for chunk, own in parts.items()}
+        return [whole[chunk] for chunk in chunks]
 
     def trace(self, chunks: list[tuple[bytes, State, State]]) -> Ragged:
         """The best path through each text, from after its entry piece to its exit piece."""
@@ -94,15 +96,48 @@ class Lattice:
         for row, head in zip(entered, heads):
             spans[row] = spans[row][len(head) :]
         data, offsets = flat_bytes(spans)
-        ids, offsets = self._alone(data, offsets, self._certain_cuts(data))
-        paths = np.split(ids, offsets[1:-1])
-        ids, offsets = self._paths(heads, [chunks[row][1].piece for row in entered])
-        for row, head in zip(entered, np.split(ids, offsets[1:-1])):
+        paths = unflatten(*self._alone(data, offsets, self._certain_cuts(data)))
+        previous = [chunks[row][1].piece for row in entered]
+        for row, head in zip(entered, unflatten(*self._paths(heads, previous))):
             paths[row] = np.concatenate([head, paths[row]])
         for row, (_, _, leaving) in enumerate(chunks):
             if leaving.piece != NO_PIECE:
                 paths[row] = np.append(paths[row], np.int32(leaving.piece))
-        return np.concatenate(paths), offsets_of([len(path) for path in paths])
+        return flatten(paths)
+
+    def _states(self, text: bytes, cut: int) -> tuple[State, ...]:
+        """The states in which a path through ``text`` can be at the start of a character."""
+        if self._parted[text[cut - 1], text[cut]]:
+            return (State(),)
+        ids = self._tables["ids"]
+        found = tuple(
+            State(ids[text[start:end]], cut - start, end - cut)
+            for start in range(max(cut - self._longest, 0), cut)
+            for end in range(cut, min(start + self._longest, len(text)) + 1)
+            if text[start:end] in ids
+        )
+        return found or (State(),)
+
+    def _matrices(self, chunks: list[Chunk]) -> list[np.ndarray]:
+        """The transfer matrices of short chunks, from one search per entry state."""
+        distinct = list(dict.fromkeys(chunks))
+        rows = [
+            (text[entry.after :], entry.piece, exits)
+            for text, entries, exits in distinct
+            for entry in entries
+        ]
+        scores = []
+        for part in portions([len(text) for text, _, _ in rows], _BYTES_AT_ONCE):
+            texts, previous, exits = zip(*rows[part])
+            best, last, origins = self._search(texts, previous)
+            piece, before, _ = np.fromiter(chain(*chain(*exits)), int).reshape(-1, 3).T
+            offsets = offsets_of([len(states) for states in exits])
+            node = (origins[1:] - 1)[owners(offsets)] - before
+            final = best[node] + np.where(before, self._weights(last[node], piece), 0)
+            scores += np.split(final, offsets[1:-1])
+        found = iter(scores)
+        matrices = {chunk: np.array([*islice(found, len(chunk.entries))]) for chunk in distinct}
+        return [matrices[chunk] for chunk in chunks]
 
     def _certain_cuts(self, data: np.ndarray) -> np.ndarray:
         cuts = np.zeros(len(data), bool)
@@ -120,6 +155,28 @@ class Lattice:
         return text if first == last else text[:first] + b"\xff" + text[last:]
 
     def _paths(self, texts: list[bytes], previous: list[int]) -> Ragged:
+        """The best path through each text, given the piece before it."""
+        size = 2 * self.shortest_chunk
+        runs = {
+            row: self.split(Chunk(text, (State(previous[row]),)), size)
+            for row, text in enumerate(texts)
+            if len(text) > 2 * size
+        }
+        if not runs:
+            return self._short_paths(texts, previous)
+        short = [b"" if row in runs else text for row, text in enumerate(texts)]
+        paths = unflatten(*self._short_paths(short, previous))
+        matrices, bounded = iter(self._matrices(list(chain(*runs.values())))), {}
+        for row, chunks in runs.items():
+            ends = zip(chunks, pairwise(best_states([*islice(matrices, len(chunks))], 0, 0)))
+            bounded[row] = [(text, entries[a], exits[b]) for (text, entries, exits), (a, b) in ends]
+        distinct = list(set(chain(*bounded.values())))
+        traced = dict(zip(distinct, unflatten(*self.trace(distinct))))
+        for row, chunks in bounded.items():
+            paths[row] = np.concatenate([traced[chunk] for chunk in chunks])
+        return flatten(paths)
+
+    def _short_paths(self, texts: list[bytes], previous: list[int]) -> Ragged:
         ids, lengths = [np.empty(0, np.int32)], []
         for part in portions([len(text) for text in texts], _BYTES_AT_ONCE):
             _, last, origins = self._search(texts[part], previous[part])
@@ -155,7 +212,7 @@ class Lattice:
         """Where each piece occurs. A character that is no piece falls back to its bytes."""
         starts, pieces, covered = [], [], np.zeros(len(data), bool)
         start, step = np.arange(len(data)), np.full(len(data), -1)
-        for size in range(1, self.longest + 1):
+        for size in range(1, self._longest + 1):
             step = self._steps.get_indexer(256 * (step + 1) + data[start + size - 1])
             piece = self._tables["piece_after_step"][step]
             found = (step >= 0) & (piece >= 0)
@@ -193,3 +250,9 @@ class Lattice:
             left, right = left[going] + left_first, right[going] + ~left_first
             pending = pending[going]
         return apart
+
+
+def _character_start(text: bytes, at: int) -> int:
+    while at < len(text) and 0x80 <= text[at] < 0xC0:
+        at += 1
+    return at

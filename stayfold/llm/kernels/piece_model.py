@@ -26,6 +26,8 @@ def lattice_tables(model: bytes) -> dict:
         raise ValueError("User-defined pieces, unused pieces and trailing spaces are not supported")
     spelled = [_spelling(entry[_TEXT], kind) for entry, kind in zip(entries, kinds)]
     ids = {spelled[number]: number for number, kind in enumerate(kinds) if kind == _NORMAL}
+    if any(character.encode() not in ids for character in set(b"".join(ids).decode())):
+        raise ValueError("Every character of a piece must also be a piece of its own")
     fallback = sorted((spelled[number], number) for number, it in enumerate(kinds) if it == _BYTE)
     scores = [struct.unpack("<f", entry.get(_SCORE, bytes(4)))[0] for entry in entries]
     tables = {"spelled": spelled, "ids": ids, "byte_ids": np.array([it for _, it in fallback])}

@@ -14,6 +14,14 @@ def offsets_of(lengths: Sequence[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def flatten(sequences: Sequence[np.ndarray]) -> Ragged:
+    return np.concatenate(sequences), offsets_of([len(own) for own in sequences])
+
+
+def unflatten(values: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    return [values[start:end] for start, end in pairwise(offsets.tolist())]
+
+
 def owners(offsets: np.ndarray) -> np.ndarray:
     """For each element, the number of its sequence."""
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))

@@ -6,7 +6,7 @@ sum and plus in the place of product. So they are combined up a tree, and on the
 chunk learns the states at its two ends. After that it can be traced without the others.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -14,29 +14,13 @@ from pyspark.sql import DataFrame
 
 from stayfold.functions.columns import derive, named
 from stayfold.llm.corpus import map_records
+from stayfold.llm.kernels.semiring import best_states, product
 from stayfold.operators.keyed import lookup
 from stayfold.sources.scratch import materialize
 
 FAN_IN = 128
 
 
-def product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return (left[:, :, None] + right[None, :, :]).max(axis=1)
-
-
-def best_states(matrices: Sequence[np.ndarray], entry: int, leaving: int) -> list[int]:
-    """The states before, between and after ``matrices`` on the best path. Lower states win ties."""
-    scores, choices = matrices[0][entry], []
-    for matrix in matrices[1:]:
-        routes = scores[:, None] + matrix
-        choices.append(routes.argmax(axis=0))
-        scores = routes.max(axis=0)
-    states = [leaving]
-    for choice in reversed(choices):
-        states.append(int(choice[states[-1]]))
-    return [entry, *reversed(states)]
-
-
 def boundary_states(chunks: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
     """The ``entry`` and ``exit`` state of each ``sequence`` and ``chunk``, from its ``matrix``.
 

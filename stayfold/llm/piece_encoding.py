@@ -8,7 +8,7 @@ any executor. A document of one chunk has nothing to pick, and is traced where i
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -29,7 +29,7 @@ from stayfold.llm.corpus import (
     texts,
     tokenizer_file,
 )
-from stayfold.llm.kernels.piece_lattice import Lattice, State
+from stayfold.llm.kernels.piece_lattice import Chunk, Lattice, State
 from stayfold.llm.kernels.piece_model import SPACE, lattice_tables
 from stayfold.llm.kernels.ragged import flat_bytes, list_array, offsets_of
 from stayfold.sources.scratch import materialize
@@ -57,7 +57,7 @@ def encode_pieces(
     space. A null or empty text has no ids. Null and repeated ids pass through; no rows give none.
     """
     tables = _share_model(docs.sparkSession, model_path)
-    if chunk_bytes < 5 * max(map(len, tables.value["spelled"])) + 8:
+    if chunk_bytes < Lattice(tables.value).shortest_chunk:
         raise ValueError("chunk_bytes is too small for the longest piece of this model")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -122,18 +122,11 @@ def _share_model(spark: SparkSession, model_path: str) -> Broadcast:
 def _split(giants: DataFrame, tables: Broadcast, chunk_bytes: int) -> DataFrame:
     """Chunks of even size that start at a character, each with the states at its two cuts."""
 
-    def chunks_of(doc: dict, text: bytes, lattice: Lattice) -> Iterator[dict]:
-        count = max(-(-len(text) // chunk_bytes), 1)
-        cuts = [_character_start(text, len(text) * number // count) for number in range(count + 1)]
-        ends = pairwise((cut, lattice.states(text, cut)) for cut in cuts)
-        for chunk, ((start, entries), (end, exits)) in enumerate(ends):
-            yield dict(doc, chunk=chunk, text=text[start:end], entries=entries, exits=exits)
-
     def split(batches: Iterator[list[dict]]) -> Iterator[list[dict]]:
         lattice, speller = Lattice(tables.value), _Speller(tables.value)
-        for batch in batches:
-            normalised = ((doc, speller.normalise(doc["text"])) for doc in batch)
-            yield [chunk for doc, text in normalised for chunk in chunks_of(doc, text, lattice)]
+        for doc in chain.from_iterable(batches):
+            chunks = lattice.split(Chunk(speller.normalise(doc["text"])), chunk_bytes)
+            yield [dict(doc, chunk=number, **it._asdict()) for number, it in enumerate(chunks)]
 
     states = f"entries array<{_STATE}>, exits array<{_STATE}>"
     schema = f"{_CHUNK}, doc_id bigint, text_hash bigint, text binary, {states}"
@@ -145,10 +138,10 @@ def _transfer_matrices(chunks: DataFrame, tables: Broadcast) -> DataFrame:
         lattice = Lattice(tables.value)
         for batch in batches:
             entries, exits = (
-                [[State(**state) for state in row[side]] for row in batch]
+                [tuple(State(**state) for state in row[side]) for row in batch]
                 for side in ("entries", "exits")
             )
-            found = lattice.transfer(list(zip((row["text"] for row in batch), entries, exits)))
+            found = lattice.transfer([*map(Chunk, (row["text"] for row in batch), entries, exits)])
             yield [row | {"matrix": matrix.tolist()} for row, matrix in zip(batch, found)]
 
     return map_records(chunks, transfer, f"{_CHUNK}, matrix array<array<double>>")
@@ -175,9 +168,3 @@ def _decode(rows: DataFrame, tables: Broadcast) -> DataFrame:
 
     columns = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
     return map_batches(rows, decode, f"{columns}, text string", heavy="ids")
-
-
-def _character_start(text: bytes, at: int) -> int:
-    while at < len(text) and 0x80 <= text[at] < 0xC0:
-        at += 1
-    return at

@@ -9,6 +9,7 @@ from sentencepiece import SentencePieceProcessor
 
 from stayfold.llm import max_plus
 from stayfold.llm.corpus import tokenizer_file
+from stayfold.llm.kernels import semiring
 from stayfold.llm.piece_encoding import MODEL, decode_pieces, encode_pieces, encoded_pieces
 from tests.llm.support import documents, in_order, odd_rows, stored, table, tuples
 
@@ -43,6 +44,7 @@ def test_cuts_inside_words_and_runs_change_no_id(spark, small_data, chunk_bytes)
     rows = odd_rows() + [(it["doc_id"], it["text"]) for it in stored(small_data, "documents")[:40]]
     rows += [(-10 - n, "".join(draw.choices(parts, k=40 * n))) for n in range(20)]
     rows += [(-50, " " * 601), (-51, "-" * 777), (-52, "the" * 333), (-53, "<s> <0x41> <unk>")]
+    rows += [(-60, "".join(draw.choices("aeinrst", k=70_000))), (-61, "=" * 2001 + "ab" * 20_000)]
     encoded = encode_pieces(documents(spark, rows), path, chunk_bytes=chunk_bytes, fan_in=9).cache()
     assert tuples(encoded.where("round_trip"), "doc_id", "ids") == library_ids(rows, path)
     assert not encoded.where("n_chunks > 1").isEmpty()
@@ -50,12 +52,13 @@ def test_cuts_inside_words_and_runs_change_no_id(spark, small_data, chunk_bytes)
     assert decoded == in_order((doc_id, text or "") for doc_id, text in rows)
 
 
-def test_a_unigram_model_gives_the_best_path_across_chunks(spark, tmp_path):
+@pytest.mark.parametrize("chunk_bytes", [48, 300])
+def test_a_unigram_model_gives_the_best_path_across_chunks(spark, tmp_path, chunk_bytes):
     draw, path = random.Random(0), tmp_path / "made_up.model"
     pieces = ["".join(letters) for size in range(1, 5) for letters in product("abé", repeat=size)]
     path.write_bytes(unigram_model({it: -draw.uniform(1, 9) for it in [*pieces, "▁", "▁a", "▁ba"]}))
     rows = [(n, "".join(draw.choices("abé z", [90, 90, 90, 1, 1], k=30 * n))) for n in range(12)]
-    encoded = encode_pieces(documents(spark, rows), str(path), chunk_bytes=48, fan_in=3)
+    encoded = encode_pieces(documents(spark, rows), str(path), chunk_bytes=chunk_bytes, fan_in=3)
     assert tuples(encoded, "doc_id", "ids") == library_ids(rows, str(path))
 
 
@@ -80,4 +83,4 @@ def test_the_scan_finds_the_best_of_all_paths(spark):
     chunks = table(spark, rows, "sequence bigint, chunk bigint, matrix array<array<double>>")
     found = tuples(max_plus.boundary_states(chunks, fan_in=3), "chunk", "entry", "exit")
     assert found == in_order((2 * n, *best[n : n + 2]) for n in range(7))
-    assert reduce(max_plus.product, matrices).item() == pytest.approx(score(best))
+    assert reduce(semiring.product, matrices).item() == pytest.approx(score(best))
