@@ -24,7 +24,8 @@ class Criteria(NamedTuple):
 
     Its longest common subsequence with the item must have ``min_words``, or all of a shorter item.
     It must cover ``min_overlap`` of the item's words and of their IDF weight, or just
-    ``min_overlap_with_answer`` if the item's answer stands nearby.
+    ``min_overlap_with_answer`` if the item's answer stands nearby. An excerpt of ``excerpt_words``
+    in a row counts whatever its overlap.
 
     Only passages from ``min_cosine`` on are checked. By default that lies just above what chance
     gives, which is more for more queries and less for more dimensions.
@@ -34,20 +35,21 @@ class Criteria(NamedTuple):
     min_words: int = 9
     min_overlap: float = 0.5
     min_overlap_with_answer: float = 0.35
+    excerpt_words: int = 13
 
 
 class Items:
-    """Each item is searched for in even ``queries``, and compared in a section around each."""
+    """An item is sought by overlapping ``queries``, and compared in a section around each."""
 
     def __init__(self, table: pa.Table):
         self.ids = table["item_id"].to_pylist()
         self.words, self._offsets = hashed_words(table["text"].combine_chunks())
         self._answers = hashed_words(table["answer"].combine_chunks())
         lengths = np.diff(self._offsets)
-        counts = np.where(lengths < MIN_SHARED_WORDS, 0, -(-lengths // QUERY_WORDS))
+        counts = np.where(lengths < MIN_SHARED_WORDS, 0, 2 * -(-lengths // QUERY_WORDS) - 1)
         self.item_of_query = item = owners(offsets_of(counts))
         first, length, number = self._offsets[item], lengths[item], ranges(0 * counts, counts)
-        start, end = (first + length * at // counts[item] for at in (number, number + 1))
+        start, end = (first + length * at // (counts[item] + 1) for at in (number, number + 2))
         size = np.minimum(length, SECTION_WORDS)
         self.queries = np.array([start, end - start])
         centred = np.clip((start + end - size) // 2, first, first + length - size)
@@ -66,7 +68,7 @@ def near_pairs(
 ) -> Iterator[np.ndarray]:
     """Every passage and unit query with at least ``min_cosine``, a bounded number at a time."""
     if min_cosine is None:
-        min_cosine = min((2.7 + np.log(len(queries)) / 2) / np.sqrt(queries.shape[1]), 0.7)
+        min_cosine = min((2 + 0.6 * np.log(len(queries))) / np.sqrt(queries.shape[1]), 0.7)
     lengths = np.sqrt(np.einsum("ij,ij->i", passages, passages))
     unit = passages / np.maximum(lengths, np.finfo(np.float32).tiny)[:, None]
     step, waiting = max(_COSINES_AT_ONCE // len(queries), 16), np.empty(0, np.int64)
@@ -100,11 +102,13 @@ def confirm(
     words, weight = common_subsequence(section, weights, around)
     overlap = np.minimum(words / size, weight / weights.sum(axis=1))
     enough = overlap >= min(criteria.min_overlap, criteria.min_overlap_with_answer)
-    for hit in np.flatnonzero(enough & (words >= np.minimum(criteria.min_words, size))):
+    enough &= words >= np.minimum(criteria.min_words, size)
+    quoted = longest_run(section, around) >= criteria.excerpt_words
+    for hit in np.flatnonzero(enough | quoted):
         item = items.item_of_query[query[hit]]
         reach = np.clip([at[hit] - ANSWER_REACH, at[hit] + ANSWER_REACH], first[hit], last[hit])
         answered = items.answer(item).tobytes() in passages.words[slice(*reach)].tobytes()
-        if answered or overlap[hit] >= criteria.min_overlap:
+        if answered or quoted[hit] or overlap[hit] >= criteria.min_overlap:
             found = {"row": row[hit], "item_id": items.ids[item], "overlap": overlap[hit]}
             yield found | {"answer_found": answered, "word": max(at[hit] - first[hit], 0)}
 
@@ -126,6 +130,16 @@ def common_subsequence(
     return np.divmod(best[-1], unit)
 
 
+def longest_run(wanted: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """For each pair of rows, which are padded with zeros, the most words they share in a row."""
+    run = np.zeros((len(found), found.shape[1] + 1), np.int16)
+    longest = np.zeros_like(run)
+    for word in wanted.T[:, :, None]:
+        run[:, 1:] = (run[:, :-1] + 1) * ((found == word) & (word != 0))
+        np.maximum(longest, run, out=longest)
+    return longest.max(axis=1)
+
+
 def _padded(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     steps = np.arange(lengths.max())
     return np.where(steps < lengths[:, None], words.take(starts[:, None] + steps, mode="clip"), 0)

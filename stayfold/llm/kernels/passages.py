@@ -24,13 +24,16 @@ def hashed_words(texts: pa.Array) -> Ragged:
         in_word[np.flatnonzero(data == lead)[:, None] + np.arange(size)] = False
     starts, ends = runs(in_word, offsets)
     eight_bytes = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
-    hashes = np.zeros(len(starts), np.uint64)
-    word, at = np.arange(len(starts)), starts
-    while len(word):
-        mixed = (hashes[word] ^ eight_bytes[at] & _LOW_BYTES[np.minimum(ends - at, 8)]) * _MIXER
-        hashes[word] = (mixed ^ mixed >> 32) * _MIXER
-        longer = np.flatnonzero(at + 8 < ends)
-        word, at, ends = word[longer], at[longer] + 8, ends[longer]
+
+    def mixed(at: np.ndarray, end: np.ndarray) -> np.ndarray:
+        left = end - at
+        value = (eight_bytes[at] & _LOW_BYTES[np.minimum(left, 8)]) * _MIXER + left.view(np.uint64)
+        return (value ^ value >> 32) * _MIXER
+
+    hashes, longer = mixed(starts, ends), np.flatnonzero(ends - starts > 8)
+    further = (ends - starts - 1)[longer] // 8
+    word, lane = np.repeat(longer, further), ranges(np.ones_like(further), further)
+    np.add.at(hashes, word, mixed(starts[word] + 8 * lane, ends[word]))
     return hashes | 1, np.searchsorted(starts, offsets)
 
 

@@ -56,13 +56,21 @@ def test_the_latent_search_recalls_what_checking_every_passage_finds(spark):
 
 def test_a_loose_paraphrase_leaks_only_with_its_answer(spark):
     question = prose(1, 30)
-    loose = question.upper().split()[:13]
+    words = question.upper().split()
+    loose = [*words[:6], "indeed", *words[6:13]]
     rows = [(1, inside_prose(2, [*loose, "it", "is", "“Forty-two”"])), (2, inside_prose(3, loose))]
     rows += [(3, inside_prose(4, ["forty", "two"]))]
     found = find_leaks(documents(spark, rows), table(spark, [(7, question, "forty two")], ITEMS))
     assert tuples(found, "doc_id", "item_id", "answer_found") == [(1, 7, True)]
 
 
+def test_a_short_excerpt_leaks_only_if_it_has_thirteen_words_in_a_row(spark):
+    item = prose(1, 60)
+    rows = [(n, inside_prose(n, item.split()[24 : 24 + n])) for n in (12, 13)]
+    found = find_leaks(documents(spark, rows), table(spark, [(7, item)], ITEMS))
+    assert tuples(found, "doc_id") == [(13,)]
+
+
 def test_odd_rows_stay_and_shards_lose_no_item(spark):
     items = [(1, prose(1, 300)), (None, prose(2, 6)), (3, None), (4, ""), (5, "one")]
     leaking = [(None, inside_prose(9, items[0][1].split()[100:170])), (-7, items[1][1])]
