@@ -1,7 +1,7 @@
 """Connected components by alternating large and small stars (Kiveris and others, 2014).
 
 No step adds edges or gathers a node's neighbours: each takes a minimum and looks it up. A chain
-needs a number of rounds that is logarithmic in its length. Every step is written to shared storage.
+needs a number of steps that is logarithmic in its length. Every step is written to shared storage.
 """
 
 from pyspark.sql import DataFrame
