@@ -4,7 +4,7 @@ Every write carries the delivery's load number as its step, and a table skips a
 holds. A run that is repeated, or stopped and started again, therefore goes on exactly where it left
 off. Deliveries are taken in ascending order, and the ledger refuses to pass over any record.
 
-Every table is updated from the delivery's changes; none is derived afresh.
+Every table is updated from the delivery's changes rather than derived afresh.
 """
 
 from collections.abc import Callable, Collection
@@ -20,6 +20,7 @@ from stayfold.quality.checks import verify_facts
 from stayfold.session import in_parallel
 from stayfold.sources.inputs import literal_rows
 from stayfold.sources.scratch import materialize, output_folder, short_lived_results
+from stayfold.sources.tables import Table
 from stayfold.warehouse import gold
 from stayfold.warehouse.bronze import append_delivery
 from stayfold.warehouse.catalog import SILVER_TABLES, TABLES, Layers, Warehouse
@@ -97,15 +98,22 @@ class DeliveryLoader:
         in_parallel(self._spark, [partial(self._merge, e, load_no) for e in self._entities])
 
     def refresh_gold(self, load_no: int) -> None:
-        """Carry the bookings that a delivery affects into all gold tables, and log table sizes."""
+        """Carry the bookings that a delivery affects into all gold tables, and log table sizes.
+
+        If another job has written to silver or gold since the last run, all bookings are affected.
+        """
+        warehouse, before = self.warehouse, load_no - 1
+        in_step = warehouse["gold_obt"].made_from(before) == warehouse.silver_version(before)
+        source = warehouse.silver_version(load_no)
+        write = partial(Table.upsert if in_step else Table.replace, step=load_no, made_from=source)
         with short_lived_results(self._spark):
-            changes = materialize(self.wide_changes(load_no), "wide-changes")
-            upsert = partial(self.warehouse["gold_obt"].upsert, changes, load_no)
-            snapshot = partial(self.warehouse.snapshot, _ALL, changes, load_no)
-            in_parallel(self._spark, [upsert, snapshot])
-            facts = gold.booking_facts(changes, **self._dimensions(load_no, keys_of=changes))
-            self.warehouse["gold_facts"].upsert(facts, load_no)
-        self.run_log.append(self._sizes_after(load_no), load_no)
+            wide = self.wide_changes(load_no) if in_step else self._wide_table(load_no)
+            wide = materialize(wide, "wide")
+            snapshot = partial(warehouse.snapshot, _ALL, wide, load_no)
+            in_parallel(self._spark, [partial(write, warehouse["gold_obt"], wide), snapshot])
+            facts = gold.booking_facts(wide, **self._dimensions(load_no, keys_of=wide))
+            write(warehouse["gold_facts"], facts)
+        self.run_log.append(self._sizes_after(load_no, in_step), load_no)
 
     def wide_changes(self, load_no: int) -> DataFrame:
         """The wide rows of a delivery's bookings, and of those whose listing or host it changed."""
@@ -120,12 +128,14 @@ class DeliveryLoader:
 
     def rebuild_facts(self, load_no: int) -> None:
         """Replace the facts by those of the silver tables, if their keys and links hold."""
-        silver = (self.warehouse[name].read(load_no) for name in SILVER_TABLES)
-        wide = materialize(gold.one_big_table(*silver).select(*gold.FACT_COLUMNS), "facts")
+        wide = materialize(self._wide_table(load_no).select(*gold.FACT_COLUMNS), "facts")
         dimensions = self._dimensions(load_no)
         audit = partial(verify_facts, dimensions=dimensions)
         self.warehouse["gold_facts"].replace(gold.booking_facts(wide, **dimensions), load_no, audit)
 
+    def _wide_table(self, load_no: int) -> DataFrame:
+        return gold.one_big_table(*(self.warehouse[name].read(load_no) for name in SILVER_TABLES))
+
     def _dimensions(self, load_no: int, keys_of: DataFrame | None = None) -> dict[str, DataFrame]:
         names = ("dim_listings", "dim_hosts")
         return {name: self.warehouse[name].read(load_no, keys_of=keys_of) for name in names}
@@ -150,10 +160,10 @@ class DeliveryLoader:
             changes = _with_lineage(changes, stored, load_no)
         silver.upsert(changes, load_no)
 
-    def _sizes_after(self, load_no: int) -> DataFrame:
+    def _sizes_after(self, load_no: int, in_step: bool) -> DataFrame:
         """The sizes logged for the delivery before, plus the growth of what this one wrote to."""
         previous = max((n for n in self._ledger.load_numbers() if n < load_no), default=None)
-        carries_on = previous not in self._ledger.built() and self.run_log.holds(previous)
+        carries_on = in_step and previous in self.run_log.steps() - self._ledger.built()
         cells = [self.run_log.read_step(previous).drop("load_no")] if carries_on else []
         for name in _LOGGED_TABLES:
             table, label = self.warehouse[name], f"'{name}' AS table_name"

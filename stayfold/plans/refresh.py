@@ -43,14 +43,14 @@ def build_warehouse(spark: SparkSession, data_dir: str, root: str) -> Layers:
     layers = Layers(spark, data_dir, from_staging=True, root=root)
     warehouse = Warehouse(spark, root)
 
-    def store(*names: str) -> None:
-        writes = [partial(warehouse[name].publish, layers[name]) for name in names]
+    def store(*names: str, made_from: str | None = None) -> None:
+        writes = [partial(warehouse[name].publish, layers[name], None, made_from) for name in names]
         layers.update(zip(names, in_parallel(spark, writes)))
 
     run_gatekeeper(layers, root)
     store(*BRONZE_TABLES, "time_spine")
     store(*SILVER_TABLES)
-    store("gold_obt")
+    store("gold_obt", made_from=warehouse.silver_version())
     has_history = any(warehouse[name].exists() for name in DIMENSION_TABLES)
     warehouse.snapshot(ENTITIES.values(), layers["gold_obt"])
     layers.update({name: warehouse[name].read() for name in DIMENSION_TABLES})

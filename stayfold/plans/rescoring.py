@@ -4,6 +4,8 @@ Features, their quarantine and scores are written in that order, with the load n
 So a run that is stopped or repeated finishes the same step and reports the same changes.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stayfold.features.store import FEATURE_TABLE_COLUMNS, FeatureStore, feature_table
@@ -32,23 +34,29 @@ def score_table(spark: SparkSession, root: str) -> Table:
 
 
 def bring_scores_up_to_date(spark: SparkSession, root: str, registry: Registry) -> None:
-    """Store features and scores for the last finished delivery, unless that has been done.
+    """Store features and scores for the last finished delivery, unless they are current.
 
     The split moves with every booking and a changed listing reaches far back, so all bookings
     are scored afresh.
     """
     load_no = max(Ledger(spark, root).finished(), default=0)
-    scores, features = score_table(spark, root), feature_table(spark, root)
-    if scores.holds(load_no):
-        return
-    wide = Warehouse(spark, root)["gold_obt"]
-    store = FeatureStore(wide.read(load_no))
-    rows = store.rows().select(*FEATURE_TABLE_COLUMNS)
-    features.replace(rows, load_no, made_from=wide.version(load_no))
-    feature_table(spark, root, "booking_features_quarantine").replace(store.set_aside, load_no)
+    wide, features = Warehouse(spark, root)["gold_obt"], feature_table(spark, root)
+    store, source = FeatureStore(wide.read(load_no)), wide.version(load_no)
     champions = [registry.champion(CLASSIFIER), registry.champion(REGRESSOR)]
-    scored = score_features(features.read(load_no), champions)
-    scores.replace(scored.select("booking_id", *SCORE_COLUMNS), load_no)
+
+    def update(table: Table, rows: Callable[[], DataFrame], made_from: str) -> None:
+        if not table.holds(load_no):
+            table.replace(rows(), load_no, made_from=made_from)
+        elif table.made_from() != made_from:
+            table.publish(rows(), made_from=made_from)
+
+    def scores() -> DataFrame:
+        return score_features(features.read(), champions).select("booking_id", *SCORE_COLUMNS)
+
+    update(features, lambda: store.rows().select(*FEATURE_TABLE_COLUMNS), source)
+    quarantine = feature_table(spark, root, "booking_features_quarantine")
+    update(quarantine, lambda: store.set_aside, source)
+    update(score_table(spark, root), scores, f"{source} {[it.version for it in champions]}")
 
 
 def score_changes(before: DataFrame, after: DataFrame) -> DataFrame:

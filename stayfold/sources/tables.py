@@ -71,9 +71,9 @@ class Table:
         """A name for what ``read`` gives, which changes with every write."""
         return max((write.path for write in self._live_writes(as_of)), default=None)
 
-    def made_from(self) -> str | None:
+    def made_from(self, as_of: int | None = None) -> str | None:
         """What the last write named as the ``version`` of its source."""
-        writes = self._writes()
+        writes = self._live_writes(as_of)
         return self._description(writes[-1]).get("made_from") if writes else None
 
     def steps(self) -> set[int]:
@@ -157,7 +157,9 @@ class Table:
             new = join_by_key(rows.dropDuplicates(self.keys), known, self.keys, "left_anti")
             self._write(new, _ADDED, step)
 
-    def upsert(self, changes: DataFrame, step: int | None = None) -> None:
+    def upsert(
+        self, changes: DataFrame, step: int | None = None, made_from: str | None = None
+    ) -> None:
         """Insert or replace rows by key; ``changes`` has at most one row per key.
 
         A large table stores only the changes, which readers lay over it. A partition is rewritten
@@ -170,14 +172,17 @@ class Table:
         live = self._grow()
         in_one_piece = len(live) == 1 and self._partition_count(live) == 1
         if not live:
-            self._write(changes, _FULL, step)
+            rows, kind = changes, _FULL
         elif in_one_piece and (self._fold_at_once or self._is_small(live)):
-            self._write(self._overlay([self._rows(live), changes]), _FULL, step)
+            rows, kind = self._overlay([self._rows(live), changes]), _FULL
         elif self._fold_at_once:
             stored = self._rows(live, self._places_of(changes, live)[0])
-            self._write(replace_by_key(stored, changes, self.keys), _FOLDED, step)
+            rows, kind = replace_by_key(stored, changes, self.keys), _FOLDED
         else:
-            self._fold([*live, self._write(changes, _CHANGED, step)], step)
+            rows, kind = changes, _CHANGED
+        write = self._write(rows, kind, step, None, {"made_from": made_from})
+        if kind == _CHANGED:
+            self._fold([*live, write], step)
 
     def superseded_folders(self) -> list[str]:
         """Folders whose Parquet files no new reader needs, for a retention policy to expire.
@@ -202,7 +207,8 @@ class Table:
         parts = self._partitions(live)
         due = [number for number, own in parts.items() if len(own) > MAX_PENDING_UPSERTS]
         if due:
-            self._write(self._rows(live, due), _FULL if len(due) == len(parts) else _FOLDED, step)
+            kind = _FULL if len(due) == len(parts) else _FOLDED
+            self._write(self._rows(live, due), kind, step, None, {"made_from": self.made_from()})
 
     def _grow(self) -> list[_Write]:
         """Make more partitions if they have reached twice their size; return the live writes."""
@@ -210,8 +216,8 @@ class Table:
         wanted = self._size(live) / self._setting(PARTITION_BYTES_SETTING, PARTITION_BYTES)
         if wanted < 2 * self._partition_count(live):
             return live
-        layout = {"partitions": 2 ** math.ceil(math.log2(wanted))}
-        return [self._write(self._rows(live), _FULL, None, None, layout)]
+        notes = {"partitions": 2 ** math.ceil(math.log2(wanted)), "made_from": self.made_from()}
+        return [self._write(self._rows(live), _FULL, None, None, notes)]
 
     def _places_of(self, rows: DataFrame, live: list[_Write]) -> tuple[list[int], Column]:
         """The partitions that the first keys of ``rows`` fall in, and a filter on their range."""

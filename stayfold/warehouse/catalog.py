@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stayfold.operators.history import as_open_versions
 from stayfold.session import in_parallel
-from stayfold.sources.files import join
+from stayfold.sources.files import Folder, join
 from stayfold.sources.inputs import read_input
 from stayfold.sources.scratch import materialize
 from stayfold.sources.tables import Table
@@ -42,6 +42,10 @@ class Warehouse(dict[str, Table]):
         """Whether a run has reached the facts, which are written last."""
         return self["gold_facts"].exists()
 
+    def silver_version(self, as_of: int | None = None) -> str:
+        """A name for the content of all silver tables, from which the wide table is made."""
+        return " ".join(str(self[name].version(as_of)) for name in SILVER_TABLES)
+
     def snapshot(
         self, entities: Iterable[Entity], wide: DataFrame, step: int | None = None
     ) -> None:
@@ -92,8 +96,7 @@ class Layers(dict[str, DataFrame]):
         self._warehouse = Warehouse(spark, root or data_dir)
         self._is_stored = not from_staging and self._warehouse.is_built()
         if self._is_stored:
-            if waiting := Ledger(spark, self._warehouse.root).waiting(self.delivery_sizes()):
-                log.warning("The stored warehouse lacks staged records of deliveries %s", waiting)
+            self._warn_if_stale()
 
     def delivery_sizes(self, entities: Iterable[str] = ENTITIES) -> Sizes:
         return delivery_sizes({name: self[f"raw_{name}"] for name in entities})
@@ -141,6 +144,13 @@ class Layers(dict[str, DataFrame]):
             rows = self._derive(name)
         return self.setdefault(name, rows)
 
+    def _warn_if_stale(self) -> None:
+        folder = Folder(self.spark, self._data_dir)
+        staged = [name for name in ENTITIES if folder.glob(f"raw_{name}.parquet")]
+        ledger = Ledger(self.spark, self._warehouse.root)
+        if staged and (waiting := ledger.waiting(self.delivery_sizes(staged))):
+            log.warning("The stored warehouse lacks staged records of deliveries %s", waiting)
+
     def _derive(self, name: str) -> DataFrame:
         """A table of a full build, which treats all loads as one."""
         match name.split("_", 1):

@@ -92,6 +92,22 @@ def test_deliveries_go_on_from_a_full_build_and_a_rebuild_keeps_their_history(sp
     assert values(warehouse["dim_listings"].read(), "city", "valid_to") == history
 
 
+def test_gold_takes_only_changes_unless_another_job_has_written_to_silver(spark, tmp_path):
+    folder = write_inputs(
+        tmp_path,
+        raw_bookings=[booking(f"B{n}", f"2024-0{n}-01", load_no=n) for n in (1, 2, 3)]
+        + [booking("late", "2023-01-01", load_no=2)],
+        raw_listings=[listing(1, "2023-01-01")],
+        raw_hosts=[],
+    )
+    for load_no in (1, 2):
+        DeliveryLoader(spark, folder, folder).run_delivery(load_no)
+    assert values(DeliveryLoader(spark, folder, folder).wide_changes(2), "booking_id") == [("B2",)]
+    JOBS["silver_bookings"](spark, folder, folder)
+    sizes = warehouse_incremental_run(spark, folder, folder).where("table_name = 'gold_facts'")
+    assert values(sizes, "load_no", "row_count") == [(1, 1), (2, 2), (3, 4)]
+
+
 def test_no_delivery_is_passed_over_and_a_stale_warehouse_says_so(spark, tmp_path, caplog):
     folder = write_inputs(
         tmp_path,
