@@ -36,6 +36,8 @@ HOMOGLYPHS = {
 # Digits and symbols, and the letters they stand for. A 1 stays, because it can be an i or an l.
 SUBSTITUTES = bytes.maketrans(b"0345789@$!", b"oeastbgas1")
 
+# Each i or l that may be written as 1 doubles the spellings of an entry.
+_MAX_DOUBTFUL_LETTERS = 8
 _BEYOND_LATIN = re.compile("[^\x00-\x7f\xc0-\xff]+")
 _SUBSTITUTE_RUN = re.compile(rb"[0-9@$!][0-9@$!]*")
 _KEEP_WORDS = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256))
@@ -54,7 +56,8 @@ def patterns(entry: str) -> Iterator[str]:
     if folded == " ":
         return
     letters = folded[:-1] if entry.endswith("*") else folded
-    choices = (f"{letter}1" if letter in "il" else letter for letter in letters)
+    doubtful = [at for at, letter in enumerate(letters) if letter in "il"][:_MAX_DOUBTFUL_LETTERS]
+    choices = (f"{letter}1" if at in doubtful else letter for at, letter in enumerate(letters))
     yield from map("".join, product(*choices))
 
 

@@ -7,14 +7,17 @@ common English insults and learns further entries, in any language, from labelle
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from stayfold.functions.columns import derive, literal_value, named
-from stayfold.llm.corpus import held_out, map_records, read_table, texts, without
+from stayfold.functions.columns import named
+from stayfold.llm.corpus import held_out, map_batches, read_table, texts
 from stayfold.llm.kernels.folding import fold, patterns
 from stayfold.llm.kernels.lexicon_fit import fit_weights
 from stayfold.llm.kernels.phrases import PhraseFinder
@@ -47,9 +50,12 @@ EXCEPTIONS = (
     "ugly duckling",
 )
 FOLDS = 5
+THRESHOLD = 0.5
 # In a text of n words, a hit counts 1 / sqrt(1 + n / LENGTH_PIVOT) times.
 LENGTH_PIVOT = 200
 STEM_LENGTHS = range(4, 11)
+# A longer word is tried only by its stems.
+LONGEST_WORD = 40
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +72,16 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(f"NOT {held_out(FOLDS)}")
 
 
-def drop_toxic(docs: DataFrame, lexicon: Mapping[str, float] = SEED_LEXICON) -> DataFrame:
-    """The rows of ``docs`` that ``score_toxicity`` finds clean, with all their columns."""
-    return without(docs, score_toxicity(docs, lexicon).where("predicted = 1"))
+def drop_toxic(
+    docs: DataFrame,
+    lexicon: Mapping[str, float] = SEED_LEXICON,
+    exceptions: Sequence[str] = EXCEPTIONS,
+) -> DataFrame:
+    """The rows of ``docs`` that ``score_toxicity`` finds clean, with all their columns.
+
+    They are filtered where they are read, without a shuffle.
+    """
+    return docs.where(_rating(docs["text"], lexicon, exceptions)["score"] < THRESHOLD)
 
 
 def score_toxicity(
@@ -82,20 +95,9 @@ def score_toxicity(
     its length. From 0.5 on it predicts 1. A null or empty text scores 0. Null and repeated ids pass
     through, and no rows give no scores.
     """
-    entries = sorted(lexicon)
-    found = derive(
-        _find_entries(texts(docs), entries, exceptions),
-        entries=literal_value(entries, "array<string>"),
-        weights=literal_value([float(lexicon[entry]) for entry in entries], "array<double>"),
-    )
-    evidence = "aggregate(hits, 0D, (sum, hit) -> sum + weights[hit.entry] * hit.density)"
-    return derive(found, score=f"1 - exp(-greatest({evidence}, 0))").selectExpr(
-        "doc_id",
-        "score",
-        "int(score >= 0.5) AS predicted",
-        "transform(hits, hit -> entries[hit.entry]) AS matched",
-        "text_hash",
-    )
+    rated = docs.select("doc_id", _rating(docs["text"], lexicon, exceptions).alias("rating"))
+    predicted = f"int(rating.score >= {THRESHOLD}) AS predicted"
+    return rated.selectExpr("doc_id", "rating.score", predicted, "rating.matched")
 
 
 def learn_lexicon(
@@ -120,8 +122,9 @@ def learn_lexicon(
     candidates = set(_candidates(examples, max_candidates)) - set(seed)
     # Of entries that explain the same, a known one is preferred, then the most specific.
     entries = sorted(seed) + sorted(candidates, key=lambda entry: (-len(entry.rstrip("*")), entry))
-    found = _find_entries(examples, entries, exceptions).where("size(hits) > 0").toArrow()
-    found = found.sort_by("text_hash")
+    kind = "array<struct<entry int, density double>>"
+    searched = examples.withColumn("hits", _search(F.col("text"), entries, exceptions, list, kind))
+    found = searched.drop("text").where("size(hits) > 0").toArrow().sort_by("text_hash")
     hits = found["hits"].combine_chunks()
     weights = fit_weights(
         np.array([seed.get(entry, 0.0) for entry in entries], float),
@@ -145,39 +148,56 @@ def _examples(docs: DataFrame, labels: DataFrame, max_per_label: int) -> DataFra
 
 def _candidates(examples: DataFrame, limit: int) -> list[str]:
     """The words and stems whose share of toxic examples most exceeds twice that of clean ones."""
-    toxic, clean = examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
-    lead = f"count_if(toxic) / {max(toxic, 1)} - 2 * count_if(NOT toxic) / {max(clean, 1)}"
 
-    def fold_words(batches: Iterator[list[dict]]) -> Iterator[list[dict]]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            folded = (fold(row["text"]).encode("latin-1") for row in batch)
-            yield [dict(row, words=set(text.split())) for row, text in zip(batch, folded)]
+            seen, toxic = Counter(), Counter()
+            for row in batch.to_pylist():
+                words = set(fold(row["text"]).encode("latin-1").decode().split(" ")[1:-1])
+                own = {f"{word[:n]}*" for word in words for n in STEM_LENGTHS if n <= len(word)}
+                own.update(word for word in words if len(word) <= LONGEST_WORD)
+                seen.update(own)
+                toxic.update(own if row["toxic"] else ())
+            yield {"entry": [*seen], "n": [*seen.values()], "toxic": [*map(toxic.get, seen)]}
 
-    lengths = f"array({', '.join(map(str, STEM_LENGTHS))})"
-    stems = f"transform(filter({lengths}, n -> n <= length(word)), n -> left(word, n) || '*')"
-    entries = f"transform(CAST(words AS array<string>), word -> array_append({stems}, word))"
+    toxic, clean = examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
+    lead = f"sum(toxic) / {max(toxic, 1)} - 2 * (sum(n) - sum(toxic)) / {max(clean, 1)}"
     leaning = (
-        map_records(examples, fold_words, "toxic boolean, words array<binary>")
-        .selectExpr("toxic", f"explode(array_distinct(flatten({entries}))) AS entry")
+        map_batches(examples, count, "entry string, n bigint, toxic bigint")
         .groupBy("entry")
-        .agg(*named(lead=lead, support="count_if(toxic)"))
+        .agg(*named(lead=lead, support="sum(toxic)"))
         .where("lead > 0 AND support > 1")
     )
     return [row.entry for row in leaning.orderBy(F.desc("lead"), "entry").take(limit)]
 
 
-def _find_entries(rows: DataFrame, entries: Sequence[str], exceptions: Sequence[str]) -> DataFrame:
-    """Replace ``text`` by ``hits``: the number of each entry found, and its normalised count."""
-    meanings = {text: number for number, entry in enumerate(entries) for text in patterns(entry)}
-    meanings |= {text: None for phrase in exceptions for text in patterns(phrase)}
+def _rating(text: Column, lexicon: Mapping[str, float], exceptions: Sequence[str]) -> Column:
+    """A text's ``score``, and the entries that ``matched``."""
+    entries = sorted(lexicon)
+
+    def rate(hits: list[tuple[int, float]]) -> dict:
+        evidence = sum(lexicon[entries[entry]] * density for entry, density in hits)
+        matched = [entries[entry] for entry, _ in hits]
+        return {"score": 1 - math.exp(-max(evidence, 0)), "matched": matched}
+
+    return _search(text, entries, exceptions, rate, "struct<score double, matched array<string>>")
+
+
+def _search(
+    text: Column, entries: Sequence[str], exceptions: Sequence[str], report: Callable, kind: str
+) -> Column:
+    """What ``report`` makes of a text's hits: each entry's number and normalised count."""
+    meanings = {it: number for number, entry in enumerate(entries) for it in patterns(entry)}
+    meanings |= {it: None for phrase in exceptions for it in patterns(phrase)}
+    layout = to_arrow_type(DataType.fromDDL(kind))
 
-    def search(batches: Iterator[list[dict]]) -> Iterator[list[dict]]:
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         finder = PhraseFinder(meanings)
         for batch in batches:
-            yield [row | {"hits": _hits(fold(row["text"]), finder)} for row in batch]
+            yield pa.array([report(_hits(fold(it.as_py()), finder)) for it in batch], layout)
 
-    schema = f"{rows.drop('text').schema.toDDL()}, hits array<struct<entry int, density double>>"
-    return map_records(rows, search, schema)
+    # Marked so that the optimizer does not evaluate it again inside later filters.
+    return F.arrow_udf(search, kind).asNondeterministic()(F.make_valid_utf8(F.nvl(text, F.lit(""))))
 
 
 def _hits(words: str, finder: PhraseFinder) -> list[tuple[int, float]]:

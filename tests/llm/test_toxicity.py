@@ -64,7 +64,7 @@ def test_scores_match_brute_force(spark):
 
 def test_a_stem_is_learnt_but_not_the_other_words_of_a_much_copied_text(spark):
     toxic = [f"{prose(n, 80)} grölk{'aeiou'[n % 5]}n und grölk{'stz'[n % 3]}" for n in range(12)]
-    toxic += [f"{toxic[0]} copy {n}" for n in range(30)]
+    toxic += [f"{toxic[0]} {'li' * 19} copy {n}" for n in range(30)]
     clean = [f"{prose(100 + n, 80)} a jerk, a jerk" for n in range(100)]
     labels = [(n, int(n < len(toxic))) for n in range(len(toxic + clean))]
     labels = table(spark, [*labels, labels[0], (None, 1), (50, None), (-1, 1)], LABELS)
