@@ -25,6 +25,11 @@ from stayfold.sources.scratch import materialize
 WORDS = r"regexp_extract_all(text, r'[^\x20\x09-\x0D]+', 0)"
 TEXT_HASH = "xxhash64(coalesce(text, ''))"
 
+# A verdict is two numbers, and the other way is to shuffle every text. So it pays to broadcast more
+# of them than Spark's general limit would allow.
+BROADCAST_VERDICTS_SETTING = "spark.stayfold.llm.broadcastVerdicts"
+BROADCAST_VERDICTS = 1_000_000
+
 # Small enough for a task's arrays to stay in the processor's cache, whatever Spark's batch size.
 _BYTES_AT_ONCE = 2**21
 
@@ -130,6 +135,7 @@ def _by_verdict(docs: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
     keys = materialize(verdicts.select("doc_id", "text_hash"), "verdicts")
     same_text = F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == keys["text_hash"]
     same_row = docs["doc_id"].eqNullSafe(keys["doc_id"]) & same_text
+    limit = int(docs.sparkSession.conf.get(BROADCAST_VERDICTS_SETTING, str(BROADCAST_VERDICTS)))
     # Where the texts must be shuffled, a hash join at least spares them a sort.
-    strategy = "broadcast" if fit_broadcast(keys) else "shuffle_hash"
+    strategy = "broadcast" if keys.count() <= limit else "shuffle_hash"
     return docs.join(keys.hint(strategy), same_row, how)

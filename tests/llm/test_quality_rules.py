@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from stayfold.llm import quantile_sketch
+from stayfold.llm.corpus import BROADCAST_VERDICTS_SETTING
 from stayfold.llm.quality_rules import (
     COUNTS,
     drop_low_quality,
@@ -72,6 +73,7 @@ def test_merged_sketches_give_quantiles_within_their_error(spark):
 def test_filtering_with_salted_joins_keeps_the_clean_rows_whole(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.stayfold.skew.rowsPerTask", 32)
+    configure(BROADCAST_VERDICTS_SETTING, 0)
     rows = [(n, prose(n, 100)) for n in range(40)] + [(None, "too short"), (-7, "too short")]
     rows += odd_rows()
     docs = documents(spark, rows)
