@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stayfold.functions.columns import derive, literal_value, named
 from stayfold.llm.corpus import attach, read_table
+from stayfold.operators.sets import union_all
 from stayfold.sources.inputs import literal_rows
 from stayfold.sources.scratch import materialize
 
@@ -25,6 +26,9 @@ HOST_RULES = {
     "org/fr/": "allow",
 }
 
+# Words that give away the hosts of advertising, adult, gambling, drug and spam sites.
+SUSPECT_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam", "xxx")
+
 _BLOCKED = "label:blocked"
 _RULE_SCHEMA = "antecedent array<string>, support double, confidence double, anchor string"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -32,7 +36,7 @@ _URL_PARTS = "://([^/?#]*)([^?#]*)([^#]*)"
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A verdict on every page. The pages that a host rule decides teach the rules for the rest."""
+    """A verdict on every page. No URL labels are stored, so the rules are mined from weak ones."""
     return judge_urls(read_table(spark, data_dir, "pages"))
 
 
@@ -47,18 +51,22 @@ def judge_urls(
 
     The longest host rule that fits decides; of equally long ones, the one with the longer host.
     Without one, a URL is blocked if a rule of ``mine_rules`` fits; the most confident is shown as
-    ``mined_rule``. Rules are mined from ``labelled``, by default the pages that host rules decide.
+    ``mined_rule``. Rules are mined from ``labelled``. Without that, the pages label themselves: as
+    blocked if a host rule says so or the host has one of ``SUSPECT_WORDS``.
+
     A null URL, or one without ``://``, has an empty host and path and no tokens, and is allowed.
     Null and repeated ids pass through, and no pages give no verdicts.
     """
-    parsed = _parse(pages.select("page_id", "url"))
+    parsed = _parse(pages.select("page_id", "url")).drop("tokens")
     ruled = derive(parsed, rule=_longest_rule(host_rules))
     verdicts = literal_value(dict(host_rules), "map<string, string>")
-    ruled = materialize(derive(ruled, ruling=F.try_element_at(verdicts, "rule")), "urls")
+    ruled = derive(ruled, ruling=F.try_element_at(verdicts, "rule"))
+    ruled = materialize(derive(ruled, row="monotonically_increasing_id()"), "urls")
     if labelled is None:
-        labelled = ruled.selectExpr("url", "ruling = 'block' AS blocked")
-    matches = match_rules(ruled.where("rule IS NULL"), mine_rules(labelled, **mining))
-    judged = attach(ruled, materialize(matches, "matches"), "url", spread_by="page_id")
+        suspect = rf"arrays_overlap(split(host, r'\P{{L}}'), array{SUSPECT_WORDS})"
+        labelled = ruled.selectExpr("url", f"ruling <=> 'block' OR {suspect} AS blocked")
+    matched = match_rules(ruled.where("rule IS NULL"), mine_rules(labelled, **mining))
+    judged = union_all([ruled.where("rule IS NOT NULL"), matched])
     verdict = "coalesce(ruling, if(mined_rule IS NULL, 'allow', 'block')) AS verdict"
     return judged.selectExpr("page_id", "host", "path", "rule", verdict, "mined_rule", "confidence")
 
@@ -107,21 +115,20 @@ def mine_rules(
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each distinct ``url`` that has all the tokens of a rule, with the best such ``mined_rule``.
+    """Each distinct row with the best ``mined_rule`` whose tokens its ``url`` all has, if any.
 
     The index lists a rule under its anchor alone, so a token that most URLs have brings up few.
     """
     postings = F.collect_list(F.struct("confidence", "support", "antecedent")).alias("postings")
     index = materialize(rules.groupBy("anchor").agg(postings), "index")
-    probes = _parse(urls.select("url")).selectExpr("url", "tokens", "explode(tokens) AS anchor")
+    probes = _parse(urls.selectExpr("url", "struct(*) AS row"))
+    probes = probes.selectExpr("row", "tokens", "explode_outer(tokens) AS anchor")
     fitting = "filter(postings, rule -> size(array_except(rule.antecedent, tokens)) = 0)"
     return (
-        attach(probes, index, "anchor", spread_by="url")
-        .selectExpr("url", f"array_max({fitting}) AS best")
-        .where("best IS NOT NULL")
-        .groupBy("url")
-        .agg(*named(best="max(best)"))
-        .selectExpr("url", "array_join(best.antecedent, ' ') AS mined_rule", "best.confidence")
+        attach(probes, index, "anchor", spread_by="row")
+        .groupBy("row")
+        .agg(*named(best=f"max(array_max({fitting}))"))
+        .selectExpr("row.*", "array_join(best.antecedent, ' ') AS mined_rule", "best.confidence")
     )
 
 

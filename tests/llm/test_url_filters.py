@@ -67,7 +67,8 @@ def test_mined_rules_and_their_matches_equal_brute_force(spark, labelled):
     found = {frozenset(rule.antecedent): rule.confidence for rule in rules.collect()}
     assert found == pytest.approx({it: blocked[it] / urls[it] for it in wanted})
     fitting = [(url,) for url, (own, _) in labelled.items() if any(it <= own for it in wanted)]
-    assert tuples(match_rules(examples, rules), "url") == in_order(fitting)
+    matched = match_rules(examples, rules).where("mined_rule IS NOT NULL")
+    assert tuples(matched, "url") == in_order(fitting)
 
 
 def test_mined_rules_judge_new_urls_but_yield_to_host_rules(spark, labelled, configure):
@@ -83,6 +84,17 @@ def test_mined_rules_judge_new_urls_but_yield_to_host_rules(spark, labelled, con
     assert judged.count() == len(rows)
 
 
+def test_weak_labels_carry_over_to_urls_that_neither_rule_nor_word_names(spark):
+    hosts = ["lucky-casino.io"] * 40 + ["example.com/de"] * 40 + ["example.com/en", "a.org/de"] * 20
+    urls = ["http://lucky.org/", "http://example.com/a/de/", "http://other.com/"]
+    judged = judge_urls(pages(spark, urls + [f"http://{it}/{n}" for n, it in enumerate(hosts)]))
+    assert tuples(judged.where("page_id < 3"), "page_id", "verdict", "rule") == [
+        (0, "block", None),
+        (1, "block", None),
+        (2, "allow", None),
+    ]
+
+
 def test_every_page_gets_one_verdict_and_no_pages_none(spark, small_data):
     judged = url_verdicts(spark, small_data).where("verdict IN ('allow', 'block')")
     wanted = in_order((page["page_id"],) for page in stored(small_data, "pages"))
