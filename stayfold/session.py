@@ -27,13 +27,17 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("stayfold").config(map=merged).getOrCreate()
 
 
-def expect_skew(spark: SparkSession) -> SparkSession:
-    """Have a session that was built elsewhere split skewed joins, unless it says otherwise."""
-    if spark.conf.get(SPLIT_SKEW_SETTING, None) is None:
-        spark.conf.set(SPLIT_SKEW_SETTING, "true")
+def set_default(spark: SparkSession, name: str, value: str) -> SparkSession:
+    """Give a session that was built elsewhere a setting, unless its owner has chosen one."""
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)
     return spark
 
 
+def expect_skew(spark: SparkSession) -> SparkSession:
+    return set_default(spark, SPLIT_SKEW_SETTING, "true")
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order.
 
