@@ -20,6 +20,8 @@ WINDOW_WORDS = 8
 BASE_RULE = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+_DOUBLINGS = (1, 2, WINDOW_WORDS // 2)
+
 
 @dataclass(frozen=True)
 class Signal:
@@ -90,23 +92,24 @@ def judge_quality(
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """The counts that the signals are made of, in one pass over whole texts."""
-    window = ", ".join(f"words[start + {step}]" for step in range(WINDOW_WORDS))
-    split = derive(
+    """The counts that the signals are made of, in one pass over whole texts.
+
+    A window of words is told by a 64-bit hash, which is made from those of its two halves.
+    """
+    windowed = derive(
         texts(docs, "string(lang) AS lang", "string(source) AS source"),
         words=WORDS,
         lines=r"filter(split(text, '\n'), line -> line RLIKE r'[^\x20\x09-\x0D]')",
-    )
-    windowed = derive(
-        split,
-        windows=f"""if(size(words) <= {WINDOW_WORDS}, array(), transform(
-            sequence(0, size(words) - {WINDOW_WORDS}), start -> concat_ws(' ', {window})))""",
-    )
+    ).transform(derive, windows="words")
+    for step in _DOUBLINGS:
+        left = f"slice(windows, 1, greatest(size(windows) - {step}, 0))"
+        right = f"slice(windows, {step + 1}, size(windows))"
+        windowed = derive(windowed, windows=f"zip_with({left}, {right}, (a, b) -> xxhash64(a, b))")
     # Most texts repeat no window, and are spared the sort.
     ordered = derive(
         windowed,
         ordered="""if(size(array_distinct(windows)) = size(windows), array(),
-            sort_array(transform(windows, (it, at) -> named_struct('text', it, 'start', at))))""",
+            sort_array(transform(windows, (it, at) -> named_struct('hash', it, 'start', at))))""",
     )
     counts = named(
         n_words="bigint(size(words))",
@@ -175,7 +178,7 @@ def _fences(signal: Signal, fence: float) -> str:
 def _words_in_repeated_windows(ordered: str) -> str:
     """The length of the union of the windows that equal a neighbour in the sorted array."""
     repeated = f"""filter({ordered}, (it, at) ->
-        it.text <=> get({ordered}, at - 1).text OR it.text <=> get({ordered}, at + 1).text)"""
+        it.hash <=> get({ordered}, at - 1).hash OR it.hash <=> get({ordered}, at + 1).hash)"""
     return f"""aggregate(
         sort_array({repeated}.start),
         named_struct('covered', 0L, 'last', -{WINDOW_WORDS}),
