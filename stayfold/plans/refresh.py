@@ -41,13 +41,14 @@ def build_warehouse(spark: SparkSession, data_dir: str, root: str) -> Layers:
     warehouse in use, whose dimensions then keep their history.
     """
     layers = Layers(spark, data_dir, from_staging=True, root=root)
-    warehouse = Warehouse(spark, root)
+    warehouse, ledger = Warehouse(spark, root), Ledger(spark, root)
 
     def store(*names: str, made_from: str | None = None) -> None:
         writes = [partial(warehouse[name].publish, layers[name], None, made_from) for name in names]
         layers.update(zip(names, in_parallel(spark, writes)))
 
-    run_gatekeeper(layers, root)
+    opening = [layers.delivery_sizes, ledger.begin_build, partial(run_gatekeeper, layers, root)]
+    sizes, *_ = in_parallel(spark, opening)
     store(*BRONZE_TABLES, "time_spine")
     store(*SILVER_TABLES)
     store("gold_obt", made_from=warehouse.silver_version())
@@ -58,7 +59,7 @@ def build_warehouse(spark: SparkSession, data_dir: str, root: str) -> Layers:
         sources = (layers[name] for name in ("gold_obt", "dim_listings", "dim_hosts"))
         layers["gold_facts"] = booking_facts(*sources)
     store("gold_facts")
-    Ledger(spark, root).record_build(layers.delivery_sizes())
+    ledger.record_build(sizes)
     publish_scorecard(layers, root)
     return layers
 

@@ -163,8 +163,7 @@ class Table:
         """Insert or replace rows by key; ``changes`` has at most one row per key.
 
         A large table stores only the changes, which readers lay over it. A partition is rewritten
-        once ``MAX_PENDING_UPSERTS`` of them have gathered in it. A small table is rewritten at
-        once.
+        when it has ``MAX_PENDING_UPSERTS`` of them, and a small table at once.
         """
         self._require_keys()
         if not self._is_due(step):

@@ -19,6 +19,7 @@ from stayfold.sources.tables import Table
 Sizes = Mapping[tuple[int, str], int]
 
 _SCHEMA = "load_no int, entity string, records bigint, in_full_build boolean"
+_UNFINISHED_BUILD = "an unfinished build"
 
 
 def delivery_sizes(staged: Mapping[str, DataFrame]) -> Sizes:
@@ -53,6 +54,8 @@ class Ledger:
 
     def accept(self, staged: Sizes, loads: Collection[int]) -> None:
         """Enter ``loads`` before they are run, unless a ``staged`` record has been passed over."""
+        if self._table.made_from() == _UNFINISHED_BUILD:
+            raise OutOfOrderError("A full build has stopped half way. Run it again before loading")
         for load_no, entity in sorted(self._grown(staged)):
             if any(it.entity == entity and it.load_no >= load_no for it in self._entries):
                 raise OutOfOrderError(
@@ -64,6 +67,10 @@ class Ledger:
             self._table.append(self._rows(new, in_full_build=False))
             del self._entries
 
+    def begin_build(self) -> None:
+        """Refuse loads until ``record_build``, since bronze will be ahead of the other tables."""
+        self._table.publish(self._rows({}, in_full_build=True), made_from=_UNFINISHED_BUILD)
+
     def record_build(self, staged: Sizes) -> None:
         """Note that a full build has taken in all ``staged`` records."""
         self._table.publish(self._rows(staged, in_full_build=True))

@@ -32,6 +32,8 @@ def test_a_stopped_build_is_completed_by_a_rerun_and_then_serves_reports(spark,
     expected = Expected(folder)
     with stopping_at("silver_listings"):
         warehouse_build(spark, folder, folder)
+    with pytest.raises(OutOfOrderError, match="stopped half way"):
+        warehouse_incremental_run(spark, folder, folder)
     with caplog.at_level(logging.WARNING):
         expected.check("warehouse_build", warehouse_build(spark, folder, folder))
     assert "break the source rules" in caplog.text and "The warehouse fails" in caplog.text
