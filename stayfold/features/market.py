@@ -6,6 +6,7 @@ from stayfold.functions.columns import derive, named
 from stayfold.functions.dates import period_start
 from stayfold.operators.keyed import lookup
 from stayfold.operators.ranks import medians, value_ranks
+from stayfold.operators.skew import hot_keys, salted_lookup
 from stayfold.sources.scratch import materialize
 from stayfold.warehouse.catalog import Layers
 from stayfold.warehouse.history import staged_history
@@ -55,5 +56,12 @@ def market_price_position(spark: SparkSession, data_dir: str) -> DataFrame:
     bookings = with_market_month(Layers(spark, data_dir).stored("silver_bookings", columns))
     market = monthly_market(staged_history(spark, data_dir, LISTINGS), bookings)
     positions = price_positions(materialize(market, "market"))
-    placed = lookup(bookings, positions, ["listing_id", "market_month"])
-    return placed.drop("listing_id", "created_at")
+    offer = "struct(listing_id, market_month)"
+    placed = salted_lookup(
+        derive(bookings, offer=offer),
+        derive(positions, offer=offer).drop("listing_id", "market_month"),
+        "offer",
+        row_id="booking_id",
+        hot=hot_keys(bookings, offer),
+    )
+    return placed.drop("offer", "listing_id", "created_at")

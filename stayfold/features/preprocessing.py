@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayfold.features.store import FeatureStore
 from stayfold.functions.columns import derive
-from stayfold.operators.keyed import lookup
 from stayfold.operators.ranks import column_medians
+from stayfold.operators.skew import attach
 from stayfold.sources.scratch import materialize
 
 MISSING_CATEGORY = "missing"
@@ -41,14 +41,14 @@ def standardise(rows: DataFrame, train: DataFrame, columns: Sequence[str]) -> Da
 def encode_categories(rows: DataFrame, train: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``active_categories``: ``COLUMN=VALUE`` for each value that training has seen.
 
-    The vocabulary may be of any size. It is stored, so that Spark can tell whether to broadcast it.
+    The vocabulary may be of any size. It is stored, so that its size can be checked.
     """
     labels = {name: f"concat('{name}=', ifnull({name}, '{MISSING_CATEGORY}'))" for name in columns}
     seen = train.selectExpr(f"explode(array({', '.join(labels.values())})) AS _label")
     vocabulary = materialize(seen.distinct(), "vocabulary")
     for name, label in labels.items():
         known = vocabulary.selectExpr("_label", f"_label AS _{name}")
-        rows = lookup(derive(rows, _label=label), known, ["_label"])
+        rows = attach(derive(rows, _label=label), known, "_label", spread_by="*")
     found = [f"_{name}" for name in columns]
     encoded = derive(rows, active_categories=f"array_compact(array({', '.join(found)}))")
     return encoded.drop("_label", *found)

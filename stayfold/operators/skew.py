@@ -69,6 +69,16 @@ def salted_lookup(
     return lookup(salted, copies, [key, "_salt"]).drop("_salt")
 
 
+def attach(rows: DataFrame, table: DataFrame, key: str, *, spread_by: str) -> DataFrame:
+    """A ``lookup`` in a stored ``table``, which is broadcast if its files are small enough.
+
+    Otherwise the most frequent keys are salted by the SQL expression ``spread_by``.
+    """
+    if fit_broadcast(table):
+        return lookup(rows, F.broadcast(table), [key])
+    return salted_lookup(rows, table, key, row_id=spread_by, hot=hot_keys(rows, key))
+
+
 @dataclass(frozen=True)
 class Cuts:
     """Sorted positions, as JSON, that cut a sort order into a power of two of slices."""

@@ -5,13 +5,15 @@ added. A batch so writes only the groups that it touches.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stayfold.features.trailing import PERIOD_DAYS, TRAILING_FEATURES, with_cancellation_rate
 from stayfold.functions.columns import derive, named
 from stayfold.metrics.registry import GOVERNED
-from stayfold.operators.keyed import lookup, matching
+from stayfold.operators.keyed import matching
+from stayfold.operators.skew import attach
 from stayfold.quality.audits import split_by_outcome_time
 from stayfold.sources.files import join
 from stayfold.sources.inputs import stream_input
@@ -74,7 +76,8 @@ def stream_city_daily_metrics(
         add_to_totals(totals, moves.select(*totals.keys, *amounts), batch_id)
 
     # A booking is stored with its city, so it is withdrawn from where it was counted.
-    bookings = CurrentRows(spark, folder, BOOKINGS, lambda b: lookup(b, cities, ["listing_id"]))
+    with_city = partial(attach, table=cities, key="listing_id", spread_by="booking_id")
+    bookings = CurrentRows(spark, folder, BOOKINGS, with_city)
     _follow(spark, data_dir, folder, bookings, update)
     measures = derive(
         totals.read().where("booking_count > 0"),
