@@ -2,15 +2,26 @@
 
 import json
 import re
-from itertools import chain
+from codecs import charmap_decode
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from stayfold.llm.kernels.ragged import Ragged, SegmentEncoder, flat_bytes, offsets_of
+from stayfold.llm.kernels.ragged import (
+    Ragged,
+    SegmentEncoder,
+    flat_bytes,
+    flatten,
+    offsets_of,
+    unflatten,
+)
 
-_SEGMENTS_AT_ONCE = 4096
+# The character by which a byte-level model spells each byte: itself, unless that is not printable.
+_UNPRINTABLE = [*range(33), *range(127, 161), 173]
+_ALPHABET = bytes(range(256)).decode("latin-1").translate(dict(zip(_UNPRINTABLE, count(256))))
+_LATIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[^\x97\xb7])++")
 
 
 def _byte_set(pattern: bytes) -> np.ndarray:
@@ -59,23 +70,27 @@ class TextEncoder:
         marked = [row for row, text in enumerate(raw) if any(it in text for it in self._added)]
         if not marked:
             return ids, ends
-        rows = np.split(ids, ends[1:-1])
+        rows = unflatten(ids, ends)
         for row in marked:
             rows[row] = self._encode_whole([raw[row].decode()])[0]
-        return np.concatenate(rows), offsets_of([len(row) for row in rows])
+        return flatten(rows)
 
     def _encode_whole(self, texts: list[str]) -> Ragged:
         rows = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         return np.fromiter(chain(*rows), np.int32), offsets_of([len(row) for row in rows])
 
     def _encode_words(self, segments: list[bytes]) -> Ragged:
-        ids, lengths = [], []
-        for start in range(0, len(segments), _SEGMENTS_AT_ONCE):
-            words = [segment.decode() for segment in segments[start : start + _SEGMENTS_AT_ONCE]]
-            encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.int32))
-            lengths.append(np.bincount(np.array(encoded.word_ids, int), minlength=len(words)))
-        return np.concatenate(ids), offsets_of(np.concatenate(lengths))
+        """A run of Latin letters is one word, and goes to the model without being split again."""
+        tokenize = self._tokenizer.model.tokenize
+        split = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        ids, ends = [], [0]
+        for segment in segments:
+            if _LATIN_WORD.fullmatch(segment):
+                ids += [token.id for token in tokenize(charmap_decode(segment, None, _ALPHABET)[0])]
+            else:
+                ids += [token.id for word, _ in split(segment.decode()) for token in tokenize(word)]
+            ends.append(len(ids))
+        return np.array(ids, np.int32), np.array(ends)
 
 
 def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -46,7 +46,7 @@ def test_the_width_is_the_least_that_fits():
 
 def test_remembering_words_changes_no_id():
     draw = random.Random(0)
-    parts = [*" \n\t\r.,'!a9é漢\u00a0\u2003\x85\x1c🙂", "  ", "'s", " the", "<|endoftext|>", "\n\n"]
+    parts = [*" \n\t\r.,'!a9é×漢\u00a0\u2003\x85\x1c🙂", "  ", "'s", " the", "<|endoftext|>", "\n\n"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(14))) for _ in range(6000)]
     encoder = TextEncoder(Tokenizer.from_file(tokenizer_file(TOKENIZER)).to_str(), by_word=True)
     ids, offsets = encoder(pa.array(texts))
