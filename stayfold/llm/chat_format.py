@@ -16,11 +16,12 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from stayfold.functions.columns import derive, named
-from stayfold.llm.corpus import attach, map_records, read_table
+from stayfold.llm.corpus import map_records, read_table
 from stayfold.llm.kernels.semiring import best_states, product
 from stayfold.llm.max_plus import FAN_IN, boundary_states
 from stayfold.operators.keyed import lookup
 from stayfold.operators.running import following, running_sum, with_running
+from stayfold.operators.skew import attach
 from stayfold.sources.scratch import materialize
 
 # The automaton. A conversation starts and ends outside; the other states are the roles.

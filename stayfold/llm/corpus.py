@@ -17,8 +17,6 @@ from pyspark.sql.types import StructType
 
 from stayfold.errors import StayfoldError
 from stayfold.llm.kernels.ragged import portions
-from stayfold.operators.keyed import lookup
-from stayfold.operators.skew import fit_broadcast, hot_keys, salted_lookup
 from stayfold.sources.files import join
 from stayfold.sources.scratch import materialize
 
@@ -72,17 +70,6 @@ def among(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return _by_verdict(docs, chosen, "left_semi")
 
 
-def attach(rows: DataFrame, table: DataFrame, key: str, *, spread_by: str) -> DataFrame:
-    """Add the columns of the row of a stored ``table`` that has the same ``key``, or nulls.
-
-    The table is broadcast if its files are small enough. Otherwise the most frequent keys are
-    salted by the SQL expression ``spread_by``.
-    """
-    if fit_broadcast(table):
-        return lookup(rows, F.broadcast(table), [key])
-    return salted_lookup(rows, table, key, row_id=spread_by, hot=hot_keys(rows, key))
-
-
 def map_batches(
     rows: DataFrame,
     work: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]],

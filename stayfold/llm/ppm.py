@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayfold.functions.columns import derive, named
-from stayfold.llm.corpus import attach, columns_of, held_out, map_batches, read_table, texts
+from stayfold.llm.corpus import columns_of, held_out, map_batches, read_table, texts
 from stayfold.llm.kernels.byte_grams import MAX_ORDER, grams_of, lower_bytes, tally, words_of
 from stayfold.llm.kernels.ragged import list_array
 from stayfold.operators.keyed import lookup
+from stayfold.operators.skew import attach
 from stayfold.sources.scratch import materialize
 
 FOLDS = 10

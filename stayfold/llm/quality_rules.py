@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from stayfold.functions.columns import derive, named
 from stayfold.llm import quantile_sketch
-from stayfold.llm.corpus import WORDS, attach, read_table, texts, without
+from stayfold.llm.corpus import WORDS, read_table, texts, without
+from stayfold.operators.skew import attach
 from stayfold.sources.scratch import materialize
 
 WINDOW_WORDS = 8

@@ -17,9 +17,10 @@ from xxhash import xxh64_intdigest
 
 from stayfold.functions.columns import derive, named
 from stayfold.llm.components import connected_components
-from stayfold.llm.corpus import among, attach, columns_of, map_batches, read_table, texts, without
+from stayfold.llm.corpus import among, columns_of, map_batches, read_table, texts, without
 from stayfold.llm.kernels.hamming_trie import connect
 from stayfold.llm.kernels.ragged import offsets_of, owners
+from stayfold.operators.skew import attach
 from stayfold.sources.scratch import materialize
 
 SEED = 42

@@ -12,6 +12,7 @@ lost or repeated task changes nothing, and a store exists once its table does.
 """
 
 import math
+import re
 import uuid
 import zlib
 from collections.abc import Iterator, Sequence
@@ -68,7 +69,7 @@ def write_tokens(docs: DataFrame, store: str, tokenizer_path: str, end_id: int =
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     bits = bits_for(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1)
     by_word, shared = splits_at_words(definition), spark.sparkContext.broadcast(definition)
-    folder = Folder(spark, join(store, "ids")).uri()
+    folder = _ids_folder(spark, store)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         task, start, output = TaskContext.get().partitionId(), 0, None
@@ -138,6 +139,11 @@ def read_range(spark: SparkSession, store: str, start: int, count: int) -> DataF
     return _read_runs(runs, store, with_ids=True).select("start", "ids")
 
 
+def _ids_folder(spark: SparkSession, store: str) -> str:
+    """The address of the id files as PyArrow writes it."""
+    return re.sub("^s3a:", "s3:", Folder(spark, join(store, "ids")).uri())
+
+
 def _placed(blocks: DataFrame) -> DataFrame:
     """Turn each block's start in its task into that in the stream, from one total per task."""
     totals = dict(blocks.groupBy("task").sum("n_tokens").collect())
@@ -149,7 +155,7 @@ def _placed(blocks: DataFrame) -> DataFrame:
 def _read_runs(runs: DataFrame, store: str, with_ids: bool) -> DataFrame:
     """Read ``n_tokens`` ids after the first ``skip`` of each block, and cut them to ``lengths``."""
     spark = runs.sparkSession
-    folder = Folder(spark, join(store, "ids")).uri()
+    folder = _ids_folder(spark, store)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         files, path = FileSystem.from_uri(folder)

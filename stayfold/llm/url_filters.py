@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayfold.functions.columns import derive, literal_value, named
-from stayfold.llm.corpus import attach, read_table
+from stayfold.llm.corpus import read_table
 from stayfold.operators.sets import union_all
+from stayfold.operators.skew import attach
 from stayfold.sources.inputs import literal_rows
 from stayfold.sources.scratch import materialize
 
