@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from stayfold.errors import StayfoldError
 from stayfold.llm.kernels.ragged import portions
+from stayfold.session import set_default
 from stayfold.sources.files import join
 from stayfold.sources.scratch import materialize
 
@@ -30,6 +31,7 @@ BROADCAST_VERDICTS = 1_000_000
 
 # Small enough for a task's arrays to stay in the processor's cache, whatever Spark's batch size.
 _BYTES_AT_ONCE = 2**21
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -70,6 +72,15 @@ def among(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return _by_verdict(docs, chosen, "left_semi")
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have Spark send Python a few megabytes at a time, unless the session says otherwise.
+
+    Every batch is held several times over, outside the heap on which executors are sized.
+    """
+    set_default(rows.sparkSession, _BATCH_BYTES_SETTING, str(_BYTES_AT_ONCE * 7 // 4))
+    return rows
+
+
 def map_batches(
     rows: DataFrame,
     work: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]],
@@ -87,7 +98,7 @@ def map_batches(
             yield pa.RecordBatch.from_pydict(columns, layout)
         pa.default_memory_pool().release_unused()
 
-    return rows.mapInArrow(run, schema)
+    return in_small_batches(rows).mapInArrow(run, schema)
 
 
 def map_records(

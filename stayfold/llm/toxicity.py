@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from stayfold.functions.columns import named
-from stayfold.llm.corpus import held_out, map_batches, read_table, texts
+from stayfold.llm.corpus import held_out, in_small_batches, map_batches, read_table, texts
 from stayfold.llm.kernels.folding import fold, patterns
 from stayfold.llm.kernels.lexicon_fit import fit_weights
 from stayfold.llm.kernels.phrases import PhraseFinder
@@ -81,7 +81,7 @@ def drop_toxic(
 
     They are filtered where they are read, without a shuffle.
     """
-    return docs.where(_rating(docs["text"], lexicon, exceptions)["score"] < THRESHOLD)
+    return docs.where(_rating(docs, lexicon, exceptions)["score"] < THRESHOLD)
 
 
 def score_toxicity(
@@ -95,7 +95,7 @@ def score_toxicity(
     its length. From 0.5 on it predicts 1. A null or empty text scores 0. Null and repeated ids pass
     through, and no rows give no scores.
     """
-    rated = docs.select("doc_id", _rating(docs["text"], lexicon, exceptions).alias("rating"))
+    rated = docs.select("doc_id", _rating(docs, lexicon, exceptions).alias("rating"))
     predicted = f"int(rating.score >= {THRESHOLD}) AS predicted"
     return rated.selectExpr("doc_id", "rating.score", predicted, "rating.matched")
 
@@ -123,7 +123,7 @@ def learn_lexicon(
     # Of entries that explain the same, a known one is preferred, then the most specific.
     entries = sorted(seed) + sorted(candidates, key=lambda entry: (-len(entry.rstrip("*")), entry))
     kind = "array<struct<entry int, density double>>"
-    searched = examples.withColumn("hits", _search(F.col("text"), entries, exceptions, list, kind))
+    searched = examples.withColumn("hits", _search(examples, entries, exceptions, list, kind))
     found = searched.drop("text").where("size(hits) > 0").toArrow().sort_by("text_hash")
     hits = found["hits"].combine_chunks()
     weights = fit_weights(
@@ -171,8 +171,8 @@ def _candidates(examples: DataFrame, limit: int) -> list[str]:
     return [row.entry for row in leaning.orderBy(F.desc("lead"), "entry").take(limit)]
 
 
-def _rating(text: Column, lexicon: Mapping[str, float], exceptions: Sequence[str]) -> Column:
-    """A text's ``score``, and the entries that ``matched``."""
+def _rating(rows: DataFrame, lexicon: Mapping[str, float], exceptions: Sequence[str]) -> Column:
+    """Each text's ``score``, and the entries that ``matched``."""
     entries = sorted(lexicon)
 
     def rate(hits: list[tuple[int, float]]) -> dict:
@@ -180,11 +180,11 @@ def _rating(text: Column, lexicon: Mapping[str, float], exceptions: Sequence[str
         matched = [entries[entry] for entry, _ in hits]
         return {"score": 1 - math.exp(-max(evidence, 0)), "matched": matched}
 
-    return _search(text, entries, exceptions, rate, "struct<score double, matched array<string>>")
+    return _search(rows, entries, exceptions, rate, "struct<score double, matched array<string>>")
 
 
 def _search(
-    text: Column, entries: Sequence[str], exceptions: Sequence[str], report: Callable, kind: str
+    rows: DataFrame, entries: Sequence[str], exceptions: Sequence[str], report: Callable, kind: str
 ) -> Column:
     """What ``report`` makes of a text's hits: each entry's number and normalised count."""
     meanings = {it: number for number, entry in enumerate(entries) for it in patterns(entry)}
@@ -196,8 +196,9 @@ def _search(
         for batch in batches:
             yield pa.array([report(_hits(fold(it.as_py()), finder)) for it in batch], layout)
 
+    text = F.make_valid_utf8(F.nvl(in_small_batches(rows)["text"], F.lit("")))
     # Marked so that the optimizer does not evaluate it again inside later filters.
-    return F.arrow_udf(search, kind).asNondeterministic()(F.make_valid_utf8(F.nvl(text, F.lit(""))))
+    return F.arrow_udf(search, kind).asNondeterministic()(text)
 
 
 def _hits(words: str, finder: PhraseFinder) -> list[tuple[int, float]]:
