@@ -13,8 +13,10 @@ QUERY_WORDS = 2 * PASSAGE_WORDS
 SECTION_WORDS = 2 * QUERY_WORDS
 CLOSING_WORDS = 4
 ANSWER_REACH = 3 * SECTION_WORDS
-MIN_SHARED_WORDS = 4
+MIN_ITEM_WORDS = 4
+MIN_SHARED_RARE_WORDS = 4
 
+_RARE_WEIGHT = 64
 _COSINES_AT_ONCE = 2**18
 _PAIRS_AT_ONCE = 1024
 
@@ -46,7 +48,7 @@ class Items:
         self.words, self._offsets = hashed_words(table["text"].combine_chunks())
         self._answers = hashed_words(table["answer"].combine_chunks())
         lengths = np.diff(self._offsets)
-        counts = np.where(lengths < MIN_SHARED_WORDS, 0, 2 * -(-lengths // QUERY_WORDS) - 1)
+        counts = np.where(lengths < MIN_ITEM_WORDS, 0, 2 * -(-lengths // QUERY_WORDS) - 1)
         self.item_of_query = item = owners(offsets_of(counts))
         first, length, number = self._offsets[item], lengths[item], ranges(0 * counts, counts)
         start, end = (first + length * at // (counts[item] + 1) for at in (number, number + 2))
@@ -87,18 +89,18 @@ def confirm(
     at, query = STRIDE * pairs[0], pairs[1]
     own = passages.words[at[:, None] + np.arange(PASSAGE_WORDS)]
     wanted = _padded(items.words, *items.queries[:, query])
-    shared = ((wanted[:, :, None] == own[:, None, :]).any(axis=2) & (wanted != 0)).sum(axis=1)
-    at, query = at[shared >= MIN_SHARED_WORDS], query[shared >= MIN_SHARED_WORDS]
+    # Most candidates are near by chance, and share no more than a few common words with the query.
+    weights = _weights(wanted, idf)
+    shared = (weights * (wanted[:, :, None] == own[:, None, :]).any(axis=2)).sum(axis=1)
+    likely = shared >= np.minimum(MIN_SHARED_RARE_WORDS * _RARE_WEIGHT, weights.sum(axis=1) / 4)
+    at, query = at[likely], query[likely]
     if not len(at):
         return
     row = np.searchsorted(passages.starts, at + STRIDE, side="right") - 1
     first, last = passages.starts[row], passages.starts[row] + passages.lengths[row]
     section, size = _padded(items.words, *items.sections[:, query]), items.sections[1, query]
     start, end = np.maximum(at - size, first), np.minimum(at + PASSAGE_WORDS + size, last)
-    # Rare words weigh alike, or a leak would lighten its own words by making them more frequent.
-    rarity = np.minimum(idf[column_of(section, len(idf) - 1)], idf.max() / 2)
-    weights = np.ceil(16 * rarity).astype(np.int32)
-    around = _padded(passages.words, start, end - start)
+    weights, around = _weights(section, idf), _padded(passages.words, start, end - start)
     words, weight = common_subsequence(section, weights, around)
     overlap = np.minimum(words / size, weight / weights.sum(axis=1))
     enough = overlap >= min(criteria.min_overlap, criteria.min_overlap_with_answer)
@@ -140,6 +142,12 @@ def longest_run(wanted: np.ndarray, found: np.ndarray) -> np.ndarray:
     return longest.max(axis=1)
 
 
+def _weights(words: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """Rare words weigh alike, or a leak would lighten its own words by making them frequent."""
+    rarity = np.minimum(2 * idf[column_of(words, len(idf) - 1)] / idf.max(), 1)
+    return np.ceil(_RARE_WEIGHT * rarity).astype(np.int32)
+
+
 def _padded(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     steps = np.arange(lengths.max())
     return np.where(steps < lengths[:, None], words.take(starts[:, None] + steps, mode="clip"), 0)

@@ -81,12 +81,21 @@ class Passages:
         columns = self._blocks.ravel()
         counts = np.bincount(columns, minlength=self._n_columns + 1)[:-1]
         used = np.flatnonzero(counts)
-        groups = offsets_of(-(-counts[used] // STRIDE))
-        members = np.full(STRIDE * groups[-1], len(self._blocks))
-        places = np.argsort(columns, stable=True)[: counts.sum()]
-        members[ranges(STRIDE * groups[:-1], counts[used])] = places // STRIDE
-        sums = _row_sums(by_block, members.reshape(-1, STRIDE))
-        total[used] += np.add.reduceat(sums, groups[:-1])
+        blocks = np.argsort(columns, stable=True)[: counts.sum()] // STRIDE
+        total[used] += _group_sums(by_block, blocks, counts[used])
+
+
+def _group_sums(matrix: np.ndarray, members: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The sum of each group of rows, taken ``STRIDE`` at a time. The last row must be zeros."""
+    parts = -(-sizes // STRIDE)
+    starts, large = offsets_of(parts)[:-1], parts > 1
+    padded = np.full(STRIDE * (parts.sum() + 1), len(matrix) - 1)
+    padded[ranges(STRIDE * starts, sizes)] = members
+    partial = _row_sums(matrix, padded.reshape(-1, STRIDE))
+    sums = partial[starts]
+    if large.any():
+        sums[large] = _group_sums(partial, ranges(starts[large], parts[large]), parts[large])
+    return sums
 
 
 def _row_sums(matrix: np.ndarray, groups: np.ndarray) -> np.ndarray:
