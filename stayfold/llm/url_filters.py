@@ -83,17 +83,18 @@ def mine_rules(
     """The shortest token combinations that imply ``blocked``, from rows with that and a ``url``.
 
     A rule must hold for ``min_support`` of the distinct labelled URLs and for ``min_urls`` of them.
-    Null labels are skipped. A basket of n tokens has 2**n subsets, so rules are learnt from each
-    URL's first ``basket_tokens`` tokens; they are matched against all. A rule's ``anchor`` is its
-    rarest token.
+    Null labels are skipped. A basket of n tokens has 2**n subsets. So of a URL with more than
+    ``basket_tokens`` frequent tokens, those most tied to the label are mined, wherever they stand;
+    rules are matched against all. A rule's ``anchor`` is its rarest token.
     """
-    examples = _parse(labelled.selectExpr("url", "boolean(blocked) AS blocked").dropna().distinct())
-    items = f"slice(tokens, 1, {basket_tokens}) || if(blocked, array('{_BLOCKED}'), array())"
-    baskets = materialize(examples.selectExpr(f"{items} AS items"), "baskets")
-    total = baskets.count()
+    known = _parse(labelled.selectExpr("url", "boolean(blocked) AS blocked").dropna().distinct())
+    numbered = known.selectExpr("monotonically_increasing_id() AS row", "blocked", "tokens")
+    examples = materialize(numbered, "examples")
+    total = examples.count()
     needed = max(math.ceil(min_support * total), min_urls, 1)
     if needed > total:
         return literal_rows(labelled.sparkSession, [], _RULE_SCHEMA)
+    baskets = materialize(_baskets(examples, needed, basket_tokens), "baskets")
     tasks = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     model = FPGrowth(minSupport=(needed - 0.5) / total, numPartitions=tasks).fit(baskets)
     with_label = f"max(if(array_contains(items, '{_BLOCKED}'), freq, 0))"
@@ -123,16 +124,31 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     postings = F.collect_list(F.struct("confidence", "support", "antecedent")).alias("postings")
     index = materialize(rules.groupBy("anchor").agg(postings), "index")
     probes = _parse(urls.selectExpr("url", "struct(*) AS row"))
-    probes = probes.selectExpr("row", "tokens", "explode_outer(tokens) AS anchor")
+    probes = probes.selectExpr("row", "tokens", "posexplode_outer(tokens) AS (place, anchor)")
     fitting = "filter(postings, rule -> size(array_except(rule.antecedent, tokens)) = 0)"
     return (
         attach(probes, index, "anchor", spread_by="row")
+        .where("postings IS NOT NULL OR nvl(place, 0) = 0")
         .groupBy("row")
         .agg(*named(best=f"max(array_max({fitting}))"))
         .selectExpr("row.*", "array_join(best.antecedent, ' ') AS mined_rule", "best.confidence")
     )
 
 
+def _baskets(examples: DataFrame, needed: int, basket_tokens: int) -> DataFrame:
+    """Each example's label, and its tokens that enough blocked URLs have to be part of a rule."""
+    tokens = examples.selectExpr("row", "blocked", "explode_outer(tokens) AS token")
+    counts = tokens.dropna().groupBy("token").agg(*named(n="count(*)", hits="count_if(blocked)"))
+    frequent = counts.where(f"hits >= {needed}").selectExpr("token", "hits / n AS share")
+    ranked = "sort_array(collect_list(if(share IS NULL, NULL, (share, token))), false).token"
+    label = f"if(blocked, array('{_BLOCKED}'), array())"
+    return (
+        attach(tokens, materialize(frequent, "tokens"), "token", spread_by="row")
+        .groupBy("row", "blocked")
+        .agg(*named(items=f"slice({ranked}, 1, {basket_tokens}) || {label}"))
+    )
+
+
 def _shortest(rules: DataFrame) -> DataFrame:
     """The rules that are not another rule with one more token."""
     shorter = "explode(transform(antecedent, token -> array_remove(antecedent, token))) AS shorter"

@@ -5,7 +5,7 @@ from itertools import combinations
 import pytest
 
 from stayfold.llm.url_filters import judge_urls, match_rules, mine_rules, url_verdicts
-from tests.llm.support import in_order, stored, table, tuples
+from tests.llm.support import in_order, prose, stored, table, tuples
 
 PAGES = "page_id bigint, url string"
 
@@ -84,6 +84,14 @@ def test_mined_rules_judge_new_urls_but_yield_to_host_rules(spark, labelled, con
     assert judged.count() == len(rows)
 
 
+def test_a_telling_token_is_found_behind_many_that_all_urls_share(spark):
+    shared = "/".join(prose(0, 3000).split())
+    rows = [(f"http://a.io/{n}/{shared}/{'scam' * (n % 2)}", n % 2 == 1) for n in range(20)]
+    examples = table(spark, rows, "url string, blocked boolean")
+    matched = match_rules(examples, mine_rules(examples))
+    assert set(tuples(matched, "blocked", "mined_rule")) == {(False, None), (True, "path:scam")}
+
+
 def test_weak_labels_carry_over_to_urls_that_neither_rule_nor_word_names(spark):
     hosts = ["lucky-casino.io"] * 40 + ["example.com/de"] * 40 + ["example.com/en", "a.org/de"] * 20
     urls = ["http://lucky.org/", "http://example.com/a/de/", "http://other.com/"]
