@@ -16,13 +16,17 @@ _ROWS_AT_ONCE = 512
 
 
 def hashed_words(texts: pa.Array) -> Ragged:
-    """An odd 64-bit hash of each word in lower case. White space and punctuation part words."""
+    """An odd 64-bit hash of each word in lower case. White space and punctuation part words.
+
+    Chinese and Japanese are written without spaces, so each of their characters is a word.
+    """
     data, offsets = flat_bytes(pc.utf8_lower(texts))
     in_word = (data > 127) | (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10)
     # These bytes begin the spaces, quotes, dashes and symbols beyond ASCII.
     for lead, size in ((0xC2, 2), (0xE2, 3)):
         in_word[np.flatnonzero(data == lead)[:, None] + np.arange(size)] = False
-    starts, ends = runs(in_word, offsets)
+    single = np.flatnonzero(data - np.uint8(0xE3) <= 0xE9 - 0xE3)
+    starts, ends = runs(in_word, np.concatenate([offsets, single, single + 3]))
     eight_bytes = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
 
     def mixed(at: np.ndarray, end: np.ndarray) -> np.ndarray:

@@ -71,6 +71,15 @@ def test_a_short_excerpt_leaks_only_if_it_has_thirteen_words_in_a_row(spark):
     assert tuples(found, "doc_id") == [(13,)]
 
 
+def test_an_item_is_found_without_spaces_and_in_a_third_of_all_documents(spark):
+    characters = "".join(chr(0x4E00 + 37 * n) for n in range(200))
+    items = [(1, prose(1000, 30)), (2, characters[81:105])]
+    rows = [(n, inside_prose(n, items[0][1].split() * (n % 3 == 0))) for n in range(90)]
+    found = find_leaks(documents(spark, [*rows, (90, characters)]), table(spark, items, ITEMS))
+    wanted = [*((n, 1) for n in range(0, 90, 3)), (90, 2)]
+    assert tuples(found, "doc_id", "item_id") == in_order(wanted)
+
+
 def test_odd_rows_stay_and_shards_lose_no_item(spark):
     items = [(1, prose(1, 300)), (None, prose(2, 6)), (3, None), (4, ""), (5, "one")]
     leaking = [(None, inside_prose(9, items[0][1].split()[100:170])), (-7, items[1][1])]
