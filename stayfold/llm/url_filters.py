@@ -8,7 +8,7 @@ runs on the executors.
 import math
 from collections.abc import Mapping
 
-from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +31,7 @@ HOST_RULES = {
 SUSPECT_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam", "xxx")
 
 _BLOCKED = "label:blocked"
+_LONG_BASKET = 14
 _RULE_SCHEMA = "antecedent array<string>, support double, confidence double, anchor string"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _URL_PARTS = "://([^/?#]*)([^?#]*)([^#]*)"
@@ -78,14 +79,14 @@ def mine_rules(
     min_support: float = 0.002,
     min_urls: int = 5,
     min_confidence: float = 0.95,
-    basket_tokens: int = 12,
+    max_rule_tokens: int = 4,
 ) -> DataFrame:
     """The shortest token combinations that imply ``blocked``, from rows with that and a ``url``.
 
-    A rule must hold for ``min_support`` of the distinct labelled URLs and for ``min_urls`` of them.
-    Null labels are skipped. A basket of n tokens has 2**n subsets. So of a URL with more than
-    ``basket_tokens`` frequent tokens, those most tied to the label are mined, wherever they stand;
-    rules are matched against all. A rule's ``anchor`` is its rarest token.
+    A rule has up to ``max_rule_tokens``, and must hold for ``min_support`` of the distinct labelled
+    URLs and for ``min_urls`` of them. Null labels are skipped. Every token of a URL counts, however
+    long that is. Tokens that occur in exactly the same URLs say the same, so in a combination the
+    first of them stands for all. A rule's ``anchor`` is its rarest token.
     """
     known = _parse(labelled.selectExpr("url", "boolean(blocked) AS blocked").dropna().distinct())
     numbered = known.selectExpr("monotonically_increasing_id() AS row", "blocked", "tokens")
@@ -94,23 +95,23 @@ def mine_rules(
     needed = max(math.ceil(min_support * total), min_urls, 1)
     if needed > total:
         return literal_rows(labelled.sparkSession, [], _RULE_SCHEMA)
-    baskets = materialize(_baskets(examples, needed, basket_tokens), "baskets")
-    tasks = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    model = FPGrowth(minSupport=(needed - 0.5) / total, numPartitions=tasks).fit(baskets)
-    with_label = f"max(if(array_contains(items, '{_BLOCKED}'), freq, 0))"
-    counted = (
-        model.freqItemsets.groupBy(F.array_sort(F.array_remove("items", _BLOCKED)).alias("tokens"))
-        .agg(*named(urls="max(freq)", blocked=with_label))
-        .where("size(tokens) > 0")
-    )
-    itemsets = materialize(counted, "itemsets")
-    confident = itemsets.where(f"blocked > 0 AND blocked >= {min_confidence} * urls").selectExpr(
-        "tokens AS antecedent", f"blocked / {total} AS support", "blocked / urls AS confidence"
+    uses = examples.selectExpr("row", "blocked", "explode_outer(tokens) AS token")
+    figures = named(urls="count(*)", hits="count_if(blocked)", url_set="bit_xor(xxhash64(row))")
+    counted = uses.dropna().groupBy("token").agg(*figures)
+    tokens = materialize(counted.where(f"hits >= {needed}"), "tokens")
+
+    # A token that is a rule on its own is part of no other shortest rule.
+    is_confident = f"hits >= {needed} AND hits >= {min_confidence} * urls"
+    twins = tokens.where(f"NOT ({is_confident})").groupBy("urls", "url_set")
+    baskets = _baskets(uses, twins.agg(*named(token="min(token)")))
+    combined = _frequent_combinations(baskets, needed, total, max_rule_tokens)
+    itemsets = union_all([tokens.selectExpr("array(token) AS tokens", "urls", "hits"), combined])
+    confident = itemsets.where(is_confident).selectExpr(
+        "tokens AS antecedent", f"hits / {total} AS support", "hits / urls AS confidence"
     )
-    token_counts = itemsets.where("size(tokens) = 1").selectExpr("tokens[0] AS token", "urls")
     return (
-        derive(_shortest(confident), token="explode(antecedent)")
-        .join(token_counts, "token")
+        derive(_shortest(materialize(confident, "rules")), token="explode(antecedent)")
+        .join(tokens, "token")
         .groupBy("antecedent", "support", "confidence")
         .agg(*named(anchor="min_by(token, (urls, token))"))
     )
@@ -135,17 +136,35 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def _baskets(examples: DataFrame, needed: int, basket_tokens: int) -> DataFrame:
-    """Each example's label, and its tokens that enough blocked URLs have to be part of a rule."""
-    tokens = examples.selectExpr("row", "blocked", "explode_outer(tokens) AS token")
-    counts = tokens.dropna().groupBy("token").agg(*named(n="count(*)", hits="count_if(blocked)"))
-    frequent = counts.where(f"hits >= {needed}").selectExpr("token", "hits / n AS share")
-    ranked = "sort_array(collect_list(if(share IS NULL, NULL, (share, token))), false).token"
-    label = f"if(blocked, array('{_BLOCKED}'), array())"
+def _baskets(uses: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The ``items`` of each example: its label, and all of ``tokens`` that it has."""
+    wanted = materialize(tokens.selectExpr("token", "token AS item"), "tokens")
+    items = f"collect_list(item) || if(blocked, array('{_BLOCKED}'), array())"
+    by_example = attach(uses, wanted, "token", spread_by="row").groupBy("row", "blocked")
+    return materialize(by_example.agg(*named(items=items)).select("items"), "baskets")
+
+
+def _frequent_combinations(baskets: DataFrame, needed: int, total: int, longest: int) -> DataFrame:
+    """Each set of 2 to ``longest`` ``tokens`` that ``needed`` URLs have, with its counts.
+
+    FP-growth cannot stop at a length, and lists all 2**n subsets of n frequent items. So if enough
+    baskets are long to share that many, PrefixSpan grows the same patterns, up to that length.
+    """
+    support = (needed - 0.5) / total
+    if baskets.where(f"size(items) > {_LONG_BASKET}").count() < needed:
+        tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        found = FPGrowth(minSupport=support, numPartitions=tasks).fit(baskets).freqItemsets
+    else:
+        found = (
+            PrefixSpan(minSupport=support, maxPatternLength=longest + 1)
+            .findFrequentSequentialPatterns(baskets.selectExpr("array(items) AS sequence"))
+            .selectExpr("sequence[0] AS items", "freq")
+        )
+    with_label = f"max(if(array_contains(items, '{_BLOCKED}'), freq, 0))"
     return (
-        attach(tokens, materialize(frequent, "tokens"), "token", spread_by="row")
-        .groupBy("row", "blocked")
-        .agg(*named(items=f"slice({ranked}, 1, {basket_tokens}) || {label}"))
+        found.groupBy(F.array_sort(F.array_remove("items", _BLOCKED)).alias("tokens"))
+        .agg(*named(urls="max(freq)", hits=with_label))
+        .where(f"size(tokens) BETWEEN 2 AND {longest}")
     )
 
 

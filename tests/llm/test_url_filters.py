@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 from itertools import combinations
+from string import ascii_lowercase
 
 import pytest
 
@@ -54,23 +55,49 @@ def labels_table(spark, labelled):
     return table(spark, rows + dirt, "url string, blocked boolean")
 
 
-def test_mined_rules_and_their_matches_equal_brute_force(spark, labelled):
+def brute_force_rules(labelled, needed: int, confidence: float, longest: int) -> dict:
     urls, blocked = Counter(), Counter()
     for tokens, is_blocked in labelled.values():
-        subsets = [frozenset(it) for size in range(1, 5) for it in combinations(tokens, size)]
+        subsets = [frozenset(it) for n in range(longest) for it in combinations(tokens, n + 1)]
         urls.update(subsets)
         blocked.update(subsets * is_blocked)
-    confident = {it for it in urls if blocked[it] >= 12 and blocked[it] >= 0.6 * urls[it]}
-    wanted = {it for it in confident if not any(it - {token} in confident for token in it)}
+    confident = {it for it in urls if blocked[it] >= max(needed, confidence * urls[it])}
+    shortest = (it for it in confident if not any(it - {token} in confident for token in it))
+    return {it: blocked[it] / urls[it] for it in shortest}
+
+
+def test_mined_rules_and_their_matches_equal_brute_force(spark, labelled):
+    wanted = brute_force_rules(labelled, needed=12, confidence=0.6, longest=4)
     examples = labels_table(spark, labelled)
     rules = mine_rules(examples, min_support=0.03, min_confidence=0.6)
     found = {frozenset(rule.antecedent): rule.confidence for rule in rules.collect()}
-    assert found == pytest.approx({it: blocked[it] / urls[it] for it in wanted})
+    assert found == pytest.approx(wanted)
     fitting = [(url,) for url, (own, _) in labelled.items() if any(it <= own for it in wanted)]
     matched = match_rules(examples, rules).where("mined_rule IS NOT NULL")
     assert tuples(matched, "url") == in_order(fitting)
 
 
+@pytest.mark.parametrize("long_urls", [9, 200])
+def test_rules_from_urls_with_many_frequent_tokens_equal_brute_force(spark, long_urls):
+    draw, examples = random.Random(0), {}
+    for number in range(200):
+        words = draw.sample(ascii_lowercase, 20 if number < long_urls else 9)
+        blocked = {"a", "b"} <= set(words) or {"x", "y", "z"} <= set(words)
+        examples[f"http:///{'/'.join(words)}"] = {f"path:{word}" for word in words}, blocked
+    wanted = brute_force_rules(examples, needed=10, confidence=31 / 32, longest=3)
+    settings = dict(min_urls=10, min_confidence=31 / 32, max_rule_tokens=3)
+    rules = mine_rules(labels_table(spark, examples), **settings).collect()
+    assert frozenset({"path:a", "path:b"}) in wanted
+    assert {frozenset(rule.antecedent): rule.confidence for rule in rules} == pytest.approx(wanted)
+
+
+@pytest.mark.parametrize("blocked", [False, True])
+def test_labels_of_one_kind_leave_nothing_to_combine(spark, blocked):
+    rows = [(f"http://site/{number}", blocked) for number in range(10)]
+    rules = mine_rules(table(spark, rows, "url string, blocked boolean"))
+    assert tuples(rules, "antecedent") == [(["host:site"],)] * blocked
+
+
 def test_mined_rules_judge_new_urls_but_yield_to_host_rules(spark, labelled, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     urls = ["http://free.io/a/pills", "http://free.io/books", "http://casino.org/fr/", None]
