@@ -6,7 +6,7 @@ the bytes already ruled out are excluded. Escapes are estimated by method C (Mof
 
 The counts cover all training text and stay tables, so the model grows with the corpus. Tasks get
 only a bounded table of its most frequent entries, which are also the hot keys; all others are
-joined.
+joined. Without a model, a text can be scored adaptively, by counts learnt from its own start.
 """
 
 import math
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from stayfold.functions.columns import derive, named
 from stayfold.llm.corpus import columns_of, held_out, map_batches, read_table, texts
+from stayfold.llm.kernels.adaptive_ppm import adaptive_scores
 from stayfold.llm.kernels.byte_grams import MAX_ORDER, grams_of, lower_bytes, tally, words_of
 from stayfold.llm.kernels.ragged import list_array
 from stayfold.operators.keyed import lookup
@@ -32,6 +33,7 @@ FOLDS = 10
 SMOOTHING = 0.1
 
 _LONGEST_SHARED_WORD = 32
+_MAX_RESTART_BYTES = 2**24
 _PARTIAL_SCHEMA = """
     doc_id bigint, n_bytes bigint, n_tokens bigint, score double, word_score double,
     rare_grams array<bigint>, rare_words array<binary>"""
@@ -67,8 +69,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_model(docs: DataFrame, order: int = 4) -> LanguageModel:
     """Count every byte and word of ``docs``, with A to Z lower-cased. Repeated rows count again."""
-    if not 0 <= order <= MAX_ORDER:
-        raise ValueError(f"order must be from 0 to {MAX_ORDER}")
+    _check_order(order)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
@@ -128,10 +129,32 @@ def score_texts(
             "score + nvl(rest, 0) AS score",
             "n_bytes",
         )
-        .transform(derive, bits_per_byte="-score * log2(10) / (n_bytes + 1)")
+        .transform(_with_bits_per_byte)
     )
 
 
+def score_adaptively(docs: DataFrame, order: int = 4, restart_bytes: int = 2**18) -> DataFrame:
+    """One row per row of ``docs``, with the ``score`` of a model that learns the text as it reads.
+
+    This tells how well a text compresses: repetition takes few ``bits_per_byte``, and noise many.
+    It needs no training and no shuffle. Like a compressor whose memory is full, the model starts
+    afresh every ``restart_bytes``. A null or empty text is its end alone, which takes 8 bits. Null
+    and repeated ids pass through, and no rows give no scores.
+    """
+    _check_order(order)
+    if not 1 <= restart_bytes <= _MAX_RESTART_BYTES:
+        raise ValueError(f"restart_bytes must be from 1 to {_MAX_RESTART_BYTES}")
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            data, offsets = lower_bytes(batch["text"])
+            scores = adaptive_scores(*grams_of(data, offsets, order), order, restart_bytes)
+            yield {"doc_id": batch["doc_id"], "score": scores, "n_bytes": np.diff(offsets)}
+
+    schema = "doc_id bigint, score double, n_bytes bigint"
+    return _with_bits_per_byte(map_batches(texts(docs).drop("text_hash"), score, schema))
+
+
 def context_trie(model: LanguageModel) -> DataFrame:
     """One row per ``node``, which is a context of any length behind a leading 1 bit.
 
@@ -179,6 +202,15 @@ def log_probabilities(grams: DataFrame, model: LanguageModel) -> DataFrame:
     return left.where("escaped").groupBy("gram").agg(*named(score=f"sum({coded} - {uniform})"))
 
 
+def _check_order(order: int) -> None:
+    if not 0 <= order <= MAX_ORDER:
+        raise ValueError(f"order must be from 0 to {MAX_ORDER}")
+
+
+def _with_bits_per_byte(scores: DataFrame) -> DataFrame:
+    return derive(scores, bits_per_byte="-score * log2(10) / (n_bytes + 1)")
+
+
 def _last_bytes(number: str, count: str) -> str:
     """SQL for the last ``count`` bytes of ``number``, behind a 1 bit that marks their length."""
     mark = f"shiftleft(1L, 8 * ({count}))"

@@ -1,9 +1,16 @@
 import math
 from collections import Counter, defaultdict
+from itertools import batched
 
 import pytest
 
-from stayfold.llm.ppm import language_model_scores, log_probabilities, score_texts, train_model
+from stayfold.llm.ppm import (
+    language_model_scores,
+    log_probabilities,
+    score_adaptively,
+    score_texts,
+    train_model,
+)
 from tests.llm.support import (
     documents,
     in_order,
@@ -27,16 +34,18 @@ def tokens(text: str | None) -> list:
     return [*(text or "").encode().lower().split(), "end"]
 
 
-def brute_force(training: list[tuple], rows: list[tuple], order: int) -> list[tuple]:
-    trie, words = defaultdict(Counter), Counter(it for _, text in training for it in tokens(text))
-    for context, symbol in (pair for _, text in training for pair in coded(text, order)):
-        for start in range(order + 1):
-            trie[context[start:]][symbol] += 1
+class Trie:
+    def __init__(self):
+        self.counts = defaultdict(Counter)
 
-    def probability(context: bytes, symbol: int) -> float:
+    def learn(self, context: bytes, symbol: int) -> None:
+        for start in range(len(context) + 1):
+            self.counts[context[start:]][symbol] += 1
+
+    def probability(self, context: bytes, symbol: int) -> float:
         chance, excluded = 1.0, set()
-        for start in range(order + 1):
-            counts = {it: n for it, n in trie[context[start:]].items() if it not in excluded}
+        for start in range(len(context) + 1):
+            counts = {it: n for it, n in self.counts[context[start:]].items() if it not in excluded}
             mass = sum(counts.values()) + len(counts)
             if symbol in counts:
                 return chance * counts[symbol] / mass
@@ -44,6 +53,12 @@ def brute_force(training: list[tuple], rows: list[tuple], order: int) -> list[tu
             excluded.update(counts)
         return chance / (256 - len(excluded))
 
+
+def brute_force(training: list[tuple], rows: list[tuple], order: int) -> list[tuple]:
+    trie, words = Trie(), Counter(it for _, text in training for it in tokens(text))
+    for pair in (pair for _, text in training for pair in coded(text, order)):
+        trie.learn(*pair)
+    probability = trie.probability
     total = words.total()
     smoothed = total + 0.1 * (len(words) + 1)
     return [
@@ -81,6 +96,22 @@ def test_odd_rows_score_alike_when_little_is_broadcast(spark, configure, order,
     assert_scores(found, brute_force(training, rows, order))
 
 
+@pytest.mark.parametrize(("order", "restart_bytes"), [(0, 2**18), (4, 2**18), (6, 1000)])
+def test_adaptive_scores_match_a_trie_that_learns_byte_by_byte(spark, order, restart_bytes):
+    def score(text: str | None) -> float:
+        total = 0.0
+        for stretch in batched(coded(text, order), restart_bytes):
+            trie = Trie()
+            for pair in stretch:
+                total += math.log10(trie.probability(*pair))
+                trie.learn(*pair)
+        return total
+
+    scores = score_adaptively(documents(spark, odd_rows()), order, restart_bytes)
+    wanted = in_order((doc_id, score(text)) for doc_id, text in odd_rows())
+    assert tuples(scores, "doc_id", "score") == [(n, pytest.approx(it)) for n, it in wanted]
+
+
 def test_the_probabilities_after_any_context_sum_to_one(spark):
     model = train_model(documents(spark, [(1, "abracadabra"), (2, "arbadacarba")]), order=2)
     contexts = [int.from_bytes(context) for context in (b"ab", b"ra", b"za", b"zz", b"\xff\xff")]
@@ -96,4 +127,4 @@ def test_empty_tables_have_defined_scores(spark):
     nothing, rows = documents(spark, []), [(1, "ab c"), (2, None)]
     model = train_model(nothing)
     assert_scores(score_texts(documents(spark, rows), model), brute_force([], rows, 4))
-    assert score_texts(nothing, model).isEmpty()
+    assert score_texts(nothing, model).isEmpty() and score_adaptively(nothing).isEmpty()
