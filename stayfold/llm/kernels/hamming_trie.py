@@ -1,6 +1,6 @@
 """Join binary tries of 64-bit keys with themselves, to link keys that differ in few bits."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -22,15 +22,18 @@ class _Tries(NamedTuple):
     child: np.ndarray
 
 
-def connect(keys: np.ndarray, offsets: np.ndarray, across: np.ndarray, budget: int) -> np.ndarray:
+def connect(
+    keys: np.ndarray, offsets: np.ndarray, across: np.ndarray, budget: int | Sequence[int]
+) -> np.ndarray:
     """For each key, the position of the first key of its run that a chain of links reaches.
 
-    Each run is sorted and distinct. Keys link if at most ``budget`` bits differ. A run marked
-    ``across`` is made of two nodes, and only links from one to the other are sought. Links are
-    merged as they are found, so a dense cluster never has its pairs listed.
+    Each run is sorted and distinct. A pair of nodes is dropped once more than ``budget`` bits
+    differ, which may be given for each depth from 0 to 64. A run marked ``across`` is made of two
+    nodes, and only links from one to the other are sought. Links are merged as they are found, so a
+    dense cluster never has its pairs listed.
     """
-    root = np.arange(len(keys))
-    for left, right in _links(keys, _build(keys, offsets), across, budget):
+    root, budgets = np.arange(len(keys)), np.full(65, budget, np.uint8)
+    for left, right in _links(keys, _build(keys, offsets), across, budgets):
         while (apart := root[left] != root[right]).any():
             left, right = root[left[apart]], root[right[apart]]
             np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
@@ -61,7 +64,7 @@ def _build(keys: np.ndarray, offsets: np.ndarray) -> _Tries:
 
 
 def _links(
-    keys: np.ndarray, tries: _Tries, across: np.ndarray, budget: int
+    keys: np.ndarray, tries: _Tries, across: np.ndarray, budgets: np.ndarray
 ) -> Iterator[np.ndarray]:
     """Walk pairs of nodes depth first, a bounded number at a time, down to pairs of keys."""
     first, open_bits, child = tries
@@ -74,8 +77,9 @@ def _links(
             continue
         unknown = open_bits[pairs].max(axis=0)
         differing = np.bitwise_count(np.bitwise_xor(*keys[first[pairs]]) >> unknown)
-        yield first[pairs[:, (differing <= budget) & (unknown == 0)]]
-        pairs = pairs[:, (differing <= budget) & (unknown > 0)]
+        near = differing <= budgets[64 - unknown]
+        yield first[pairs[:, near & (unknown == 0)]]
+        pairs = pairs[:, near & (unknown > 0)]
         if pairs.size:
             wide, narrow = np.where(np.greater(*open_bits[pairs]), pairs, pairs[::-1])
             same = wide == narrow

@@ -102,11 +102,22 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return map_batches(texts(docs), fingerprint, schema)
 
 
+def error_budgets(max_distance: int) -> list[int]:
+    """How many bits may differ down to each depth from 0 to 64: one more with every block.
+
+    Cut a ring of 64 bits into ``max_distance + 1`` blocks. Near fingerprints differ in fewer bits
+    than there are blocks. So, by the cycle lemma (Dvoretzky and Motzkin, 1947), there is a block
+    from which on any n blocks hold fewer than n of those bits.
+    """
+    block = 64 // (max_distance + 1)
+    return [min(max(depth - 1, 0) // block, max_distance) for depth in range(65)]
+
+
 def spanning_links(distinct: DataFrame, max_distance: int, task_keys: int) -> DataFrame:
     """Links from ``a`` to ``b`` that connect the same fingerprints as all near pairs would.
 
-    Cut into ``max_distance + 1`` blocks, two near fingerprints agree in a whole one. So there is a
-    trie for each block, rotated to the front, and in its top levels a node pairs only with itself.
+    There is a trie for each block, rotated to the front, and in one of them a near pair keeps
+    within the ``error_budgets``. In the top levels a node therefore pairs only with itself.
     A row says that the node of its ``key`` meets the node whose prefix is ``partner``.
     """
     if not 0 <= max_distance < 64 or task_keys < 2:
@@ -135,7 +146,7 @@ def spanning_links(distinct: DataFrame, max_distance: int, task_keys: int) -> Da
         depth += bits
         children = f"transform(sequence(0, {2**bits - 1}), low -> shiftleft(partner, {bits}) | low)"
         deeper = paired.where("alive").selectExpr("turn", "key", f"explode({children}) AS partner")
-        near = f"bit_count({_prefix(depth)} ^ partner) <= {max_distance}"
+        near = f"bit_count({_prefix(depth)} ^ partner) <= {error_budgets(max_distance)[depth]}"
         rows = materialize(deeper.where(near), "pairs")
 
 
@@ -146,7 +157,7 @@ def _walk_in_tasks(pairs: DataFrame, max_distance: int) -> DataFrame:
             keys, run = batch["keys"].flatten().to_numpy().view(np.uint64), owners(offsets)
             keys = keys[np.lexsort((keys, run))]
             across = batch["across"].to_numpy(zero_copy_only=False)
-            root = connect(keys, offsets, across, max_distance)
+            root = connect(keys, offsets, across, error_budgets(max_distance))
             linked, signed = root != np.arange(len(keys)), keys.view(np.int64)
             turn = batch["turn"].to_numpy()[run[linked]]
             yield {"turn": turn, "a": signed[linked], "b": signed[root[linked]]}

@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from stayfold.llm.components import connected_components
 from stayfold.llm.kernels.hamming_trie import connect
 from stayfold.llm.simhash import (
     drop_near_duplicates,
+    error_budgets,
     fingerprints,
     near_duplicate_groups,
     simhash_groups,
@@ -67,6 +69,18 @@ def test_the_trie_walk_matches_brute_force(distance, bits):
     assert np.array_equal(found, np.concatenate(wanted))
 
 
+@pytest.mark.parametrize("distance", [1, 2, 3, 4, 6, 20, 40])
+def test_wherever_bits_differ_one_rotation_keeps_within_the_budgets(distance):
+    draw = random.Random(0)
+    drawn = (draw.sample(range(64), distance) for _ in range(20_000))
+    places = np.array(list(combinations(range(64), distance) if distance <= 4 else drawn))
+    budgets, found = np.array(error_budgets(distance)), np.zeros(len(places), bool)
+    for block in range(distance + 1):
+        depths = np.sort((places - block * (64 // (distance + 1))) % 64 + 1)
+        found |= (budgets[depths] > np.arange(distance)).all(axis=1)
+    assert found.all() and budgets[64] == distance
+
+
 @pytest.mark.parametrize(("distance", "task_keys"), [(3, 40), (4, 1000)])
 def test_crowded_nodes_are_split_without_losing_a_link(spark, distance, task_keys):
     keys = sorted(map(signed, wandering(0, 400, range(64))))
