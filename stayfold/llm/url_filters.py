@@ -6,7 +6,7 @@ runs on the executors.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,6 +47,7 @@ def judge_urls(
     labelled: DataFrame | None = None,
     *,
     host_rules: Mapping[str, str] = HOST_RULES,
+    suspect_words: Sequence[str] = SUSPECT_WORDS,
     **mining,
 ) -> DataFrame:
     """One row per row of ``pages``: ``host``, ``path``, the host ``rule`` and the ``verdict``.
@@ -54,7 +55,7 @@ def judge_urls(
     The longest host rule that fits decides; of equally long ones, the one with the longer host.
     Without one, a URL is blocked if a rule of ``mine_rules`` fits; the most confident is shown as
     ``mined_rule``. Rules are mined from ``labelled``. Without that, the pages label themselves: as
-    blocked if a host rule says so or the host has one of ``SUSPECT_WORDS``.
+    blocked if a host rule says so or the host has one of ``suspect_words``.
 
     A null URL, or one without ``://``, has an empty host and path and no tokens, and is allowed.
     Null and repeated ids pass through, and no pages give no verdicts.
@@ -65,8 +66,9 @@ def judge_urls(
     ruled = derive(ruled, ruling=F.try_element_at(verdicts, "rule"))
     ruled = materialize(derive(ruled, row="monotonically_increasing_id()"), "urls")
     if labelled is None:
-        suspect = rf"arrays_overlap(split(host, r'\P{{L}}'), array{SUSPECT_WORDS})"
-        labelled = ruled.selectExpr("url", f"ruling <=> 'block' OR {suspect} AS blocked")
+        words = literal_value(list(suspect_words), "array<string>")
+        blocked = F.expr("ruling <=> 'block'") | F.arrays_overlap(F.split("host", r"\P{L}"), words)
+        labelled = ruled.select("url", blocked.alias("blocked"))
     matched = match_rules(ruled.where("rule IS NULL"), mine_rules(labelled, **mining))
     judged = union_all([ruled.where("rule IS NOT NULL"), matched])
     verdict = "coalesce(ruling, if(mined_rule IS NULL, 'allow', 'block')) AS verdict"

@@ -130,6 +130,12 @@ def test_weak_labels_carry_over_to_urls_that_neither_rule_nor_word_names(spark):
     ]
 
 
+def test_suspect_words_of_ones_own_replace_the_usual_ones(spark):
+    urls = [f"http://{site}/{number}" for site in ("warez", "casino") for number in range(5)]
+    judged = judge_urls(pages(spark, urls), suspect_words=["warez"])
+    assert set(tuples(judged, "host", "verdict")) == {("warez", "block"), ("casino", "allow")}
+
+
 def test_every_page_gets_one_verdict_and_no_pages_none(spark, small_data):
     judged = url_verdicts(spark, small_data).where("verdict IN ('allow', 'block')")
     wanted = in_order((page["page_id"],) for page in stored(small_data, "pages"))
