@@ -9,21 +9,28 @@ SPACE = "▁"
 
 # Field numbers and enumerations of SentencePiece's model format.
 _PIECES, _TRAINER, _TEXT, _SCORE, _KIND, _MODEL_TYPE, _SPACE_AS_SUFFIX = 1, 2, 1, 2, 3, 3, 24
-_NORMAL, _USER_DEFINED, _UNUSED, _BYTE = 1, 4, 5, 6
+_NORMAL, _UNKNOWN, _USER_DEFINED, _UNUSED, _BYTE = 1, 2, 4, 5, 6
 _UNIGRAM, _BPE = 1, 2
 
 
 def lattice_tables(model: bytes) -> dict:
-    """The pieces, with plain spaces, their scores, their trie and, for BPE, how they are merged."""
+    """The pieces, with plain spaces, their scores, their trie and, for BPE, how they are merged.
+
+    A model without byte fallback is lent byte pieces, whose ids follow its own ``n_pieces``.
+    """
     fields = list(_fields(model))
     entries = [dict(_fields(value)) for number, value in fields if number == _PIECES]
     trainer = dict(_fields(dict(fields).get(_TRAINER, b"")))
     kinds = [entry.get(_KIND, _NORMAL) for entry in entries]
     model_type = trainer.get(_MODEL_TYPE, _UNIGRAM)
-    if model_type not in (_UNIGRAM, _BPE) or kinds.count(_BYTE) != 256:
-        raise ValueError("Only unigram and BPE models with byte fallback are supported")
+    if model_type not in (_UNIGRAM, _BPE) or _UNKNOWN not in kinds:
+        raise ValueError("Only SentencePiece's unigram and BPE models are supported")
     if {_USER_DEFINED, _UNUSED} & set(kinds) or trainer.get(_SPACE_AS_SUFFIX):
         raise ValueError("User-defined pieces, unused pieces and trailing spaces are not supported")
+    n_pieces = len(entries)
+    if _BYTE not in kinds:
+        entries += [{_TEXT: b"<0x%02X>" % byte} for byte in range(256)]
+        kinds += [_BYTE] * 256
     spelled = [_spelling(entry[_TEXT], kind) for entry, kind in zip(entries, kinds)]
     ids = {spelled[number]: number for number, kind in enumerate(kinds) if kind == _NORMAL}
     if any(character.encode() not in ids for character in set(b"".join(ids).decode())):
@@ -32,6 +39,7 @@ def lattice_tables(model: bytes) -> dict:
     scores = [struct.unpack("<f", entry.get(_SCORE, bytes(4)))[0] for entry in entries]
     tables = {"spelled": spelled, "ids": ids, "byte_ids": np.array([it for _, it in fallback])}
     tables |= {"scores": np.array(scores), "model": model, **_trie(ids)}
+    tables |= {"n_pieces": n_pieces, "unknown_id": kinds.index(_UNKNOWN)}
     return tables | (_merge_histories(ids, scores) if model_type == _BPE else {})
 
 

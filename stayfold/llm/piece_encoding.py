@@ -29,6 +29,7 @@ from stayfold.llm.corpus import (
     texts,
     tokenizer_file,
 )
+from stayfold.llm.kernels.byte_grams import runs
 from stayfold.llm.kernels.piece_lattice import Chunk, Lattice, State
 from stayfold.llm.kernels.piece_model import SPACE, lattice_tables
 from stayfold.llm.kernels.ragged import flat_bytes, list_array, offsets_of
@@ -53,8 +54,9 @@ def encode_pieces(
 
     The ids are those that SentencePiece gives for the whole text, whatever ``chunk_bytes`` is; only
     paths of a unigram model that tie may be chosen otherwise. ``round_trip`` says that they decode
-    to the text, which fails where normalising loses something: SentencePiece reads U+2581 as a
-    space. A null or empty text has no ids. Null and repeated ids pass through; no rows give none.
+    to the text, which fails where the model loses something: SentencePiece reads U+2581 as a space,
+    and without byte fallback gives one unknown id for a run of characters that it lacks. A null or
+    empty text has no ids. Null and repeated ids pass through; no rows give none.
     """
     tables = _share_model(docs.sparkSession, model_path)
     if chunk_bytes < Lattice(tables.value).shortest_chunk:
@@ -64,7 +66,7 @@ def encode_pieces(
         lattice, speller = Lattice(tables.value), _Speller(tables.value)
         for batch in batches:
             whole = [(speller.normalise(it), State(), State()) for it in batch["text"].to_pylist()]
-            ids = list_array(*lattice.trace(whole))
+            ids = speller.in_vocabulary(list_array(*lattice.trace(whole)))
             same = pc.equal(speller.decode(ids), batch["text"])
             yield {"doc_id": batch["doc_id"], "ids": ids, "round_trip": same}
 
@@ -79,7 +81,7 @@ def encode_pieces(
         .groupBy("sequence", "doc_id", "text_hash")
         .agg(*named(n_chunks="int(count(*))", ids=in_order))
     )
-    giant = derive(_decode(joined, tables), round_trip=f"{TEXT_HASH} = text_hash")
+    giant = derive(_decode(joined, tables, traced=True), round_trip=f"{TEXT_HASH} = text_hash")
     columns = ["doc_id", "n_chunks", "bigint(size(ids)) AS n_tokens", "ids", "round_trip"]
     return single.selectExpr(*columns).union(giant.selectExpr(*columns))
 
@@ -99,12 +101,24 @@ class _Speller:
 
     def __init__(self, tables: dict):
         self._normaliser = SentencePieceProcessor(model_proto=tables["model"])
-        self._spelled = pa.array([*tables["spelled"], b""], pa.large_binary())
+        self._n_pieces, self._unknown_id = tables["n_pieces"], tables["unknown_id"]
+        self._spelled = pa.array([*tables["spelled"][: self._n_pieces], b""], pa.large_binary())
         self._prefix = b" " if self.normalise("a").startswith(b" ") else b""
 
     def normalise(self, text: str) -> bytes:
         return self._normaliser.normalize(text).replace(SPACE, " ").encode()
 
+    def in_vocabulary(self, paths: pa.Array) -> pa.Array:
+        """Put one unknown id in the place of each run of bytes that the model has no ids for."""
+        flat = paths.flatten().to_numpy()
+        kept = flat < self._n_pieces
+        if kept.all():
+            return paths
+        ids = np.where(kept, flat, self._unknown_id)
+        offsets = offsets_of(paths.value_lengths().to_numpy())
+        kept[runs(~kept, offsets)[0]] = True
+        return list_array(ids[kept], offsets_of(kept)[offsets])
+
     def decode(self, ids: pa.Array) -> pa.Array:
         flat = ids.flatten().fill_null(-1).to_numpy().view(np.uint32)
         data, ends = flat_bytes(self._spelled.take(np.minimum(flat, len(self._spelled) - 1)))
@@ -161,10 +175,14 @@ def _backtrace(chunks: DataFrame, states: DataFrame, tables: Broadcast) -> DataF
     return map_batches(bounded, trace, f"{_CHUNK}, doc_id bigint, text_hash bigint, ids array<int>")
 
 
-def _decode(rows: DataFrame, tables: Broadcast) -> DataFrame:
+def _decode(rows: DataFrame, tables: Broadcast, traced: bool = False) -> DataFrame:
+    """Add the ``text`` of ``ids``, which if just ``traced`` are first put in the model's terms."""
+
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         speller = _Speller(tables.value)
-        return (columns_of(batch) | {"text": speller.decode(batch["ids"])} for batch in batches)
+        for batch in batches:
+            ids = speller.in_vocabulary(batch["ids"]) if traced else batch["ids"]
+            yield columns_of(batch) | {"ids": ids, "text": speller.decode(ids)}
 
     columns = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
     return map_batches(rows, decode, f"{columns}, text string", heavy="ids")

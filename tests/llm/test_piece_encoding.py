@@ -19,16 +19,16 @@ def library_ids(rows: list[tuple], path: str) -> list[tuple]:
     return in_order((doc_id, library.encode(text or "")) for doc_id, text in rows)
 
 
-def unigram_model(scores: dict[str, float]) -> bytes:
-    """A model file written by hand: pieces, a trainer with byte fallback, a plain normaliser."""
-    pieces = [("<unk>", 0, 2), *((f"<0x{byte:02X}>", 0, 6) for byte in range(256))]
+def model_file(scores: dict[str, float], bpe: bool = False, fallback: bool = True) -> bytes:
+    """A model file written by hand: pieces, the kind of trainer, a plain normaliser."""
+    pieces = [("<unk>", 0, 2), *((f"<0x{byte:02X}>", 0, 6) for byte in range(256 * fallback))]
     pieces += [(piece, score, 1) for piece, score in scores.items()]
     entries = (
         b"\n%c%b\x15%b\x18%c" % (len(text.encode()), text.encode(), struct.pack("<f", score), kind)
         for text, score, kind in pieces
     )
     listed = b"".join(b"\n%c%b" % (len(entry), entry) for entry in entries)
-    return listed + b"\x12\x05\x18\x01\x98\x02\x01" + b"\x1a\x02\x20\x00"
+    return listed + b"\x12\x05\x18%c\x98\x02%c" % (1 + bpe, fallback) + b"\x1a\x02\x20\x00"
 
 
 def test_ids_equal_the_library_and_decode_to_the_text(spark, medium_data):
@@ -56,12 +56,25 @@ def test_cuts_inside_words_and_runs_change_no_id(spark, small_data, chunk_bytes)
 def test_a_unigram_model_gives_the_best_path_across_chunks(spark, tmp_path, chunk_bytes):
     draw, path = random.Random(0), tmp_path / "made_up.model"
     pieces = ["".join(letters) for size in range(1, 5) for letters in product("abé", repeat=size)]
-    path.write_bytes(unigram_model({it: -draw.uniform(1, 9) for it in [*pieces, "▁", "▁a", "▁ba"]}))
+    path.write_bytes(model_file({it: -draw.uniform(1, 9) for it in [*pieces, "▁", "▁a", "▁ba"]}))
     rows = [(n, "".join(draw.choices("abé z", [90, 90, 90, 1, 1], k=30 * n))) for n in range(12)]
     encoded = encode_pieces(documents(spark, rows), str(path), chunk_bytes=chunk_bytes, fan_in=3)
     assert tuples(encoded, "doc_id", "ids") == library_ids(rows, str(path))
 
 
+@pytest.mark.parametrize("bpe", [False, True])
+def test_without_byte_fallback_a_run_of_unknown_characters_is_one_id(spark, tmp_path, bpe):
+    draw, path = random.Random(0), tmp_path / "made_up.model"
+    pieces = ["".join(letters) for size in range(1, 4) for letters in product("abé", repeat=size)]
+    scores = {it: -draw.uniform(1, 9) for it in [*pieces, "▁", "▁a"]}
+    path.write_bytes(model_file(scores, bpe, fallback=False))
+    rows = [(n, "".join(draw.choices("abé z漢", k=12 * n)) + "z") for n in range(12)]
+    rows += [(20, "a" + "漢" * 200 + "b"), (21, "ab é"), (22, None)]
+    encoded = encode_pieces(documents(spark, rows), str(path), chunk_bytes=64).cache()
+    assert tuples(encoded, "doc_id", "ids") == library_ids(rows, str(path))
+    assert tuples(encoded.where("round_trip"), "doc_id") == [(21,), (22,)]
+
+
 def test_losses_are_reported_and_odd_ids_decode(spark):
     path = tokenizer_file(MODEL)
     assert not encode_pieces(documents(spark, [(1, "a▁b")]), path).first().round_trip
