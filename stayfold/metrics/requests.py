@@ -5,6 +5,7 @@ so nothing that a caller writes reaches Spark as query text.
 """
 
 import logging
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -34,6 +35,7 @@ DEFAULT_GRAIN = "month"
 DEFAULT_ROWS = 100
 MAX_ROWS = 1000
 MAX_OPERANDS = 100
+# Each request of a scan takes one bit of a 64-bit number.
 REQUESTS_PER_SCAN = 50
 
 PERIOD = "period_start"
@@ -208,9 +210,9 @@ def _answer(wide: DataFrame, requests: Sequence[MetricRequest]) -> DataFrame:
 
     # A request without groups has one line even if no booking passes its filters.
     ungrouped = [request.request_id for request in requests if not request.group_names]
-    rows = keeping_groups(_rows_per_request(wide, requests, keys, types), "request_id", ungrouped)
-    measures = [_where_needed(measure, requests) for measure in GOVERNED.measures_of(metrics)]
-    measured = rows.groupBy("request_id", *keys.values()).agg(*measures)
+    measures = GOVERNED.measures_of(metrics)
+    rows = keeping_groups(_subtotals(wide, requests, keys, measures), "request_id", ungrouped)
+    measured = rows.groupBy("request_id", *keys.values()).agg(*map(_from_subtotals, measures))
 
     cells = F.array(*(_sortable(key, types[name]) for name, key in keys.items()))
     described = derive(measured, _cells=cells, _asked=_settings_of_request(requests, groups))
@@ -233,30 +235,53 @@ def _answer(wide: DataFrame, requests: Sequence[MetricRequest]) -> DataFrame:
     )
 
 
-def _rows_per_request(
+def _subtotals(
     wide: DataFrame,
     requests: Sequence[MetricRequest],
     keys: Mapping[str, str],
-    types: Mapping[str, T.DataType],
+    measures: Sequence[Measure],
 ) -> DataFrame:
-    """Each booking once per request that keeps it, with nulls in the keys the request ignores."""
-    tests = [passes(request.filters, types) for request in requests]
-    keepers = [F.when(test, F.expr(f"{r.request_id}L")) for r, test in zip(requests, tests)]
-    kept = wide.where(reduce(or_, tests))
-    rows = kept.withColumn("request_id", F.explode(F.array(*keepers))).dropna(subset="request_id")
-    choices = {name: [F.lit(None).cast(types[name])] for name in keys}
-    for request in requests:
-        own = F.expr(f"request_id = {request.request_id}L")
-        for name, value in request.groups().items():
-            choices[name].append(F.when(own, value))
-    return derive(rows, **{keys[name]: F.coalesce(*values) for name, values in choices.items()})
-
-
-def _where_needed(measure: Measure, requests: Sequence[MetricRequest]) -> Column:
-    """A measure for only the requests that use it, which spares the others its distinct values."""
-    users = [str(r.request_id) for r in requests if measure in GOVERNED.measures_of(r.metrics)]
-    value = f"if(request_id IN ({', '.join(users)}), {measure.expression}, NULL)"
-    return replace(measure, expression=value).column()
+    """Each request's ``measures`` over parts of its groups, with nulls in the keys it ignores.
+
+    Requests that group alike share one copy of a booking, with a bit for each that keeps it, and
+    only the sums are copied per request. The column of a distinct count holds the values to count.
+    """
+    types, alike = _column_types(wide), defaultdict(list)
+    for bit, request in enumerate(requests):
+        period = request.time_dimension and (request.time_dimension, request.time_grain)
+        counted = frozenset(filter(_is_distinct, GOVERNED.measures_of(request.metrics)))
+        alike[frozenset(request.dimensions), period, counted].append(bit)
+    tests, copies = [passes(request.filters, types) for request in requests], []
+    choices = defaultdict(list, {keys[name]: [F.lit(None).cast(types[name])] for name in keys})
+    for (*_, counted), bits in alike.items():
+        copies.append(sum(F.when(tests[bit], F.expr(f"{2**bit}L")).otherwise(0) for bit in bits))
+        own = F.expr(f"(_keepers & {sum(2**bit for bit in bits)}L) != 0")
+        for name, value in requests[bits[0]].groups().items():
+            choices[keys[name]].append(F.when(own, value))
+        for measure in counted:
+            choices[measure.name].append(F.when(own, F.expr(measure.expression)))
+    ids = ", ".join(f"{request.request_id}L" for request in requests)
+    keepers = f"explode(filter(array({ids}), (id, bit) -> getbit(_keepers, bit) = 1))"
+    return (
+        wide.where(reduce(or_, tests))
+        .withColumn("_keepers", F.explode(F.array(*copies)))
+        .where("_keepers != 0")
+        .groupBy("_keepers", *(F.coalesce(*it).alias(name) for name, it in choices.items()))
+        .agg(F.count("*"), *(it.column() for it in measures if not _is_distinct(it)))
+        .transform(derive, request_id=keepers)
+    )
+
+
+def _from_subtotals(measure: Measure) -> Column:
+    if _is_distinct(measure):
+        return replace(measure, expression=measure.name).column()
+    if measure.aggregation == "count":
+        return F.expr(f"nvl(sum({measure.name}), 0) AS {measure.name}")
+    return measure.summed()
+
+
+def _is_distinct(measure: Measure) -> bool:
+    return measure.aggregation == "count_distinct"
 
 
 def _settings_of_request(requests: Sequence[MetricRequest], groups: Sequence[str]) -> Column:

@@ -132,6 +132,27 @@ def test_saved_requests_push_what_any_of_them_keeps_into_the_scan(spark, tmp_pat
     assert "Or(EqualTo(bedrooms,2),EqualTo(host_id,2))" in plan
 
 
+def test_requests_that_group_alike_get_the_answers_they_would_alone(spark, tmp_path, wide):
+    metrics = ["total_revenue", "cancellation_rate", "active_listings_count"]
+    overlapping = [["1"], ["1", "2"], ["2", "3"], ["99"]]
+    requests = [
+        dict(
+            request_id=n,
+            metrics=[metrics[n % 3]],
+            dimensions=["country"],
+            filters=[dict(field="bedrooms", operands=overlapping[n % 4])],
+        )
+        for n in range(53)
+    ]
+    saved = read_input(spark, write_inputs(tmp_path, metric_requests=requests), "metric_requests")
+    answers = answer_requests(wide, saved).orderBy("row_no").collect()
+    for n in [0, *range(41, 53)]:
+        filters = {"bedrooms": overlapping[n % 4]}
+        alone = query_metrics(wide, [metrics[n % 3]], ["country"], filters=filters).collect()
+        together = [(*it.group_values, it.metric_value) for it in answers if it.request_id == n]
+        assert together == [(country, value and float(value)) for country, value in alone]
+
+
 def test_an_operand_that_looks_like_sql_is_only_a_value(wide):
     # A made-up injection attempt.
     hostile = {"country": "Norvany' OR '1'='1"}
