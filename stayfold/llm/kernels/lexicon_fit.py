@@ -6,6 +6,7 @@ WEIGHTS = (0.0, 0.25, 0.35, 0.5, 0.7, 1.0, 1.5, 2.0, 4.0)
 LABEL_NOISE = 0.02
 
 _REWEIGHTING_GAIN = 0.5
+_GAIN_STEP = 2.0**-16
 
 
 def fit_weights(
@@ -37,6 +38,23 @@ def fit_weights(
     return weights
 
 
+def gains_of_adding(
+    evidence: np.ndarray,
+    toxic: np.ndarray,
+    example: np.ndarray,
+    entry: np.ndarray,
+    density: np.ndarray,
+) -> list[np.ndarray]:
+    """For each positive weight, what each new ``entry`` adds to examples that have ``evidence``.
+
+    Gains are multiples of a power of two, so they add up to the same in any order.
+    """
+    known, is_toxic = evidence[example], toxic[example]
+    now = _log_likelihood(evidence, toxic)[example]
+    gains = (_log_likelihood(known + it * density, is_toxic) - now for it in WEIGHTS[1:])
+    return [np.bincount(entry, np.rint(it / _GAIN_STEP)) * _GAIN_STEP for it in gains]
+
+
 def _log_likelihood(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     clean = LABEL_NOISE + (1 - 2 * LABEL_NOISE) * np.exp(-evidence)
     return np.log(np.where(toxic, 1 - clean, clean))

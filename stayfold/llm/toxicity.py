@@ -8,6 +8,8 @@ common English insults and learns further entries, in any language, from labelle
 import math
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +21,9 @@ from pyspark.sql.types import DataType
 from stayfold.functions.columns import named
 from stayfold.llm.corpus import held_out, in_small_batches, map_batches, read_table, texts
 from stayfold.llm.kernels.folding import fold, patterns
-from stayfold.llm.kernels.lexicon_fit import fit_weights
+from stayfold.llm.kernels.lexicon_fit import WEIGHTS, fit_weights, gains_of_adding
 from stayfold.llm.kernels.phrases import PhraseFinder
-from stayfold.sources.scratch import materialize
+from stayfold.sources.scratch import materialize, short_lived_results
 
 # Common English abuse by starting weight: threats, names, then words with innocent uses too.
 SEED_ENTRIES = {
@@ -57,6 +59,9 @@ STEM_LENGTHS = range(4, 11)
 # A longer word is tried only by its stems.
 LONGEST_WORD = 40
 
+# Counted in every example, so its row holds the totals.
+_EVERY_TEXT = ""
+
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's score, by a lexicon learnt from the labels of those not ``held_out``."""
@@ -113,21 +118,50 @@ def learn_lexicon(
     """``seed``, reweighted and extended to fit ``labels`` of ``doc_id`` and ``toxic``.
 
     At most ``max_per_label`` toxic and as many clean documents are used, chosen by a hash of their
-    id. Exact copies count once, as toxic if any is. The ``max_candidates`` words and stems that
-    lean most to the toxic ones are tried, and one is taken if it adds ``min_gain`` to the
-    log-likelihood: by default, if it explains about three more labels. Null labels are skipped, and
-    without any labels the seed is returned.
+    id. Exact copies count once, as toxic if any is. A word or stem that leans to the toxic ones is
+    taken if it adds ``min_gain`` to the log-likelihood: by default, if it explains about three more
+    labels. Null labels are skipped, and without any labels the seed is returned.
+
+    The most promising ``max_candidates`` are fitted at a time. All others are then ranked anew on
+    what the lexicon still leaves unexplained, until none of them adds ``min_gain``.
     """
     examples = materialize(_examples(docs, labels, max_per_label), "examples")
-    candidates = set(_candidates(examples, max_candidates)) - set(seed)
-    # Of entries that explain the same, a known one is preferred, then the most specific.
-    entries = sorted(seed) + sorted(candidates, key=lambda entry: (-len(entry.rstrip("*")), entry))
+    lexicon, tried = dict(seed), set(seed)
+    while True:
+        gains = _candidates(examples, lexicon, exceptions, tried, max_candidates)
+        tried.update(gains)
+        further = {*lexicon, *gains} - set(seed)
+        # Of entries that explain the same, a known one is preferred, then the most specific.
+        entries = sorted(seed) + sorted(further, key=lambda entry: (-len(entry.rstrip("*")), entry))
+        before, lexicon = lexicon, _fit(examples, entries, lexicon, exceptions, min_gain)
+        if not gains or (lexicon == before and min(gains.values()) <= min_gain):
+            return lexicon
+
+
+def _examples(docs: DataFrame, labels: DataFrame, max_per_label: int) -> DataFrame:
+    known = labels.selectExpr("doc_id", "int(toxic) = 1 AS toxic").dropna().distinct()
+    toxic, clean = (
+        known.where(side).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_per_label)
+        for side in ("toxic", "NOT toxic")
+    )
+    labelled = texts(docs).join(F.broadcast(toxic.union(clean)), "doc_id")
+    return labelled.groupBy("text_hash", "text").agg(*named(toxic="max(toxic)"))
+
+
+def _fit(
+    examples: DataFrame,
+    entries: Sequence[str],
+    start: Mapping[str, float],
+    exceptions: Sequence[str],
+    min_gain: float,
+) -> dict[str, float]:
+    """Those of ``entries`` that earn a weight, beginning with the weights in ``start``."""
     kind = "array<struct<entry int, density double>>"
     searched = examples.withColumn("hits", _search(examples, entries, exceptions, list, kind))
     found = searched.drop("text").where("size(hits) > 0").toArrow().sort_by("text_hash")
     hits = found["hits"].combine_chunks()
     weights = fit_weights(
-        np.array([seed.get(entry, 0.0) for entry in entries], float),
+        np.array([start.get(entry, 0.0) for entry in entries], float),
         found["toxic"].to_numpy(),
         hits.value_parent_indices().to_numpy(),
         *(column.to_numpy() for column in hits.flatten().flatten()),
@@ -136,39 +170,72 @@ def learn_lexicon(
     return {entry: weight for entry, weight in zip(entries, weights.tolist()) if weight}
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_per_label: int) -> DataFrame:
-    known = labels.selectExpr("doc_id", "int(toxic) = 1 AS toxic").dropna().distinct()
-    toxic, clean = (
-        known.where(side).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_per_label)
-        for side in ("toxic", "NOT toxic")
-    )
-    labelled = texts(docs).join(F.broadcast(toxic.union(clean)), "doc_id")
-    return labelled.groupBy("text_hash", "text").agg(*named(toxic="max(toxic)"))
-
+def _candidates(
+    examples: DataFrame,
+    lexicon: Mapping[str, float],
+    exceptions: Sequence[str],
+    tried: set[str],
+    limit: int,
+) -> dict[str, float]:
+    """The words and stems not yet ``tried`` that would add most to ``lexicon``, with their gains.
 
-def _candidates(examples: DataFrame, limit: int) -> list[str]:
-    """The words and stems whose share of toxic examples most exceeds twice that of clean ones."""
+    Each has over twice the share of the toxic examples, or of those still missed, as of the clean.
+    """
+    counted = _term_figures(examples, lexicon, exceptions).where("toxic > 1")
+    with short_lived_results(examples.sparkSession):
+        terms = materialize(counted, "terms")
+        total = terms.where(terms.entry == _EVERY_TEXT).first()
+        if total is None:
+            return {}
+        share = f"greatest(toxic / {total.toxic}, missed / {max(total.missed, 1)})"
+        leaning = terms.where(f"{share} > 2 * clean / {max(total.clean, 1)}")
+        ranked = leaning.where(terms.entry != _EVERY_TEXT).orderBy(
+            F.desc("gain"), F.expr("length(rtrim('*', entry))").desc(), "entry"
+        )
+        best = ranked.select("entry", "gain").take(len(tried) + limit)
+    return dict([row for row in best if row.entry not in tried][:limit])
+
+
+def _term_figures(
+    examples: DataFrame, lexicon: Mapping[str, float], exceptions: Sequence[str]
+) -> DataFrame:
+    """Each word's and stem's ``toxic``, ``missed`` and ``clean`` examples, and best ``gain``."""
+    entries = sorted(lexicon)
+    meanings = _meanings(entries, exceptions)
+    counts, gains = ["toxic", "missed", "clean"], [f"gain_{n}" for n in range(1, len(WEIGHTS))]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        finder = PhraseFinder(meanings)
         for batch in batches:
-            seen, toxic = Counter(), Counter()
-            for row in batch.to_pylist():
-                words = set(fold(row["text"]).encode("latin-1").decode().split(" ")[1:-1])
-                own = {f"{word[:n]}*" for word in words for n in STEM_LENGTHS if n <= len(word)}
-                own.update(word for word in words if len(word) <= LONGEST_WORD)
-                seen.update(own)
-                toxic.update(own if row["toxic"] else ())
-            yield {"entry": [*seen], "n": [*seen.values()], "toxic": [*map(toxic.get, seen)]}
-
-    toxic, clean = examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
-    lead = f"sum(toxic) / {max(toxic, 1)} - 2 * (sum(n) - sum(toxic)) / {max(clean, 1)}"
-    leaning = (
-        map_batches(examples, count, "entry string, n bigint, toxic bigint")
-        .groupBy("entry")
-        .agg(*named(lead=lead, support="sum(toxic)"))
-        .where("lead > 0 AND support > 1")
-    )
-    return [row.entry for row in leaning.orderBy(F.desc("lead"), "entry").take(limit)]
+            terms_of, terms, uses, sizes, norms, evidence = cache(_terms_of), [], [], [], [], []
+            for text in map(fold, batch["text"].to_pylist()):
+                hits, excused = _matches(text, finder)
+                words = (it for at, it in enumerate(text.split(" ")[1:-1]) if at not in excused)
+                own = Counter(chain([_EVERY_TEXT], chain.from_iterable(map(terms_of, words))))
+                terms += own
+                uses += own.values()
+                sizes.append(len(own))
+                norms.append(_norm(text))
+                evidence.append(sum(lexicon[entries[it]] * n for it, n in hits.items()) / norms[-1])
+            coded = pa.array(terms, pa.large_string()).dictionary_encode()
+            term, example = coded.indices.to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
+            toxic, evidence = np.array(batch["toxic"].to_pylist()), np.array(evidence)
+            density = np.array(uses) / np.array(norms)[example]
+            sides = toxic, toxic & (1 - np.exp(-evidence) < THRESHOLD), ~toxic
+            figures = [np.bincount(term, side[example]) for side in sides]
+            figures += gains_of_adding(evidence, toxic, example, term, density)
+            yield {"entry": coded.dictionary, **dict(zip(counts + gains, figures, strict=True))}
+
+    schema = ", ".join(["entry string", *(f"{name} double" for name in counts + gains)])
+    best = f"greatest({', '.join(f'sum({name})' for name in gains)})"
+    sums = named(gain=best, **{name: f"sum({name})" for name in counts})
+    return map_batches(examples, count, schema).groupBy("entry").agg(*sums)
+
+
+def _terms_of(folded: str) -> list[str]:
+    word = folded.encode("latin-1").decode()
+    stems = [f"{word[:n]}*" for n in STEM_LENGTHS if n <= len(word)]
+    return [*stems, word] if len(word) <= LONGEST_WORD else stems
 
 
 def _rating(rows: DataFrame, lexicon: Mapping[str, float], exceptions: Sequence[str]) -> Column:
@@ -187,8 +254,7 @@ def _search(
     rows: DataFrame, entries: Sequence[str], exceptions: Sequence[str], report: Callable, kind: str
 ) -> Column:
     """What ``report`` makes of a text's hits: each entry's number and normalised count."""
-    meanings = {it: number for number, entry in enumerate(entries) for it in patterns(entry)}
-    meanings |= {it: None for phrase in exceptions for it in patterns(phrase)}
+    meanings = _meanings(entries, exceptions)
     layout = to_arrow_type(DataType.fromDDL(kind))
 
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -201,9 +267,22 @@ def _search(
     return F.arrow_udf(search, kind).asNondeterministic()(text)
 
 
+def _meanings(entries: Sequence[str], exceptions: Sequence[str]) -> dict[str, int | None]:
+    meanings = {it: number for number, entry in enumerate(entries) for it in patterns(entry)}
+    return meanings | {it: None for phrase in exceptions for it in patterns(phrase)}
+
+
 def _hits(words: str, finder: PhraseFinder) -> list[tuple[int, float]]:
+    counts, norm = _matches(words, finder)[0], _norm(words)
+    return [(entry, count / norm) for entry, count in sorted(counts.items())]
+
+
+def _matches(words: str, finder: PhraseFinder) -> tuple[Counter, set[int]]:
+    """How often each entry counts, and the places of the words inside exception phrases."""
     found = [(range(first, last + 1), entry) for first, last, entry in finder.find(words)]
     excused = {word for span, entry in found if entry is None for word in span}
-    counts = Counter(entry for span, entry in found if not excused.issuperset(span))
-    norm = math.sqrt(1 + (words.count(" ") - 1) / LENGTH_PIVOT)
-    return [(entry, count / norm) for entry, count in sorted(counts.items())]
+    return Counter(entry for span, entry in found if not excused.issuperset(span)), excused
+
+
+def _norm(words: str) -> float:
+    return math.sqrt(1 + (words.count(" ") - 1) / LENGTH_PIVOT)

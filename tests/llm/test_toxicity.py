@@ -73,6 +73,26 @@ def test_a_stem_is_learnt_but_not_the_other_words_of_a_much_copied_text(spark):
     assert "jerk" not in lexicon
 
 
+@pytest.mark.parametrize("insult", ["you idiot " * 5, ""], ids=["known", "unknown"])
+def test_near_copies_of_a_long_text_do_not_crowd_out_another_language(spark, insult):
+    long_text = prose(0, 2000)
+    toxic = [f"{long_text} {insult} copy {n}" for n in range(300)]
+    toxic += [f"{prose(n, 80)} grölk{'aeiou'[n % 5]}n grölk{'stz'[n % 3]}" for n in range(1, 13)]
+    clean = [f"{prose(100 + n, 80)} {'grölkunde' * (n < 3)}" for n in range(100)]
+    docs = documents(spark, enumerate(toxic + clean))
+    labels = [(n, int(n < len(toxic))) for n in range(len(toxic + clean))]
+    lexicon = learn_lexicon(docs, table(spark, labels, LABELS))
+    assert "grölk*" in lexicon and len(set(lexicon) - set(SEED_LEXICON)) == (1 if insult else 2)
+    assert drop_toxic(docs, lexicon).where(f"doc_id < {len(toxic)}").isEmpty()
+
+
+def test_more_entries_are_learnt_than_are_fitted_at_a_time(spark):
+    words = ["blarg", "fnork", "snerp"]
+    docs = documents(spark, enumerate(f"{it} {n}" for it in [*words, "fine"] for n in range(5)))
+    labels = table(spark, [(n, int(n < 15)) for n in range(20)], LABELS)
+    assert set(learn_lexicon(docs, labels, seed={}, max_candidates=1)) == set(words)
+
+
 def test_odd_rows_are_clean_and_each_row_is_judged_on_its_own_text(spark):
     docs = documents(spark, [*odd_rows(), (None, "you moron"), (-7, "you idiot")])
     kept = drop_toxic(docs)
