@@ -55,7 +55,8 @@ def judge_urls(
     The longest host rule that fits decides; of equally long ones, the one with the longer host.
     Without one, a URL is blocked if a rule of ``mine_rules`` fits; the most confident is shown as
     ``mined_rule``. Rules are mined from ``labelled``. Without that, the pages label themselves: as
-    blocked if a host rule says so or the host has one of ``suspect_words``.
+    blocked if a host rule says so or the host has one of ``suspect_words``. Such a word then blocks
+    even a site that is too small for a mined rule, unless a host rule allows it.
 
     A null URL, or one without ``://``, has an empty host and path and no tokens, and is allowed.
     Null and repeated ids pass through, and no pages give no verdicts.
@@ -65,14 +66,17 @@ def judge_urls(
     verdicts = literal_value(dict(host_rules), "map<string, string>")
     ruled = derive(ruled, ruling=F.try_element_at(verdicts, "rule"))
     ruled = materialize(derive(ruled, row="monotonically_increasing_id()"), "urls")
+    suspect = F.lit(False)
     if labelled is None:
         words = literal_value(list(suspect_words), "array<string>")
-        blocked = F.expr("ruling <=> 'block'") | F.arrays_overlap(F.split("host", r"\P{L}"), words)
+        suspect = F.arrays_overlap(F.split("host", r"\P{L}"), words)
+        blocked = F.expr("ruling <=> 'block'") | suspect
         labelled = ruled.select("url", blocked.alias("blocked"))
     matched = match_rules(ruled.where("rule IS NULL"), mine_rules(labelled, **mining))
     judged = union_all([ruled.where("rule IS NOT NULL"), matched])
-    verdict = "coalesce(ruling, if(mined_rule IS NULL, 'allow', 'block')) AS verdict"
-    return judged.selectExpr("page_id", "host", "path", "rule", verdict, "mined_rule", "confidence")
+    unruled = F.when(suspect | F.isnotnull("mined_rule"), "block").otherwise("allow")
+    verdict = F.coalesce("ruling", unruled).alias("verdict")
+    return judged.select("page_id", "host", "path", "rule", verdict, "mined_rule", "confidence")
 
 
 def mine_rules(
@@ -85,25 +89,27 @@ def mine_rules(
 ) -> DataFrame:
     """The shortest token combinations that imply ``blocked``, from rows with that and a ``url``.
 
-    A rule has up to ``max_rule_tokens``, and must hold for ``min_support`` of the distinct labelled
-    URLs and for ``min_urls`` of them. Null labels are skipped. Every token of a URL counts, however
-    long that is. Tokens that occur in exactly the same URLs say the same, so in a combination the
-    first of them stands for all. A rule's ``anchor`` is its rarest token.
+    A rule has up to ``max_rule_tokens``.
+    It must hold for ``min_urls`` of the distinct labelled URLs, and a rule of several tokens also
+    for ``min_support`` of them. Null labels are skipped. Every token of a URL counts, however long
+    that is. Tokens that occur in exactly the same URLs say the same, so in a combination the first
+    of them stands for all. A rule's ``anchor`` is its rarest token.
     """
     known = _parse(labelled.selectExpr("url", "boolean(blocked) AS blocked").dropna().distinct())
     numbered = known.selectExpr("monotonically_increasing_id() AS row", "blocked", "tokens")
     examples = materialize(numbered, "examples")
     total = examples.count()
-    needed = max(math.ceil(min_support * total), min_urls, 1)
+    least = max(min_urls, 1)
+    needed = max(math.ceil(min_support * total), least)
     if needed > total:
         return literal_rows(labelled.sparkSession, [], _RULE_SCHEMA)
     uses = examples.selectExpr("row", "blocked", "explode_outer(tokens) AS token")
     figures = named(urls="count(*)", hits="count_if(blocked)", url_set="bit_xor(xxhash64(row))")
     counted = uses.dropna().groupBy("token").agg(*figures)
-    tokens = materialize(counted.where(f"hits >= {needed}"), "tokens")
+    is_confident = f"hits >= {least} AND hits >= {min_confidence} * urls"
+    tokens = materialize(counted.where(f"hits >= {needed} OR ({is_confident})"), "tokens")
 
     # A token that is a rule on its own is part of no other shortest rule.
-    is_confident = f"hits >= {needed} AND hits >= {min_confidence} * urls"
     twins = tokens.where(f"NOT ({is_confident})").groupBy("urls", "url_set")
     baskets = _baskets(uses, twins.agg(*named(token="min(token)")))
     combined = _frequent_combinations(baskets, needed, total, max_rule_tokens)
@@ -166,7 +172,7 @@ def _frequent_combinations(baskets: DataFrame, needed: int, total: int, longest:
     return (
         found.groupBy(F.array_sort(F.array_remove("items", _BLOCKED)).alias("tokens"))
         .agg(*named(urls="max(freq)", hits=with_label))
-        .where(f"size(tokens) BETWEEN 2 AND {longest}")
+        .where(f"hits >= {needed} AND size(tokens) BETWEEN 2 AND {longest}")
     )
 
 

@@ -136,6 +136,13 @@ def test_suspect_words_of_ones_own_replace_the_usual_ones(spark):
     assert set(tuples(judged, "host", "verdict")) == {("warez", "block"), ("casino", "allow")}
 
 
+def test_a_small_blocked_site_is_not_lost_among_many_pages(spark):
+    urls = ["http://casino.io/", *(f"http://poker.io/{n}" for n in range(5)), "http://xxx.org/fr/"]
+    judged = judge_urls(pages(spark, urls + [f"http://news.io/{n}" for n in range(5000)]))
+    wanted = [(0, None), *((n, "host:poker") for n in range(1, 6))]
+    assert tuples(judged.where("verdict = 'block'"), "page_id", "mined_rule") == wanted
+
+
 def test_every_page_gets_one_verdict_and_no_pages_none(spark, small_data):
     judged = url_verdicts(spark, small_data).where("verdict IN ('allow', 'block')")
     wanted = in_order((page["page_id"],) for page in stored(small_data, "pages"))
