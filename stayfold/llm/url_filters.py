@@ -7,6 +7,7 @@ runs on the executors.
 
 import math
 from collections.abc import Mapping, Sequence
+from itertools import count
 
 from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -85,11 +86,11 @@ def mine_rules(
     min_support: float = 0.002,
     min_urls: int = 5,
     min_confidence: float = 0.95,
-    max_rule_tokens: int = 4,
+    max_rule_tokens: int | None = None,
 ) -> DataFrame:
     """The shortest token combinations that imply ``blocked``, from rows with that and a ``url``.
 
-    A rule has up to ``max_rule_tokens``.
+    A rule has as many tokens as it needs, unless the caller limits them by ``max_rule_tokens``.
     It must hold for ``min_urls`` of the distinct labelled URLs, and a rule of several tokens also
     for ``min_support`` of them. Null labels are skipped. Every token of a URL counts, however long
     that is. Tokens that occur in exactly the same URLs say the same, so in a combination the first
@@ -152,28 +153,54 @@ def _baskets(uses: DataFrame, tokens: DataFrame) -> DataFrame:
     return materialize(by_example.agg(*named(items=items)).select("items"), "baskets")
 
 
-def _frequent_combinations(baskets: DataFrame, needed: int, total: int, longest: int) -> DataFrame:
-    """Each set of 2 to ``longest`` ``tokens`` that ``needed`` URLs have, with its counts.
+def _frequent_combinations(
+    baskets: DataFrame, needed: int, total: int, longest: int | None
+) -> DataFrame:
+    """The sets of 2 to ``longest`` ``tokens`` that ``needed`` blocked URLs have, with their counts.
 
     FP-growth cannot stop at a length, and lists all 2**n subsets of n frequent items. So if enough
-    baskets are long to share that many, PrefixSpan grows the same patterns, up to that length.
+    baskets are long to share that many, PrefixSpan grows the same patterns, one token longer each
+    time, until no longer one can be a shortest rule.
     """
     support = (needed - 0.5) / total
     if baskets.where(f"size(items) > {_LONG_BASKET}").count() < needed:
         tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         found = FPGrowth(minSupport=support, numPartitions=tasks).fit(baskets).freqItemsets
-    else:
+        return _combinations(found, needed, longest)
+    for length in count(2) if longest is None else [longest]:
         found = (
-            PrefixSpan(minSupport=support, maxPatternLength=longest + 1)
+            PrefixSpan(minSupport=support, maxPatternLength=length + 1)
             .findFrequentSequentialPatterns(baskets.selectExpr("array(items) AS sequence"))
             .selectExpr("sequence[0] AS items", "freq")
         )
+        combined = materialize(_combinations(found, needed, length), "combinations")
+        if length == longest or not _can_grow(combined, length):
+            break
+    return combined
+
+
+def _combinations(itemsets: DataFrame, needed: int, longest: int | None) -> DataFrame:
     with_label = f"max(if(array_contains(items, '{_BLOCKED}'), freq, 0))"
-    return (
-        found.groupBy(F.array_sort(F.array_remove("items", _BLOCKED)).alias("tokens"))
+    combined = (
+        itemsets.groupBy(F.array_sort(F.array_remove("items", _BLOCKED)).alias("tokens"))
         .agg(*named(urls="max(freq)", hits=with_label))
-        .where(f"hits >= {needed} AND size(tokens) BETWEEN 2 AND {longest}")
+        .where(f"hits >= {needed} AND size(tokens) > 1")
+    )
+    return combined if longest is None else combined.where(f"size(tokens) <= {longest}")
+
+
+def _can_grow(combined: DataFrame, length: int) -> bool:
+    """Whether a shortest rule may have more than ``length`` tokens.
+
+    Each token of such a rule narrows its URLs, and so it does in all the rule's parts of
+    ``length``. These also fit a URL that is not blocked, or any longer part would be a rule itself.
+    """
+    mixed = combined.where(f"size(tokens) = {length} AND hits < urls")
+    shorter = "explode(transform(tokens, token -> array_remove(tokens, token))) AS shorter"
+    padded = mixed.selectExpr("tokens", "urls", shorter).join(
+        combined.selectExpr("tokens AS shorter", "urls"), ["shorter", "urls"], "left_semi"
     )
+    return mixed.join(padded, "tokens", "left_anti").count() > length
 
 
 def _shortest(rules: DataFrame) -> DataFrame:

@@ -91,6 +91,15 @@ def test_rules_from_urls_with_many_frequent_tokens_equal_brute_force(spark, long
     assert {frozenset(rule.antecedent): rule.confidence for rule in rules} == pytest.approx(wanted)
 
 
+@pytest.mark.parametrize("long_basket", [14, 3], ids=["fp_growth", "prefix_span"])
+def test_a_rule_has_as_many_tokens_as_it_needs(spark, monkeypatch, long_basket):
+    monkeypatch.setattr("stayfold.llm.url_filters._LONG_BASKET", long_basket)
+    paths = ["abcde", *combinations("abcde", 4)]
+    rows = [(f"http:///{'/'.join(it)}/{n}", len(it) == 5) for it in paths for n in range(5)]
+    rules = mine_rules(table(spark, rows, "url string, blocked boolean"))
+    assert tuples(rules, "antecedent") == [([f"path:{word}" for word in "abcde"],)]
+
+
 @pytest.mark.parametrize("blocked", [False, True])
 def test_labels_of_one_kind_leave_nothing_to_combine(spark, blocked):
     rows = [(f"http://site/{number}", blocked) for number in range(10)]
