@@ -1,7 +1,8 @@
 """Find the documents that hold benchmark items, word for word or paraphrased.
 
 All passages of the corpus and of the benchmark are embedded by latent semantic analysis. Every
-passage is compared by cosine with every query from the benchmark, in blocks. Each candidate is then
+passage is compared by cosine with every query from the benchmark, in blocks. An index of the
+queries' words adds the excerpts and loose paraphrases whose cosine is low. Each candidate is then
 checked exactly: by its longest common subsequence with the item, and for the item's answer.
 The texts are read where they lie and never shuffled.
 """
@@ -9,6 +10,7 @@ The texts are read where they lie and never shuffled.
 import math
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stayfold.errors import missing_columns
 from stayfold.functions.columns import named
 from stayfold.llm.corpus import columns_of, map_batches, read_table, texts, without
-from stayfold.llm.kernels.leak_checks import Criteria, Items, confirm, near_pairs
+from stayfold.llm.kernels.leak_checks import Criteria, Items, WordIndex, confirm, near_pairs
 from stayfold.llm.kernels.passages import Passages, column_of
 from stayfold.llm.kernels.ragged import offsets_of, ranges
 from stayfold.llm.latent_space import LatentSettings, fit_latent_space
@@ -108,9 +110,11 @@ def _search(
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         table, idf, vectors, queries = shared.value
         items = Items(table)
+        index = WordIndex(items, idf) if criteria.min_cosine is None else None
         for batch in batches:
             passages = Passages(batch["text"], latent.n_columns)
-            for pairs in near_pairs(passages.times(vectors), queries, criteria.min_cosine):
+            near = near_pairs(passages.times(vectors), queries, criteria.min_cosine)
+            for pairs in chain(near, index.pairs(passages) if index else ()):
                 if leaks := list(confirm(passages, items, pairs, idf, criteria)):
                     found = {name: [leak[name] for leak in leaks] for name in leaks[0]}
                     yield found | columns_of(batch.drop_columns("text").take(found["row"]))

@@ -1,6 +1,6 @@
 """Benchmark items as search queries, and the exact checks that a retrieved passage must pass."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,8 @@ MIN_ITEM_WORDS = 4
 MIN_SHARED_RARE_WORDS = 4
 
 _RARE_WEIGHT = 64
-_COSINES_AT_ONCE = 2**18
+_INDEX_COLUMNS = 2**18
+_SCORES_AT_ONCE = 2**18
 _PAIRS_AT_ONCE = 1024
 
 
@@ -29,8 +30,8 @@ class Criteria(NamedTuple):
     ``min_overlap_with_answer`` if the item's answer stands nearby. An excerpt of ``excerpt_words``
     in a row counts whatever its overlap.
 
-    Only passages from ``min_cosine`` on are checked. By default that lies just above what chance
-    gives, which is more for more queries and less for more dimensions.
+    Given ``min_cosine``, only passages from that cosine on are checked. By default all are that lie
+    nearer than chance or share enough words with a query, which finds the same as checking all.
     """
 
     min_cosine: float | None = None
@@ -65,6 +66,41 @@ class Items:
         return given if len(given) else own[-CLOSING_WORDS:]
 
 
+class WordIndex:
+    """The queries by their words, to find the excerpts and loose paraphrases that lie far off.
+
+    A query's commonest words are not listed but taken as shared, so no weight is ever underrated.
+    """
+
+    def __init__(self, items: Items, idf: np.ndarray):
+        words = _padded(items.words, *items.queries)
+        words = np.take_along_axis(words, np.argsort(_weights(words, idf), axis=1), axis=1)
+        weights = _weights(words, idf)
+        least = _least_shared(weights)
+        listed = weights.cumsum(axis=1) > least[:, None] / 3
+        self._needed = least - (weights * ~listed).sum(axis=1)
+        columns = column_of(words[listed], _INDEX_COLUMNS)
+        order = np.argsort(columns)
+        self._queries, self._weights = np.nonzero(listed)[0][order], weights[listed][order]
+        self._counts = np.bincount(columns, minlength=_INDEX_COLUMNS + 1)
+        self._offsets = offsets_of(self._counts)
+
+    def pairs(self, passages: Passages) -> Iterator[np.ndarray]:
+        """Every passage and query that share enough for ``confirm``, a bounded number at a time."""
+        columns, width = column_of(passages.words, _INDEX_COLUMNS), len(self._needed)
+
+        def share_enough(start: int, end: int) -> np.ndarray:
+            own = columns[STRIDE * start : STRIDE * (end + 1)]
+            counts = self._counts[own]
+            postings = ranges(self._offsets[own], counts)
+            rows = np.repeat(np.arange(len(own)) // STRIDE * width, counts)
+            cells, size = rows + self._queries[postings], (end + 1 - start) * width
+            blocks = np.bincount(cells, self._weights[postings], size).reshape(-1, width)
+            return blocks[:-1] + blocks[1:] >= self._needed
+
+        return _pairs(share_enough, len(columns) // STRIDE - 1, width)
+
+
 def near_pairs(
     passages: np.ndarray, queries: np.ndarray, min_cosine: float | None
 ) -> Iterator[np.ndarray]:
@@ -73,13 +109,7 @@ def near_pairs(
         min_cosine = min((2 + 0.6 * np.log(len(queries))) / np.sqrt(queries.shape[1]), 0.7)
     lengths = np.sqrt(np.einsum("ij,ij->i", passages, passages))
     unit = passages / np.maximum(lengths, np.finfo(np.float32).tiny)[:, None]
-    step, waiting = max(_COSINES_AT_ONCE // len(queries), 16), np.empty(0, np.int64)
-    for start in range(0, len(unit), step):
-        near = np.flatnonzero(unit[start : start + step] @ queries.T >= min_cosine)
-        waiting = np.append(waiting, start * len(queries) + near)
-        while len(waiting) >= (_PAIRS_AT_ONCE if start + step < len(unit) else 1):
-            yield np.array(np.divmod(waiting[:_PAIRS_AT_ONCE], len(queries)))
-            waiting = waiting[_PAIRS_AT_ONCE:]
+    return _pairs(lambda a, b: unit[a:b] @ queries.T >= min_cosine, len(unit), len(queries))
 
 
 def confirm(
@@ -92,7 +122,7 @@ def confirm(
     # Most candidates are near by chance, and share no more than a few common words with the query.
     weights = _weights(wanted, idf)
     shared = (weights * (wanted[:, :, None] == own[:, None, :]).any(axis=2)).sum(axis=1)
-    likely = shared >= np.minimum(MIN_SHARED_RARE_WORDS * _RARE_WEIGHT, weights.sum(axis=1) / 4)
+    likely = shared >= _least_shared(weights)
     at, query = at[likely], query[likely]
     if not len(at):
         return
@@ -142,6 +172,23 @@ def longest_run(wanted: np.ndarray, found: np.ndarray) -> np.ndarray:
     return longest.max(axis=1)
 
 
+def _pairs(
+    chosen: Callable[[int, int], np.ndarray], passages: int, queries: int
+) -> Iterator[np.ndarray]:
+    """The pairs that ``chosen`` marks, which is asked about one range of passages at a time."""
+    step, waiting = max(_SCORES_AT_ONCE // queries, 16), np.empty(0, np.int64)
+    for start in range(0, passages, step):
+        marked = np.flatnonzero(chosen(start, min(start + step, passages)))
+        waiting = np.append(waiting, start * queries + marked)
+        while len(waiting) >= (_PAIRS_AT_ONCE if start + step < passages else 1):
+            yield np.array(np.divmod(waiting[:_PAIRS_AT_ONCE], queries))
+            waiting = waiting[_PAIRS_AT_ONCE:]
+
+
+def _least_shared(weights: np.ndarray) -> np.ndarray:
+    return np.minimum(MIN_SHARED_RARE_WORDS * _RARE_WEIGHT, weights.sum(axis=1) / 4)
+
+
 def _weights(words: np.ndarray, idf: np.ndarray) -> np.ndarray:
     """Rare words weigh alike, or a leak would lighten its own words by making them frequent."""
     rarity = np.minimum(2 * idf[column_of(words, len(idf) - 1)] / idf.max(), 1)

@@ -54,6 +54,19 @@ def test_the_latent_search_recalls_what_checking_every_passage_finds(spark):
     assert len(found) >= 0.95 * len(items)
 
 
+def test_excerpts_and_loose_paraphrases_are_all_recalled_among_many_items(spark):
+    items, rows = [(n, prose(1000 + n, 24 + n % 40), f"answer {n}") for n in range(200)], []
+    for n, text, answer in items:
+        words, share = text.split(), 0.35 + 0.05 * (n % 6)
+        kept = set(random.Random(n).sample(range(len(words)), round(share * len(words))))
+        loose = [word if at in kept else "other" for at, word in enumerate(words)]
+        rows += [(n, inside_prose(n, words[n % 11 :][:13]))]
+        rows += [(200 + n, inside_prose(200 + n, [*loose, answer]))]
+    docs, benchmark = documents(spark, rows), table(spark, items, ITEMS)
+    wanted = tuples(find_leaks(docs, benchmark, criteria=Criteria(min_cosine=-1)), "*")
+    assert len(wanted) > 300 and tuples(find_leaks(docs, benchmark), "*") == wanted
+
+
 def test_a_loose_paraphrase_leaks_only_with_its_answer(spark):
     question = prose(1, 30)
     words = question.upper().split()
