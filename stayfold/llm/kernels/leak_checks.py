@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from stayfold.llm.kernels.passages import PASSAGE_WORDS, STRIDE, Passages, column_of, hashed_words
 from stayfold.llm.kernels.ragged import offsets_of, owners, ranges
@@ -18,8 +19,9 @@ MIN_SHARED_RARE_WORDS = 4
 
 _RARE_WEIGHT = 64
 _INDEX_COLUMNS = 2**18
+_MASK_BITS = 10
 _SCORES_AT_ONCE = 2**18
-_PAIRS_AT_ONCE = 1024
+_PAIRS_AT_ONCE = 4096
 
 
 class Criteria(NamedTuple):
@@ -78,10 +80,11 @@ class WordIndex:
         weights = _weights(words, idf)
         least = _least_shared(weights)
         listed = weights.cumsum(axis=1) > least[:, None] / 3
-        self._needed = least - (weights * ~listed).sum(axis=1)
+        self._needed = np.ceil(least - (weights * ~listed).sum(axis=1)).astype(np.uint16)
         columns = column_of(words[listed], _INDEX_COLUMNS)
         order = np.argsort(columns)
-        self._queries, self._weights = np.nonzero(listed)[0][order], weights[listed][order]
+        self._queries = np.nonzero(listed)[0][order]
+        self._weights = weights[listed][order].astype(np.uint16)
         self._counts = np.bincount(columns, minlength=_INDEX_COLUMNS + 1)
         self._offsets = offsets_of(self._counts)
 
@@ -94,8 +97,9 @@ class WordIndex:
             counts = self._counts[own]
             postings = ranges(self._offsets[own], counts)
             rows = np.repeat(np.arange(len(own)) // STRIDE * width, counts)
-            cells, size = rows + self._queries[postings], (end + 1 - start) * width
-            blocks = np.bincount(cells, self._weights[postings], size).reshape(-1, width)
+            cells = rows + self._queries.take(postings)
+            blocks = np.zeros((end + 1 - start, width), np.uint16)
+            np.add.at(blocks.ravel(), cells, self._weights.take(postings))
             return blocks[:-1] + blocks[1:] >= self._needed
 
         return _pairs(share_enough, len(columns) // STRIDE - 1, width)
@@ -117,19 +121,20 @@ def confirm(
 ) -> Iterator[dict]:
     """The candidate ``pairs`` of passage and query that meet the ``criteria``."""
     at, query = STRIDE * pairs[0], pairs[1]
-    own = passages.words[at[:, None] + np.arange(PASSAGE_WORDS)]
-    wanted = _padded(items.words, *items.queries[:, query])
-    # Most candidates are near by chance, and share no more than a few common words with the query.
-    weights = _weights(wanted, idf)
-    shared = (weights * (wanted[:, :, None] == own[:, None, :]).any(axis=2)).sum(axis=1)
-    likely = shared >= _least_shared(weights)
-    at, query = at[likely], query[likely]
-    if not len(at):
-        return
     row = np.searchsorted(passages.starts, at + STRIDE, side="right") - 1
     first, last = passages.starts[row], passages.starts[row] + passages.lengths[row]
-    section, size = _padded(items.words, *items.sections[:, query]), items.sections[1, query]
+    size = items.sections[1, query]
     start, end = np.maximum(at - size, first), np.minimum(at + PASSAGE_WORDS + size, last)
+    # Most candidates are near by chance: they share a few common words, or others out of order.
+    masks = _match_masks(passages, items, query, start, end)
+    kept = np.flatnonzero(_may_align(masks, size, criteria))
+    if len(kept):
+        kept = kept[_share_rare_words(passages, items, at[kept], query[kept], idf)]
+    if not len(kept):
+        return
+    candidates = np.array([at, query, row, first, last, size, start, end])
+    at, query, row, first, last, size, start, end = candidates[:, kept]
+    section = _padded(items.words, *items.sections[:, query])
     weights, around = _weights(section, idf), _padded(passages.words, start, end - start)
     words, weight = common_subsequence(section, weights, around)
     overlap = np.minimum(words / size, weight / weights.sum(axis=1))
@@ -172,6 +177,58 @@ def longest_run(wanted: np.ndarray, found: np.ndarray) -> np.ndarray:
     return longest.max(axis=1)
 
 
+def _match_masks(
+    passages: Passages, items: Items, query: np.ndarray, start: np.ndarray, end: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Word by word from each ``start`` on, a bit for every word of the section that it may equal.
+
+    Words are compared by a few bits of their hashes, and some past ``end``. Both only add matches.
+    """
+    distinct, which = np.unique(query, return_inverse=True)
+    starts, sizes = items.sections[:, distinct]
+    tables = np.zeros(len(distinct) << _MASK_BITS, np.uint64)
+    cells = owners(offsets_of(sizes)) << _MASK_BITS | _short(items.words[ranges(starts, sizes)])
+    np.add.at(tables, cells, 1 << ranges(0 * sizes, sizes).view(np.uint64))
+    low, width = start.min(), max((end - start).max(), 1)
+    words = np.append(_short(passages.words[low : start.max() + width]), np.zeros(width, np.int16))
+    stretches = np.ascontiguousarray(sliding_window_view(words, width)[start - low].T)
+    own_table = which << _MASK_BITS
+    return (tables.take(own_table + word, mode="wrap") for word in stretches)
+
+
+def _may_align(masks: Iterator[np.ndarray], size: np.ndarray, criteria: Criteria) -> np.ndarray:
+    """Whether ``_match_masks`` allow a long enough common subsequence (Hyyrö, 2004) or excerpt.
+
+    Of the words at every ``gap``-th position, an excerpt has three in a row.
+    """
+    gap = criteria.excerpt_words // 3
+    unmatched = np.full(len(size), ~np.uint64(0))
+    once, twice, thrice = np.zeros((3, len(size)), np.uint64)
+    for position, mask in enumerate(masks):
+        matched = unmatched & mask
+        unmatched = (unmatched + matched) | (unmatched - matched)
+        if gap > 0 and position % gap == 0:
+            once, twice, thrice = mask, once << gap & mask, thrice | twice << gap & mask
+    words = np.bitwise_count(~unmatched)
+    enough = words / size >= min(criteria.min_overlap, criteria.min_overlap_with_answer)
+    enough &= words >= np.minimum(criteria.min_words, size)
+    return enough | (thrice != 0) | (gap <= 0)
+
+
+def _share_rare_words(
+    passages: Passages, items: Items, at: np.ndarray, query: np.ndarray, idf: np.ndarray
+) -> np.ndarray:
+    own = passages.words[at[:, None] + np.arange(PASSAGE_WORDS)]
+    wanted = _padded(items.words, *items.queries[:, query])
+    weights = _weights(wanted, idf)
+    shared = (weights * (wanted[:, :, None] == own[:, None, :]).any(axis=2)).sum(axis=1)
+    return shared >= _least_shared(weights)
+
+
+def _short(words: np.ndarray) -> np.ndarray:
+    return (words >> 64 - _MASK_BITS).astype(np.int16)
+
+
 def _pairs(
     chosen: Callable[[int, int], np.ndarray], passages: int, queries: int
 ) -> Iterator[np.ndarray]:

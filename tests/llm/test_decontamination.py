@@ -13,8 +13,9 @@ from stayfold.llm.decontamination import (
     find_leaks,
     flag_contaminated,
 )
+from stayfold.llm.kernels import leak_checks
 from stayfold.llm.kernels.leak_checks import Criteria, common_subsequence
-from stayfold.llm.kernels.passages import column_of, hashed_words
+from stayfold.llm.kernels.passages import Passages, column_of, hashed_words
 from stayfold.llm.latent_space import LatentSettings, fit_latent_space
 from tests.llm.support import documents, in_order, odd_rows, prose, stored, table, tuples
 
@@ -141,3 +142,29 @@ def test_common_subsequences_match_brute_force():
     wanted, found = draw.integers(0, 6, (50, 12)), draw.integers(0, 6, (50, 20))
     exact = [best(tuple(a), tuple(b)) for a, b in zip(wanted.tolist(), found.tolist())]
     assert list(zip(*common_subsequence(wanted, 10 * wanted, found))) == exact
+
+
+def confirmed(items: list[str], texts: list[str], criteria: Criteria) -> list[dict]:
+    """What ``confirm`` finds among all pairs of passage and query."""
+    columns = {"item_id": range(len(items)), "text": items, "answer": [""] * len(items)}
+    sought, passages = leak_checks.Items(pa.table(columns)), Passages(pa.array(texts), 64)
+    pairs = np.indices((len(passages.words) // 8 - 1, len(sought.item_of_query))).reshape(2, -1)
+    return list(leak_checks.confirm(passages, sought, pairs, np.append(np.ones(64), 0), criteria))
+
+
+def test_words_shared_out_of_order_cost_no_full_alignment(monkeypatch):
+    words = [f"word{number}" for number in range(60)]
+    monkeypatch.delattr(leak_checks, "common_subsequence")
+    assert confirmed([" ".join(words)], [" ".join(reversed(words)), ""], Criteria()) == []
+
+
+@pytest.mark.parametrize("excerpt_words", [2, 6, 13])
+def test_the_bound_on_alignments_loses_no_leak(monkeypatch, excerpt_words):
+    items = [prose(900 + size, size) for size in (5, 12, 30, 64, 65, 150)]
+    copies = [paraphrase(seed, item) for seed in range(1, 4) for item in items]
+    copies += [items[3].split()[at : at + excerpt_words] for at in range(64)]
+    texts = [inside_prose(seed, words) for seed, words in enumerate(copies)]
+    criteria = Criteria(excerpt_words=excerpt_words)
+    found = confirmed(items, texts, criteria)
+    monkeypatch.setattr(leak_checks, "_may_align", lambda masks, size, criteria: size > 0)
+    assert found and found == confirmed(items, texts, criteria)
