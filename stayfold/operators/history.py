@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayfold.functions.columns import derive
-from stayfold.operators.keyed import lookup
 from stayfold.operators.running import following, running_sum, with_running
 
 # The ``valid_to`` of a version that is still in force.
@@ -37,18 +36,24 @@ def open_versions(history: DataFrame) -> DataFrame:
     return history.where(f"valid_to = {OPEN_END}")
 
 
-def snapshot_changes(history: DataFrame, source: DataFrame, key: str) -> DataFrame:
+def snapshot_changes(
+    history: DataFrame, source: DataFrame, key: str, *, null_keys: bool = True
+) -> DataFrame:
     """The versions that a snapshot of ``source`` opens or closes, to upsert into ``history``.
 
     ``source`` has one row per key. It opens a version if the key is new or its ``valid_from`` is
     strictly later than that of the open version, which then closes at that time.
+    Without ``null_keys`` in ``source``, a side already grouped by key is not shuffled again.
     """
-    fields = ", ".join(history.columns)
-    incoming = as_open_versions(source).selectExpr(key, f"struct({fields}) AS opened")
-    current = open_versions(history).selectExpr(key, f"struct({fields}) AS stored")
+    own = {name: f"_stored_{name}" for name in history.columns if name != "valid_to"}
+    current = open_versions(history).selectExpr(*own, "true AS _is_stored").withColumnsRenamed(own)
+    opened = f"struct({', '.join(history.columns)})"
+    stored = f"struct({', '.join(f'{own.get(it, it)} AS {it}' for it in history.columns)})"
+    same_key = F.expr(f"{key} {'<=>' if null_keys else '='} {own[key]}")
     closed = F.col("stored").withField("valid_to", F.col("opened.valid_from"))
     return (
-        lookup(incoming, current, [key])
+        as_open_versions(source.join(current, same_key, "left"))
+        .selectExpr(f"{opened} AS opened", f"if(_is_stored, {stored}, NULL) AS stored")
         .where("stored IS NULL OR opened.valid_from > stored.valid_from")
         .select(F.explode(F.array("opened", closed)).alias("version"))
         .where("version IS NOT NULL")

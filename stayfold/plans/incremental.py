@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayfold.errors import OutOfOrderError, missing_columns
 from stayfold.functions.columns import derive, named
-from stayfold.operators.keyed import lookup, matching, replace_by_key
+from stayfold.operators.keyed import matching, replace_by_key
 from stayfold.operators.sets import keeping_groups, union_all
 from stayfold.quality.checks import verify_facts
 from stayfold.session import in_parallel
@@ -156,7 +156,7 @@ class DeliveryLoader:
         arrived = self._arrived(entity, load_no)
         changes = entity.silver(arrived)
         if entity is BOOKINGS:
-            stored = silver.read(if_absent_like=changes, keys_of=arrived)
+            stored = silver.read(if_absent_like=changes, keys_of=arrived, by_key=True)
             changes = _with_lineage(changes, stored, load_no)
         silver.upsert(changes, load_no)
 
@@ -219,7 +219,7 @@ def dim_bookings_snapshot(
     loader = DeliveryLoader(spark, data_dir, output_folder(spark, output_dir), [BOOKINGS])
 
     def snapshot(load_no: int) -> None:
-        bookings = loader.warehouse["silver_bookings"].read(load_no)
+        bookings = loader.warehouse["silver_bookings"].read_step(load_no)
         written = bookings.where(f"last_load_no = {load_no}")
         as_in_wide_table = written.withColumnRenamed("created_at", "booking_created_at")
         loader.warehouse.snapshot([BOOKINGS], as_in_wide_table, load_no)
@@ -270,7 +270,7 @@ def _with_lineage(changes: DataFrame, stored: DataFrame, load_no: int) -> DataFr
     """Add the earliest load known to have written each booking, and this one."""
     firsts = _with_lineage_columns(stored).select("booking_id", "first_load_no")
     return derive(
-        lookup(changes, firsts, ["booking_id"]),
+        changes.join(firsts, "booking_id", "left"),
         first_load_no=f"coalesce(first_load_no, {load_no})",
         last_load_no=f"int({load_no})",
     )

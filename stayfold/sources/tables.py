@@ -91,11 +91,13 @@ class Table:
         as_of: int | None = None,
         if_absent_like: DataFrame | None = None,
         keys_of: DataFrame | None = None,
+        by_key: bool = False,
     ) -> DataFrame:
         """The current rows, or those before any step later than ``as_of``.
 
         A table not yet written is an error, or has no rows and the columns of ``if_absent_like``.
         Given ``keys_of``, rows may be left out whose first key none of its rows has.
+        With ``by_key``, changes are applied in one shuffle by that key, which a join can reuse.
         """
         live = self._live_writes(as_of)
         if not live:
@@ -103,16 +105,16 @@ class Table:
                 raise MissingTableError(f"Nothing has been written to {self.path}")
             return if_absent_like.where("false")
         if keys_of is None or self._partition_count(live) == 1:
-            return self._rows(live)
+            return self._rows(live, None, by_key)
         numbers, in_range = self._places_of(keys_of, live)
-        return self._rows(live, numbers).where(in_range)
+        return self._rows(live, numbers, by_key).where(in_range)
 
     def read_step(self, step: int) -> DataFrame:
-        """The rows that ``step`` appended."""
+        """The rows that ``step`` wrote. For an upsert, unchanged ones may be among them."""
         writes = [write for write in self._writes() if write.step == step]
         if not writes:
             raise MissingTableError(f"Step {step} has not been written to {self.path}")
-        return self._rows(writes)
+        return self._rows(writes, by_key=True)
 
     def touched_by(self, step: int) -> tuple[DataFrame, DataFrame]:
         """The rows of what ``step`` wrote to, before and after it. No other row changed."""
@@ -239,7 +241,9 @@ class Table:
                 own.append(write._replace(path=path))
         return parts
 
-    def _rows(self, writes: Sequence[_Write], numbers: Collection[int] | None = None) -> DataFrame:
+    def _rows(
+        self, writes: Sequence[_Write], numbers: Collection[int] | None = None, by_key: bool = False
+    ) -> DataFrame:
         """What ``writes`` amount to, in all partitions or in those with the given ``numbers``."""
         parts, settled, changes = self._partitions(writes), [], defaultdict(list)
         for own in (parts.get(number, []) for number in (parts if numbers is None else numbers)):
@@ -248,12 +252,18 @@ class Table:
         scan = self.spark.read.schema(self._schema(writes[-1])).parquet
         upserts = [scan(*changes[turn]) for turn in sorted(changes)]
         rows = scan(*settled)
-        return replace_by_key(rows, self._overlay(upserts), self.keys) if upserts else rows
+        if not upserts:
+            return rows
+        if by_key:
+            return self._overlay([rows, *upserts], by_key)
+        return replace_by_key(rows, self._overlay(upserts), self.keys)
 
-    def _overlay(self, frames: Sequence[DataFrame]) -> DataFrame:
+    def _overlay(self, frames: Sequence[DataFrame], by_key: bool = False) -> DataFrame:
         """Each key's row from the last of ``frames`` that has one."""
         self._require_keys()
         numbered = union_all(rows.selectExpr("*", f"{n} AS _turn") for n, rows in enumerate(frames))
+        if by_key:
+            numbered = numbered.repartition(self.keys[0])
         return newest_per_key(numbered, self.keys, ["_turn"]).drop("_turn")
 
     def _require_keys(self) -> None:

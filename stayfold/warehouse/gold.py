@@ -83,7 +83,8 @@ def snapshot_dimension(
     rows = dimension_rows(entity, wide)
     source = rows if entity is BOOKINGS else rows.distinct()
     if dimension.exists():
-        dimension.upsert(snapshot_changes(dimension.read(keys_of=rows), source, entity.key), step)
+        history = dimension.read(keys_of=rows, by_key=True)
+        dimension.upsert(snapshot_changes(history, source, entity.key, null_keys=False), step)
     else:
         dimension.upsert(as_open_versions(source), step)
 

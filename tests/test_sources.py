@@ -10,7 +10,7 @@ from stayfold.sources import tables
 from stayfold.sources.exports import export_csv
 from stayfold.sources.scratch import materialize, shared_folder, short_lived_results
 from stayfold.sources.tables import Table
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, physical_plan, values
 
 
 def test_a_write_that_fails_leaves_the_previous_table_readable(spark, tmp_path):
@@ -148,3 +148,14 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(StayfoldError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_pending_upserts_and_a_later_grouping_share_one_shuffle(spark, tmp_path, configure):
+    configure(tables.REWRITE_BYTES_SETTING, 0)
+    table = Table(spark, str(tmp_path), ["key", "part"])
+    for step in range(3):
+        columns = ("nullif(id DIV 2, 2) AS key", "id % 2 AS part", f"{step} AS value")
+        table.upsert(spark.range(3 * step, 3 * step + 7).selectExpr(*columns), step)
+    rows = table.read(by_key=True)
+    assert physical_plan(rows.groupBy("key").count()).count("Exchange") == 1
+    assert_same_rows(rows, table.read())
