@@ -126,6 +126,17 @@ class DeliveryLoader:
             delivered = replace_by_key(affected, delivered, ["booking_id"])
         return gold.one_big_table(delivered, listings, hosts)
 
+    def booked_supply(self, load_no: int) -> DataFrame:
+        """One wide row for each booked listing that a delivery may have added or changed."""
+        bookings, listings, hosts = (self.warehouse[name] for name in SILVER_TABLES)
+        if all(self._arrived(entity, load_no).isEmpty() for entity in (LISTINGS, HOSTS)):
+            booked = BOOKINGS.silver(self._arrived(BOOKINGS, load_no))
+        else:
+            booked = bookings.read(load_no, by_key=True)
+        supply = listings.read(load_no), hosts.read(load_no)
+        one_each = booked.dropDuplicates(["listing_id"])
+        return gold.one_big_table(one_each, *supply, spread_like=supply[0])
+
     def rebuild_facts(self, load_no: int) -> None:
         """Replace the facts by those of the silver tables, if their keys and links hold."""
         wide = materialize(self._wide_table(load_no).select(*gold.FACT_COLUMNS), "facts")
@@ -260,7 +271,7 @@ def _with_snapshots(
     loader = DeliveryLoader(spark, data_dir, output_folder(spark, output_dir))
 
     def snapshot(load_no: int) -> None:
-        loader.warehouse.snapshot(entities, loader.wide_changes(load_no), load_no)
+        loader.warehouse.snapshot(entities, loader.booked_supply(load_no), load_no)
 
     loader.catch_up(loader.load_bronze, loader.load_silver, snapshot)
     return loader

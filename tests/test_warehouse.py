@@ -10,7 +10,7 @@ from stayfold.plans.refresh import warehouse_build
 from stayfold.quality.audits import outcome_time_audit, split_by_outcome_time
 from stayfold.quality.checks import verify_facts
 from stayfold.sources.inputs import read_input
-from stayfold.sources.tables import PARTITION_BYTES_SETTING, Table
+from stayfold.sources.tables import PARTITION_BYTES_SETTING, REWRITE_BYTES_SETTING, Table
 from stayfold.warehouse.bronze import admitted_records
 from stayfold.warehouse.catalog import SILVER_TABLES, Warehouse, wide_table
 from stayfold.warehouse.extracts import LONGER_STAYS, stays_by_length
@@ -202,3 +202,23 @@ def test_the_outcome_audit_can_be_strict_and_needs_cancellation_times(spark, tmp
         outcome_time_audit(spark, folder, strict=True)
     with pytest.raises(MissingColumnError, match="cancelled_at"):
         split_by_outcome_time(read_input(spark, folder, "raw_bookings").drop("cancelled_at"))
+
+
+@pytest.mark.parametrize("job", ["dim_listings_snapshot"])
+def test_dimensions_need_no_wide_row_per_booking(spark, tmp_path, configure, monkeypatch, job):
+    configure(REWRITE_BYTES_SETTING, 0)
+    monkeypatch.delattr(DeliveryLoader, "wide_changes")
+    folder = write_inputs(
+        tmp_path,
+        raw_bookings=[
+            booking("moves", "2024-01-01"),
+            booking("stays", "2024-01-01", listing_id=2),
+            booking("moves", "2024-02-01", load_no=2, listing_id=2),
+            booking("new", "2024-03-01", load_no=3),
+        ],
+        raw_listings=[
+            listing(key, f"2023-0{n}-01", load_no=n, host_id=key) for key in (1, 2) for n in (1, 2)
+        ],
+        raw_hosts=[host(key, f"2023-0{n}-01", load_no=n) for key in (1, 2) for n in (1, 2)],
+    )
+    Expected(folder).check(job, JOBS[job](spark, folder))
