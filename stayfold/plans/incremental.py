@@ -145,7 +145,12 @@ class DeliveryLoader:
         self.warehouse["gold_facts"].replace(gold.booking_facts(wide, **dimensions), load_no, audit)
 
     def _wide_table(self, load_no: int) -> DataFrame:
-        return gold.one_big_table(*(self.warehouse[name].read(load_no) for name in SILVER_TABLES))
+        silver = (self.warehouse[name].read(load_no) for name in SILVER_TABLES)
+        return gold.one_big_table(*silver, self._booking_records(load_no))
+
+    def _booking_records(self, load_no: int) -> DataFrame:
+        """Bronze bookings, in which a plain scan finds the busiest listings."""
+        return self.warehouse["bronze_bookings"].read(load_no)
 
     def _dimensions(self, load_no: int, keys_of: DataFrame | None = None) -> dict[str, DataFrame]:
         names = ("dim_listings", "dim_hosts")
@@ -269,9 +274,17 @@ def _with_snapshots(
 ) -> DeliveryLoader:
     """Load all deliveries as far as the dimensions of ``entities``, storing no wide table."""
     loader = DeliveryLoader(spark, data_dir, output_folder(spark, output_dir))
+    columns = [
+        name
+        for it in entities
+        for name in (it.key, *gold.DIMENSION_ATTRIBUTES[it.name], gold.created_column(it))
+    ]
 
     def snapshot(load_no: int) -> None:
-        loader.warehouse.snapshot(entities, loader.booked_supply(load_no), load_no)
+        with short_lived_results(spark):
+            supply = loader.booked_supply(load_no).select(*columns)
+            shared = materialize(supply, "supply") if len(entities) > 1 else supply
+            loader.warehouse.snapshot(entities, shared, load_no)
 
     loader.catch_up(loader.load_bronze, loader.load_silver, snapshot)
     return loader

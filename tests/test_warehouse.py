@@ -204,7 +204,7 @@ def test_the_outcome_audit_can_be_strict_and_needs_cancellation_times(spark, tmp
         split_by_outcome_time(read_input(spark, folder, "raw_bookings").drop("cancelled_at"))
 
 
-@pytest.mark.parametrize("job", ["dim_listings_snapshot", "dim_hosts_snapshot"])
+@pytest.mark.parametrize("job", ["dim_listings_snapshot", "dim_hosts_snapshot", "gold_facts"])
 def test_dimensions_need_no_wide_row_per_booking(spark, tmp_path, configure, monkeypatch, job):
     configure(REWRITE_BYTES_SETTING, 0)
     monkeypatch.delattr(DeliveryLoader, "wide_changes")
