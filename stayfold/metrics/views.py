@@ -49,17 +49,33 @@ def by_city_and_month(wide: DataFrame) -> DataFrame:
 
 
 def at_all_grains(wide: DataFrame) -> DataFrame:
-    """Metrics by price tier for each time dimension and grain, from one pass over ``wide``."""
-    views = [(time, grain) for time in TIME_DIMENSIONS for grain in TIME_GRAINS]
-    periods = F.array(*(period_start(time, grain) for time, grain in views))
-    rows = wide.select("*", F.posexplode(periods).alias("_view", "period_start"))
-    by = ["_view", "period_start", *named(price_tier="price_per_night_tag")]
-    times, grains = (F.lit(list(names))[F.col("_view")] for names in zip(*views))
-    return (
-        GOVERNED.evaluate(rows, by, GRAIN_METRICS)
-        .select(*named(time_dimension=times, time_grain=grains), "*")
-        .drop("_view")
+    """Metrics by price tier for each time dimension and grain, from one pass over ``wide``.
+
+    Bookings are first summed per listing and day. A listing counts on its first day in a period,
+    so all measures add up from there and no task holds the listings of every period.
+    """
+    days = F.array(*(period_start(time, "day") for time in TIME_DIMENSIONS))
+    measures = GOVERNED.measures_of(GRAIN_METRICS)
+    series = ("listing_id", "price_per_night_tag", "_time")
+    daily = (
+        wide.select("*", F.posexplode(days).alias("_time", "_day"))
+        .groupBy(*series, "_day")
+        .agg(*(it.column() for it in measures if it.name != "distinct_listings"))
+        .selectExpr("*", f"lag(_day) OVER (PARTITION BY {', '.join(series)} ORDER BY _day) _before")
+    )
+    periods = F.array(*(period_start("_day", grain) for grain in TIME_GRAINS))
+    is_first = "listing_id IS NOT NULL AND coalesce(_before < period_start, true)"
+    summed = (
+        daily.select("*", F.posexplode(periods).alias("_grain", "period_start"))
+        .transform(derive, distinct_listings=f"int({is_first})")
+        .groupBy("_time", "_grain", "period_start", *named(price_tier="price_per_night_tag"))
+        .agg(*(measure.summed() for measure in measures))
+    )
+    labels = named(
+        time_dimension=F.lit(list(TIME_DIMENSIONS))[F.col("_time")],
+        time_grain=F.lit(list(TIME_GRAINS))[F.col("_grain")],
     )
+    return GOVERNED.finish(summed, GRAIN_METRICS).select(*labels, "*").drop("_time", "_grain")
 
 
 def on_time_spine(wide: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from stayfold.metrics.declared import declared_metric_report, load_definitions
 from stayfold.metrics.registry import Measure, Metric, MetricRegistry
 from stayfold.metrics.requests import answer_requests, query_metrics
 from stayfold.metrics.sketches import RATE_PERCENTILES, estimate_rates, estimate_supply
+from stayfold.metrics.views import at_all_grains
 from stayfold.sources.inputs import read_input
 from stayfold.warehouse.catalog import Layers
 from tests.marketplace import write_inputs
@@ -222,3 +223,10 @@ def test_rate_estimates_are_real_prices_within_one_percent_of_their_rank(crowded
             assert below < up_to
             assert 100 * below <= (percent + 1) * len(prices)
             assert 100 * up_to >= (percent - 1) * len(prices)
+
+
+def test_no_task_holds_an_entry_per_listing_and_period(wide, expected):
+    report = at_all_grains(wide)
+    groupings = re.findall(r"Aggregate\(keys?=\[(.*?)\]", physical_plan(report))
+    assert groupings and not any("listing_id" in by and "period_start" in by for by in groupings)
+    expected.check("metrics_all_grains", report)
