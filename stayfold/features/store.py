@@ -10,10 +10,11 @@ from stayfold.features import split, trailing
 from stayfold.features.engineering import DATE_INPUTS, ENGINEERED_FEATURES, with_engineered_features
 from stayfold.features.trailing import TRAILING_FEATURES
 from stayfold.functions.columns import derive
+from stayfold.operators.keyed import lookup, matching
 from stayfold.quality.audits import split_by_outcome_time
 from stayfold.session import in_parallel
 from stayfold.sources.files import join
-from stayfold.sources.scratch import output_folder
+from stayfold.sources.scratch import materialize, output_folder
 from stayfold.sources.tables import Table
 from stayfold.warehouse.catalog import Layers, Warehouse
 
@@ -105,12 +106,17 @@ class FeatureStore:
             return self._stored.where(wanted)
         if only_test or "split_name" in needed:
             rows = rows.withColumn("split_name", self._split_name)
-        if any(name in needed for name in TRAILING_FEATURES):
-            rows = trailing.with_listing_history(rows, wanted=wanted)
-        else:
-            rows = rows.where(wanted)
-        labelled = derive(rows, is_cancelled="if(booking_status = 'cancelled', 1, 0)")
-        return with_engineered_features(labelled)
+        return _with_features(rows, needed, wanted)
+
+    def rows_named_in(self, asking: DataFrame, needed: Collection[str]) -> DataFrame:
+        """The ``rows`` whose ``booking_id`` is in ``asking``. The others only count as history."""
+        if self._stored is not None:
+            return matching(self._stored, asking, ["booking_id"])
+        ids = asking.selectExpr("booking_id", "true AS _named").distinct()
+        rows = materialize(lookup(self.usable, ids, ["booking_id"]), "named-bookings")
+        if "split_name" in needed:
+            rows = rows.withColumn("split_name", self._split_name)
+        return _with_features(rows, needed, "_named").drop("_named")
 
     def publish(
         self, features: DataFrame, root: str, name: str, made_from: str | None = None
@@ -164,3 +170,12 @@ def trailing_host_market_features(spark: SparkSession, data_dir: str) -> DataFra
     """Give each booking its host's and its city's activity in the 30 days before it was made."""
     columns = (*_TIMELINE_COLUMNS, "booking_date", "host_id", "city")
     return trailing.host_and_city_history(FeatureStore.load(spark, data_dir, columns).usable)
+
+
+def _with_features(rows: DataFrame, needed: Collection[str], wanted: str) -> DataFrame:
+    if any(name in needed for name in TRAILING_FEATURES):
+        rows = trailing.with_listing_history(rows, wanted=wanted)
+    else:
+        rows = rows.where(wanted)
+    labelled = derive(rows, is_cancelled="if(booking_status = 'cancelled', 1, 0)")
+    return with_engineered_features(labelled)

@@ -98,7 +98,7 @@ def serving_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each cancellation request's features and score with those of its booking in batch."""
     champion = Registry.load(spark, data_dir).champion(CLASSIFIER)
     requests = accepted_requests(spark, data_dir, None, "cancellation_requests")
-    bookings = FeatureStore.load(spark, data_dir).rows(champion.features)
+    bookings = FeatureStore.load(spark, data_dir).rows_named_in(requests, champion.features)
     return compare_paths(requests, bookings, champion)
 
 

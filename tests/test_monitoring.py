@@ -8,6 +8,7 @@ import pytest
 
 from stayfold.errors import ModelError
 from stayfold.features.drift import population_stability
+from stayfold.features.store import FEATURE_TABLE_COLUMNS, FeatureStore
 from stayfold.jobs import JOBS
 from stayfold.kernels.trees import Ensemble, Input
 from stayfold.models.configs import CANCELLATION_MODEL, PRICE_MODEL, ModelConfig
@@ -160,3 +161,11 @@ def test_a_delivery_changes_the_scores_of_bookings_that_it_does_not_hold(spark,
     assert_result_types("delivery_scoring_run", changes.dtypes)
     stored = score_table(spark, folder).read()
     assert_same_rows(stored, JOBS["batch_scoring"](spark, folder).select(stored.columns))
+
+
+def test_only_named_bookings_get_features_and_all_count_as_their_history(spark, small_data):
+    store, chosen = FeatureStore.load(spark, small_data), "pmod(hash(booking_id), 9) = 0"
+    ids = store.usable.where(chosen).select("booking_id")
+    asking = ids.union(ids).union(spark.sql("VALUES (NULL), ('unknown')"))
+    named = store.rows_named_in(asking, FEATURE_TABLE_COLUMNS).select(*FEATURE_TABLE_COLUMNS)
+    assert_same_rows(named, store.rows().where(chosen).select(*FEATURE_TABLE_COLUMNS))
