@@ -6,7 +6,7 @@ and PyArrow but not this package.
 
 from pyspark import cloudpickle
 
-from stayfold.kernels import blend, shapley, trees
+from stayfold.kernels import blend, histograms, shapley, trees
 
-for _module in (blend, shapley, trees):
+for _module in (blend, histograms, shapley, trees):
     cloudpickle.register_pickle_by_value(_module)
