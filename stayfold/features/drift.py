@@ -1,8 +1,10 @@
 """How far each month's features have moved from those that the models were trained on."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stayfold.features.store import FeatureStore
 from stayfold.functions.columns import derive, named
@@ -11,6 +13,7 @@ from stayfold.models.predict import features_of
 from stayfold.models.registry import CLASSIFIER, REGRESSOR, Registry
 from stayfold.operators.keyed import lookup
 from stayfold.operators.ranks import value_ranks
+from stayfold.operators.sets import union_all
 from stayfold.sources.scratch import materialize
 
 BINS = 10
@@ -22,17 +25,7 @@ def population_stability(rows: DataFrame, features: Sequence[str], by: str) -> D
 
     Null and each text are a bin of their own; numbers fall between the training rows' deciles.
     """
-    kinds = dict(rows.dtypes)
-    numbers = {name: f"round(double({name}), 6)" for name in features if kinds[name] != "string"}
-    cuts = _deciles(rows.where("split_name = 'train'"), numbers)
-    bins = {name: _bin_number(name, cuts.get(name, [])) for name in numbers}
-    counts = materialize(
-        derive(derive(rows, **numbers), **bins)
-        .unpivot([by, "split_name"], list(features), "feature", "bin")
-        .groupBy(by, "feature", "bin")
-        .agg(*named(n="count(*)", trained="count_if(split_name = 'train')")),
-        "bins",
-    )
+    counts = materialize(_bin_counts(rows, features, by), "bins")
     sizes = counts.groupBy(by, "feature").agg(*named(bookings="sum(n)"))
     trained = counts.groupBy("feature", "bin").agg(*named(trained="sum(trained)"))
     totals = counts.groupBy("feature").agg(*named(total="sum(trained)"))
@@ -63,20 +56,49 @@ def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return population_stability(stored, features, "created_month")
 
 
-def _deciles(rows: DataFrame, numbers: dict[str, str]) -> dict[str, list[float]]:
-    """For each number, the least values that have one to nine tenths at or below them."""
-    if not numbers:
-        return {}
-    cells = rows.select(*named(**numbers)).unpivot([], None, "feature", "value")
+def _bin_counts(rows: DataFrame, features: Sequence[str], by: str) -> DataFrame:
+    """For each group, feature and bin, the number ``n`` of rows, and of those ``trained`` on."""
+    kinds, parts = dict(rows.dtypes), []
+    sizes = named(n="count(*)", trained="count_if(split_name = 'train')")
+    if texts := [name for name in features if kinds[name] == "string"]:
+        cells = rows.unpivot([by, "split_name"], texts, "feature", "bin")
+        parts.append(cells.groupBy(by, "feature", "bin").agg(*sizes))
+    if numbers := [name for name in features if kinds[name] != "string"]:
+        cells = _rounded_cells(rows, numbers, [by, "split_name"])
+        cuts = _deciles(cells.where("split_name = 'train'"))
+        counts = cells.groupBy(by, "feature", *named(bin=_bin_number(cuts, len(numbers))))
+        name = F.lit(numbers)[F.col("feature")]
+        parts.append(derive(counts.agg(*sizes), feature=name, bin="string(bin)"))
+    return union_all(parts)
+
+
+def _rounded_cells(rows: DataFrame, numbers: Sequence[str], kept: Sequence[str]) -> DataFrame:
+    """Each row once per number: its position as ``feature``, and its ``value`` to six decimals.
+
+    ``round`` goes through a decimal text, which is slow, so it gets only the values for which
+    plain arithmetic could differ: huge ones and those about half way between two results.
+    """
+    values = ", ".join(f"double({name})" for name in numbers)
+    is_clear = "abs(value) < 1e6 AND abs(value * 1e6 - rint(value * 1e6)) < 0.499D"
+    return derive(
+        rows.selectExpr(*kept, f"posexplode(array({values})) AS (feature, value)"),
+        value=f"if({is_clear}, rint(value * 1e6) / 1e6, round(value, 6))",
+    )
+
+
+def _deciles(cells: DataFrame) -> dict[int, list[float]]:
+    """For each feature, the least values that have one to nine tenths at or below them."""
     reached = f"{BINS} * at_or_below >= {{}} * group_size".format
     cuts = ", ".join(f"min(if({reached(tenths)}, value, NULL))" for tenths in range(1, BINS))
     ranks = value_ranks(cells, ["feature"], "value")
     return dict(ranks.groupBy("feature").agg(*named(cuts=f"array({cuts})")).collect())
 
 
-def _bin_number(name: str, cuts: list[float]) -> str:
-    below = " + ".join(f"int({name} > double('{cut}'))" for cut in cuts) or "0"
-    return f"if({name} IS NULL, NULL, string({below}))"
+def _bin_number(cuts: dict[int, list[float]], features: int) -> str:
+    """How many of its feature's cuts lie below ``value``. Nothing is above a NaN, for no cut."""
+    by_tenth = zip(*(cuts.get(feature, [math.nan] * (BINS - 1)) for feature in range(features)))
+    lists = (", ".join(f"double('{cut}')" for cut in tenth) for tenth in by_tenth)
+    return " + ".join(f"int(value > array({own})[feature])" for own in lists)
 
 
 def _share(part: str, whole: str) -> str:
