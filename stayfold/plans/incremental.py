@@ -121,10 +121,12 @@ class DeliveryLoader:
         delivered = BOOKINGS.silver(self._arrived(BOOKINGS, load_no))
         rehosted = matching(listings, self._arrived(HOSTS, load_no), ["host_id"])
         changed = union_all([self._arrived(LISTINGS, load_no), rehosted]).select("listing_id")
+        # Stored, their size is known, so that a few are broadcast before any booking is shuffled.
+        changed = materialize(changed.distinct(), "changed-listings")
         if not changed.isEmpty():
             affected = matching(bookings.select(*BOOKINGS.columns), changed, ["listing_id"])
             delivered = replace_by_key(affected, delivered, ["booking_id"])
-        return gold.one_big_table(delivered, listings, hosts)
+        return gold.one_big_table(delivered, listings, hosts, self._booking_records(load_no))
 
     def booked_supply(self, load_no: int) -> DataFrame:
         """One wide row for each booked listing that a delivery may have added or changed."""
