@@ -3,7 +3,8 @@
 A leaf's part in the worth of a set of known inputs is its value times one factor per input on its
 path: whether the row passes that input's tests if the input is known, else the share of training
 rows that did. What the leaf gives each input therefore depends only on which tests a row passes,
-and can be tabulated once for all rows (Yang, 2021, "Fast TreeSHAP").
+and can be tabulated once for all rows (Yang, 2021, "Fast TreeSHAP"). Neighbouring leaves have most
+tests in common, so they share one table and a row is looked up once for all of them.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -17,6 +18,10 @@ from stayfold.kernels.trees import Ensemble, Node, as_lists
 ADDITIVITY_TOLERANCE = 1e-6
 # A leaf's table has 2^n columns for n distinct inputs on its path.
 MAX_INPUTS_ON_PATH = 12
+CUTS_PER_TABLE = 8
+
+# An input, the value that it must lie above and the one that it must not exceed.
+_Test = tuple[str, float | None, float | None]
 
 
 class Bounds(NamedTuple):
@@ -49,14 +54,14 @@ def expected_score(ensemble: Ensemble) -> float:
 def batch_explainer(ensemble: Ensemble) -> Callable[[pa.Array], pa.Array]:
     """A function from a batch of features to each row's score and attribution of every input."""
     base = expected_score(ensemble)
-    tables = [(leaf.path, _contributions(leaf)) for leaf in leaves(ensemble) if leaf.path]
+    tables = [_shared_table(group) for group in _neighbours(ensemble)]
 
     def explain(batch: pa.Array) -> pa.Array:
         values = ensemble.input_values(batch)
         totals = {name: np.zeros(len(batch)) for name in values}
-        for path, table in tables:
-            pattern = _tests_passed(path, values, len(batch))
-            for name, by_pattern in zip(path, table):
+        for tests, table in tables:
+            pattern = _tests_passed(tests, values, len(batch))
+            for name, by_pattern in table.items():
                 totals[name] += by_pattern.take(pattern)
         scores = ensemble.scores(values, len(batch))
         if not np.allclose(base + sum(totals.values()), scores, 1e-12, ADDITIVITY_TOLERANCE):
@@ -83,10 +88,44 @@ def _leaves_below(tree: Sequence[Node], position: int, path: dict[str, Bounds])
         yield from _leaves_below(tree, child, path | {node.input_name: bounds})
 
 
-def _tests_passed(path: dict[str, Bounds], values: dict[str, np.ndarray], rows: int) -> np.ndarray:
-    """For each row, a number whose n-th bit says that it is within the path's n-th bounds."""
+def _cuts(group: Sequence[Leaf]) -> list[tuple[str, float]]:
+    """The distinct inputs and thresholds on the paths to the leaves."""
+    cuts = ((name, cut) for leaf in group for name, own in leaf.path.items() for cut in own[:2])
+    return [(name, cut) for name, cut in dict.fromkeys(cuts) if cut is not None]
+
+
+def _neighbours(ensemble: Ensemble) -> list[list[Leaf]]:
+    """Runs of leaves with at most ``CUTS_PER_TABLE`` in all. A leaf with more stands alone."""
+    groups = []
+    for leaf in leaves(ensemble):
+        if groups and len(_cuts([*groups[-1], leaf])) <= CUTS_PER_TABLE:
+            groups[-1].append(leaf)
+        else:
+            groups.append([leaf])
+    return groups
+
+
+def _shared_table(group: Sequence[Leaf]) -> tuple[list[_Test], dict[str, np.ndarray]]:
+    """Some tests, and what the leaves give each input for each pattern of those that are passed."""
+    cuts, path = _cuts(group), group[0].path
+    if len(cuts) > CUTS_PER_TABLE:
+        return [(name, *path[name][:2]) for name in path], dict(zip(path, _contributions(group[0])))
+    patterns, table = np.arange(1 << len(cuts)), {}
+    at_most = {cut: patterns >> bit & 1 for bit, cut in enumerate(cuts)}
+    for leaf in (leaf for leaf in group if leaf.path):
+        passed = sum(
+            (at_most.get((name, high), 1) & ~at_most.get((name, low), 0)) << bit
+            for bit, (name, (low, high, _)) in enumerate(leaf.path.items())
+        )
+        for name, by_pattern in zip(leaf.path, _contributions(leaf)):
+            table[name] = table.get(name, 0.0) + by_pattern.take(passed)
+    return [(name, None, cut) for name, cut in cuts], table
+
+
+def _tests_passed(tests: Sequence[_Test], values: dict[str, np.ndarray], rows: int) -> np.ndarray:
+    """For each row, a number whose n-th bit says that it passes the n-th test."""
     pattern = np.zeros(rows, np.uint16)
-    for bit, (name, (above, at_most, _)) in enumerate(path.items()):
+    for bit, (name, above, at_most) in enumerate(tests):
         passes = values[name] <= at_most if above is None else values[name] > above
         if above is not None and at_most is not None:
             passes &= values[name] <= at_most
