@@ -34,6 +34,12 @@ def fit_broadcast(*tables: DataFrame) -> bool:
     return sum(_bytes(table._jdf.queryExecution().optimizedPlan()) for table in tables) <= limit
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the files behind ``rows``."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_bytes(sources.apply(position)) for position in range(sources.size()))
+
+
 def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
     """Into how many pieces each of the most frequent keys should be split, by the key's hash.
 
@@ -136,9 +142,7 @@ def _hash_in(columns: str, hashes: Iterable[int]) -> str:
 
 def _reads_little(rows: DataFrame) -> bool:
     """Whether the files behind ``rows`` are too small to hold more rows than one task can take."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    stored = sum(_bytes(sources.apply(position)) for position in range(sources.size()))
-    return stored <= _rows_per_task(rows) * _STORED_BYTES_PER_ROW
+    return stored_bytes(rows) <= _rows_per_task(rows) * _STORED_BYTES_PER_ROW
 
 
 def _bytes(plan: JavaObject) -> int:

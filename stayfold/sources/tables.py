@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from stayfold.errors import MissingTableError, OutOfOrderError
 from stayfold.operators.keyed import join_by_key, newest_per_key, replace_by_key
 from stayfold.operators.sets import union_all
+from stayfold.operators.sieve import sift, worth_sifting
 from stayfold.sources.files import Folder, join
 
 REWRITE_BYTES_SETTING = "spark.stayfold.upsert.rewriteBytes"
@@ -104,10 +105,11 @@ class Table:
             if if_absent_like is None:
                 raise MissingTableError(f"Nothing has been written to {self.path}")
             return if_absent_like.where("false")
+        wanted = None if keys_of is None or self._is_small(live) else keys_of
         if keys_of is None or self._partition_count(live) == 1:
-            return self._rows(live, None, by_key)
+            return self._rows(live, None, by_key, wanted)
         numbers, in_range = self._places_of(keys_of, live)
-        return self._rows(live, numbers, by_key).where(in_range)
+        return self._rows(live, numbers, by_key, wanted).where(in_range)
 
     def read_step(self, step: int) -> DataFrame:
         """The rows that ``step`` wrote. For an upsert, unchanged ones may be among them."""
@@ -126,6 +128,11 @@ class Table:
         after, earlier = self._rows(live, numbers), self._live_writes(step - 1)
         return self._rows(earlier, numbers) if earlier else after.where("false"), after
 
+    def is_costly_to_fold(self, changes: int) -> bool:
+        """Whether the table is large, and so many ``changes`` would fall in most partitions."""
+        live = self._live_writes()
+        return not self._is_small(live) and changes >= self._partitions_wanted(live)
+
     def newest_first(self) -> Iterator[DataFrame]:
         """The rows of an appended table, write by write, starting with the latest."""
         return (self._rows([write]) for write in reversed(self._live_writes()))
@@ -214,12 +221,15 @@ class Table:
     def _grow(self) -> list[_Write]:
         """Make more partitions if they have reached twice their size; return the live writes."""
         live = self._live_writes()
-        wanted = self._size(live) / self._setting(PARTITION_BYTES_SETTING, PARTITION_BYTES)
+        wanted = self._partitions_wanted(live)
         if wanted < 2 * self._partition_count(live):
             return live
         notes = {"partitions": 2 ** math.ceil(math.log2(wanted)), "made_from": self.made_from()}
         return [self._write(self._rows(live), _FULL, None, None, notes)]
 
+    def _partitions_wanted(self, live: list[_Write]) -> float:
+        return self._size(live) / self._setting(PARTITION_BYTES_SETTING, PARTITION_BYTES)
+
     def _places_of(self, rows: DataFrame, live: list[_Write]) -> tuple[list[int], Column]:
         """The partitions that the first keys of ``rows`` fall in, and a filter on their range."""
         name = self.keys[0]
@@ -242,9 +252,16 @@ class Table:
         return parts
 
     def _rows(
-        self, writes: Sequence[_Write], numbers: Collection[int] | None = None, by_key: bool = False
+        self,
+        writes: Sequence[_Write],
+        numbers: Collection[int] | None = None,
+        by_key: bool = False,
+        wanted: DataFrame | None = None,
     ) -> DataFrame:
-        """What ``writes`` amount to, in all partitions or in those with the given ``numbers``."""
+        """What ``writes`` amount to, in all partitions or in those with the given ``numbers``.
+
+        Rows may be left out whose first key is not ``wanted``.
+        """
         parts, settled, changes = self._partitions(writes), [], defaultdict(list)
         for own in (parts.get(number, []) for number in (parts if numbers is None else numbers)):
             for turn, part in enumerate(own):
@@ -252,6 +269,8 @@ class Table:
         scan = self.spark.read.schema(self._schema(writes[-1])).parquet
         upserts = [scan(*changes[turn]) for turn in sorted(changes)]
         rows = scan(*settled)
+        if wanted is not None and worth_sifting(union_all([rows, *upserts]), wanted):
+            rows, *upserts = (sift(part, wanted, self.keys[0])[0] for part in (rows, *upserts))
         if not upserts:
             return rows
         if by_key:
