@@ -4,7 +4,8 @@ Every write carries the delivery's load number as its step, and a table skips a
 holds. A run that is repeated, or stopped and started again, therefore goes on exactly where it left
 off. Deliveries are taken in ascending order, and the ledger refuses to pass over any record.
 
-Every table is updated from the delivery's changes rather than derived afresh.
+Tables are updated from the delivery's changes. Only a large wide table that would be rewritten
+anyway is derived afresh, with its facts: silver rows are far cheaper to shuffle than wide ones.
 """
 
 from collections.abc import Callable, Collection
@@ -106,13 +107,17 @@ class DeliveryLoader:
         in_step = warehouse["gold_obt"].made_from(before) == warehouse.silver_version(before)
         source = warehouse.silver_version(load_no)
         write = partial(Table.upsert if in_step else Table.replace, step=load_no, made_from=source)
+        records = sum(size for (staged, _), size in self._sizes.items() if staged == load_no)
         with short_lived_results(self._spark):
-            wide = self.wide_changes(load_no) if in_step else self._wide_table(load_no)
-            wide = materialize(wide, "wide")
-            snapshot = partial(warehouse.snapshot, _ALL, wide, load_no)
-            in_parallel(self._spark, [partial(write, warehouse["gold_obt"], wide), snapshot])
-            facts = gold.booking_facts(wide, **self._dimensions(load_no, keys_of=wide))
-            write(warehouse["gold_facts"], facts)
+            if in_step and warehouse["gold_obt"].is_costly_to_fold(records):
+                self._rewrite_gold(load_no, source)
+            else:
+                wide = self.wide_changes(load_no) if in_step else self._wide_table(load_no)
+                wide = materialize(wide, "wide")
+                snapshot = partial(warehouse.snapshot, _ALL, wide, load_no)
+                in_parallel(self._spark, [partial(write, warehouse["gold_obt"], wide), snapshot])
+                facts = gold.booking_facts(wide, **self._dimensions(load_no, keys_of=wide))
+                write(warehouse["gold_facts"], facts)
         self.run_log.append(self._sizes_after(load_no, in_step), load_no)
 
     def wide_changes(self, load_no: int) -> DataFrame:
@@ -141,11 +146,24 @@ class DeliveryLoader:
 
     def rebuild_facts(self, load_no: int) -> None:
         """Replace the facts by those of the silver tables, if their keys and links hold."""
-        wide = materialize(self._wide_table(load_no).select(*gold.FACT_COLUMNS), "facts")
+        columns = (*gold.FACT_COLUMNS, *map(gold.created_column, (LISTINGS, HOSTS)))
+        wide = materialize(self._wide_table(load_no).select(*columns), "facts")
         dimensions = self._dimensions(load_no)
         audit = partial(verify_facts, dimensions=dimensions)
         self.warehouse["gold_facts"].replace(gold.booking_facts(wide, **dimensions), load_no, audit)
 
+    def _rewrite_gold(self, load_no: int, source: str) -> None:
+        """Replace the wide table and the facts, and record the delivery in the dimensions."""
+        warehouse = self.warehouse
+        warehouse["gold_obt"].replace(self._wide_table(load_no), load_no, made_from=source)
+        wide = warehouse["gold_obt"].read(load_no)
+        delivered = BOOKINGS.silver(self._arrived(BOOKINGS, load_no))
+        delivered = delivered.withColumnRenamed("created_at", gold.created_column(BOOKINGS))
+        sources = (([BOOKINGS], delivered), ([LISTINGS, HOSTS], wide))
+        in_parallel(self._spark, [partial(warehouse.snapshot, *it, load_no) for it in sources])
+        facts = gold.booking_facts(wide, **self._dimensions(load_no))
+        warehouse["gold_facts"].replace(facts, load_no, made_from=source)
+
     def _wide_table(self, load_no: int) -> DataFrame:
         silver = (self.warehouse[name].read(load_no) for name in SILVER_TABLES)
         return gold.one_big_table(*silver, self._booking_records(load_no))

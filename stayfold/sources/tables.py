@@ -24,6 +24,7 @@ from stayfold.errors import MissingTableError, OutOfOrderError
 from stayfold.operators.keyed import join_by_key, newest_per_key, replace_by_key
 from stayfold.operators.sets import union_all
 from stayfold.operators.sieve import sift, worth_sifting
+from stayfold.operators.skew import fit_broadcast
 from stayfold.sources.files import Folder, join
 
 REWRITE_BYTES_SETTING = "spark.stayfold.upsert.rewriteBytes"
@@ -275,7 +276,11 @@ class Table:
             return rows
         if by_key:
             return self._overlay([rows, *upserts], by_key)
-        return replace_by_key(rows, self._overlay(upserts), self.keys)
+        changed = union_all(upserts)
+        if not worth_sifting(rows, changed) or fit_broadcast(changed):
+            return replace_by_key(rows, self._overlay(upserts), self.keys)
+        doubtful, kept = sift(rows, changed, self.keys[0])
+        return kept.unionByName(replace_by_key(doubtful, self._overlay(upserts), self.keys))
 
     def _overlay(self, frames: Sequence[DataFrame], by_key: bool = False) -> DataFrame:
         """Each key's row from the last of ``frames`` that has one."""

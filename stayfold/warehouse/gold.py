@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from stayfold.functions.columns import derive
 from stayfold.operators.history import as_open_versions, open_versions, snapshot_changes
 from stayfold.operators.keyed import lookup
-from stayfold.operators.skew import fit_broadcast, hot_keys, salted_lookup
+from stayfold.operators.skew import attach, fit_broadcast, hot_keys, salted_lookup
+from stayfold.sources.scratch import materialize
 from stayfold.sources.tables import Table
 from stayfold.warehouse.silver import BOOKINGS, HOSTS, LISTINGS, Entity
 
@@ -92,15 +93,18 @@ def snapshot_dimension(
 def booking_facts(wide: DataFrame, dim_listings: DataFrame, dim_hosts: DataFrame) -> DataFrame:
     """The ids and amounts of each booking, tied to the open version of its listing and host.
 
-    Both versions are found once per listing, so the bookings of the stored ``wide`` table go
-    through one join only, in which the busiest listings are salted.
+    Both versions are found once per listing. They are nearly always those that the stored ``wide``
+    table shows, so only the exceptions are joined to its bookings, by a broadcast if they are few.
     """
+    facts, versions = first_facts(wide), ("listing_valid_from", "host_valid_from")
     listings = open_versions(dim_listings).selectExpr("listing_id", "valid_from listing_valid_from")
     hosts = open_versions(dim_hosts).selectExpr("host_id", "valid_from host_valid_from")
-    booked = wide.select("listing_id", "host_id").distinct()
-    versions = lookup(lookup(booked, listings, ["listing_id"]), hosts, ["host_id"]).drop("host_id")
-    facts, busiest = wide.select(*FACT_COLUMNS), hot_keys(wide, "listing_id")
-    return salted_lookup(facts, versions, "listing_id", row_id="booking_id", hot=busiest)
+    both = f"struct({', '.join(versions)})"
+    booked = facts.selectExpr("listing_id", "host_id", f"{both} AS _shown").distinct()
+    found = lookup(lookup(booked, listings, ["listing_id"]), hosts, ["host_id"])
+    others = found.where(f"NOT _shown <=> {both}").selectExpr("listing_id", f"{both} AS _open")
+    facts = attach(facts, materialize(others, "versions"), "listing_id", spread_by="booking_id")
+    return facts.selectExpr(*FACT_COLUMNS, *(f"nvl2(_open, _open.{v}, {v}) {v}" for v in versions))
 
 
 def first_facts(wide: DataFrame) -> DataFrame:
