@@ -7,6 +7,7 @@ LABEL_NOISE = 0.02
 
 _REWEIGHTING_GAIN = 0.5
 _GAIN_STEP = 2.0**-16
+_HITS_AT_ONCE = 2**13
 
 
 def fit_weights(
@@ -23,13 +24,19 @@ def fit_weights(
     others leave unexplained. So the ordinary words of a toxic text stay out, however often it was
     copied. Of equal gains, the first entry and the lower weight win.
     """
-    weights, choices, is_toxic = weights.copy(), np.array(WEIGHTS), toxic[example]
-    while len(entry):
-        own = weights[entry] * density
-        evidence = np.bincount(example, own)[example]
-        now = _log_likelihood(evidence, is_toxic)
-        trials = (_log_likelihood(evidence - own + it * density, is_toxic) for it in choices)
-        gains = np.column_stack([np.bincount(entry, it - now, len(weights)) for it in trials])
+    weights, choices = weights.copy(), np.array(WEIGHTS)
+    parts = [slice(at, at + _HITS_AT_ONCE) for at in range(0, len(entry), _HITS_AT_ONCE)]
+    hits = [(example[part], entry[part], density[part]) for part in parts]
+    while hits:
+        evidence, gains = np.zeros(len(toxic)), np.zeros((len(weights), len(choices)))
+        for rows, entries, densities in hits:
+            np.add.at(evidence, rows, weights[entries] * densities)
+        for rows, entries, densities in hits:
+            known, is_toxic = evidence[rows], toxic[rows]
+            now, others = _log_likelihood(known, is_toxic), known - weights[entries] * densities
+            for weight, sums in zip(choices, gains.T):
+                trial = _log_likelihood(others + weight * densities, is_toxic)
+                np.add.at(sums, entries, trial - now)
         gains -= np.where(weights > 0, _REWEIGHTING_GAIN, min_gain)[:, None]
         best, choice = np.unravel_index(gains.round(6).argmax(), gains.shape)
         if gains[best, choice] <= 0:

@@ -23,6 +23,7 @@ _LEAST_IDF = 0.1
 _RANKS = 64, 256
 _TOPICS_PER_DIMENSION = 6
 _LEAST_PASSAGES_PER_TOPIC = 64
+_ROWS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -78,13 +79,15 @@ def fit_latent_space(rows: DataFrame, topics: Ragged, settings: LatentSettings)
     topic_energy = max(share, _LEAST_PASSAGES_PER_TOPIC) * max(frequencies @ idf**2, 1) / passages
 
     def gram_times(matrix: np.ndarray) -> np.ndarray:
-        weighted = (idf[:, None] * matrix).astype(np.float32)
-        shared = rows.sparkSession.sparkContext.broadcast(weighted)
+        shared = rows.sparkSession.sparkContext.broadcast(
+            np.multiply(idf[:, None], matrix, out=np.empty(matrix.shape, np.float32))
+        )
 
         def multiply(passages: Passages, total: np.ndarray) -> None:
             passages.add_gram_times(shared.value, total)
 
         total = _sum_over_passages(rows, multiply, n_columns, matrix.shape[1], np.float32)
+        shared.destroy()
         total *= idf[:, None]
         for columns, counts in topic_rows:
             row = counts * idf[columns]
@@ -94,15 +97,36 @@ def fit_latent_space(rows: DataFrame, topics: Ragged, settings: LatentSettings)
     size = n_columns + 1, rank + _OVERSAMPLING
     sketch = np.random.default_rng(settings.seed).standard_normal(size)
     for _ in range(1 + settings.power_iterations):
-        probes = np.linalg.qr(sketch).Q
+        probes, _ = _left_singular(sketch)
         sketch = gram_times(probes)
+        if not sketch.any():
+            break
+    pa.default_memory_pool().release_unused()
     energy, turn = np.linalg.eigh(probes.T @ sketch)
     real = energy > 1e-5 * energy.max()
-    factor = sketch @ turn[:, real] / np.sqrt(energy[real])
-    vectors, values, _ = np.linalg.svd(factor, full_matrices=False)
+    vectors, values = _left_singular(_times(sketch, turn[:, real] / np.sqrt(energy[real])))
     return LatentSpace(idf, vectors[:, :rank], values[:rank], np.sqrt(topic_energy))
 
 
+def _left_singular(tall: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The left singular vectors, which overwrite ``tall``, and those values that are not zero.
+
+    They follow from its small Gram matrix, where NumPy's SVD would make several copies of it.
+    """
+    energy, turn = np.linalg.eigh(tall.T @ tall)
+    kept = np.flatnonzero(energy > 1e-13 * energy.max(initial=0))[::-1]
+    values = np.sqrt(energy[kept])
+    return _times(tall, turn[:, kept] / values), values
+
+
+def _times(tall: np.ndarray, turn: np.ndarray) -> np.ndarray:
+    """The product, which overwrites ``tall``."""
+    for start in range(0, len(tall), _ROWS_AT_ONCE):
+        part = tall[start : start + _ROWS_AT_ONCE]
+        part[:, : turn.shape[1]] = part @ turn
+    return tall[:, : turn.shape[1]]
+
+
 def _sum_over_passages(
     rows: DataFrame,
     add: Callable[[Passages, np.ndarray], None],
@@ -124,5 +148,6 @@ def _sum_over_passages(
     schema = ", ".join(["row bigint", *(f"{name} {sql_type}" for name in names)])
     used, *sums = map_batches(rows.select("text"), run, schema).groupBy("row").sum(*names).toArrow()
     matrix = np.zeros((n_columns + 1, width))
-    matrix[used.to_numpy()] = np.array([column.to_numpy() for column in sums]).T
+    for number, column in enumerate(sums):
+        matrix[used.to_numpy(), number] = column.to_numpy()
     return matrix

@@ -14,7 +14,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 
@@ -39,7 +39,6 @@ MODEL = "piece_bpe_32k.model"
 
 _STATE = "struct<piece int, before int, after int>"
 _CHUNK = "sequence bigint, chunk bigint"
-_cached_tables = lru_cache(maxsize=2)(lattice_tables)
 
 
 def encoded_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +129,13 @@ class _Speller:
 
 def _share_model(spark: SparkSession, model_path: str) -> Broadcast:
     """The model's tables, whose size follows from its vocabulary alone."""
-    return spark.sparkContext.broadcast(_cached_tables(Path(model_path).read_bytes()))
+    return _broadcast_tables(spark.sparkContext, Path(model_path).read_bytes())
+
+
+@lru_cache(maxsize=2)
+def _broadcast_tables(context: SparkContext, model: bytes) -> Broadcast:
+    """One broadcast serves all calls, and this process keeps no copy of the tables beside it."""
+    return context.broadcast(lattice_tables(model))
 
 
 def _split(giants: DataFrame, tables: Broadcast, chunk_bytes: int) -> DataFrame:
