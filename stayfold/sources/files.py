@@ -4,7 +4,9 @@ import re
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+COMPRESSION_SETTING = "spark.sql.parquet.compression.codec"
 
 
 def join(folder: str, *names: str) -> str:
@@ -17,6 +19,12 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of Zstandard files, which are smaller, unless the session has chosen a codec."""
+    codec = rows.sparkSession.conf.get(COMPRESSION_SETTING, None) or "zstd"
+    return rows.write.format("parquet").option("compression", codec)
+
+
 class Folder:
     """A folder, which need not exist yet, on the file system that its path names."""
 

@@ -25,7 +25,7 @@ from stayfold.operators.keyed import join_by_key, newest_per_key, replace_by_key
 from stayfold.operators.sets import union_all
 from stayfold.operators.sieve import sift, worth_sifting
 from stayfold.operators.skew import fit_broadcast
-from stayfold.sources.files import Folder, join
+from stayfold.sources.files import Folder, join, parquet_writer
 
 REWRITE_BYTES_SETTING = "spark.stayfold.upsert.rewriteBytes"
 REWRITE_BYTES = 256 * 1024 * 1024
@@ -334,12 +334,12 @@ class Table:
         count = self._partition_count(self._writes()) if self.keys else 1
         description = {"schema": rows.schema.jsonValue(), "partitions": count, **(notes or {})}
         if description["partitions"] == 1:
-            rows.write.parquet(write.path)
+            parquet_writer(rows).save(write.path)
         else:
             number = _partition_of(F.col(self.keys[0]), description["partitions"])
             placed = rows.withColumn(_PARTITION, number).hint("rebalance", _PARTITION)
             ordered = placed.sortWithinPartitions(_PARTITION, *self.keys)
-            ordered.write.partitionBy(_PARTITION).parquet(write.path)
+            parquet_writer(ordered).partitionBy(_PARTITION).save(write.path)
         self._descriptions[name] = description
         if audit:
             audit(self._rows([write]))

@@ -159,3 +159,10 @@ def test_pending_upserts_and_a_later_grouping_share_one_shuffle(spark, tmp_path,
     rows = table.read(by_key=True)
     assert physical_plan(rows.groupBy("key").count()).count("Exchange") == 1
     assert_same_rows(rows, table.read())
+
+
+def test_tables_are_stored_with_zstandard_unless_a_codec_is_chosen(spark, tmp_path, configure):
+    table, rows = Table(spark, str(tmp_path)), spark.range(0, 3, numPartitions=1)
+    assert table.publish(rows).inputFiles()[0].endswith(".zstd.parquet")
+    configure("spark.sql.parquet.compression.codec", "snappy")
+    assert table.publish(rows).inputFiles()[0].endswith(".snappy.parquet")
